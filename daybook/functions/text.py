@@ -1,6 +1,4 @@
-"""Tests on text, and a fingerprint of whole rows."""
-
-from collections.abc import Sequence
+"""Tests on text."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,8 +20,3 @@ def is_null_marker(text: Column) -> Column:
 def null_if_among(text: Column, *spellings: str) -> Column:
     """The text, or null where it is exactly one of ``spellings``."""
     return F.when(~text.isin(*spellings), text)
-
-
-def row_hash(columns: Sequence[str]) -> Column:
-    """A 64-bit hash of ``columns``. Spark's hashes skip nulls, so their places are hashed too."""
-    return F.xxhash64(*columns, *(F.isnull(name) for name in columns))

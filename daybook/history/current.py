@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.operators.unify import admitted_fact
-from daybook.operators.versions import SALE_KEY, latest_rows
+from daybook.operators.versions import SALE_KEY, current_sales
 from daybook.runtime import scratch_folder
 from daybook.schemas import FACT, TEXT, declare
 from daybook.sources.tables import read_channels, read_history
@@ -23,8 +23,7 @@ class CurrentSales:
 
     def start_from(self, history: DataFrame) -> None:
         """Fill the table with the latest row of each sale in ``history``."""
-        latest = latest_rows(history, SALE_KEY, "run_date")
-        self._table.reset(latest.withColumn("outcome", F.lit("kept")))
+        self._table.reset(current_sales(history).withColumn("outcome", F.lit("kept")))
 
     def merge(self, fact: DataFrame) -> None:
         """Insert new sales and replace stored ones whole, unless the stored run is the later one.
@@ -34,7 +33,7 @@ class CurrentSales:
         stored = self.read().select(*SALE_KEY, F.col("run_date").alias("stored_run"), "outcome")
         was_in_first_load = F.col("outcome") != "inserted"
         winners = (
-            latest_rows(fact, SALE_KEY, "run_date")
+            current_sales(fact)
             .join(stored, list(SALE_KEY), "left")
             .where(F.isnull("stored_run") | (F.col("run_date") >= F.col("stored_run")))
             .withColumn("outcome", F.when(was_in_first_load, "updated").otherwise("inserted"))
@@ -44,12 +43,17 @@ class CurrentSales:
 
 def dedup_redelivered_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale's row from its latest run, with its first run and its number of deliveries."""
-    return latest_rows(
-        read_history(spark, data_dir),
-        SALE_KEY,
-        "run_date",
-        F.min("run_date").alias("first_run_date"),
-        F.count("*").alias("deliveries"),
+    history = read_history(spark, data_dir)
+    values = F.struct(*(name for name in history.columns if name not in SALE_KEY))
+    return (
+        history.groupBy(*SALE_KEY)
+        .agg(
+            F.max_by(values, "run_date").alias("latest"),
+            F.min("run_date").alias("first_run_date"),
+            F.count("*").alias("deliveries"),
+        )
+        .select("*", "latest.*")
+        .select(*history.columns, "first_run_date", "deliveries")
     )
 
 

@@ -13,7 +13,7 @@ from daybook.schemas import BY_REGION
 from daybook.sources.tables import read_history
 from daybook.storage.dated import DatedFolder
 
-_COLUMNS = ("txn_date", "region", "quantity", "unit_price")
+_COLUMNS = (*SALE_KEY, "run_date", "txn_date", "region", "quantity", "unit_price")
 
 
 class SaleDateRollup:
@@ -29,7 +29,7 @@ class SaleDateRollup:
 
     def rebuild(self, fact: DataFrame) -> None:
         """Compute all dates from the runs in ``fact``."""
-        sales = current_sales(fact, *_COLUMNS)
+        sales = current_sales(fact.select(*_COLUMNS))
         with persisted(sales):
             dates = self.totals.dates().union(dates_in(sales, column="txn_date"))
             self._replace(sales, dates | {None})
@@ -43,7 +43,7 @@ class SaleDateRollup:
         day, key = parse_run_date(run_date), list(SALE_KEY)
         run = fact.where(F.col("run_date") == day)
         earlier = fact.where(F.col("run_date") < day)
-        replaced = current_sales(earlier.join(run, key, "left_semi"), "txn_date")
+        replaced = current_sales(earlier.join(run, key, "left_semi"))
         moves = run.select("txn_date").union(replaced.select("txn_date"))
         touched = {row.txn_date for row in moves.distinct().collect()}
 
@@ -51,7 +51,7 @@ class SaleDateRollup:
         is_touched = on_dates(dates, "txn_date") | (F.isnull("txn_date") & F.lit(None in touched))
         known = fact.where(F.col("run_date") <= day)
         ever_there = known.join(known.where(is_touched), key, "left_semi")
-        sales = current_sales(ever_there, *_COLUMNS).where(is_touched)
+        sales = current_sales(ever_there.select(*_COLUMNS)).where(is_touched)
         with persisted(sales):
             self._replace(sales, touched)
         return dates

@@ -55,7 +55,7 @@ def smoothed_product_demand(spark: SparkSession, data_dir: str, weight: float =
 
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product with several prices, the least-squares line of log quantity on log price."""
-    sales = current_sales(read_history(spark, data_dir), "product_name", "quantity", "unit_price")
+    sales = current_sales(read_history(spark, data_dir))
     quantity, price = F.log("quantity"), F.log("unit_price")
 
     def denoised(value: Column) -> Column:

@@ -5,6 +5,7 @@ groups nor give the same segments for the same rows in other partitions. Startin
 by revenue also guarantees a result at least as tight as that usual rule of thumb.
 """
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,7 @@ from daybook.schemas import DOUBLE, declare
 from daybook.sources.tables import read_history
 
 FEATURES = ("recency_days", "frequency", "revenue")
+_AXES = tuple(f"scaled_{name}" for name in FEATURES)
 MAX_STEPS = 200
 # Fitting ends when no more than this share of customers is nearer to another segment's mean.
 MISPLACED_SHARE = 0.02
@@ -53,34 +55,23 @@ class SegmentModel:
 
     @classmethod
     def fit(cls, profiles: DataFrame, segments: int = 5) -> "SegmentModel":
-        """Move the centres to their segments' means until nearly no customer changes segment."""
+        """Learn the scaling and the centres from customer ``profiles``."""
         customers, means, deviations = profiles.agg(
-            F.count("*"),
-            _mean_point(_logarithms()),
-            F.array(*(F.round(F.stddev_pop(value), _DECIMALS) for value in _logarithms())),
+            F.count("*"), _each(F.avg, _logarithms()), _each(F.stddev_pop, _logarithms())
         ).first()
         scales = [1 / deviation if deviation else 0.0 for deviation in deviations]
         model = cls([mean or 0.0 for mean in means], scales, [[0.0] * len(FEATURES)])
         if not customers:
             return model
-
-        by_revenue = number_rows(profiles, [], ["revenue", "customer_id"], "place")
+        points = model._scaled(profiles)
+        by_revenue = number_rows(points, [], ["revenue", "customer_id"], "place")
         groups = by_revenue.groupBy(F.expr(f"(place - 1) * {segments} DIV {customers}"))
-        starts = sorted(groups.agg(_mean_point(model._point())).collect())
-        model = replace(model, centres=[centre for _, centre in starts])
-        previous = None
-        for _ in range(MAX_STEPS):
-            centres, moved, outlier = model._step(profiles, previous or model)
-            if previous and moved <= MISPLACED_SHARE * customers:
-                return previous
-            refill = [outlier] if outlier and len(centres) < segments else []
-            previous = model if len(centres) == len(model.centres) and not refill else None
-            model = replace(model, centres=centres + refill)
-        return model
-
-    def segment(self) -> Column:
-        """The number of the centre nearest to a customer's profile."""
-        return self._nearest()["segment"]
+        starts = [centre for _, centre in sorted(groups.agg(_each(F.avg, _AXES)).collect())]
+        return replace(model, centres=_settle(points, starts, segments, MISPLACED_SHARE * customers))
+
+    def assign(self, profiles: DataFrame) -> DataFrame:
+        """Add the number of the nearest centre as ``segment``."""
+        return self._scaled(profiles).select(*profiles.columns, _nearest(self.centres).alias("segment"))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model, for assigning new customers later."""
@@ -91,45 +82,56 @@ class SegmentModel:
         """The model stored at ``path``."""
         return cls(*spark.read.schema(_STORED).parquet(path).first())
 
-    def _point(self) -> list[Column]:
-        scaling = zip(_logarithms(), self.means, self.scales, strict=True)
-        return [(value - mean) * scale for value, mean, scale in scaling]
-
-    def _nearest(self) -> Column:
-        point = self._point()
-
-        def candidate(segment: int, centre: Point) -> Column:
-            distance = sum((x - c) ** 2 for x, c in zip(point, centre, strict=True))
-            return F.struct(distance.alias("distance"), F.lit(segment).alias("segment"))
-
-        return F.array_min(F.array(*(candidate(*numbered) for numbered in enumerate(self.centres))))
-
-    def _step(
-        self, profiles: DataFrame, previous: "SegmentModel"
-    ) -> tuple[list[Point], int, Point | None]:
-        """The used segments' means, the customers moved since ``previous``, and the worst fit point."""
-        point = self._point()
-        found = sorted(
-            profiles.withColumns({"nearest": self._nearest(), "before": previous.segment()})
-            .groupBy(F.col("nearest.segment"))
-            .agg(
-                _mean_point(point).alias("mean"),
-                F.count_if(F.col("nearest.segment") != F.col("before")).alias("moved"),
-                F.max(F.struct("nearest.distance", *point)).alias("worst"),
-            )
-            .collect()
-        )
-        distance, *outlier = max(row.worst for row in found)
-        is_apart = distance > (10 ** (1 - _DECIMALS)) ** 2
-        return [row.mean for row in found], sum(row.moved for row in found), outlier if is_apart else None
+    def _scaled(self, profiles: DataFrame) -> DataFrame:
+        scaling = zip(_AXES, _logarithms(), self.means, self.scales, strict=True)
+        return profiles.withColumns({axis: (value - mean) * scale for axis, value, mean, scale in scaling})
+
+
+def _settle(points: DataFrame, centres: list[Point], segments: int, tolerated: float) -> list[Point]:
+    """Move the centres to their segments' means until few enough points change segment.
+
+    A segment that falls empty starts again at the point that fits worst.
+    """
+    previous = None
+    for _ in range(MAX_STEPS):
+        moved = F.count_if(F.col("segment") != _nearest(previous or centres)).alias("moved")
+        assigned = points.withColumn("segment", _nearest(centres)).groupBy("segment")
+        used = sorted(assigned.agg(_each(F.avg, _AXES).alias("mean"), moved).collect())
+        if previous and sum(segment.moved for segment in used) <= tolerated:
+            return previous
+        means = [segment.mean for segment in used]
+        refill = _worst_fit(points, means) if len(means) < segments else []
+        previous = centres if len(means) == len(centres) and not refill else None
+        centres = means + refill
+    return centres
+
+
+def _worst_fit(points: DataFrame, centres: list[Point]) -> list[Point]:
+    """The point farthest from all centres; none if every point is a centre, up to rounding."""
+    distance = F.array_min(_squared_distances(centres))
+    apart = points.where(F.sqrt(distance) > 10.0 ** (1 - _DECIMALS))
+    return [list(point) for point in apart.orderBy(distance.desc(), *_AXES).select(*_AXES).take(1)]
+
+
+def _squared_distances(centres: list[Point]) -> Column:
+    def to(centre: Point) -> str:
+        offsets = (f"({axis} - ({value!r}D))" for axis, value in zip(_AXES, centre, strict=True))
+        return " + ".join(f"{offset} * {offset}" for offset in offsets)
+
+    return F.expr(f"array({', '.join(map(to, centres))})")
+
+
+def _nearest(centres: list[Point]) -> Column:
+    distances = _squared_distances(centres)
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
 def _logarithms() -> list[Column]:
     return [F.log1p(F.greatest(name, F.lit(0))) for name in FEATURES]
 
 
-def _mean_point(coordinates: list[Column]) -> Column:
-    return F.array(*(F.round(F.avg(value), _DECIMALS) for value in coordinates))
+def _each(aggregate: Callable[[Column | str], Column], values: Sequence[Column | str]) -> Column:
+    return F.array(*(F.round(aggregate(value), _DECIMALS) for value in values))
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,4 +139,4 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     profiles = materialize(customer_profiles(read_history(spark, data_dir)), "profiles")
     model = SegmentModel.fit(profiles)
     model.save(spark, scratch_folder(spark, "segment_model"))
-    return profiles.withColumn("segment", model.segment())
+    return model.assign(profiles)

@@ -37,16 +37,24 @@ def top_partners(
     in_short = salted_join(items, long_baskets, basket, "left_anti")
     short_pairs = materialize(_count_pairs(in_short, basket), "short_pairs")
     members = _with_depth(salted_join(items, long_baskets, basket, "left_semi"), items, basket)
-    unsettled = materialize(members.select("item").distinct(), "unsettled")
-    answers = [_best(short_pairs, "shared", count).join(unsettled, "item", "left_anti")]
+    asking, waiting = members.drop("depth"), members.count()
+    answers = [_best(short_pairs, "shared", count).join(_items(asking), "item", "left_anti")]
     width = max(count + 1, longest_short // _WIDENING)
-    while not unsettled.isEmpty():
-        best, unsettled = _search_front(members, short_pairs, unsettled, basket, count, width)
-        answers.append(best.join(unsettled, "item", "left_anti"))
-        width *= _WIDENING
+    budget = waiting * width
+    while waiting:
+        best, unsettled = _search_front(asking, members, short_pairs, basket, count, width)
+        asking = materialize(salted_join(asking, unsettled, ["item"], "left_semi"), "asking")
+        answers.append(best.join(_items(asking), "item", "left_anti"))
+        waiting = asking.count()
+        # The fewer rows are left, the wider a front they can meet for the cost of the first pass.
+        width = max(width * _WIDENING, budget // max(waiting, 1))
     return union_all(answers)
 
 
+def _items(rows: DataFrame) -> DataFrame:
+    return rows.select("item").distinct()
+
+
 def _count_pairs(items: DataFrame, basket: list[str]) -> DataFrame:
     return (
         items.groupBy(*basket)
@@ -78,18 +86,17 @@ def _with_depth(members: DataFrame, items: DataFrame, basket: list[str]) -> Data
 
 
 def _search_front(
+    asking: DataFrame,
     members: DataFrame,
     short_pairs: DataFrame,
-    unsettled: DataFrame,
     basket: list[str],
     count: int,
     width: int,
 ) -> tuple[DataFrame, DataFrame]:
-    """The best partners found with fronts of ``width``, and the items that may have better ones."""
+    """The best partners that the ``asking`` members find, and the items that may have better ones."""
     partners = members.withColumnRenamed("item", "partner")
     front = partners.where(F.col("depth") <= width).drop("depth")
     back = partners.where(F.col("depth") > width).drop("depth")
-    asking = salted_join(members.drop("depth"), unsettled, ["item"], "left_semi")
     hidden = materialize(back.groupBy("partner").agg(F.count("*").alias("times_hidden")), "hidden")
     first_hidden = back.groupBy(*basket).agg(F.min("partner").alias("first_hidden"))
     exposure = materialize(
@@ -110,7 +117,7 @@ def _search_front(
         .groupBy(*_PAIR)
         .agg(F.count("*").alias("shared"), F.count("*").alias("met"))
     )
-    known = salted_join(short_pairs, unsettled, ["item"], "left_semi").withColumn("met", F.lit(0))
+    known = salted_join(short_pairs, _items(asking), ["item"], "left_semi").withColumn("met", F.lit(0))
     seen = met.unionByName(known).groupBy(*_PAIR).sum("shared", "met").toDF(*_PAIR, "shared", "met")
     uncounted = F.least(
         F.col("long_baskets") - F.col("met"), "cut_baskets", F.coalesce("times_hidden", F.lit(0))
@@ -137,4 +144,4 @@ def _search_front(
     beatable = best.join(rivals, "item").where(
         F.col("rival") < _standing(F.col("shared"), F.col("partner"))
     )
-    return best, materialize(beatable.select("item").distinct(), "unsettled")
+    return best, _items(beatable)

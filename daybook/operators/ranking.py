@@ -20,9 +20,10 @@ def running_total(rows: DataFrame, group: Sequence[str], order: Order, amount: C
     # Range borders come from a sample, so the cut is pinned before it is read twice.
     ranges = checkpoint(
         rows.repartitionByRange(*group, *order).withColumns(
-            {"_range": F.spark_partition_id(), "_amount": amount}
+            {"_range": F.spark_partition_id(), "_amount": amount, "_everything": F.lit(True)}
         )
     )
+    group = group or ["_everything"]
     piece = ["_range", *group]
     whole = Window.partitionBy(*group)
     earlier = whole.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)

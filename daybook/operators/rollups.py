@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.money import as_double, sale_value
-from daybook.operators.ranking import number_rows
 
 MEASURES = ("total_revenue", "total_units", "total_transactions")
 
@@ -33,10 +32,9 @@ def coarsen(totals: DataFrame, *dimensions: str) -> DataFrame:
     return totals.groupBy("txn_date", *dimensions).agg(*summed(*MEASURES))
 
 
-def ranked_products(totals: DataFrame) -> DataFrame:
-    """All products of each date with their ``revenue_rank``; ties go by name."""
-    order = [F.desc_nulls_last("total_revenue"), "product_name"]
-    return number_rows(coarsen(totals, "product_name"), ["txn_date"], order, "revenue_rank")
+def revenue_order() -> list[Column]:
+    """Products by revenue, best first; ties go by name."""
+    return [F.desc_nulls_last("total_revenue"), F.asc("product_name")]
 
 
 def as_report(rollup: DataFrame) -> DataFrame:

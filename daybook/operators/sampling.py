@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.functions.text import row_hash
+from daybook.functions.hashes import row_hash
 from daybook.operators.ranking import top_rows
 
 _FRACTION_BITS = 52

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from daybook.channels import Channel
 from daybook.functions.text import is_null_marker
+from daybook.operators.repeats import split_repeats
 from daybook.operators.skew import repeat_rows, salted_join
 from daybook.schemas import TEXT
 
@@ -61,9 +62,10 @@ def id_if_complete(channel: Channel) -> Column:
 class Screening:
     """One channel's landed rows, split into valid and rejected ones.
 
-    Both sides come from ``first_copies``, a single aggregation that holds each id's first complete
-    row and its number of ``copies``. It needs no join, and an id that is repeated a billion times
-    shrinks to one row per task before the shuffle. Persist it to use both sides for one shuffle.
+    Most rows are cleared by their id's hash and never shuffled. The rest go through one aggregation
+    that finds each id's first row and its number of ``copies``, so an id that is repeated a billion
+    times shrinks to one row per task first. Persist the two small ``shared`` frames to use both
+    sides without doing that work twice.
     """
 
     def __init__(
@@ -78,14 +80,17 @@ class Screening:
         self._id = ["run_date", channel.key]
         incomplete = is_incomplete(channel)
         self._incomplete = rows.where(incomplete).select(*self._columns)
-        self._complete = rows.where(~incomplete).select(*self._columns)
-        self.first_copies = self._find_first_copies()
+        split = split_repeats(rows.where(~incomplete).select(*self._columns), self._id)
+        self._unique, self._suspects = split.unique, split.suspects
+        self._first_copies = self._find_first_copies()
+        self.shared = (split.bitmap, self._first_copies)
 
     def valid(self) -> DataFrame:
         """The rows that go on, one per run date and id, with the id's number of ``copies``."""
-        if self._policy is DuplicatePolicy.KEEP_FIRST:
-            return self.first_copies
-        return self.first_copies.where(F.col("copies") == 1)
+        cleared = self._first_copies
+        if self._policy is not DuplicatePolicy.KEEP_FIRST:
+            cleared = cleared.where(F.col("copies") == 1)
+        return _singly(self._unique).unionByName(cleared)
 
     def rejected(self) -> DataFrame:
         """The rows to quarantine, with ``reject_reason`` and the ``copies`` each stands for."""
@@ -100,17 +105,17 @@ class Screening:
                 seniority.append(F.isnull(name).alias(f"no_{name}"))
             seniority.append(F.col(name))
         return (
-            self._complete.groupBy(*self._id)
+            self._suspects.groupBy(*self._id)
             .agg(F.min(F.struct(*seniority)).alias("first"), F.count("*").alias("copies"))
             .select(*self._id, "first.*", "copies")
             .select(*self._columns, "copies")
         )
 
     def _duplicates(self) -> DataFrame:
-        contested = self.first_copies.where(F.col("copies") > 1)
+        contested = self._first_copies.where(F.col("copies") > 1)
         if self._policy is DuplicatePolicy.ONE_PER_KEY:
             return contested
-        copies = _singly(salted_join(self._complete, contested, self._id, "left_semi"))
+        copies = _singly(salted_join(self._suspects, contested, self._id, "left_semi"))
         if self._policy is DuplicatePolicy.ALL_COPIES:
             return copies
         less_first = (

@@ -7,6 +7,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybook.runtime import fits_broadcast
+
 ROWS_PER_LANE = 100_000
 MAX_LANES = 10_000
 # Bounds the broadcast. A key outside the heaviest N holds less than 1/N of the rows.
@@ -22,12 +24,16 @@ def salted_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join of ``rows`` with a ``lookup`` that has few rows per key.
 
-    Adaptive execution cannot split a skewed join whose other side comes straight from an
-    aggregation on the same key, which is what most lookups are. So a count over the key columns
-    finds the hot keys, their rows are dealt into lanes, and their lookup rows go to every lane.
-    Lanes follow the input partition, which spreads even identical rows and repeats on a retry.
+    A lookup small enough for Spark to broadcast needs no help. Beyond that size, adaptive execution
+    cannot be relied on: it does not split a skewed join with the output of an aggregation on the
+    same key. So a count over the key columns finds the hot keys, their rows are dealt into lanes,
+    and their lookup rows go to every lane. Lanes follow the input partition, which spreads even
+    identical rows and is the same on a retry.
     """
     key = list(key)
+    if fits_broadcast(lookup):
+        return rows.join(lookup, key, how)
+
     lanes_needed = F.least(F.ceil(F.col("count") / rows_per_lane), F.lit(MAX_LANES)).cast("int")
     hot = F.broadcast(
         rows.groupBy(*key)

@@ -2,24 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.operators.ranking import top_rows
+
 # What names a sale. The same id in two channels is two sales.
 SALE_KEY = ("txn_id", "source_channel")
 
 
-def latest_rows(rows: DataFrame, key: Sequence[str], by: str, *extras: Column) -> DataFrame:
-    """Each key's whole row with the greatest ``by``, followed by the aggregates in ``extras``.
-
-    ``by`` must differ within a key. Being an aggregate, this shrinks every key before the shuffle.
-    """
-    values = F.struct(*(name for name in rows.columns if name not in key))
-    picked = rows.groupBy(*key).agg(F.max_by(values, by).alias("_latest"), *extras)
-    columns = [name if name in key else F.col("_latest")[name].alias(name) for name in rows.columns]
-    return picked.select(*columns, *picked.columns[len(key) + 1 :])
+def latest_rows(rows: DataFrame, key: Sequence[str], by: str) -> DataFrame:
+    """Each key's whole row with the greatest ``by``, which must differ within a key."""
+    return top_rows(rows, key, [F.desc(by)], 1, "_age").drop("_age")
 
 
-def current_sales(fact: DataFrame, *columns: str) -> DataFrame:
-    """Each sale as its latest run delivered it. Only its key and ``columns`` are shuffled."""
-    return latest_rows(fact.select(*SALE_KEY, "run_date", *columns), SALE_KEY, "run_date")
+def current_sales(fact: DataFrame) -> DataFrame:
+    """Each sale as its latest run delivered it."""
+    return latest_rows(fact, SALE_KEY, "run_date")

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from daybook.channels import DROPS, ORDERS
 from daybook.days import date_range, dates_in, on_dates
 from daybook.functions.money import as_double
-from daybook.operators.rollups import as_report, summed
+from daybook.operators.ranking import number_rows
+from daybook.operators.rollups import as_report, revenue_order, summed
 from daybook.plans.daily import DailyJob
 from daybook.plans.journal import stages_before
 from daybook.plans.reconcile import reconcile
@@ -94,15 +95,15 @@ def aggregate_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll up every run of the fact history, and return the three rollups stacked."""
     lake, history = Lake.scratch(spark), read_history(spark, data_dir)
     aggregate(lake, dates_in(history), history)
+    stored = (lake.by_region_product, lake.by_region, lake.top_products)
+    by_region_product, by_region, products = concurrently(folder.read for folder in stored)
     rollups = {
-        "by_region_product": lake.by_region_product,
-        "by_region": lake.by_region,
-        "top_products": lake.top_products,
+        "by_region_product": by_region_product,
+        "by_region": by_region,
+        "top_products": number_rows(products, ["txn_date"], revenue_order(), "revenue_rank"),
     }
-    stored = concurrently(folder.read for folder in rollups.values())
     return union_all(
-        as_report(rows).select(F.lit(name).alias("rollup_name"), "*")
-        for name, rows in zip(rollups, stored, strict=True)
+        as_report(rows).select(F.lit(name).alias("rollup_name"), "*") for name, rows in rollups.items()
     )
 
 

@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.channels import CHANNELS, Channel
+from daybook.days import on_dates
 from daybook.functions.money import sum_or_zero
 from daybook.operators.gate import Gate
-from daybook.operators.rollups import coarsen, daily_totals, ranked_products, summed
+from daybook.operators.rollups import coarsen, daily_totals, revenue_order, summed
 from daybook.operators.screening import Screening
 from daybook.operators.unify import FACT_KEY, one_row_per_sale, unify
 from daybook.runtime import concurrently, persisted, small_frame, union_all
@@ -54,12 +55,13 @@ def tabulate(dates: Sequence[date], *parts: DataFrame) -> DataFrame:
     )
 
 
-def _summaries(figures: DataFrame) -> Summaries:
-    metrics = figures.columns[1:]
-    return {
-        row.run_date: Summary({(ALL_CHANNELS, name): float(row[name]) for name in metrics})
-        for row in figures.collect()
-    }
+def _summaries(dates: Sequence[date], *parts: DataFrame) -> Summaries:
+    stacked = union_all(parts)
+    figures = {day: {(ALL_CHANNELS, name): 0.0 for name in stacked.columns[1:]} for day in dates}
+    for row in stacked.where(on_dates(dates)).collect():
+        for channel, name in figures[row.run_date]:
+            figures[row.run_date][channel, name] += float(row[name] or 0)
+    return {day: Summary(figures[day]) for day in dates}
 
 
 def gate_verdicts(lake: Lake, dates: Sequence[date], gate: Gate) -> DataFrame:
@@ -95,7 +97,7 @@ def validate(lake: Lake, dates: Sequence[date], gate: Gate) -> Summaries:
     them for the current ones.
     """
     screenings = {c: Screening(lake.landing[c].read(dates), c, gate.duplicates) for c in CHANNELS}
-    with persisted(*(screening.first_copies for screening in screenings.values())):
+    with persisted(*(frame for screening in screenings.values() for frame in screening.shared)):
         concurrently(
             partial(lake.quarantine[channel].replace, screening.rejected(), dates)
             for channel, screening in screenings.items()
@@ -103,8 +105,8 @@ def validate(lake: Lake, dates: Sequence[date], gate: Gate) -> Summaries:
         verdicts = gate_verdicts(lake, dates, gate).collect()
         passing = [verdict.run_date for verdict in verdicts if verdict.passed]
         concurrently(
-            partial(lake.validated[c].replace, screening.valid(), passing, cluster=len(dates) > 1)
-            for c, screening in screenings.items()
+            partial(lake.validated[channel].replace, screening.valid(), passing, cluster=False)
+            for channel, screening in screenings.items()
         )
     for channel in CHANNELS:
         lake.validated[channel].clear(set(dates).difference(passing))
@@ -118,17 +120,9 @@ def validate(lake: Lake, dates: Sequence[date], gate: Gate) -> Summaries:
 
 
 def transform(lake: Lake, dates: Sequence[date]) -> Summaries:
-    """Unify the validated rows of both channels into the fact, one row per sale and run date.
-
-    Validation normally leaves no sale twice. That is checked on the keys alone, and whole rows are
-    shuffled only if the check finds one.
-    """
+    """Unify the validated rows of both channels into the fact, one row per sale and run date."""
     fact = unify({channel: lake.validated[channel].read(dates) for channel in CHANNELS})
-    repeated = fact.groupBy(*FACT_KEY).count().where(F.col("count") > 1)
-    if repeated.isEmpty():
-        lake.fact.replace(fact, dates, cluster=False)
-    else:
-        lake.fact.replace(one_row_per_sale(fact), dates)
+    lake.fact.replace(one_row_per_sale(fact), dates, cluster=False)
     before = fact.groupBy("run_date").agg(F.count("*").alias("rows_before_dedup"))
     after = per_date(
         lake.fact,
@@ -137,7 +131,7 @@ def transform(lake: Lake, dates: Sequence[date]) -> Summaries:
         negatives_fixed=F.count_if("was_negative_qty"),
         unparsed_dates=F.count_if(F.isnull("txn_date")),
     )
-    return _summaries(tabulate(dates, before, after))
+    return _summaries(dates, before, after)
 
 
 def aggregate(lake: Lake, dates: Sequence[date], fact: DataFrame | None = None) -> Summaries:
@@ -146,12 +140,11 @@ def aggregate(lake: Lake, dates: Sequence[date], fact: DataFrame | None = None)
     totals = daily_totals(fact, "region", "product_name")
     with persisted(totals):
         by_date = totals.groupBy(F.col("txn_date").alias("run_date"))
-        summaries = _summaries(
-            tabulate(dates, by_date.agg(*summed("total_transactions", "total_revenue")))
-        )
+        summaries = _summaries(dates, by_date.agg(*summed("total_transactions", "total_revenue")))
+        products = coarsen(totals, "product_name").orderBy("txn_date", *revenue_order())
         concurrently(
             [
-                lambda: lake.top_products.replace(ranked_products(totals), dates),
+                lambda: lake.top_products.replace(products, dates, cluster=False),
                 lambda: lake.by_region_product.replace(totals, dates),
                 lambda: lake.by_region.replace(coarsen(totals, "region"), dates),
             ]
@@ -159,14 +152,6 @@ def aggregate(lake: Lake, dates: Sequence[date], fact: DataFrame | None = None)
     return summaries
 
 
-def loaded_rows(warehouse: Warehouse, dates: Sequence[date]) -> list[DataFrame]:
-    """The rows that each warehouse table holds per date, as parts for ``tabulate``."""
-    return [
-        per_date(warehouse.by_region, dates, region_rows=F.count("*")),
-        per_date(warehouse.by_region_product, dates, region_product_rows=F.count("*")),
-    ]
-
-
 def load(lake: Lake, dates: Sequence[date], warehouse: Warehouse) -> Summaries:
     """Replace the dates' partitions in both warehouse tables with the stored rollups."""
 
@@ -179,4 +164,8 @@ def load(lake: Lake, dates: Sequence[date], warehouse: Warehouse) -> Summaries:
             partial(copy, lake.by_region_product, warehouse.by_region_product),
         ]
     )
-    return _summaries(tabulate(dates, *loaded_rows(warehouse, dates)))
+    return _summaries(
+        dates,
+        per_date(warehouse.by_region, dates, region_rows=F.count("*")),
+        per_date(warehouse.by_region_product, dates, region_product_rows=F.count("*")),
+    )

@@ -70,8 +70,8 @@ def product_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("text", F.translate("product_name", ascii_uppercase, ascii_lowercase)),
         "names",
     )
-    distinct = materialize(names.select("text").distinct(), "texts")
-    texts = materialize(distinct.withColumn("node", F.monotonically_increasing_id()), "nodes")
+    numbered = names.select("text").distinct().withColumn("node", F.monotonically_increasing_id())
+    texts = materialize(numbered, "texts")
     clusters = texts.join(connected_components(one_edit_links(texts)), "node", "left").select(
         "text", F.coalesce("component", "node").alias("cluster")
     )

@@ -36,7 +36,7 @@ def validate_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     orders = read_table(spark, data_dir, "raw_sales")
     screening = Screening(orders, ORDERS, DuplicatePolicy.KEEP_FIRST)
-    with persisted(screening.first_copies):
+    with persisted(*screening.shared):
         Lake.scratch(spark).quarantine[ORDERS].replace(screening.rejected(), dates_in(orders))
     dropped = (F.col("copies") - 1).alias("copies_dropped")
     return screening.valid().select("run_date", *ORDER.names, dropped)

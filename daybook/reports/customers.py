@@ -12,9 +12,8 @@ from daybook.sources.tables import read_history
 
 def customer_value_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """All customers in order of revenue, with the running share of the total."""
-    history = read_history(spark, data_dir)
     customers = (
-        current_sales(history, "customer_id", "txn_date", "quantity", "unit_price")
+        current_sales(read_history(spark, data_dir))
         .where(F.isnotnull("customer_id"))
         .groupBy("customer_id")
         .agg(
@@ -36,7 +35,7 @@ def customer_value_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each month's new customers that buys in each later month."""
     active_months = (
-        current_sales(read_history(spark, data_dir), "customer_id", "txn_date")
+        current_sales(read_history(spark, data_dir))
         .select("customer_id", month_start("txn_date"))
         .dropna()
         .distinct()

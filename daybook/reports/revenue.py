@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from daybook.channels import CHANNELS
 from daybook.functions.dates import month_number, month_start
+from daybook.functions.hashes import bit_at
 from daybook.functions.money import as_double, ratio, sale_value, sum_or_zero
 from daybook.operators.ranking import top_rows
-from daybook.operators.rollups import measures
+from daybook.operators.rollups import MEASURES, measures, summed
 from daybook.operators.versions import current_sales
+from daybook.runtime import union_all
 from daybook.sources.tables import read_history
 
 
@@ -75,18 +77,25 @@ def product_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly totals and exact distinct customers for every subset of region, product and channel.
 
-    A dimension outside the subset is null. The distinct count is shuffled by customer, so even the
-    grand total of a month is spread over all tasks.
+    A dimension outside the subset is null. The sums are multiplied into subsets only after they are
+    rolled up. Customers are held as bits, 64 neighbouring ids to a word, which shrinks their shuffle
+    and still spreads a month's grand total over all tasks.
     """
-    dimensions = ["region", "product_name", "source_channel"]
-    subsets = [["month_start"]]
-    for dimension in dimensions:
+    cell = ["month_start", "region", "product_name", "source_channel"]
+    subsets = [cell[:1]]
+    for dimension in cell[1:]:
         subsets += [[*subset, dimension] for subset in subsets]
+    sales = read_history(spark, data_dir).select("*", month_start())
+    totals = sales.groupBy(*cell).agg(*measures()).groupingSets(subsets, *cell).agg(*summed(*MEASURES))
+    customers = (
+        sales.withColumns({"word": F.shiftright("customer_id", 6), "bit": bit_at(F.col("customer_id"))})
+        .groupingSets([[*subset, "word"] for subset in subsets], *cell, "word")
+        .agg(F.bit_count(F.bit_or("bit")).alias("customers"))
+    )
     return (
-        read_history(spark, data_dir)
-        .select("*", month_start())
-        .groupingSets(subsets, "month_start", *dimensions)
-        .agg(*measures(), F.count_distinct("customer_id").alias("customers"))
+        union_all([totals, customers])
+        .groupBy(*cell)
+        .agg(*summed(*MEASURES), sum_or_zero("customers").alias("customers"))
         .withColumn("total_revenue", as_double("total_revenue"))
     )
 
@@ -113,7 +122,7 @@ def top_products_per_region(spark: SparkSession, data_dir: str, count: int = 10)
 def channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two channels' current sales side by side, per region and week of the sale's own date."""
     is_from = {channel.name: F.col("source_channel") == channel.name for channel in CHANNELS}
-    sales = current_sales(read_history(spark, data_dir), "txn_date", "region", "quantity", "unit_price")
+    sales = current_sales(read_history(spark, data_dir))
     revenues = {
         f"{name}_revenue": sum_or_zero(F.when(own, sale_value())) for name, own in is_from.items()
     }

@@ -88,6 +88,12 @@ def concurrently(actions: Iterable[Callable[[], T]]) -> list[T]:
     return [action.result() for action in started]
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate for ``rows`` is within the session's limit for broadcasts."""
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack ``parts`` by column name; a column that a part lacks is null there."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), parts)

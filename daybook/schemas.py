@@ -80,9 +80,7 @@ BY_REGION = declare(
 BY_REGION_PRODUCT = declare(
     region=TEXT, product_name=TEXT, total_revenue=MONEY, total_units=LONG, txn_date=DATE
 )
-TOP_PRODUCTS = declare(
-    product_name=TEXT, total_revenue=MONEY, total_units=LONG, revenue_rank=LONG, txn_date=DATE
-)
+TOP_PRODUCTS = declare(product_name=TEXT, total_revenue=MONEY, total_units=LONG, txn_date=DATE)
 
 _ATTEMPT = declare(dag_id=TEXT, run_id=TEXT, run_date=DATE, task_id=TEXT, try_number=INT)
 TASK_ATTEMPT = declare(_ATTEMPT, state=TEXT, start_date=TIME, end_date=TIME)

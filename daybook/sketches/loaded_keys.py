@@ -7,6 +7,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybook.functions.hashes import bit_at
 from daybook.operators.screening import is_missing
 from daybook.operators.versions import SALE_KEY
 from daybook.runtime import scratch_folder, store, union_all
@@ -26,11 +27,7 @@ def _block(blocks: int) -> Column:
 
 def _bits() -> dict[str, Column]:
     digest = F.xxhash64(F.lit("bits"), *SALE_KEY)
-    one = F.lit(1).cast("long")
-    return {
-        word: F.call_function("shiftleft", one, F.shiftright(digest, 6 * place).bitwiseAND(63).cast("int"))
-        for place, word in enumerate(_WORDS)
-    }
+    return {word: bit_at(F.shiftright(digest, 6 * place)) for place, word in enumerate(_WORDS)}
 
 
 class LoadedKeyFilter:

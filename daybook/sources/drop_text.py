@@ -11,6 +11,7 @@ from daybook.channels import DROPS
 from daybook.days import dates_in
 from daybook.functions.text import matches, null_if_among
 from daybook.operators.skew import salted_join
+from daybook.runtime import materialize
 from daybook.schemas import DELIVERY, DROP, DROP_LINE
 from daybook.sources.tables import read_table
 from daybook.storage.lake import Lake
@@ -59,7 +60,7 @@ def parse_drop_lines(lines: DataFrame) -> DataFrame:
 def read_drop_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read every delivery into rows, and quarantine refused and malformed lines with their text."""
     lines = read_table(spark, data_dir, "drop_lines")
-    parsed = parse_drop_lines(lines)
+    parsed = materialize(parse_drop_lines(lines), "parsed_lines")
     broken = parsed.where(F.col("status") != "ok")
     Lake.scratch(spark).unreadable[DROPS].replace(broken, dates_in(lines))
     return parsed.drop("line")

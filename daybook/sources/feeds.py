@@ -6,10 +6,9 @@ from datetime import date
 from typing import Protocol
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from daybook.channels import ORDERS, Channel
-from daybook.runtime import concurrently, persisted
+from daybook.runtime import persisted
 from daybook.sources.deliveries import land_deliveries
 from daybook.sources.drop_text import parse_drop_lines
 from daybook.sources.import_text import parse_import_lines
@@ -35,7 +34,7 @@ class RowFeed:
     rows: DataFrame
 
     def land(self, lake: Lake, dates: Sequence[date]) -> None:
-        lake.landing[self.channel].replace(self.rows, dates, cluster=len(dates) > 1)
+        lake.landing[self.channel].replace(self.rows, dates, cluster=False)
         lake.unreadable[self.channel].clear(dates)
 
 
@@ -64,19 +63,15 @@ class LineFeed:
     def land(self, lake: Lake, dates: Sequence[date]) -> None:
         text = lake.text[self.channel]
         if self.channel is ORDERS:
-            text.replace(self.lines, dates)
+            text.replace(self.lines, dates, cluster=False)
             parsed = parse_import_lines(text.read(dates))
         else:
             land_deliveries(lake, self.lines, dates)
             parsed = parse_drop_lines(text.read(dates))
-        readable = F.col("status") == "ok"
+        readable, broken = parsed.where("status = 'ok'"), parsed.where("status != 'ok'")
         with persisted(parsed):
-            concurrently(
-                [
-                    lambda: lake.landing[self.channel].replace(parsed.where(readable), dates),
-                    lambda: lake.unreadable[self.channel].replace(parsed.where(~readable), dates),
-                ]
-            )
+            lake.landing[self.channel].replace(readable, dates, cluster=False)
+            lake.unreadable[self.channel].replace(broken, dates)
 
 
 @dataclass(frozen=True)

@@ -11,6 +11,7 @@ from daybook.days import dates_in
 from daybook.functions.dates import read_utc_time
 from daybook.functions.numbers import cast_matching
 from daybook.functions.text import EXPORT_NULL, null_if_among
+from daybook.runtime import materialize
 from daybook.schemas import IMPORT_LINE, INT, LONG, ORDER, PRICE
 from daybook.sources.tables import read_table
 from daybook.storage.lake import Lake
@@ -63,7 +64,7 @@ def parse_import_lines(lines: DataFrame) -> DataFrame:
 def read_import_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read all import lines into typed rows, and quarantine the broken ones with their text."""
     lines = read_table(spark, data_dir, "import_lines")
-    parsed = parse_import_lines(lines)
+    parsed = materialize(parse_import_lines(lines), "parsed_lines")
     broken = parsed.where(F.col("status") != "ok")
     Lake.scratch(spark).unreadable[ORDERS].replace(broken, dates_in(lines))
     return parsed.drop("line")

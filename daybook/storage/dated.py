@@ -14,15 +14,18 @@ from daybook.storage import folders
 
 
 def cluster_by_date(rows: DataFrame, date_column: str, date_count: int) -> DataFrame:
-    """Bring each date's rows together for writing, yet split a date too large for one task.
+    """Bring each date's rows together, so that tasks write few files of even size.
 
-    With few dates, adaptive execution sizes the files. With more dates than cores it could leave
-    hundreds of small files to a single task, so every core gets an equal range of rows.
+    Hashing on the date would leave a large date to one task. Equal ranges of date and input
+    partition split it, even where its rows are identical. Adaptive execution merges small ranges,
+    but goes by bytes; so with many dates, where creating files is the cost, every core gets one.
     """
+    if date_count == 1:
+        return rows.hint("rebalance")
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if date_count <= cores:
-        return rows.hint("rebalance", date_column)
-    return rows.repartitionByRange(cores, date_column, F.xxhash64(*rows.columns))
+    ranges = [cores] if date_count > cores else []
+    tagged = rows.withColumn("_origin", F.spark_partition_id())
+    return tagged.repartitionByRange(*ranges, date_column, "_origin").drop("_origin")
 
 
 class DatePartitioned(ABC):
@@ -114,19 +117,27 @@ class DatedTable(DatePartitioned):
         super().__init__(spark, schema, date_column=schema.names[-1])
         self.name = name
 
-    def create(self, clauses: str = "") -> None:
-        """Create the table if it is absent, with any further ``clauses`` of its definition.
+    def create(self, location: str | None = None, layout: str = "") -> None:
+        """Create the table if it is absent, adopting any partitions that lie at ``location``.
 
         The overwrite mode is an option of the table, so no session setting can turn the load of one
         date into the loss of all others. A table that lacks the option is refused for that reason.
         """
-        self.spark.sql(
+        if self.spark.catalog.tableExists(self.name):
+            definition = self.spark.sql(f"SHOW CREATE TABLE {self.name}").first()[0]
+            if self._DYNAMIC.lower() not in definition.lower():
+                raise ValueError(f"{self.name} exists without the option {self._DYNAMIC}")
+            return
+        statement = (
             f"CREATE TABLE IF NOT EXISTS {self.name} ({self.schema.toDDL()}) USING parquet "
-            f"OPTIONS ({self._DYNAMIC}) PARTITIONED BY ({self.date_column}) {clauses}"
+            f"OPTIONS ({self._DYNAMIC}) PARTITIONED BY ({self.date_column}) {layout}"
         )
-        definition = self.spark.sql(f"SHOW CREATE TABLE {self.name}").first()[0]
-        if self._DYNAMIC.lower() not in definition.lower():
-            raise ValueError(f"{self.name} exists without the option {self._DYNAMIC}")
+        if location is None:
+            self.spark.sql(statement)
+            return
+        self.spark.sql(statement + " LOCATION {path}", path=location)
+        if folders.child_names(self.spark, location):
+            self.spark.catalog.recoverPartitions(self.name)
 
     def dates(self) -> set[date]:
         partitions = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()

@@ -37,12 +37,16 @@ class OrderDedup(StreamJob):
     """Passes on each distinct order row once, however far apart its copies arrive."""
 
     def start(self, orders: DataFrame) -> list[StreamingQuery]:
-        return [self._append_to("orders", orders.select(*ORDER.names).dropDuplicates())]
+        return [self._on_updates("orders", first_sightings(orders.select(*ORDER.names)), self._append)]
 
     def orders(self) -> DataFrame:
         """The distinct rows so far."""
         return self._appended("orders", ORDER)
 
+    def _append(self, new: DataFrame, batch: int) -> None:
+        writer = new.withColumn("batch", F.lit(batch)).write.partitionBy("batch").mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(f"{self.root}/orders")
+
 
 class OrderUpsert(StreamJob):
     """Keeps every order's latest row. The values decide which that is, not the time of arrival."""
@@ -56,7 +60,7 @@ class OrderUpsert(StreamJob):
             .select("order_id", "newest.*", "rows_seen")
         )
         return [
-            self._on_updates("orders", latest, self._table().upsert),
+            self._on_updates("orders", latest, lambda changed, _: self._table().upsert(changed)),
             self._append_to("without_id", orders.where(F.isnull("order_id"))),
         ]
 

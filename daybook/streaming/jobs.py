@@ -4,6 +4,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -16,6 +17,7 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 MAX_BATCH_BYTES = 256 * 1024**3
 
@@ -25,6 +27,16 @@ def read_arrivals(spark: SparkSession, inbox: str, schema: StructType) -> DataFr
     return spark.readStream.schema(schema).option("maxBytesPerTrigger", MAX_BATCH_BYTES).parquet(inbox)
 
 
+def first_sightings(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, once, in the batch that first has it. Needs update mode.
+
+    ``dropDuplicates`` would send all copies of a row to one task. An aggregation merges them before
+    the shuffle, and the batch's timestamp, which a replay keeps, tells a new row from a known one.
+    """
+    seen = rows.withColumn("_batch", F.current_timestamp()).groupBy(*rows.columns)
+    return seen.agg((F.min("_batch") == F.max("_batch")).alias("_new")).where("_new").drop("_new")
+
+
 class StreamJob(ABC):
     """A job that keeps its outputs and checkpoints under ``root``, and resumes from there.
 
@@ -60,14 +72,10 @@ class StreamJob(ABC):
         return self.spark.read.schema(schema).parquet(f"{self.root}/{output}").select(*schema.names)
 
     def _on_updates(
-        self, name: str, totals: DataFrame, apply: Callable[[DataFrame], object]
+        self, name: str, aggregated: DataFrame, apply: Callable[[DataFrame, int], None]
     ) -> StreamingQuery:
-        """Pass the changed rows of an aggregation to ``apply``.
-
-        They are new totals and not increments, so applying a replayed batch again changes nothing.
-        """
-        writer = totals.writeStream.outputMode("update")
-        return self._launch(name, writer.foreachBatch(lambda changed, _: apply(changed)))
+        """Pass each batch's changed rows and its id to ``apply``, which must bear a replay."""
+        return self._launch(name, aggregated.writeStream.outputMode("update").foreachBatch(apply))
 
     def _launch(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}

@@ -1,4 +1,4 @@
-"""Streaming jobs that keep totals up to date. The late row still counts for its own date."""
+"""Streaming jobs that keep totals up to date, and do not count a replayed batch twice."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from daybook.days import dates_in
 from daybook.functions.dates import utc_day, utc_hour
 from daybook.functions.money import as_double, sum_or_zero, units_sold
 from daybook.operators.gate import Gate
-from daybook.operators.rollups import as_report, daily_totals
+from daybook.operators.rollups import as_report, daily_totals, summed
 from daybook.operators.screening import is_incomplete, is_missing
 from daybook.runtime import scratch_folder
 from daybook.schemas import (
@@ -34,7 +34,7 @@ from daybook.warehouse.tables import Warehouse
 # An order imported more than this many days after the day of its creation is late.
 MAX_DELAY_DAYS = 2
 
-_HOURLY = declare(hour_start=TIME, region=TEXT, order_rows=LONG, revenue=MONEY)
+_HOURLY = declare(hour_start=TIME, region=TEXT, order_rows=LONG, revenue=MONEY, batch=LONG)
 _COUNTER = declare(run_date=DATE, counter=TEXT, count=LONG)
 _STATUS = declare(
     run_date=DATE,
@@ -57,7 +57,7 @@ class RegionRollup(StreamJob):
     def start(self, fact: DataFrame) -> list[StreamingQuery]:
         return [self._on_updates("totals", daily_totals(fact, "region"), self._publish)]
 
-    def _publish(self, changed: DataFrame) -> None:
+    def _publish(self, changed: DataFrame, _batch: int) -> None:
         touched = dates_in(self._totals.upsert(changed), column="txn_date")
         self.warehouse.by_region.replace(self._totals.read(), touched)
 
@@ -79,7 +79,7 @@ class GateMonitor(StreamJob):
         ticks = _counter_ticks(orders, ORDERS).union(_counter_ticks(drops, DROPS))
         return [self._on_updates("counters", ticks.groupBy(*ticks.columns).count(), self._publish)]
 
-    def _publish(self, changed: DataFrame) -> None:
+    def _publish(self, changed: DataFrame, _batch: int) -> None:
         count, is_id = F.col("count"), F.col("counter").contains(":")
         touched = dates_in(self._counters.upsert(changed.where(~is_id | (count > 1))))
         total, incomplete = (
@@ -118,29 +118,32 @@ class HourlyRevenue(StreamJob):
             .when(is_missing(ORDERS, "region"), "no_region")
         )
         judged = orders.withColumn("reason", reason)
-        hourly = (
-            judged.where(F.isnull("reason"))
-            .select(*ORDER.names)
-            .dropDuplicates()
-            .groupBy(utc_hour(created).alias("hour_start"), "region")
-            .agg(
-                F.count("*").alias("order_rows"),
-                F.sum(units_sold("quantity") * F.col("unit_price")).alias("revenue"),
-            )
-        )
+        counted = first_sightings(judged.where(F.isnull("reason")).select(*ORDER.names))
         return [
-            self._on_updates("hours", hourly, self._table().upsert),
+            self._on_updates("hours", counted, self._add),
             self._append_to("set_aside", judged.where(F.isnotnull("reason"))),
         ]
 
     def hours(self) -> DataFrame:
         """The totals of each hour and region so far."""
-        return self._table().read()
+        return self._table().read().drop("batch")
 
     def set_aside(self) -> DataFrame:
         """The rows that no hour includes, with the ``reason``."""
         return self._appended("set_aside", declare(LANDED_ORDER, reason=TEXT))
 
+    def _add(self, new: DataFrame, batch: int) -> None:
+        """Add new rows to their hours. An hour notes the last batch it took, and takes none twice."""
+        table = self._table()
+        added = new.groupBy(utc_hour(F.col("created_at")).alias("hour_start"), "region").agg(
+            F.count("*").alias("order_rows"),
+            F.sum(units_sold("quantity") * F.col("unit_price")).alias("revenue"),
+        )
+        is_due = F.bool_or(F.isnull("batch")) & F.coalesce(F.max("batch") < batch, F.lit(True))
+        totals = union_all([table.read(), added]).groupBy(*table.key)
+        due = totals.agg(*summed("order_rows", "revenue"), is_due.alias("is_due")).where("is_due")
+        table.upsert(due.withColumn("batch", F.lit(batch)))
+
     def _table(self) -> KeyedFolder:
         return KeyedFolder(self.spark, f"{self.root}/hours", _HOURLY, ("hour_start", "region"))
 

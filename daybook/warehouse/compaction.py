@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.days import on_dates
-from daybook.functions.text import row_hash
+from daybook.functions.hashes import row_hash
 from daybook.runtime import concurrently, small_frame, unique_name
 from daybook.schemas import DATE, INT, declare
 from daybook.storage import folders

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.days import dates_in, latest_run_date
+from daybook.days import latest_run_date
 from daybook.functions.money import as_double
 from daybook.operators.rollups import MEASURES, daily_totals, summed
 from daybook.runtime import union_all
@@ -19,9 +19,12 @@ REGION_BUCKETS = 5
 
 def copy_flat(warehouse: Warehouse) -> DataFrame:
     """Copy ``sales_by_region`` to the unpartitioned ``sales_by_region_flat`` and return the copy."""
-    name = warehouse.name_of("sales_by_region_flat")
-    warehouse.by_region.read().write.format("parquet").mode("overwrite").saveAsTable(name)
-    return warehouse.spark.table(name)
+    table = "sales_by_region_flat"
+    writer = warehouse.by_region.read().hint("rebalance").write.format("parquet").mode("overwrite")
+    if location := warehouse.location_of(table):
+        writer = writer.option("path", location)
+    writer.saveAsTable(warehouse.name_of(table))
+    return warehouse.spark.table(warehouse.name_of(table))
 
 
 def date_totals(by_region: DataFrame, day: date) -> DataFrame:
@@ -34,10 +37,8 @@ def bucketed_rollup(warehouse: Warehouse, buckets: int = REGION_BUCKETS) -> Date
 
     A filter on one region then skips the other buckets' files, without a folder for each region.
     """
-    name = warehouse.name_of("sales_by_region_product_bucketed")
-    table = DatedTable(warehouse.spark, name, BY_REGION_PRODUCT)
-    table.create(f"CLUSTERED BY (region) INTO {buckets:d} BUCKETS")
-    return table
+    layout = f"CLUSTERED BY (region) INTO {buckets:d} BUCKETS"
+    return warehouse.dated_table("sales_by_region_product_bucketed", BY_REGION_PRODUCT, layout)
 
 
 def flat_copy_date_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from daybook import schemas
 from daybook.days import dates_in
@@ -20,25 +21,26 @@ from daybook.storage.dated import DatedTable, DatePartitioned
 
 
 class Warehouse:
-    """A database with ``sales_by_region`` and ``sales_by_region_product``, created if absent."""
+    """A database with ``sales_by_region`` and ``sales_by_region_product``, created if absent.
+
+    With a ``location`` the tables are external, and are found again there by a session that has no
+    lasting catalog. Without one the catalog manages them.
+    """
 
     def __init__(self, spark: SparkSession, database: str, location: str | None = None):
         if not re.fullmatch(r"\w+", database, re.ASCII):
             raise ValueError(f"not a database name: {database!r}")
         self.spark = spark
         self.database = database
+        self._location = folders.qualified(spark, location) if location else None
         statement = f"CREATE DATABASE IF NOT EXISTS `{database}`"
         if location:
-            spark.sql(statement + " LOCATION {path}", path=folders.qualified(spark, location))
+            spark.sql(statement + " LOCATION {path}", path=self._location)
         else:
             spark.sql(statement)
-        self.by_region = DatedTable(spark, self.name_of("sales_by_region"), schemas.BY_REGION)
-        self.by_region_product = DatedTable(
-            spark, self.name_of("sales_by_region_product"), schemas.BY_REGION_PRODUCT
-        )
+        self.by_region = self.dated_table("sales_by_region", schemas.BY_REGION)
+        self.by_region_product = self.dated_table("sales_by_region_product", schemas.BY_REGION_PRODUCT)
         self.tables = (self.by_region, self.by_region_product)
-        for table in self.tables:
-            table.create()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -49,6 +51,16 @@ class Warehouse:
         """The full name of a table in this warehouse."""
         return f"`{self.database}`.{table}"
 
+    def location_of(self, table: str) -> str | None:
+        """The folder of a table in this warehouse, unless the catalog chooses it."""
+        return self._location and f"{self._location}/{table}"
+
+    def dated_table(self, name: str, schema: StructType, layout: str = "") -> DatedTable:
+        """A date-partitioned table in this warehouse, created if absent."""
+        table = DatedTable(self.spark, self.name_of(name), schema)
+        table.create(self.location_of(name), layout)
+        return table
+
     def sql(self, query: str, **parameters: object) -> DataFrame:
         """Answer an analyst's query, in which ``:name`` stands for a parameter.
 
