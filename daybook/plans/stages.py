@@ -18,7 +18,7 @@ from daybook.functions.money import sum_or_zero
 from daybook.operators.gate import Gate
 from daybook.operators.rollups import coarsen, daily_totals, revenue_order, summed
 from daybook.operators.screening import Screening
-from daybook.operators.unify import FACT_KEY, one_row_per_sale, unify
+from daybook.operators.unify import one_row_per_sale, unify
 from daybook.runtime import concurrently, persisted, small_frame, union_all
 from daybook.schemas import DATE, declare
 from daybook.storage.dated import DatePartitioned

@@ -10,7 +10,7 @@ from daybook.runtime import scratch_folder, union_all
 from daybook.schemas import LANDED_DROP, LANDED_ORDER, LONG, ORDER, TEXT, declare
 from daybook.sources.tables import read_table
 from daybook.storage.keyed import KeyedFolder
-from daybook.streaming.jobs import StreamJob, replay
+from daybook.streaming.jobs import StreamJob, first_sightings, replay
 
 
 class DropIngest(StreamJob):

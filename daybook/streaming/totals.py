@@ -11,7 +11,7 @@ from daybook.functions.money import as_double, sum_or_zero, units_sold
 from daybook.operators.gate import Gate
 from daybook.operators.rollups import as_report, daily_totals, summed
 from daybook.operators.screening import is_incomplete, is_missing
-from daybook.runtime import scratch_folder
+from daybook.runtime import scratch_folder, union_all
 from daybook.schemas import (
     BY_REGION,
     DATE,
@@ -28,7 +28,7 @@ from daybook.schemas import (
 from daybook.sources.tables import read_channels, read_history, read_table
 from daybook.storage.dated import DatedFolder
 from daybook.storage.keyed import KeyedFolder
-from daybook.streaming.jobs import StreamJob, replay
+from daybook.streaming.jobs import StreamJob, first_sightings, replay
 from daybook.warehouse.tables import Warehouse
 
 # An order imported more than this many days after the day of its creation is late.

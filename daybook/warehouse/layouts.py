@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from daybook.days import latest_run_date
 from daybook.functions.money import as_double
-from daybook.operators.rollups import MEASURES, daily_totals, summed
+from daybook.operators.rollups import MEASURES, summed
 from daybook.runtime import union_all
 from daybook.schemas import BY_REGION_PRODUCT
 from daybook.sources.tables import read_history
