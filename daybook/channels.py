@@ -29,6 +29,11 @@ class Channel:
     marked: tuple[str, ...]
     seniority: tuple[str, ...]
 
+    @property
+    def source_columns(self) -> list[str]:
+        """The columns that the source itself delivers, in their pinned order."""
+        return [name for name in self.schema.names if name != "run_date"]
+
 
 ORDERS = Channel(
     name="mysql",

@@ -36,6 +36,11 @@ def dates_in(*tables: DataFrame, column: str = "run_date") -> list[date]:
     return sorted(row[0] for row in distinct.collect())
 
 
+def latest(dates: Iterable[date]) -> date:
+    """The greatest of ``dates``; today if there are none."""
+    return max(dates, default=date.today())
+
+
 def latest_run_date(rows: DataFrame) -> date:
     """The greatest run date of ``rows``; today if there are none."""
     return rows.agg(F.max("run_date")).first()[0] or date.today()

@@ -1,57 +1,71 @@
 """Strict readers for dates in text, and calendar helpers that ignore the session's time zone."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from daybook.functions.text import matches
-from daybook.schemas import TIME
+from daybook.schemas import DATE, TIME
+
+# The four ways in which order dates are written. Length and separators tell them apart, so day and
+# month are never guessed.
+ORDER_DATE_FORMATS = ("yyyy-MM-dd", "dd/MM/yyyy", "MM-dd-yyyy", "dd-MMM-yyyy")
+# The formats in which day and month can be mixed up, with the two exchanged.
+_EXCHANGED_FORMATS = ("MM/dd/yyyy", "dd-MM-yyyy")
+_MONTH_NAMES = "jan,feb,mar,apr,may,jun,jul,aug,sep,oct,nov,dec"
 
-_YEAR = "(?!0000)[0-9]{4}"
-_TWO = "[0-9]{2}"
+_ISO_DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_CLOCK = r"[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?"
 _SECONDS_PER_HOUR = 3600
 _SECONDS_PER_DAY = 86400
 
-ISO = "yyyy-MM-dd"
-# The four ways in which order dates are written, each with the shape of its text. No text has two
-# of these shapes, so day and month are never guessed.
-DATE_SHAPES = {
-    "yyyy-MM-dd": f"{_YEAR}-{_TWO}-{_TWO}",
-    "dd/MM/yyyy": f"{_TWO}/{_TWO}/{_YEAR}",
-    "MM-dd-yyyy": f"{_TWO}-{_TWO}-{_YEAR}",
-    "dd-MMM-yyyy": f"{_TWO}-[A-Za-z]{{3}}-{_YEAR}",
-}
-# The formats in which day and month can be mixed up, each with its mirror image.
-_EXCHANGED = {"dd/MM/yyyy": "MM/dd/yyyy", "MM-dd-yyyy": "dd-MM-yyyy"}
 
-
-def read_date(text: Column, date_format: str = ISO) -> Column:
-    """The date, if the whole text is in ``date_format`` and names a real day, else null."""
-    return F.when(matches(text, DATE_SHAPES[date_format]), F.try_to_date(text, date_format))
+def read_date(text: Column) -> Column:
+    """The date, if the whole text is ``yyyy-MM-dd`` and names a real day, else null."""
+    return F.regexp_substr(text, F.lit(rf"\A{_ISO_DATE}\z")).try_cast(DATE)
 
 
 def read_order_date(text: Column) -> Column:
     """The date of a text in any of the four order formats, else null."""
-    return F.coalesce(*(read_date(text, date_format) for date_format in DATE_SHAPES))
+    return _read_any(text, ORDER_DATE_FORMATS)
+
+
+def read_exchanged_date(text: Column) -> Column:
+    """The date that a numeric order date would name with day and month exchanged, else null."""
+    return _read_any(text, _EXCHANGED_FORMATS)
 
 
 def order_date_format(text: Column) -> Column:
-    """The order format whose shape the text has, whether or not it names a real day."""
-    return F.coalesce(*(F.when(matches(text, shape), name) for name, shape in DATE_SHAPES.items()))
+    """The order format whose layout the text has, whether or not it names a real day."""
+    return F.coalesce(*(F.when(_has_layout(text, name), name) for name in ORDER_DATE_FORMATS))
 
 
-def read_exchanged_date(text: Column) -> Column:
-    """The date that a numeric order date would name with day and month exchanged, else null."""
-    readings = (
-        F.when(matches(text, DATE_SHAPES[written]), F.try_to_date(text, meant))
-        for written, meant in _EXCHANGED.items()
-    )
-    return F.coalesce(*readings)
+def _read_any(text: Column, formats: tuple[str, ...]) -> Column:
+    """Rearranging the text first means one parse for each row, however many formats there are."""
+    return read_date(F.coalesce(*(F.when(_has_layout(text, f), _in_iso_order(text, f)) for f in formats)))
+
+
+def _has_layout(text: Column, date_format: str) -> Column:
+    separators = (F.substring(text, at, 1) == sign for at, sign in enumerate(date_format, 1) if sign in "-/")
+    return reduce(and_, separators, F.octet_length(text) == len(date_format))
+
+
+def _in_iso_order(text: Column, date_format: str) -> Column:
+    def field(letters: str) -> Column:
+        return F.substring(text, date_format.index(letters) + 1, len(letters))
+
+    month = field("MM")
+    if "MMM" in date_format:
+        number = F.find_in_set(F.lower(field("MMM")), F.lit(_MONTH_NAMES))
+        month = F.lpad(number.cast("string"), 2, "0")
+    return F.concat_ws("-", field("yyyy"), month, field("dd"))
 
 
 def read_utc_time(text: Column) -> Column:
     """The instant of ``yyyy-MM-dd HH:mm:ss[.ffffff]`` in UTC, else null."""
-    shape = rf"{DATE_SHAPES[ISO]} {_TWO}:{_TWO}:{_TWO}(?:\.[0-9]{{1,6}})?"
-    return F.when(matches(text, shape), F.concat(text, F.lit("Z")).try_cast(TIME))
+    return F.when(matches(text, f"{_ISO_DATE} {_CLOCK}"), F.concat(text, F.lit("Z")).try_cast(TIME))
 
 
 def utc_day(time: Column) -> Column:

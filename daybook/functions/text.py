@@ -1,10 +1,16 @@
 """Tests on text."""
 
+from itertools import product
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # How database exports write a null field.
 EXPORT_NULL = "\\N"
+# The two null markers in every mix of cases. A lookup is cheaper than folding each value's case.
+_NULL_SPELLINGS = sorted(
+    {"".join(letters) for word in ("NULL", EXPORT_NULL) for letters in product(*zip(word, word.lower()))}
+)
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -14,7 +20,7 @@ def matches(text: Column, pattern: str) -> Column:
 
 def is_null_marker(text: Column) -> Column:
     """Whether the text spells a null: ``NULL`` or ``\\N`` in any case, outer spaces ignored."""
-    return matches(text, r" *(?i:NULL|\\N) *")
+    return F.trim(text).isin(_NULL_SPELLINGS)
 
 
 def null_if_among(text: Column, *spellings: str) -> Column:

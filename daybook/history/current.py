@@ -41,22 +41,26 @@ class CurrentSales:
         self._table.upsert(winners)
 
 
-def dedup_redelivered_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_deliveries(fact: DataFrame) -> DataFrame:
     """Each sale's row from its latest run, with its first run and its number of deliveries."""
-    history = read_history(spark, data_dir)
-    values = F.struct(*(name for name in history.columns if name not in SALE_KEY))
+    values = F.struct(*(name for name in fact.columns if name not in SALE_KEY))
     return (
-        history.groupBy(*SALE_KEY)
+        fact.groupBy(*SALE_KEY)
         .agg(
             F.max_by(values, "run_date").alias("latest"),
             F.min("run_date").alias("first_run_date"),
             F.count("*").alias("deliveries"),
         )
         .select("*", "latest.*")
-        .select(*history.columns, "first_run_date", "deliveries")
+        .select(*fact.columns, "first_run_date", "deliveries")
     )
 
 
+def dedup_redelivered_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history without its re-imports and re-deliveries: one current row per sale."""
+    return latest_deliveries(read_history(spark, data_dir))
+
+
 def fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history's current sales, merge in the new runs that pass the gate, and read back."""
     sales = CurrentSales(spark, scratch_folder(spark, "current_sales"))

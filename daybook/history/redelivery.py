@@ -36,18 +36,11 @@ def sale_versions(fact: DataFrame) -> DataFrame:
     )
 
 
-def sale_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the dated versions of every sale in the history, and return that table."""
-    versions = sale_versions(read_history(spark, data_dir))
-    return store(versions, scratch_folder(spark, "sale_versions"))
-
-
-def reimport_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
+def superseded_loads(fact: DataFrame) -> DataFrame:
     """Per month and channel, how much of what was loaded a later run loaded again."""
     superseded = F.col("superseded")
     return (
-        read_history(spark, data_dir)
-        .withColumn("superseded", F.lead("run_date").over(_deliveries()).isNotNull())
+        fact.withColumn("superseded", F.lead("run_date").over(_deliveries()).isNotNull())
         .groupBy(month_start(), "source_channel")
         .agg(
             F.count("*").alias("loaded_rows"),
@@ -58,10 +51,10 @@ def reimport_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many days sales take to arrive first, which says how far back rollups need restating."""
+def arrival_lags(fact: DataFrame) -> DataFrame:
+    """Per channel, the sales by the days from their own date to their first run, and the share so far."""
     lag = F.datediff("run_date", "txn_date")
-    first_arrivals = read_history(spark, data_dir).groupBy(*SALE_KEY).agg(
+    first_arrivals = fact.groupBy(*SALE_KEY).agg(
         F.min_by(lag, "run_date").alias("lag_days"),
         F.min_by(sale_value(), "run_date").alias("value"),
     )
@@ -73,3 +66,19 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("sale_count"), sum_or_zero("value").cast("double").alias("revenue"))
         .withColumn("cumulative_share", ratio(arrived, F.sum("sale_count").over(channel)))
     )
+
+
+def sale_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the dated versions of every sale in the history, and return that table."""
+    versions = sale_versions(read_history(spark, data_dir))
+    return store(versions, scratch_folder(spark, "sale_versions"))
+
+
+def reimport_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how much the warehouse overstates the history's sales, because runs load them again."""
+    return superseded_loads(read_history(spark, data_dir))
+
+
+def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days the history's sales took to arrive, which says how far back to restate."""
+    return arrival_lags(read_history(spark, data_dir))

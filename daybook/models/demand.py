@@ -12,14 +12,13 @@ from daybook.sources.tables import read_history
 _NOISE = 1e-9
 
 
-def smoothed_product_demand(spark: SparkSession, data_dir: str, weight: float = 0.1) -> DataFrame:
+def smoothed_demand(fact: DataFrame, weight: float = 0.1) -> DataFrame:
     """Each product's exponentially smoothed daily units, and the mean error of that as a forecast.
 
     The series has a step for every loaded date from the product's first on. Only dates with sales
     are held; over the empty steps between them the level decays geometrically, in closed form.
     """
-    history = read_history(spark, data_dir)
-    dates = dates_in(history)
+    dates = dates_in(fact)
 
     def state(step: Column, level: Column, errors: Column) -> Column:
         return F.struct(step.alias("step"), level.alias("level"), errors.alias("errors"))
@@ -38,9 +37,9 @@ def smoothed_product_demand(spark: SparkSession, data_dir: str, weight: float =
     level, errors = idle_until(F.col("last"), F.lit(len(dates)))
     step_count = (len(dates) - first["step"]).cast("long")
     return (
-        history.groupBy("product_name", "run_date")
+        fact.groupBy("product_name", "run_date")
         .agg(sum_or_zero("quantity").cast("double").alias("units"))
-        .join(run_calendar(spark, dates), "run_date")
+        .join(run_calendar(fact.sparkSession, dates), "run_date")
         .groupBy("product_name")
         .agg(F.sort_array(F.collect_list(F.struct("step", "units"))).alias("sales"))
         .withColumn("last", F.aggregate(F.slice("sales", 2, F.size("sales")), start, observe))
@@ -53,16 +52,16 @@ def smoothed_product_demand(spark: SparkSession, data_dir: str, weight: float =
     )
 
 
-def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
+def elasticities(fact: DataFrame) -> DataFrame:
     """Per product with several prices, the least-squares line of log quantity on log price."""
-    sales = current_sales(read_history(spark, data_dir))
     quantity, price = F.log("quantity"), F.log("unit_price")
 
     def denoised(value: Column) -> Column:
         return F.when(F.abs(value) <= _NOISE, 0.0).otherwise(value)
 
     return (
-        sales.where("quantity > 0 AND unit_price > 0")
+        current_sales(fact)
+        .where("quantity > 0 AND unit_price > 0")
         .groupBy("product_name")
         .agg(
             F.count("*").alias("sale_count"),
@@ -73,3 +72,13 @@ def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("price_varies")
         .drop("price_varies")
     )
+
+
+def smoothed_product_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's current daily demand, smoothed over all loaded days of the history."""
+    return smoothed_demand(read_history(spark, data_dir))
+
+
+def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the quantity sold responds to the price, for each product of the history."""
+    return elasticities(read_history(spark, data_dir))

@@ -86,6 +86,6 @@ def missing_region_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     model = RegionModel(spark, scratch_folder(spark, "region_model"))
     model.fit(orders.where(~is_test))
     guessed = store(model.predict(orders.where(is_test | ~has_region)), f"{model.path}/suggestions")
-    hits = (F.avg((F.col(name) == F.col("region")).cast("int")) for name in ("predicted_region", "usual_region"))
-    report(spark, model.path, accuracy=guessed.where(has_region).agg(*hits).first())
+    hits = ((F.col(name) == F.col("region")).cast("int") for name in ("predicted_region", "usual_region"))
+    report(spark, model.path, accuracy=guessed.where(has_region).agg(*map(F.avg, hits)).first())
     return guessed.drop("usual_region")

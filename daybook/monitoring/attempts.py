@@ -1,4 +1,4 @@
-"""What a scheduler's log of task attempts says about unfinished runs and about retries."""
+"""What a scheduler's log of task attempts says about unfinished runs, retries and run times."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.money import sum_or_zero
+from daybook.operators.ranking import middle_values
 from daybook.operators.skew import salted_join
 from daybook.sources.tables import read_table
 
@@ -14,17 +15,14 @@ SCHEDULED_TASKS = ("ingest_mysql", "ingest_csv", "validate", "transform", "aggre
 _RUN = ("dag_id", "run_id")
 
 
-def restart_points(
-    spark: SparkSession, data_dir: str, tasks: Sequence[str] = SCHEDULED_TASKS
-) -> DataFrame:
+def unfinished_runs(attempts: DataFrame, tasks: Sequence[str] = SCHEDULED_TASKS) -> DataFrame:
     """The task at which each unfinished run must resume, and whether another run has made up for it."""
     places = range(len(tasks))
     attempt = F.struct("try_number", "state")
     last_attempts = F.array(*(F.max(F.when(F.col("task_id") == task, attempt)) for task in tasks))
     done = F.array(*(F.col("last")[place]["state"].eqNullSafe("success") for place in places))
     runs = (
-        read_table(spark, data_dir, "task_attempts")
-        .groupBy(*_RUN)
+        attempts.groupBy(*_RUN)
         .agg(F.min("run_date").alias("run_date"), last_attempts.alias("last"))
         .withColumn("first_undone", F.array_position(done, False).cast("int"))
         .withColumn("tasks_done", F.size(F.array_remove(done, False)))
@@ -44,13 +42,12 @@ def restart_points(
     )
 
 
-def task_retry_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def retries_per_task(attempts: DataFrame) -> DataFrame:
     """Per task: how often it needs retries, how often they save it, and the time failed tries cost."""
     micros = F.unix_micros("end_date") - F.unix_micros("start_date")
     lost = F.when(F.col("state").isin("up_for_retry", "failed") & (micros >= 0), micros)
     executions = (
-        read_table(spark, data_dir, "task_attempts")
-        .where(F.isnotnull("start_date"))
+        attempts.where(F.isnotnull("start_date"))
         .groupBy(*_RUN, "task_id")
         .agg(
             F.count("*").alias("attempts"),
@@ -68,3 +65,33 @@ def task_retry_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if("failed").alias("failed"),
         (sum_or_zero("lost_micros").cast("double") / 1e6).alias("lost_seconds"),
     )
+
+
+def time_to_load(attempts: DataFrame, last_task: str = SCHEDULED_TASKS[-1]) -> DataFrame:
+    """Per run date: the runs that loaded, and their median and longest time from first start to load."""
+    is_load = (F.col("task_id") == last_task) & (F.col("state") == "success")
+    micros = F.unix_micros(F.min(F.when(is_load, F.col("end_date")))) - F.unix_micros(F.min("start_date"))
+    runs = attempts.groupBy(*_RUN).agg(F.min("run_date").alias("run_date"), (micros / 1e6).alias("seconds"))
+    loaded = runs.where(F.col("seconds") >= 0)
+    totals = loaded.groupBy("run_date").agg(
+        F.count("*").alias("loaded_runs"), F.max("seconds").alias("longest_seconds")
+    )
+    median = (F.col("lower_middle") + F.col("upper_middle")) / 2
+    return totals.join(middle_values(loaded, ["run_date"], "seconds"), "run_date").select(
+        "run_date", "loaded_runs", median.alias("median_seconds"), "longest_seconds"
+    )
+
+
+def restart_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each unfinished run in the attempt log must resume."""
+    return unfinished_runs(read_table(spark, data_dir, "task_attempts"))
+
+
+def task_retry_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The retries and failures in the attempt log, summed up per task."""
+    return retries_per_task(read_table(spark, data_dir, "task_attempts"))
+
+
+def run_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long analysts wait for each date in the attempt log, retries and their delays included."""
+    return time_to_load(read_table(spark, data_dir, "task_attempts"))

@@ -17,21 +17,20 @@ HIGH_FACTOR = 1.5
 LOW_FACTOR = 0.5
 
 
-def missing_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each channel's stretches of days without rows, as the work list for a backfill.
+def load_gaps(fact: DataFrame) -> DataFrame:
+    """Each channel's stretches of days without rows, between the first and the last run date.
 
     ``days_without_any_load`` tells an outage of the whole job from that of one channel.
     """
-    history = read_history(spark, data_dir)
-    dates = dates_in(history) or [date.today()]
-    loads = history.select("source_channel", "run_date").distinct()
+    dates = dates_in(fact) or [date.today()]
+    loads = fact.select("source_channel", "run_date").distinct()
     # Imaginary loads just outside the span close the stretches at its two ends.
     bookends = F.array(
         F.struct(F.date_sub(F.lit(dates[0]), 1).alias("run_date"), F.lit(-1).alias("step")),
         F.struct(F.date_add(F.lit(dates[-1]), 1).alias("run_date"), F.lit(len(dates)).alias("step")),
     )
     timeline = (
-        loads.join(run_calendar(spark, dates), "run_date")
+        loads.join(run_calendar(fact.sparkSession, dates), "run_date")
         .select("source_channel", "run_date", "step")
         .unionByName(loads.select("source_channel").distinct().select("*", F.inline(bookends)))
     )
@@ -48,7 +47,7 @@ def missing_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     ).where(F.col("gap_days") > 0)
 
 
-def run_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_volumes(fact: DataFrame) -> DataFrame:
     """Judge each load's size against the median of the same weekday in the eight weeks before."""
     same_weekday = (
         Window.partitionBy("source_channel", F.weekday("run_date"))
@@ -64,8 +63,7 @@ def run_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise("normal")
     )
     return (
-        read_history(spark, data_dir)
-        .groupBy("run_date", "source_channel")
+        fact.groupBy("run_date", "source_channel")
         .agg(F.count("*").alias("row_count"))
         .withColumn("earlier", F.sort_array(F.collect_list(rows).over(same_weekday)))
         .withColumn("weeks_seen", F.size("earlier"))
@@ -73,3 +71,13 @@ def run_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("verdict", verdict)
         .drop("earlier")
     )
+
+
+def missing_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a channel is missing from the history, as the work list for a backfill."""
+    return load_gaps(read_history(spark, data_dir))
+
+
+def run_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history's loads with a verdict on their size, which exposes doubled and partial runs."""
+    return load_volumes(read_history(spark, data_dir))

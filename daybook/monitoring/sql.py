@@ -46,6 +46,17 @@ SELECT task_id, sum(tries)::BIGINT AS attempts, count(*) AS executions,
 FROM executions GROUP BY task_id
 """
 
+TIME_TO_LOAD_SQL = """
+WITH runs AS (
+    SELECT min(run_date) AS run_date,
+           min(end_date) FILTER (task_id = 'load_to_hive' AND state = 'success') AS loaded_at,
+           (epoch_us(loaded_at) - epoch_us(min(start_date))) / 1e6 AS seconds
+    FROM task_attempts GROUP BY dag_id, run_id
+)
+SELECT run_date, count(*) AS loaded_runs, median(seconds) AS median_seconds, max(seconds) AS longest_seconds
+FROM runs WHERE seconds >= 0 GROUP BY run_date
+"""
+
 LOAD_GAPS_SQL = """
 WITH days AS (
     SELECT source_channel, unnest(generate_series(

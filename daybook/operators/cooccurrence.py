@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from daybook.operators.ranking import number_rows, top_rows
 from daybook.operators.skew import ROWS_PER_LANE, salted_join
-from daybook.runtime import materialize, union_all
+from daybook.runtime import core_count, materialize, union_all
 
 LONGEST_SHORT_BASKET = 96
 _WIDENING = 4
@@ -110,7 +110,7 @@ def _search_front(
         "exposure",
     )
 
-    spread = asking.repartition(members.sparkSession.sparkContext.defaultParallelism, "item")
+    spread = asking.repartition(core_count(members.sparkSession), "item")
     met = (
         salted_join(spread, front, basket, rows_per_lane=max(ROWS_PER_LANE // width, 1))
         .where("item != partner")

@@ -12,12 +12,14 @@ from daybook.functions.money import ratio
 from daybook.operators.screening import DuplicatePolicy, id_if_complete
 from daybook.runtime import union_all
 
+MAX_REJECT_PCT = 5.0
+
 
 @dataclass(frozen=True)
 class Gate:
     """How many rejected rows a run date may have, channels pooled, and how duplicates count."""
 
-    max_reject_pct: float = 5.0
+    max_reject_pct: float = MAX_REJECT_PCT
     duplicates: DuplicatePolicy = DuplicatePolicy.ONE_PER_KEY
 
     def __post_init__(self) -> None:

@@ -12,29 +12,25 @@ from daybook.functions.hashes import bit_at
 BITMAP_WORDS = 2**22
 
 
-class RepeatSplit(NamedTuple):
-    """Every row is in ``unique`` or in ``suspects``. Persist ``bitmap`` to use them in two actions."""
+class MarkedRepeats(NamedTuple):
+    """All ``rows`` with the flag ``may_repeat``. Persist ``bitmap`` to use them in several actions."""
 
-    unique: DataFrame
-    suspects: DataFrame
+    rows: DataFrame
     bitmap: DataFrame
 
 
-def split_repeats(rows: DataFrame, key: Sequence[str], words: int = BITMAP_WORDS) -> RepeatSplit:
-    """Split ``rows`` so that only the suspects need a shuffle of whole rows to be deduplicated.
+def mark_repeats(rows: DataFrame, key: Sequence[str], words: int = BITMAP_WORDS) -> MarkedRepeats:
+    """Flag the rows that need a closer look, so that all others are spared a shuffle.
 
     Only hashes of the keys are shuffled and counted, and those seen twice set a bit in a bitmap of
-    fixed size. All rows of a repeated key are suspects. So are others that share their bit, which
+    fixed size. All rows of a repeated key are flagged. So are others that share their bit, which
     costs time but never a wrong answer: with a hundred million repeated keys, a third of the rest.
     """
     hashed = rows.withColumn("_hash", F.xxhash64(*key))
-    word, bit = F.pmod(F.shiftright("_hash", 6), F.lit(words)).alias("_word"), bit_at(F.col("_hash"))
+    word = F.pmod(F.shiftright("_hash", 6), F.lit(words)).alias("_word")
+    bit = bit_at(F.col("_hash"))
     repeated = hashed.groupBy("_hash").count().where(F.col("count") > 1)
     bitmap = repeated.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
+    is_set = F.isnotnull("_bits") & (F.col("_bits").bitwiseAND(bit) != 0)
     probed = hashed.select("*", word).join(F.broadcast(bitmap), "_word", "left")
-    is_set = F.col("_bits").bitwiseAND(bit) != 0
-    return RepeatSplit(
-        unique=probed.where(F.isnull("_bits") | ~is_set).select(*rows.columns),
-        suspects=probed.where(is_set).select(*rows.columns),
-        bitmap=bitmap,
-    )
+    return MarkedRepeats(probed.select(*rows.columns, is_set.alias("may_repeat")), bitmap)

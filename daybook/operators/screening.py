@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from daybook.channels import Channel
 from daybook.functions.text import is_null_marker
-from daybook.operators.repeats import split_repeats
-from daybook.operators.skew import repeat_rows, salted_join
+from daybook.operators.repeats import mark_repeats
+from daybook.operators.skew import subtract_rows
 from daybook.schemas import TEXT
 
 INCOMPLETE = "null_required_field"
@@ -62,10 +62,10 @@ def id_if_complete(channel: Channel) -> Column:
 class Screening:
     """One channel's landed rows, split into valid and rejected ones.
 
-    Most rows are cleared by their id's hash and never shuffled. The rest go through one aggregation
-    that finds each id's first row and its number of ``copies``, so an id that is repeated a billion
-    times shrinks to one row per task first. Persist the two small ``shared`` frames to use both
-    sides without doing that work twice.
+    Most rows are complete and cleared by their id's hash, and are never shuffled. The rest go through
+    one aggregation that finds each id's first row and its number of ``copies``, so an id that is
+    repeated a billion times shrinks to one row per task first. Persist the ``shared`` frames to
+    use both sides without sifting the landed rows again.
     """
 
     def __init__(
@@ -76,54 +76,50 @@ class Screening:
     ):
         self._channel = channel
         self._policy = policy
-        self._columns = channel.schema.names
-        self._id = ["run_date", channel.key]
+        marked, bitmap = mark_repeats(rows.select(*channel.schema.names), ["run_date", channel.key])
         incomplete = is_incomplete(channel)
-        self._incomplete = rows.where(incomplete).select(*self._columns)
-        split = split_repeats(rows.where(~incomplete).select(*self._columns), self._id)
-        self._unique, self._suspects = split.unique, split.suspects
-        self._first_copies = self._find_first_copies()
-        self.shared = (split.bitmap, self._first_copies)
+        in_doubt = F.col("may_repeat") | incomplete
+        doubtful = marked.where(in_doubt).drop("may_repeat")
+        self._clean = marked.where(~in_doubt).drop("may_repeat")
+        self._incomplete = doubtful.where(incomplete)
+        self._suspects = doubtful.where(~incomplete)
+        self._first_copies = _first_copies(self._suspects, channel)
+        self.shared = (bitmap, doubtful)
 
     def valid(self) -> DataFrame:
         """The rows that go on, one per run date and id, with the id's number of ``copies``."""
-        cleared = self._first_copies
-        if self._policy is not DuplicatePolicy.KEEP_FIRST:
-            cleared = cleared.where(F.col("copies") == 1)
-        return _singly(self._unique).unionByName(cleared)
+        return _singly(self._clean).unionByName(self._cleared())
 
     def rejected(self) -> DataFrame:
         """The rows to quarantine, with ``reject_reason`` and the ``copies`` each stands for."""
+        if self._policy is DuplicatePolicy.ONE_PER_KEY:
+            duplicates = self._first_copies.where(F.col("copies") > 1)
+        else:
+            duplicates = _singly(subtract_rows(self._suspects, self._cleared().drop("copies")))
         incomplete = _singly(self._incomplete).withColumn("reject_reason", F.lit(INCOMPLETE))
         reason = F.lit(f"duplicate_{self._channel.key}")
-        return incomplete.unionByName(self._duplicates().withColumn("reject_reason", reason))
-
-    def _find_first_copies(self) -> DataFrame:
-        seniority = []
-        for name in self._channel.seniority:
-            if name not in self._channel.required:
-                seniority.append(F.isnull(name).alias(f"no_{name}"))
-            seniority.append(F.col(name))
-        return (
-            self._suspects.groupBy(*self._id)
-            .agg(F.min(F.struct(*seniority)).alias("first"), F.count("*").alias("copies"))
-            .select(*self._id, "first.*", "copies")
-            .select(*self._columns, "copies")
-        )
-
-    def _duplicates(self) -> DataFrame:
-        contested = self._first_copies.where(F.col("copies") > 1)
-        if self._policy is DuplicatePolicy.ONE_PER_KEY:
-            return contested
-        copies = _singly(salted_join(self._suspects, contested, self._id, "left_semi"))
-        if self._policy is DuplicatePolicy.ALL_COPIES:
-            return copies
-        less_first = (
-            copies.unionByName(contested.withColumn("copies", F.lit(-1)))
-            .groupBy(*self._columns)
-            .agg(F.sum("copies").alias("copies"))
-        )
-        return _singly(repeat_rows(less_first, "copies"))
+        return incomplete.unionByName(duplicates.withColumn("reject_reason", reason))
+
+    def _cleared(self) -> DataFrame:
+        """The suspects that turn out valid."""
+        if self._policy is DuplicatePolicy.KEEP_FIRST:
+            return self._first_copies
+        return self._first_copies.where(F.col("copies") == 1)
+
+
+def _first_copies(complete: DataFrame, channel: Channel) -> DataFrame:
+    """Each id's most senior row of a run date, nulls last, with the id's number of ``copies``."""
+    seniority = []
+    for name in channel.seniority:
+        if name not in channel.required:
+            seniority.append(F.isnull(name).alias(f"no_{name}"))
+        seniority.append(F.col(name))
+    return (
+        complete.groupBy("run_date", channel.key)
+        .agg(F.min(F.struct(*seniority)).alias("first"), F.count("*").alias("copies"))
+        .select("run_date", channel.key, "first.*", "copies")
+        .select(*channel.schema.names, "copies")
+    )
 
 
 def _singly(rows: DataFrame) -> DataFrame:

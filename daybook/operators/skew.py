@@ -7,7 +7,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.runtime import fits_broadcast
+from daybook.runtime import core_count, fits_broadcast
 
 ROWS_PER_LANE = 100_000
 MAX_LANES = 10_000
@@ -56,13 +56,19 @@ def salted_join(
     return dealt.join(copied, [*key, "_lane"], how).drop("_lane")
 
 
-def repeat_rows(rows: DataFrame, times: str, rows_per_lane: int = ROWS_PER_LANE) -> DataFrame:
-    """Each row as often as its column ``times`` says. A large count is shared among tasks."""
-    starts = F.sequence(F.lit(0), F.col(times) - 1, F.lit(rows_per_lane))
-    shares = rows.where(F.col(times) > 0).withColumn("_start", F.explode(starts))
-    share = F.least(F.col(times) - F.col("_start"), F.lit(rows_per_lane))
+def subtract_rows(rows: DataFrame, removed: DataFrame, rows_per_lane: int = ROWS_PER_LANE) -> DataFrame:
+    """Like ``exceptAll``, but the remaining copies of a frequent row are shared among tasks."""
+    signed = rows.withColumn("_sign", F.lit(1)).unionByName(removed.withColumn("_sign", F.lit(-1)))
+    left = F.col("_left")
+    shares = (
+        signed.groupBy(*rows.columns)
+        .agg(F.sum("_sign").alias("_left"))
+        .where(left > 0)
+        .withColumn("_start", F.explode(F.sequence(F.lit(0), left - 1, F.lit(rows_per_lane))))
+    )
+    share = F.least(left - F.col("_start"), F.lit(rows_per_lane))
     return (
-        shares.repartition(rows.sparkSession.sparkContext.defaultParallelism, *shares.columns)
+        shares.repartition(core_count(rows.sparkSession), *shares.columns)
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), share)))
-        .drop(times, "_start", "_copy")
+        .select(*rows.columns)
     )

@@ -11,7 +11,7 @@ from daybook.functions.dates import read_date, read_order_date
 from daybook.functions.money import units_sold
 from daybook.functions.numbers import read_price, read_whole_number
 from daybook.operators.gate import Gate, reject_counts
-from daybook.operators.repeats import split_repeats
+from daybook.operators.repeats import mark_repeats
 from daybook.operators.screening import Screening
 from daybook.operators.versions import SALE_KEY
 from daybook.runtime import union_all
@@ -59,9 +59,10 @@ def unify(rows_by_channel: Mapping[Channel, DataFrame]) -> DataFrame:
 
 def one_row_per_sale(fact: DataFrame) -> DataFrame:
     """Keep one whole row per sale and run date, the same one on every run."""
-    unique, suspects, _ = split_repeats(fact, FACT_KEY)
+    marked = mark_repeats(fact, FACT_KEY).rows
     values = F.struct(*(name for name in fact.columns if name not in FACT_KEY))
-    picked = suspects.groupBy(*FACT_KEY).agg(F.max(values).alias("kept"))
+    picked = marked.where("may_repeat").groupBy(*FACT_KEY).agg(F.max(values).alias("kept"))
+    unique = marked.where(~F.col("may_repeat")).drop("may_repeat")
     return unique.unionByName(picked.select(*FACT_KEY, "kept.*"))
 
 

@@ -117,8 +117,7 @@ class DailyJob:
             work = {stage: due(stage) for stage in step if stage in stages}
             self._run_step(journal, {stage: todo for stage, todo in work.items() if todo})
 
-        current = (journal.current(day, stage) for day in days for stage in STAGES)
-        report = RunReport([entry for entry in current if entry])
+        report = RunReport(journal.entries())
         self._publish_metrics(report, days)
         return report
 
@@ -142,7 +141,7 @@ class DailyJob:
         outcomes = concurrently(partial(attempt, stage, days) for stage, days in work.items())
         entries = journal.record([entry for outcome in outcomes for entry in outcome])
         for entry in entries:
-            _log_entry(entry)
+            log.log(logging.INFO if entry.state == COMPLETE else logging.WARNING, "%s", entry)
         self._alert([entry for entry in entries if entry.state != COMPLETE])
         if errors:
             raise errors[0]
@@ -188,9 +187,3 @@ def _unless_blocked(report: RunReport) -> RunReport:
     if report.blocked:
         raise GateFailed(report)
     return report
-
-
-def _log_entry(entry: Entry) -> None:
-    figures = "".join(f" {'.'.join(key)}={value:.15g}" for key, value in entry.figures.items())
-    level = logging.INFO if entry.state == COMPLETE else logging.WARNING
-    log.log(level, "%s %s %s%s", entry.run_date, entry.stage, entry.state, figures)

@@ -55,6 +55,10 @@ class Entry:
     try_number: int = 0
     sequence: int = 0
 
+    def __str__(self) -> str:
+        figures = "".join(f" {'.'.join(key)}={value:.15g}" for key, value in self.figures.items())
+        return f"{self.run_date} {self.stage} {self.state} try={self.try_number}{figures}"
+
 
 class Journal:
     """The latest entry for each stage of some run dates.
@@ -67,6 +71,7 @@ class Journal:
         schema = declare(_ENTRY, recorded_at=TIME)
         self._folder = AppendOnlyFolder(lake.spark, f"{lake.root}/journal", schema)
         stored = self._folder.read().where(on_dates(dates)).select(*_ENTRY.names)
+        self._dates = dates
         self._latest: dict[tuple[date, str], Entry] = {}
         for row in latest_rows(stored, ["run_date", "stage"], "sequence").collect():
             figures = {(channel, metric): value for channel, metric, value in row.figures}
@@ -80,6 +85,10 @@ class Journal:
             return entry
         return None
 
+    def entries(self) -> list[Entry]:
+        """All entries that have not lapsed, in order of date and stage."""
+        return [entry for day in self._dates for stage in STAGES if (entry := self.current(day, stage))]
+
     def is_complete(self, day: date, stage: str) -> bool:
         """Whether the stage's output for ``day`` is whole and made from the current input."""
         entry = self.current(day, stage)

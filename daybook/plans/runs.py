@@ -19,9 +19,11 @@ from daybook.plans.daily import DailyJob
 from daybook.plans.journal import stages_before
 from daybook.plans.reconcile import reconcile
 from daybook.plans.stages import aggregate, gate_verdicts, load
-from daybook.runtime import checkpoint, concurrently, union_all
+from daybook.runtime import checkpoint, concurrently, scratch_folder, union_all
+from daybook.schemas import BY_REGION_PRODUCT
 from daybook.sources.feeds import LineFeed, RowFeed
 from daybook.sources.tables import read_channels, read_history, read_table
+from daybook.storage.exports import CsvFolder
 from daybook.storage.lake import Lake
 from daybook.warehouse.tables import Warehouse, fill_from_fact
 
@@ -77,13 +79,38 @@ def daily_run_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_report(job.warehouse.by_region_product.read())
 
 
-def validate_stage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land and validate every run date, and return its counts per channel and its verdict."""
+def _validated_trial(spark: SparkSession, data_dir: str) -> tuple[DailyJob, list[date]]:
     job, dates = trial_job(spark, data_dir)
     job.run_dates(dates, stages=stages_before("transform"))
+    return job, dates
+
+
+def validate_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land and validate every run date, and return its counts per channel and its verdict."""
+    job, dates = _validated_trial(spark, data_dir)
     return gate_verdicts(job.lake, dates, job.gate).drop("total", "valid", "rejected")
 
 
+def validated_order_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land and validate every run date, and return the orders that go on, as they arrived."""
+    job, _ = _validated_trial(spark, data_dir)
+    return job.lake.validated[ORDERS].read()
+
+
+def validated_drop_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land and validate every run date, and return the file channel's rows that go on, still as text."""
+    job, _ = _validated_trial(spark, data_dir)
+    return job.lake.validated[DROPS].read()
+
+
+def blocked_run_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land and validate every run date, and return the job's alerts with the share that caused each."""
+    job, _ = _validated_trial(spark, data_dir)
+    shares = job.lake.metrics.read().where(F.col("metric") == "reject_pct")
+    alerts = job.lake.alerts.read().join(shares.withColumnRenamed("value", "reject_pct"), "run_date")
+    return alerts.select("run_date", "task_id", "try_number", "blocked_tasks", "reject_pct")
+
+
 def transform_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every date up to the transform stage, and return the unified fact."""
     job, dates = trial_job(spark, data_dir)
@@ -115,24 +142,11 @@ def load_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse_contents(warehouse)
 
 
-def rerun_loaded_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the job twice over a warehouse that holds the history, and return its state after each."""
-    job, dates = trial_job(spark, data_dir)
-    fill_from_fact(read_history(spark, data_dir), *job.warehouse.tables)
-
-    def state_after(attempt: int) -> DataFrame:
-        job.run_dates(dates)
-        state = warehouse_contents(job.warehouse).select(
-            F.lit(attempt).alias("attempt"),
-            "txn_date",
-            "region_rows",
-            "region_product_rows",
-            F.col("region_revenue").alias("total_revenue"),
-            "total_transactions",
-        )
-        return checkpoint(state)
-
-    return state_after(1).unionByName(state_after(2))
+def export_rollup_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the history's region and product rollup as dated CSV files, and read these back."""
+    export = CsvFolder(spark, scratch_folder(spark, "export"), BY_REGION_PRODUCT, "txn_date")
+    fill_from_fact(read_history(spark, data_dir), export)
+    return as_report(export.read())
 
 
 def gated_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

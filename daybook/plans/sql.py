@@ -82,6 +82,26 @@ FROM fact GROUP BY run_date, region, product_name
 
 GATE_VERDICTS_SQL = f"WITH {DAILY_STAGES} SELECT * EXCLUDE (total, valid, rejected) FROM verdicts"
 
+
+def _validated(table: str, key: str, incomplete: str) -> str:
+    return f"""
+WITH {DAILY_STAGES}
+SELECT * FROM {table}
+WHERE NOT ({incomplete}) AND run_date IN (SELECT run_date FROM verdicts WHERE passed)
+QUALIFY count(*) OVER (PARTITION BY run_date, {key}) = 1
+"""
+
+
+VALID_ORDERS_SQL = _validated("raw_sales", "order_id", ORDER_INCOMPLETE)
+
+VALID_DROPS_SQL = _validated("csv_drop", "txn_id", DROP_INCOMPLETE)
+
+GATE_ALERTS_SQL = f"""
+WITH {DAILY_STAGES}
+SELECT run_date, 'validate' AS task_id, 1 AS try_number, 3::BIGINT AS blocked_tasks, reject_pct
+FROM verdicts WHERE NOT passed
+"""
+
 UNIFIED_FACT_SQL = f"WITH {DAILY_STAGES} SELECT * FROM fact"
 
 STACKED_ROLLUPS_SQL = f"""
@@ -97,6 +117,11 @@ SELECT 'top_products', run_date, NULL, product_name, {_TOTALS}, NULL,
 FROM txn_history GROUP BY run_date, product_name
 """
 
+REGION_PRODUCT_ROLLUP_SQL = f"""
+SELECT run_date AS txn_date, region, product_name, {_TOTALS}
+FROM txn_history GROUP BY run_date, region, product_name
+"""
+
 WAREHOUSE_CONTENTS_SQL = f"""
 SELECT run_date AS txn_date, {_ROWS_LOADED},
        sum({SALE_VALUE})::DOUBLE AS region_revenue, region_revenue AS region_product_revenue,
@@ -118,6 +143,14 @@ held AS (
 SELECT unnest([1, 2]) AS attempt, * FROM contents
 """
 
+TOTALS_AFTER_RESTART_SQL = f"""
+WITH {DAILY_STAGES}
+SELECT run_date AS txn_date, total AS raw_rows, {_TOTALS}, count(*) AS total_transactions,
+       run_date < (SELECT max(run_date) FROM verdicts WHERE passed) AS loaded_before_restart
+FROM fact JOIN verdicts USING (run_date)
+GROUP BY run_date, total
+"""
+
 BACKFILL_OUTCOMES_SQL = f"""
 WITH {DAILY_STAGES}, {_LOADED},
 days AS (

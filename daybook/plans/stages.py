@@ -141,10 +141,10 @@ def aggregate(lake: Lake, dates: Sequence[date], fact: DataFrame | None = None)
     with persisted(totals):
         by_date = totals.groupBy(F.col("txn_date").alias("run_date"))
         summaries = _summaries(dates, by_date.agg(*summed("total_transactions", "total_revenue")))
-        products = coarsen(totals, "product_name").orderBy("txn_date", *revenue_order())
+        products = coarsen(totals, "product_name")
         concurrently(
             [
-                lambda: lake.top_products.replace(products, dates, cluster=False),
+                lambda: lake.top_products.replace(products, dates, order=revenue_order()),
                 lambda: lake.by_region_product.replace(totals, dates),
                 lambda: lake.by_region.replace(coarsen(totals, "region"), dates),
             ]

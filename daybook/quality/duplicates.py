@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from daybook.channels import CHANNELS, Channel
 from daybook.functions.money import sale_value
-from daybook.operators.repeats import split_repeats
+from daybook.operators.repeats import mark_repeats
 from daybook.operators.screening import is_incomplete
 from daybook.operators.unify import admitted_fact
 from daybook.operators.versions import SALE_KEY
@@ -17,9 +17,10 @@ _PURCHASE = ["customer_id", "product_name", "region", "quantity", "unit_price",
 
 def duplicated_ids(rows: DataFrame, channel: Channel) -> DataFrame:
     """The ids on several complete rows of a date, with their ``copies`` and distinct ``versions``."""
-    suspects = split_repeats(rows.where(~is_incomplete(channel)), ["run_date", channel.key]).suspects
+    marked = mark_repeats(rows, ["run_date", channel.key]).rows
     return (
-        suspects.groupBy(*channel.schema.names)
+        marked.where(F.col("may_repeat") & ~is_incomplete(channel))
+        .groupBy(*channel.schema.names)
         .count()
         .groupBy("run_date", channel.key)
         .agg(F.sum("count").alias("copies"), F.count("*").alias("versions"))

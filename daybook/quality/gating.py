@@ -1,28 +1,51 @@
-"""What the quality gate costs, and how its verdicts depend on the way duplicates are counted."""
+"""Why the quality gate fails, what that costs, and how it depends on the counting of duplicates."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.channels import Channel
-from daybook.functions.money import as_double, sum_or_zero, units_sold
-from daybook.operators.gate import Gate, reject_counts
-from daybook.operators.screening import DuplicatePolicy, id_if_complete
+from daybook.functions.money import as_double, ratio, sum_or_zero, units_sold
+from daybook.operators.gate import MAX_REJECT_PCT, Gate, reject_counts
+from daybook.operators.screening import DuplicatePolicy, first_missing_field, id_if_complete
 from daybook.operators.unify import with_typed_values
 from daybook.runtime import union_all
 from daybook.sources.tables import read_channels
 
 
-def gate_policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def policy_verdicts(landed: Mapping[Channel, DataFrame], max_reject_pct: float = MAX_REJECT_PCT) -> DataFrame:
     """Each run date's rejected share and verdict under every duplicate policy."""
     policies = [policy.value for policy in DuplicatePolicy]
-    verdict = Gate().verdict(F.col("rejected_rows"), F.col("total_rows"))
+    verdict = Gate(max_reject_pct).verdict(F.col("rejected_rows"), F.col("total_rows"))
     return (
-        reject_counts(read_channels(spark, data_dir))
+        reject_counts(landed)
         .unpivot(["run_date", "total_rows"], policies, "policy", "rejected_rows")
         .select("run_date", "policy", "total_rows", "rejected_rows", *verdict)
     )
 
 
+def rejects_by_cause(landed: Mapping[Channel, DataFrame]) -> DataFrame:
+    """The rejected rows of each run date per channel and cause, and the ``reject_pct`` each adds.
+
+    The cause is a row's first missing field, or a duplicated id, which counts once.
+    """
+    counts = union_all(_count_causes(rows, channel) for channel, rows in landed.items())
+    share = ratio(F.col("rejected_rows") * 100, F.sum("rows").over(Window.partitionBy("run_date")))
+    return counts.withColumn("reject_pct", share).where(F.isnotnull("cause")).drop("rows")
+
+
+def _count_causes(rows: DataFrame, channel: Channel) -> DataFrame:
+    """One channel's rows per date and cause; that of valid rows is null."""
+    missing = F.concat(F.lit("missing_"), first_missing_field(channel)).alias("missing")
+    ids = rows.groupBy("run_date", missing, id_if_complete(channel)).count()
+    cause = F.coalesce("missing", F.when(F.col("count") > 1, f"duplicate_{channel.key}"))
+    return ids.groupBy("run_date", F.lit(channel.name).alias("source_channel"), cause.alias("cause")).agg(
+        F.sum("count").alias("rows"),
+        F.sum(F.when(F.isnull("missing"), 1).otherwise(F.col("count"))).alias("rejected_rows"),
+    )
+
+
 def _value_at_stake(rows: DataFrame, channel: Channel) -> DataFrame:
     """One channel's sales and value per date and cause, as if every date were blocked."""
     value = units_sold("quantity") * F.col("unit_price")
@@ -40,18 +63,32 @@ def _value_at_stake(rows: DataFrame, channel: Channel) -> DataFrame:
     )
 
 
-def rejected_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def lost_revenue(landed: Mapping[Channel, DataFrame], max_reject_pct: float = MAX_REJECT_PCT) -> DataFrame:
     """The value of what never reaches the warehouse, per date, channel and cause.
 
     The causes are incomplete rows, duplicated ids (each once, at its greatest value), and the valid
     rows of dates that fail the gate.
     """
-    channels = read_channels(spark, data_dir)
-    at_stake = union_all(_value_at_stake(rows, channel) for channel, rows in channels.items())
+    at_stake = union_all(_value_at_stake(rows, channel) for channel, rows in landed.items())
     is_rejected, day = F.col("cause") != "blocked", Window.partitionBy("run_date")
     rejected = F.sum(F.when(is_rejected, F.col("lost_sales")).otherwise(0)).over(day)
     return (
-        at_stake.withColumn("passed", Gate().passes(rejected, F.sum("rows").over(day)))
+        at_stake.withColumn("passed", Gate(max_reject_pct).passes(rejected, F.sum("rows").over(day)))
         .where(is_rejected | ~F.col("passed"))
         .select("run_date", "source_channel", "cause", "lost_sales", as_double("lost_revenue"))
     )
+
+
+def gate_policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each day's verdict would change with the way duplicates are counted."""
+    return policy_verdicts(read_channels(spark, data_dir))
+
+
+def reject_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What makes up each day's rejected share, which says whom to call when the gate fails."""
+    return rejects_by_cause(read_channels(spark, data_dir))
+
+
+def rejected_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What validation and the gate keep out of the warehouse, in sales and in money."""
+    return lost_revenue(read_channels(spark, data_dir))

@@ -1,5 +1,6 @@
 """Spellings of one region or product, which split its line in the rollups."""
 
+from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
 
 import pandas as pd
@@ -27,11 +28,10 @@ def _most_used(spelling: str) -> Column:
     return F.min(F.struct(-F.col("row_count"), spelling))[spelling].alias("canonical")
 
 
-def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+def canonical_spellings(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Map spellings that differ only in case, spacing or Unicode form to the most used of them."""
     counts = (
-        read_history(spark, data_dir)
-        .unpivot([], ["region", "product_name"], "column_name", "spelling")
+        rows.unpivot([], list(columns), "column_name", "spelling")
         .groupBy("column_name", "spelling")
         .agg(F.count("*").alias("row_count"))
     )
@@ -61,11 +61,10 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
     return signatures.select("a", first.alias("b"))
 
 
-def product_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def typo_clusters(fact: DataFrame) -> DataFrame:
     """Group product names through chains of single typos, ignoring the case of ASCII letters."""
     names = materialize(
-        read_history(spark, data_dir)
-        .groupBy("product_name")
+        fact.groupBy("product_name")
         .agg(F.count("*").alias("row_count"))
         .withColumn("text", F.translate("product_name", ascii_uppercase, ascii_lowercase)),
         "names",
@@ -84,3 +83,13 @@ def product_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return salted_join(members, summaries, ["cluster"]).select(
         "product_name", "row_count", "canonical", "cluster_names", "cluster_rows"
     )
+
+
+def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spelling of a region or product in the history, with the label that should replace it."""
+    return canonical_spellings(read_history(spark, data_dir), ["region", "product_name"])
+
+
+def product_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product name in the history, with the name under which its typos should be rolled up."""
+    return typo_clusters(read_history(spark, data_dir))

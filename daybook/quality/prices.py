@@ -12,29 +12,27 @@ _SALE = ("txn_id", "source_channel", "run_date", "product_name")
 _PRODUCT_DAY = ["product_name", "run_date"]
 
 
-def price_outliers(spark: SparkSession, data_dir: str, factor: int = 3) -> DataFrame:
+def outlying_prices(fact: DataFrame, factor: int = 3) -> DataFrame:
     """Sales priced over ``factor`` times above or below their product's median positive price."""
-    history = read_history(spark, data_dir)
     price = F.col("unit_price")
-    middles = middle_values(history.where(price > 0), ["product_name"], "unit_price")
+    middles = middle_values(fact.where(price > 0), ["product_name"], "unit_price")
     # Comparing with twice the median keeps everything in exact decimals.
     twice_median = F.col("lower_middle") + F.col("upper_middle")
     return (
-        salted_join(history.select(*_SALE, price), middles, ["product_name"])
+        salted_join(fact.select(*_SALE, price), middles, ["product_name"])
         .where((price * 2 > twice_median * factor) | (price * 2 * factor < twice_median))
         .select(*_SALE, price, (twice_median / 2).cast("double").alias("median_price"))
     )
 
 
-def fill_missing_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def estimate_unpriced(fact: DataFrame) -> DataFrame:
     """Value each sale without a price at its product's median on the latest priced run date so far.
 
     The latest price is carried forward over a product's dates, not its sales, so a best seller's
     window is no longer than the calendar.
     """
-    history = read_history(spark, data_dir)
-    unpriced = history.where(F.isnull("unit_price")).select(*_SALE, "quantity")
-    medians = middle_values(history.where(F.col("unit_price") > 0), _PRODUCT_DAY, "unit_price")
+    unpriced = fact.where(F.isnull("unit_price")).select(*_SALE, "quantity")
+    medians = middle_values(fact.where(F.col("unit_price") > 0), _PRODUCT_DAY, "unit_price")
     quote = F.struct(F.col("run_date").alias("price_date"), F.col("lower_middle").alias("filled_price"))
     timeline = union_all(
         [medians.select(*_PRODUCT_DAY, quote.alias("quote")), unpriced.select(*_PRODUCT_DAY).distinct()]
@@ -49,3 +47,13 @@ def fill_missing_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return salted_join(unpriced, latest, _PRODUCT_DAY).select(
         *_SALE, "price_date", "filled_price", estimate.alias("estimated_revenue")
     )
+
+
+def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history's sales with a price far from the usual one, such as a slipped decimal point."""
+    return outlying_prices(read_history(spark, data_dir))
+
+
+def fill_missing_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history's sales without a price, with an estimate of their revenue."""
+    return estimate_unpriced(read_history(spark, data_dir))

@@ -7,44 +7,22 @@ from daybook.channels import DROPS, ORDERS, Channel
 from daybook.days import dates_in, latest_run_date
 from daybook.operators.sampling import sample_per_stratum
 from daybook.operators.screening import DuplicatePolicy, Screening, first_missing_field, is_incomplete
-from daybook.runtime import persisted
+from daybook.runtime import persisted, store
 from daybook.schemas import ORDER
 from daybook.sources.tables import read_table
 from daybook.storage.lake import Lake
 
 
-def _written_quarantine(rows: DataFrame, channel: Channel) -> DataFrame:
-    quarantine = Lake.scratch(rows.sparkSession).quarantine[channel]
-    quarantine.replace(Screening(rows, channel).rejected(), dates_in(rows))
-    return quarantine.read().select("run_date", *channel.schema.names[:-1], "reject_reason")
-
-
-def quarantine_order_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write and return the orders' quarantine: incomplete rows, and one row per duplicated id."""
-    return _written_quarantine(read_table(spark, data_dir, "raw_sales"), ORDERS)
-
-
-def quarantine_drop_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write and return the drops' quarantine: incomplete rows, and one row per duplicated id."""
-    return _written_quarantine(read_table(spark, data_dir, "csv_drop"), DROPS)
-
-
-def validate_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate the orders so that a duplicated one keeps its first copy, and return the kept rows.
-
-    Every other row is quarantined, so kept and quarantined rows add up to the input.
-    """
-    orders = read_table(spark, data_dir, "raw_sales")
-    screening = Screening(orders, ORDERS, DuplicatePolicy.KEEP_FIRST)
+def write_quarantine(lake: Lake, rows: DataFrame, channel: Channel) -> DataFrame:
+    """Replace the channel's quarantine for the run dates of ``rows``, and return it as written."""
+    screening, dates = Screening(rows, channel), dates_in(rows)
     with persisted(*screening.shared):
-        Lake.scratch(spark).quarantine[ORDERS].replace(screening.rejected(), dates_in(orders))
-    dropped = (F.col("copies") - 1).alias("copies_dropped")
-    return screening.valid().select("run_date", *ORDER.names, dropped)
+        lake.quarantine[channel].replace(screening.rejected(), dates)
+    return lake.quarantine[channel].read(dates).select("run_date", *channel.source_columns, "reject_reason")
 
 
-def quarantine_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+def follow_quarantined(orders: DataFrame) -> DataFrame:
     """For every order ever quarantined: when, how often, and when a later import had it clean."""
-    orders = read_table(spark, data_dir, "raw_sales")
     day = F.col("run_date")
     quarantined_on = F.when((F.count("*") > 1) | F.bool_or(is_incomplete(ORDERS)), day)
     # One row per order and date, so the window below never outgrows the calendar.
@@ -69,14 +47,41 @@ def quarantine_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def quarantine_audit_sample(
-    spark: SparkSession, data_dir: str, size: int = 20, seed: int = 0
-) -> DataFrame:
-    """A repeatable random sample of incomplete orders per date and first missing field, for review."""
-    incomplete = (
-        read_table(spark, data_dir, "raw_sales")
-        .withColumn("missing_field", first_missing_field(ORDERS))
-        .where(is_incomplete(ORDERS))
-    )
+def sample_incomplete(orders: DataFrame, size: int = 20, seed: int = 0) -> DataFrame:
+    """A repeatable random sample of ``size`` incomplete orders per date and first missing field."""
+    incomplete = orders.where(is_incomplete(ORDERS)).withColumn("missing_field", first_missing_field(ORDERS))
     sample = sample_per_stratum(incomplete, ["run_date", "missing_field"], size, seed)
     return sample.select("run_date", "missing_field", "stratum_rows", *ORDER.names)
+
+
+def quarantine_order_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return the orders' quarantine: incomplete rows, and one row per duplicated id."""
+    return write_quarantine(Lake.scratch(spark), read_table(spark, data_dir, "raw_sales"), ORDERS)
+
+
+def quarantine_drop_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return the drops' quarantine: incomplete rows, and one row per duplicated id."""
+    return write_quarantine(Lake.scratch(spark), read_table(spark, data_dir, "csv_drop"), DROPS)
+
+
+def validate_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate the orders so that a duplicated one keeps its first copy, and return the kept rows.
+
+    Every other row is quarantined, so kept and quarantined rows add up to the input.
+    """
+    lake, orders = Lake.scratch(spark), read_table(spark, data_dir, "raw_sales")
+    screening = Screening(orders, ORDERS, DuplicatePolicy.KEEP_FIRST)
+    dropped = (F.col("copies") - 1).alias("copies_dropped")
+    with persisted(*screening.shared):
+        lake.quarantine[ORDERS].replace(screening.rejected(), dates_in(orders))
+        return store(screening.valid().select("run_date", *ORDER.names, dropped), f"{lake.root}/kept")
+
+
+def quarantine_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which quarantined orders were corrected at the source, and which are still open."""
+    return follow_quarantined(read_table(spark, data_dir, "raw_sales"))
+
+
+def quarantine_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twenty incomplete orders for each date and missing field, for review by hand."""
+    return sample_incomplete(read_table(spark, data_dir, "raw_sales"))

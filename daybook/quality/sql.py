@@ -11,6 +11,7 @@ from daybook.functions.sql import (
     MONTH_START,
     ORDER_DATE,
     ORDER_INCOMPLETE,
+    REGION_MISSING,
     SALE_VALUE,
     date_in,
     null_marker,
@@ -72,7 +73,7 @@ FIRST_COPIES_SQL = f"SELECT * EXCLUDE copies, copies - 1 AS copies_dropped FROM
 DUPLICATED_IDS_SQL = "UNION ALL".join(map(_duplicated_ids, _TABLES))
 
 COLUMN_PROFILES_SQL = "UNION ALL".join(
-    _profile(channel, name) for channel in _TABLES for name in channel.schema.names[:-1]
+    _profile(channel, name) for channel in _TABLES for name in channel.source_columns
 )
 
 _FORMAT_CASES = " ".join(
@@ -127,6 +128,30 @@ SELECT run_date, policy, total_rows, rejected_rows,
 FROM (UNPIVOT counts ON one_per_key, keep_first, all_copies INTO NAME policy VALUE rejected_rows)
 """
 
+REJECT_CAUSES_SQL = f"""
+WITH landed AS (
+    SELECT run_date, 'mysql' AS source_channel, 'order_id' AS id_name, order_id::VARCHAR AS id,
+           CASE WHEN order_id IS NULL THEN 'order_id' WHEN customer_id IS NULL THEN 'customer_id'
+                WHEN coalesce(product_name, '') = '' THEN 'product_name'
+                WHEN {REGION_MISSING} THEN 'region' END AS missing
+    FROM raw_sales
+    UNION ALL
+    SELECT run_date, 'csv', 'txn_id', txn_id,
+           CASE WHEN coalesce(txn_id, '') = '' THEN 'txn_id' WHEN coalesce(cust_id, '') = '' THEN 'cust_id'
+                WHEN coalesce(item, '') = '' THEN 'item' WHEN coalesce(region, '') = '' THEN 'region' END
+    FROM csv_drop
+), rejected AS (
+    SELECT run_date, source_channel, 'missing_' || missing AS cause FROM landed WHERE missing IS NOT NULL
+    UNION ALL
+    SELECT run_date, source_channel, 'duplicate_' || id_name FROM landed WHERE missing IS NULL
+    GROUP BY run_date, source_channel, id_name, id HAVING count(*) > 1
+)
+SELECT run_date, source_channel, cause, count(*) AS rejected_rows,
+       (100 * rejected_rows)::DOUBLE / total AS reject_pct
+FROM rejected JOIN (SELECT run_date, count(*) AS total FROM landed GROUP BY run_date) USING (run_date)
+GROUP BY run_date, source_channel, cause, total
+"""
+
 LOST_REVENUE_SQL = f"""
 WITH {DAILY_STAGES},
 valued AS (

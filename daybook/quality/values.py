@@ -18,23 +18,21 @@ from daybook.sources.tables import read_history, read_table
 _DROP_FIELDS = {"cust_id": "customer_id", "qty": "quantity", "price": "unit_price", "txn_date": "txn_date"}
 
 
-def standardize_order_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_dates(orders: DataFrame) -> DataFrame:
     """Every order's date text as a real date, with its format. Both are null for unreadable text."""
     text = F.col("order_date")
     return (
-        read_table(spark, data_dir, "raw_sales")
-        .withColumn("txn_date", read_order_date(text))
+        orders.withColumn("txn_date", read_order_date(text))
         .withColumn("date_format", F.when(F.isnotnull("txn_date"), order_date_format(text)))
         .select("run_date", "order_id", "order_date", "date_format", "txn_date")
     )
 
 
-def cast_drop_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def typed_drop_values(drops: DataFrame) -> DataFrame:
     """Every drop row's numbers and date as typed values, and how many filled fields were unreadable."""
     filled = sum(F.when(F.col(name) != "", 1).otherwise(0) for name in _DROP_FIELDS)
     readable = sum(F.isnotnull(name).cast("int") for name in _DROP_FIELDS.values())
-    rows = read_table(spark, data_dir, "csv_drop").withColumn("filled", filled)
-    return with_typed_values(rows, DROPS).select(
+    return with_typed_values(drops.withColumn("filled", filled), DROPS).select(
         "run_date",
         "txn_id",
         *_DROP_FIELDS.values(),
@@ -42,30 +40,25 @@ def cast_drop_values(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def swapped_day_month_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders whose date names the day of their creation only with day and month exchanged."""
+def exchanged_dates(orders: DataFrame) -> DataFrame:
+    """The orders whose date names the day of their creation only with day and month exchanged."""
     text, likely = F.col("order_date"), utc_day(F.col("created_at"))
-    return (
-        read_table(spark, data_dir, "raw_sales")
-        .where(read_exchanged_date(text) == likely)
-        .where(F.dayofmonth(likely) != F.month(likely))
-        .select(
-            "run_date",
-            "order_id",
-            "order_date",
-            read_order_date(text).alias("read_date"),
-            likely.alias("likely_date"),
-        )
+    exchanged = orders.where((read_exchanged_date(text) == likely) & (F.day(likely) != F.month(likely)))
+    return exchanged.select(
+        "run_date",
+        "order_id",
+        "order_date",
+        read_order_date(text).alias("read_date"),
+        likely.alias("likely_date"),
     )
 
 
-def negative_quantity_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue that rests on repaired quantities, and what it would be if they were really returns."""
+def quantity_repairs(fact: DataFrame) -> DataFrame:
+    """Per month, channel and product with repaired quantities: the revenue as is and with their sign."""
     repaired, value = F.col("was_negative_qty"), sale_value()
     signed = F.when(repaired, -value).otherwise(value)
     return (
-        read_history(spark, data_dir)
-        .groupBy(month_start(), "source_channel", "product_name")
+        fact.groupBy(month_start(), "source_channel", "product_name")
         .agg(
             F.count("*").alias("row_count"),
             F.count_if(repaired).alias("repaired_rows"),
@@ -75,3 +68,23 @@ def negative_quantity_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .where(F.col("repaired_rows") > 0)
     )
+
+
+def standardize_order_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The imported orders' dates, read from their four formats without guessing or failing."""
+    return order_dates(read_table(spark, data_dir, "raw_sales"))
+
+
+def cast_drop_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The file channel's text fields with their types; an unreadable value is null and counted."""
+    return typed_drop_values(read_table(spark, data_dir, "csv_drop"))
+
+
+def swapped_day_month_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The imported orders that were most likely dated with day and month exchanged."""
+    return exchanged_dates(read_table(spark, data_dir, "raw_sales"))
+
+
+def negative_quantity_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much revenue rests on repaired quantities, and what it would be if they were returns."""
+    return quantity_repairs(read_history(spark, data_dir))

@@ -12,12 +12,12 @@ from daybook.sources.tables import read_history
 _BASKET = ("customer_id", "txn_date")
 
 
-def products_bought_together(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+def basket_partners(fact: DataFrame, count: int = 5) -> DataFrame:
     """Each product's most frequent partners in a basket, with confidence and lift.
 
     Every basket counts, including the shared walk-in account's, which can hold most of the range.
     """
-    purchases = read_history(spark, data_dir).select(*_BASKET, F.col("product_name").alias("item"))
+    purchases = fact.select(*_BASKET, F.col("product_name").alias("item"))
     items = materialize(purchases.dropna().distinct(), "basket_items")
     holding = items.groupBy("item").count()
     all_baskets = items.agg(F.count_distinct(*_BASKET)).scalar()
@@ -35,3 +35,8 @@ def products_bought_together(spark: SparkSession, data_dir: str, count: int = 5)
             (confidence / ratio("with_partner", all_baskets)).alias("lift"),
         )
     )
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each product of the history, the five that most often share a basket with it."""
+    return basket_partners(read_history(spark, data_dir))

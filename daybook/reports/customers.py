@@ -10,10 +10,10 @@ from daybook.operators.versions import current_sales
 from daybook.sources.tables import read_history
 
 
-def customer_value_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_customers(fact: DataFrame) -> DataFrame:
     """All customers in order of revenue, with the running share of the total."""
     customers = (
-        current_sales(read_history(spark, data_dir))
+        current_sales(fact)
         .where(F.isnotnull("customer_id"))
         .groupBy("customer_id")
         .agg(
@@ -32,10 +32,10 @@ def customer_value_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_retention(fact: DataFrame) -> DataFrame:
     """The share of each month's new customers that buys in each later month."""
     active_months = (
-        current_sales(read_history(spark, data_dir))
+        current_sales(fact)
         .select("customer_id", month_start("txn_date"))
         .dropna()
         .distinct()
@@ -52,3 +52,13 @@ def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("cohort_size", cohort_size)
         .withColumn("retention", ratio("active_customers", "cohort_size"))
     )
+
+
+def customer_value_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history's customers ranked by revenue across both channels."""
+    return rank_customers(read_history(spark, data_dir))
+
+
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history's retention for each monthly cohort of new customers."""
+    return cohort_retention(read_history(spark, data_dir))

@@ -16,39 +16,32 @@ from daybook.operators.versions import current_sales
 from daybook.runtime import union_all
 from daybook.sources.tables import read_history
 
+# Each rolling sum with its first and last day, counted from the day of the row.
+_ROLLING_SPANS = {"revenue": (0, 0), "revenue_7d": (-6, 0), "previous_7d": (-13, -7)}
 
-def _growth(now: str, before: str) -> Column:
-    return ratio(F.col(now) - F.col(before), before)
 
-
-def region_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_revenue(fact: DataFrame) -> DataFrame:
     """Each region's revenue on every calendar day, over the last seven, and over the seven before."""
-    history = read_history(spark, data_dir)
-    first, last = history.agg(F.min("run_date"), F.max("run_date")).first()
+    first, last = fact.agg(F.min("run_date"), F.max("run_date")).first()
     every_day = F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"))
-    days = history.select("region").distinct().withColumn("txn_date", F.explode(every_day))
-    daily = history.groupBy("region", F.col("run_date").alias("txn_date")).agg(
+    days = fact.select("region").distinct().withColumn("txn_date", F.explode(every_day))
+    daily = fact.groupBy("region", F.col("run_date").alias("txn_date")).agg(
         F.sum(sale_value()).alias("revenue")
     )
     by_day = Window.partitionBy("region").orderBy("txn_date")
-    spans = {"revenue": (0, 0), "revenue_7d": (-6, 0), "previous_7d": (-13, -7)}
     sums = {
         name: F.coalesce(F.sum("revenue").over(by_day.rowsBetween(*span)), F.lit(0))
-        for name, span in spans.items()
+        for name, span in _ROLLING_SPANS.items()
     }
+    growth = _growth("revenue_7d", "previous_7d").alias("growth")
     return (
         days.join(daily, ["region", "txn_date"], "left")
         .withColumns(sums)
-        .select(
-            "region",
-            "txn_date",
-            *map(as_double, spans),
-            _growth("revenue_7d", "previous_7d").alias("growth"),
-        )
+        .select("region", "txn_date", *map(as_double, sums), growth)
     )
 
 
-def product_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_growth(fact: DataFrame) -> DataFrame:
     """Each product's monthly revenue beside that of the month before and of a year earlier."""
     by_month = Window.partitionBy("product_name").orderBy("month_number")
 
@@ -56,8 +49,7 @@ def product_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.max("revenue").over(by_month.rangeBetween(-count, -count))
 
     return (
-        read_history(spark, data_dir)
-        .groupBy("product_name", month_start())
+        fact.groupBy("product_name", month_start())
         .agg(sum_or_zero(sale_value()).alias("revenue"), sum_or_zero("quantity").alias("units"))
         .withColumn("month_number", month_number("month_start"))
         .withColumns({"previous_month": months_ago(1), "previous_year": months_ago(12)})
@@ -74,7 +66,7 @@ def product_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_cube(fact: DataFrame) -> DataFrame:
     """Monthly totals and exact distinct customers for every subset of region, product and channel.
 
     A dimension outside the subset is null. The sums are multiplied into subsets only after they are
@@ -85,7 +77,7 @@ def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     subsets = [cell[:1]]
     for dimension in cell[1:]:
         subsets += [[*subset, dimension] for subset in subsets]
-    sales = read_history(spark, data_dir).select("*", month_start())
+    sales = fact.select("*", month_start())
     totals = sales.groupBy(*cell).agg(*measures()).groupingSets(subsets, *cell).agg(*summed(*MEASURES))
     customers = (
         sales.withColumns({"word": F.shiftright("customer_id", 6), "bit": bit_at(F.col("customer_id"))})
@@ -100,14 +92,10 @@ def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def top_products_per_region(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
-    """The best products of each month and region, with their share of all its revenue."""
+def regional_best_products(fact: DataFrame, count: int = 10) -> DataFrame:
+    """The ``count`` best products of each month and region, with their share of all its revenue."""
     market = ["month_start", "region"]
-    revenue = (
-        read_history(spark, data_dir)
-        .groupBy(month_start(), "region", "product_name")
-        .agg(F.sum(sale_value()).alias("revenue"))
-    )
+    revenue = fact.groupBy(month_start(), "region", "product_name").agg(F.sum(sale_value()).alias("revenue"))
     totals = revenue.groupBy(*market).agg(F.sum("revenue").alias("total"))
     best = top_rows(revenue, market, [F.desc_nulls_last("revenue"), "product_name"], count, "revenue_rank")
     return best.join(totals, market).select(
@@ -119,15 +107,13 @@ def top_products_per_region(spark: SparkSession, data_dir: str, count: int = 10)
     )
 
 
-def channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_channels(fact: DataFrame) -> DataFrame:
     """The two channels' current sales side by side, per region and week of the sale's own date."""
     is_from = {channel.name: F.col("source_channel") == channel.name for channel in CHANNELS}
-    sales = current_sales(read_history(spark, data_dir))
-    revenues = {
-        f"{name}_revenue": sum_or_zero(F.when(own, sale_value())) for name, own in is_from.items()
-    }
+    revenues = {f"{name}_revenue": sum_or_zero(F.when(own, sale_value())) for name, own in is_from.items()}
     return (
-        sales.where(F.isnotnull("txn_date") & F.col("source_channel").isin(*is_from))
+        current_sales(fact)
+        .where(F.isnotnull("txn_date") & F.col("source_channel").isin(*is_from))
         .groupBy(F.trunc("txn_date", "week").alias("week_start"), "region")
         .agg(
             *(F.count_if(own).alias(f"{name}_sales") for name, own in is_from.items()),
@@ -135,3 +121,32 @@ def channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
             ratio(revenues["csv_revenue"], sum(revenues.values())).alias("csv_share"),
         )
     )
+
+
+def _growth(now: str, before: str) -> Column:
+    return ratio(F.col(now) - F.col(before), before)
+
+
+def region_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history's daily revenue per region, with a rolling week and its growth."""
+    return rolling_revenue(read_history(spark, data_dir))
+
+
+def product_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history's monthly revenue per product, with its growth on the month and on the year."""
+    return monthly_growth(read_history(spark, data_dir))
+
+
+def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history's monthly figures by region, product and channel, with all subtotals."""
+    return monthly_cube(read_history(spark, data_dir))
+
+
+def top_products_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history's ten best products for each month and region."""
+    return regional_best_products(read_history(spark, data_dir))
+
+
+def channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history's weekly sales per region split by channel, which the warehouse tables lack."""
+    return weekly_channels(read_history(spark, data_dir))

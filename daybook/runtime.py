@@ -11,7 +11,6 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -73,7 +72,7 @@ def persisted(*frames: DataFrame) -> Iterator[None]:
     try:
         yield
     finally:
-        for frame in frames:
+        for frame in reversed(frames):
             frame.unpersist()
 
 
@@ -82,16 +81,26 @@ def concurrently(actions: Iterable[Callable[[], T]]) -> list[T]:
 
     All actions end before the first error, if any, is raised.
     """
-    inherit = inheritable_thread_target(SparkSession.active())
+    spark = SparkSession.active()
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        started = [pool.submit(inherit(action)) for action in actions]
+        # Each wrapper holds one copy of the job properties, which Spark changes as a query runs.
+        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in started]
 
 
+def core_count(spark: SparkSession) -> int:
+    """How many tasks the cluster can run at once."""
+    return spark.sparkContext.defaultParallelism
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's size for ``rows``: measured if they are stored or cached, else on the high side."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate for ``rows`` is within the session's limit for broadcasts."""
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    """Whether ``rows`` are within the session's size limit for broadcasts."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -99,10 +108,15 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), parts)
 
 
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Exactly the columns of ``schema``, taken by name and cast. A missing column is an error."""
+    return rows.selectExpr(*(f"CAST(`{f.name}` AS {f.dataType.simpleString()})" for f in schema.fields))
+
+
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame without rows, which the optimizer removes from any plan."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema.fields]
-    return spark.range(0).select(*columns).limit(0)
+    nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema.fields)
+    return spark.sql(f"SELECT {nulls} LIMIT 0")
 
 
 def small_frame(spark: SparkSession, records: Sequence[tuple], schema: StructType) -> DataFrame:

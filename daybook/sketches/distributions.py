@@ -13,12 +13,11 @@ _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 _RANK_ACCURACY = 2000
 
 
-def approx_sale_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def value_quantiles(fact: DataFrame) -> DataFrame:
     """The median and upper quantiles of sale value per month and region; each is a real value."""
     quantiles = F.percentile_approx("value", list(_QUANTILES.values()), _RANK_ACCURACY)
     return (
-        read_history(spark, data_dir)
-        .dropna(subset=["quantity", "unit_price"])
+        fact.dropna(subset=["quantity", "unit_price"])
         .withColumn("value", sale_value().cast("double"))
         .groupBy(month_start(), "region")
         .agg(
@@ -51,6 +50,11 @@ def frequent_values(rows: DataFrame, column: str, min_share: float) -> DataFrame
     )
 
 
+def approx_sale_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimates of what an ordinary and a large sale of the history are worth, per month and region."""
+    return value_quantiles(read_history(spark, data_dir))
+
+
 def approx_hot_keys(spark: SparkSession, data_dir: str, min_share: float = 0.001) -> DataFrame:
     """The order ids, customers and products that dominate the imports, such as placeholder ids."""
     orders = read_table(spark, data_dir, "raw_sales")

@@ -16,7 +16,7 @@ from daybook.schemas import DELIVERY, DROP, DROP_LINE
 from daybook.sources.tables import read_table
 from daybook.storage.lake import Lake
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # Possessive quantifiers keep matching linear and off the stack, however long a line is.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
 _RECORD = ",".join([_FIELD] * len(DROP))
@@ -57,18 +57,8 @@ def parse_drop_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def read_drop_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read every delivery into rows, and quarantine refused and malformed lines with their text."""
-    lines = read_table(spark, data_dir, "drop_lines")
-    parsed = materialize(parse_drop_lines(lines), "parsed_lines")
-    broken = parsed.where(F.col("status") != "ok")
-    Lake.scratch(spark).unreadable[DROPS].replace(broken, dates_in(lines))
-    return parsed.drop("line")
-
-
-def drop_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say how each delivery's header has drifted from the declared one, for telling the outlet."""
-    lines = read_table(spark, data_dir, "drop_lines")
+def header_drift(lines: DataFrame) -> DataFrame:
+    """For each delivery, how its header differs from the declared one, and its number of data lines."""
     bare = F.regexp_replace("line", rf'\A{_BYTE_ORDER_MARK}|"', "")
     headers = lines.where((F.col("line_no") == 1) & (F.col("line") != "")).select(
         *DELIVERY.names, F.split(bare, ",").alias("names")
@@ -88,3 +78,17 @@ def drop_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size(F.filter(names, lambda name: ~name.isin(DROP.names))).alias("unexpected_names"),
         "data_lines",
     )
+
+
+def read_drop_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read every delivery into rows, and quarantine refused and malformed lines with their text."""
+    lines = read_table(spark, data_dir, "drop_lines")
+    parsed = materialize(parse_drop_lines(lines), "parsed_lines")
+    broken = parsed.where(F.col("status") != "ok")
+    Lake.scratch(spark).unreadable[DROPS].replace(broken, dates_in(lines))
+    return parsed.drop("line")
+
+
+def drop_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Detect schema drift in the delivered files, so that the outlet can be told what changed."""
+    return header_drift(read_table(spark, data_dir, "drop_lines"))

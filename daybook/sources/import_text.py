@@ -61,17 +61,8 @@ def parse_import_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def read_import_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read all import lines into typed rows, and quarantine the broken ones with their text."""
-    lines = read_table(spark, data_dir, "import_lines")
-    parsed = materialize(parse_import_lines(lines), "parsed_lines")
-    broken = parsed.where(F.col("status") != "ok")
-    Lake.scratch(spark).unreadable[ORDERS].replace(broken, dates_in(lines))
-    return parsed.drop("line")
-
-
-def import_column_order_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell each import file's column order, since a wrong one would corrupt every later stage.
+def column_layouts(lines: DataFrame) -> DataFrame:
+    """For each file, whether its columns are in the ``pinned`` or in ``alphabetical`` order.
 
     The creation time is the last field in the pinned order and the first in the alphabetical order
     that an export may fall back on; the majority of a file's full-width lines decides.
@@ -85,8 +76,7 @@ def import_column_order_check(spark: SparkSession, data_dir: str) -> DataFrame:
     lead = F.col("time_last") - F.col("time_first")
     layout = F.when(lead > 0, "pinned").when(lead < 0, "alphabetical").otherwise("unknown")
     return (
-        read_table(spark, data_dir, "import_lines")
-        .groupBy("file_name", "run_date")
+        lines.groupBy("file_name", "run_date")
         .agg(
             F.count_if(line != "").alias("line_count"),
             F.count_if((line != "") & ~full).alias("wrong_width"),
@@ -95,3 +85,17 @@ def import_column_order_check(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .withColumn("layout", layout)
     )
+
+
+def read_import_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read all import lines into typed rows, and quarantine the broken ones with their text."""
+    lines = read_table(spark, data_dir, "import_lines")
+    parsed = materialize(parse_import_lines(lines), "parsed_lines")
+    broken = parsed.where(F.col("status") != "ok")
+    Lake.scratch(spark).unreadable[ORDERS].replace(broken, dates_in(lines))
+    return parsed.drop("line")
+
+
+def import_column_order_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell each import file's column order, since a wrong one would corrupt every later stage."""
+    return column_layouts(read_table(spark, data_dir, "import_lines"))

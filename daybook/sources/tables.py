@@ -1,9 +1,16 @@
-"""The Parquet input tables of a data folder, read with their declared schemas."""
+"""The input tables of a data folder, read with their declared schemas.
+
+A data folder holds each table as ``<name>.parquet``, a file or a folder. The root of a lake serves
+as one too, so every query also runs on what the daily job has written.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook import schemas
 from daybook.channels import DROPS, ORDERS, Channel
+from daybook.storage import folders
+from daybook.storage.dated import DatedFolder
+from daybook.storage.lake import Lake
 
 INPUT_TABLES = {
     "raw_sales": schemas.LANDED_ORDER,
@@ -16,8 +23,13 @@ INPUT_TABLES = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``<data_dir>/<name>.parquet``, which may be a file or a folder."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    """One of the ``INPUT_TABLES``."""
+    path = f"{data_dir}/{name}.parquet"
+    if not folders.exists(spark, path):
+        zone = _zones(Lake(spark, data_dir)).get(name)
+        if zone and folders.exists(spark, f"{data_dir}/landing"):
+            return zone.read()
+    return spark.read.schema(INPUT_TABLES[name]).parquet(path)
 
 
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,3 +43,13 @@ def read_channels(spark: SparkSession, data_dir: str) -> dict[Channel, DataFrame
         ORDERS: read_table(spark, data_dir, "raw_sales"),
         DROPS: read_table(spark, data_dir, "csv_drop"),
     }
+
+
+def _zones(lake: Lake) -> dict[str, DatedFolder]:
+    return {
+        "raw_sales": lake.landing[ORDERS],
+        "csv_drop": lake.landing[DROPS],
+        "import_lines": lake.text[ORDERS],
+        "drop_lines": lake.text[DROPS],
+        "txn_history": lake.fact,
+    }

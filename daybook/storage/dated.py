@@ -1,31 +1,36 @@
 """Tables with one partition per date, in which a run replaces its dates and no others."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from daybook.days import dates_in, on_dates
-from daybook.runtime import empty_frame
+from daybook.days import on_dates
+from daybook.runtime import conform, core_count, empty_frame, estimated_bytes
 from daybook.storage import folders
 
+# Up to this size one task can write all rows, so it does not matter how they fall on the dates.
+SMALL_WRITE_BYTES = 256 * 1024**2
 
-def cluster_by_date(rows: DataFrame, date_column: str, date_count: int) -> DataFrame:
-    """Bring each date's rows together, so that tasks write few files of even size.
 
-    Hashing on the date would leave a large date to one task. Equal ranges of date and input
-    partition split it, even where its rows are identical. Adaptive execution merges small ranges,
-    but goes by bytes; so with many dates, where creating files is the cost, every core gets one.
+def cluster_by_date(
+    rows: DataFrame, date_column: str, date_count: int, order: Sequence[Column] = ()
+) -> DataFrame:
+    """Bring each date's rows together, in ``order``, so that tasks write few files of even size.
+
+    Adaptive execution splits a large date and merges small ones, but goes by bytes. For a small
+    write to many dates, creating the files is the cost, so every core gets some dates.
     """
-    if date_count == 1:
-        return rows.hint("rebalance")
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    ranges = [cores] if date_count > cores else []
-    tagged = rows.withColumn("_origin", F.spark_partition_id())
-    return tagged.repartitionByRange(*ranges, date_column, "_origin").drop("_origin")
+    cores = core_count(rows.sparkSession)
+    if date_count > 1 and estimated_bytes(rows) <= SMALL_WRITE_BYTES:
+        clustered = rows.repartition(min(cores, date_count), date_column)
+    elif order:
+        clustered = rows.repartitionByRange(date_column, *order)
+    else:
+        clustered = rows.hint("rebalance", date_column)
+    return clustered.sortWithinPartitions(date_column, *order)
 
 
 class DatePartitioned(ABC):
@@ -52,22 +57,32 @@ class DatePartitioned(ABC):
     def _empty(self, day: date) -> None:
         """Replace one partition with no rows."""
 
-    def replace(self, rows: DataFrame, dates: Collection[date], *, cluster: bool = True) -> None:
-        """Make ``rows`` the whole content of ``dates``.
+    def replace(
+        self,
+        rows: DataFrame,
+        dates: Collection[date],
+        *,
+        cluster: bool = True,
+        order: Sequence[Column] = (),
+    ) -> None:
+        """Make ``rows`` the whole content of ``dates``, stored in ``order`` if one is given.
 
         A date without rows is emptied, which a partition overwrite alone would not do. New files
         are swapped in only after all tasks succeed, so ``rows`` may come from this very table.
-        ``cluster=False`` saves a shuffle where the tasks already hold whole files of a date.
+        ``cluster=False`` saves the shuffle where the tasks already hold whole files of a date.
         """
-        columns = [F.col(field.name).cast(field.dataType) for field in self.schema.fields]
-        rows = rows.where(on_dates(dates, self.date_column)).select(*columns)
-        stale = self.dates().intersection(dates)
-        if stale:
-            stale -= set(dates_in(rows, column=self.date_column))
-        if dates:
-            self._overwrite(cluster_by_date(rows, self.date_column, len(dates)) if cluster else rows)
-        for day in stale:
-            self._empty(day)
+        if not dates:
+            return
+        rows = conform(rows.where(on_dates(dates, self.date_column)), self.schema)
+        if cluster:
+            rows = cluster_by_date(rows, self.date_column, len(dates), order)
+        old_files = set(self.read(dates).inputFiles())
+        self._overwrite(rows)
+        if old_files:
+            # No write reuses a file name, so a date that still has an old file got no new rows.
+            survivors = old_files.intersection(self.read(dates).inputFiles())
+            for day in {_date_of(path.split("/")[-2]) for path in survivors}:
+                self._empty(day)
 
     def clear(self, dates: Collection[date]) -> None:
         """Leave ``dates`` without rows."""
@@ -76,11 +91,13 @@ class DatePartitioned(ABC):
 
 
 class DatedFolder(DatePartitioned):
-    """Parquet files under ``<path>/<date column>=<date>/``."""
+    """Files under ``<path>/<date column>=<date>/``, in Parquet unless a subclass says otherwise."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, date_column: str = "run_date"
-    ):
+    file_format = "parquet"
+    file_options: Mapping[str, str] = {}
+    read_options: Mapping[str, str] = {}
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, date_column: str = "run_date"):
         super().__init__(spark, schema, date_column)
         self.path = path
 
@@ -89,23 +106,24 @@ class DatedFolder(DatePartitioned):
         return f"{self.path}/{self.date_column}={day.isoformat()}"
 
     def dates(self) -> set[date]:
-        names = (name.partition("=") for name in folders.child_names(self.spark, self.path))
-        return {date.fromisoformat(day) for column, _, day in names if column == self.date_column}
+        names = folders.child_names(self.spark, self.path)
+        return {_date_of(name) for name in names if name.startswith(f"{self.date_column}=")}
 
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
         stored = self.dates() if dates is None else self.dates().intersection(dates)
         if not stored:
             return empty_frame(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*map(self.folder_of, sorted(stored))).select(*self.schema.names)
+        reader = self.spark.read.options(basePath=self.path, **self.file_options, **self.read_options)
+        rows = reader.load([self.folder_of(day) for day in sorted(stored)], self.file_format, self.schema)
+        return rows.select(*self.schema.names)
 
     def _overwrite(self, rows: DataFrame) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(self.date_column).parquet(self.path)
+        writer = rows.write.options(partitionOverwriteMode="dynamic", **self.file_options)
+        writer.save(self.path, self.file_format, "overwrite", partitionBy=self.date_column)
 
     def _empty(self, day: date) -> None:
         nothing = empty_frame(self.spark, self.schema).drop(self.date_column)
-        nothing.write.mode("overwrite").parquet(self.folder_of(day))
+        nothing.write.options(**self.file_options).save(self.folder_of(day), self.file_format, "overwrite")
 
 
 class DatedTable(DatePartitioned):
@@ -141,7 +159,7 @@ class DatedTable(DatePartitioned):
 
     def dates(self) -> set[date]:
         partitions = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        return {date.fromisoformat(row[0].partition("=")[2]) for row in partitions}
+        return {_date_of(row[0]) for row in partitions}
 
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
         rows = self.spark.table(self.name)
@@ -156,3 +174,8 @@ class DatedTable(DatePartitioned):
             f"INSERT OVERWRITE {self.name} PARTITION ({self.date_column} = DATE'{day}') "
             f"SELECT {nulls} LIMIT 0"
         )
+
+
+def _date_of(partition: str) -> date:
+    """The date in a partition's name, such as ``run_date=2025-03-17``."""
+    return date.fromisoformat(partition.partition("=")[2])

@@ -4,14 +4,15 @@ import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from daybook.operators.versions import latest_rows
-from daybook.runtime import empty_frame
+from daybook.runtime import conform, empty_frame
 from daybook.schemas import LONG, declare
 from daybook.storage import folders
 
+_WRITE_SUCCESS_MARK = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 @dataclass(frozen=True)
 class KeyedFolder:
@@ -55,9 +56,7 @@ class KeyedFolder:
 
     def _write(self, kind: str, rows: DataFrame) -> None:
         version = max(self._begun("snapshots") + self._begun("changes"), default=0) + 1
-        columns = [F.col(field.name).cast(field.dataType) for field in self.schema.fields]
-        writer = rows.select(*columns).write
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer = conform(rows, self.schema).write.option(_WRITE_SUCCESS_MARK, "true")
         writer.parquet(self._folder(kind, version))
 
     def _scan(self, kind: str, versions: list[int]) -> DataFrame:

@@ -25,15 +25,16 @@ class Lake:
         by_region, by_region_product, top_products: the daily rollups.
         metrics: the stage summaries of each date's last run.
         alerts: a record of every failure.
+        zones: every dated folder by its path below the root.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.zones: dict[str, DatedFolder] = {}
         self.text = {c: self._zone(f"text/{c.name}", c.line_schema) for c in CHANNELS}
         self.unreadable = {
-            c: self._zone(f"unreadable/{c.name}", declare(c.line_schema, status=TEXT))
-            for c in CHANNELS
+            c: self._zone(f"unreadable/{c.name}", declare(c.line_schema, status=TEXT)) for c in CHANNELS
         }
         self.landing = {c: self._zone(f"landing/{c.name}", c.schema) for c in CHANNELS}
         self.quarantine = {
@@ -54,8 +55,9 @@ class Lake:
         """A new, empty lake in the cluster's shared folder."""
         return cls(spark, scratch_folder(spark, "lake"))
 
-    def _zone(self, name: str, schema: StructType) -> DatedFolder:
-        return DatedFolder(self.spark, f"{self.root}/{name}", schema)
+    def _zone(self, name: str, schema: StructType, date_column: str = "run_date") -> DatedFolder:
+        self.zones[name] = DatedFolder(self.spark, f"{self.root}/{name}", schema, date_column)
+        return self.zones[name]
 
     def _rollup(self, name: str, schema: StructType) -> DatedFolder:
-        return DatedFolder(self.spark, f"{self.root}/rollups/{name}", schema, "txn_date")
+        return self._zone(f"rollups/{name}", schema, "txn_date")

@@ -9,7 +9,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.days import latest_run_date, parse_run_date
+from daybook.days import latest, parse_run_date
 from daybook.functions.money import as_double
 from daybook.operators.ranking import number_rows, top_rows
 from daybook.sources.tables import read_history
@@ -67,28 +67,28 @@ def _best_products(rollup: DataFrame, count: int) -> DataFrame:
 
 def region_revenue_last_7_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by region over the latest run date and the seven days before it."""
-    warehouse, history = Warehouse.scratch(spark), read_history(spark, data_dir)
-    fill_from_fact(history, warehouse.by_region)
-    return recent_region_revenue(warehouse, latest_run_date(history))
+    warehouse = Warehouse.scratch(spark)
+    loaded = fill_from_fact(read_history(spark, data_dir), warehouse.by_region)
+    return recent_region_revenue(warehouse, as_of=latest(loaded))
 
 
 def top_products_this_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten products with the most revenue in the latest run's month, with their units."""
-    warehouse, history = Warehouse.scratch(spark), read_history(spark, data_dir)
-    fill_from_fact(history, warehouse.by_region_product)
-    return best_products_to_date(warehouse, latest_run_date(history))
+    warehouse = Warehouse.scratch(spark)
+    loaded = fill_from_fact(read_history(spark, data_dir), warehouse.by_region_product)
+    return best_products_to_date(warehouse, as_of=latest(loaded))
 
 
 def top_products_month_of_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best products in the latest run's calendar month, over every loaded year."""
-    warehouse, history = Warehouse.scratch(spark), read_history(spark, data_dir)
-    fill_from_fact(history, warehouse.by_region_product)
-    best = best_products_of_season(warehouse, latest_run_date(history))
+    warehouse = Warehouse.scratch(spark)
+    loaded = fill_from_fact(read_history(spark, data_dir), warehouse.by_region_product)
+    best = best_products_of_season(warehouse, as_of=latest(loaded))
     return best.select("product_name", F.col("revenue").alias("monthly_revenue"), "revenue_rank")
 
 
 def analyst_sql(spark: SparkSession, data_dir: str, query: str = MONTHLY_REGION_REVIEW) -> DataFrame:
     """Answer an analyst's own SQL over both tables, with the latest run date bound to ``:as_of``."""
-    warehouse, history = Warehouse.scratch(spark), read_history(spark, data_dir)
-    fill_from_fact(history, *warehouse.tables)
-    return warehouse.sql(query, as_of=latest_run_date(history))
+    warehouse = Warehouse.scratch(spark)
+    loaded = fill_from_fact(read_history(spark, data_dir), *warehouse.tables)
+    return warehouse.sql(query, as_of=latest(loaded))

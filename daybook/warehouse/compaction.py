@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from daybook.days import on_dates
 from daybook.functions.hashes import row_hash
-from daybook.runtime import concurrently, small_frame, unique_name
+from daybook.runtime import concurrently, core_count, small_frame, unique_name
 from daybook.schemas import DATE, INT, declare
 from daybook.storage import folders
 from daybook.storage.dated import DatedFolder
@@ -24,9 +24,7 @@ class CompactionMismatch(RuntimeError):
 def file_inventory(rows: DataFrame, date_column: str) -> DataFrame:
     """The number of ``files`` with rows, and their ``bytes``, for each date of a table's scan."""
     files = rows.select(date_column, "_metadata.file_path", "_metadata.file_size").distinct()
-    return files.groupBy(date_column).agg(
-        F.count("*").alias("files"), F.sum("file_size").alias("bytes")
-    )
+    return files.groupBy(date_column).agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
 
 
 def compact(
@@ -35,40 +33,29 @@ def compact(
     folder: str,
     date_column: str = "run_date",
     target_bytes: int = TARGET_FILE_BYTES,
-) -> dict[date, int]:
-    """Compact the dates that have more files than their size needs; return their former counts.
+) -> DataFrame:
+    """Compact the dates that have more files than their size needs.
 
     The new files go to a new place inside ``folder``. Once a date's rows there prove equal to the
     table's, one catalog update points its partition at them. So wherever the job stops, a reader
     sees each date's old files or its new ones, and the next run does the rest. The retired files
     stay for running readers, until retention rules remove them. Do not load the table meanwhile.
+
+    Returns each date's former ``files`` and ``bytes``, and whether it was ``compacted``.
     """
     rows = spark.table(table)
-    inventory = file_inventory(rows, date_column).collect()
-    needed = {day: math.ceil(size / target_bytes) for day, _, size in inventory}
-    crowded = {day: files for day, files, _ in inventory if files > needed[day]}
-    if not crowded:
-        return {}
-
-    old = rows.where(on_dates(crowded, date_column))
-    path = folders.qualified(spark, f"{folder}/{unique_name('compacted')}")
-    new = DatedFolder(spark, path, rows.schema, date_column)
-    dealt = _deal_into_files(old, date_column, {day: needed[day] for day in crowded})
-    new.replace(dealt, crowded, cluster=False)
-
-    expected, found = concurrently(
-        [lambda: _fingerprints(old, date_column), lambda: _fingerprints(new.read(), date_column)]
-    )
-    differing = sorted(day for day in crowded if expected[day] != found.get(day))
-
-    def switch(day: date) -> None:
-        partition = f"PARTITION ({date_column} = '{day.isoformat()}')"
-        spark.sql(f"ALTER TABLE {table} {partition} SET LOCATION {{to}}", to=new.folder_of(day))
-
-    concurrently(partial(switch, day) for day in crowded if day not in differing)
-    if differing:
-        raise CompactionMismatch(f"{table} keeps its files for {', '.join(map(str, differing))}")
-    return crowded
+    inventory = file_inventory(rows, date_column)
+    found = inventory.collect()
+    needed = {day: math.ceil(size / target_bytes) for day, _, size in found}
+    crowded = {day: needed[day] for day, files, _ in found if files > needed[day]}
+    if crowded:
+        old = rows.where(on_dates(crowded, date_column))
+        path = folders.qualified(spark, f"{folder}/{unique_name('compacted')}")
+        new = DatedFolder(spark, path, rows.schema, date_column)
+        new.replace(_deal_into_files(old, date_column, crowded), crowded, cluster=False)
+        _switch_verified(table, old, new)
+    report = small_frame(spark, found, inventory.schema)
+    return report.withColumn("compacted", on_dates(crowded, date_column))
 
 
 def _deal_into_files(rows: DataFrame, date_column: str, files: dict[date, int]) -> DataFrame:
@@ -76,13 +63,30 @@ def _deal_into_files(rows: DataFrame, date_column: str, files: dict[date, int])
     spark = rows.sparkSession
     plan = small_frame(spark, list(files.items()), declare(**{date_column: DATE}, _files=INT))
     extra_files = sum(files.values()) - len(files)
+    # The input partition is hashed too, so that copies of one row do not all go to one file.
+    pick = F.xxhash64(*rows.columns, F.spark_partition_id())
     return (
         rows.join(F.broadcast(plan), date_column)
-        .withColumn("_file", F.pmod(row_hash(rows.columns), F.col("_files")))
-        .repartition(spark.sparkContext.defaultParallelism + extra_files, date_column, "_file")
+        .withColumn("_file", F.pmod(pick, F.col("_files")))
+        .repartition(core_count(spark) + extra_files, date_column, "_file")
     )
 
 
+def _switch_verified(table: str, old: DataFrame, new: DatedFolder) -> None:
+    """Point each partition of ``table`` at its new files, if these hold exactly the old rows."""
+    column = new.date_column
+    expected, found = concurrently(partial(_fingerprints, rows, column) for rows in (old, new.read()))
+    differing = sorted(day for day in expected if expected[day] != found.get(day))
+
+    def switch(day: date) -> None:
+        partition = f"PARTITION ({column} = '{day.isoformat()}')"
+        new.spark.sql(f"ALTER TABLE {table} {partition} SET LOCATION {{to}}", to=new.folder_of(day))
+
+    concurrently(partial(switch, day) for day in expected if day not in differing)
+    if differing:
+        raise CompactionMismatch(f"{table} keeps its files for {', '.join(map(str, differing))}")
+
+
 def _fingerprints(rows: DataFrame, date_column: str) -> dict[date, tuple]:
     """Each date's row count and the exact sum of its row hashes, which no row order changes."""
     checksum = F.sum(row_hash(rows.columns).cast("decimal(20,0)"))

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.days import latest_run_date
+from daybook.days import latest
 from daybook.functions.money import as_double
 from daybook.operators.rollups import MEASURES, summed
 from daybook.runtime import union_all
@@ -43,9 +43,8 @@ def bucketed_rollup(warehouse: Warehouse, buckets: int = REGION_BUCKETS) -> Date
 
 def flat_copy_date_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and the latest date's totals of the partitioned region table and of a flat copy."""
-    warehouse, history = Warehouse.scratch(spark), read_history(spark, data_dir)
-    fill_from_fact(history, warehouse.by_region)
-    day = latest_run_date(history)
+    warehouse = Warehouse.scratch(spark)
+    day = latest(fill_from_fact(read_history(spark, data_dir), warehouse.by_region))
     layouts = {"partitioned": warehouse.by_region.read(), "flat": copy_flat(warehouse)}
     figures = union_all(
         part.withColumn("layout", F.lit(layout))

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from daybook import schemas
-from daybook.days import dates_in
-from daybook.operators.rollups import MEASURES, daily_totals
-from daybook.runtime import concurrently, scratch_folder, unique_name
+from daybook.days import dates_in, on_dates
+from daybook.operators.rollups import MEASURES, coarsen, daily_totals
+from daybook.runtime import concurrently, persisted, scratch_folder, unique_name
 from daybook.storage import folders
 from daybook.storage.dated import DatedTable, DatePartitioned
 
@@ -75,12 +75,23 @@ class Warehouse:
 
 def fill_from_fact(
     fact: DataFrame, *tables: DatePartitioned, dates: Sequence[date] | None = None
-) -> None:
-    """Roll ``fact`` up to each table's columns and replace ``dates`` there, by default all it has."""
-    dates = dates_in(fact) if dates is None else dates
+) -> list[date]:
+    """Roll ``fact`` up to each table's columns in one scan, and replace ``dates`` there.
 
-    def fill(table: DatePartitioned) -> None:
-        dimensions = [name for name in table.schema.names if name not in ("txn_date", *MEASURES)]
-        table.replace(daily_totals(fact, *dimensions), dates)
+    Without ``dates`` all run dates of the fact are replaced. Returns the dates that got rows.
+    """
+
+    def dimensions(table: DatePartitioned) -> list[str]:
+        return sorted(set(table.schema.names).difference(["txn_date", *MEASURES]))
+
+    finest = sorted({name for table in tables for name in dimensions(table)})
+    totals = daily_totals(fact if dates is None else fact.where(on_dates(dates)), *finest)
+
+    def rollup(table: DatePartitioned) -> DataFrame:
+        return totals if dimensions(table) == finest else coarsen(totals, *dimensions(table))
 
-    concurrently(partial(fill, table) for table in tables)
+    with persisted(totals):
+        filled = dates_in(totals, column="txn_date")
+        replaced = filled if dates is None else dates
+        concurrently(partial(table.replace, rollup(table), replaced) for table in tables)
+    return filled
