@@ -16,6 +16,7 @@ class CsvFolder(DatedFolder):
         "multiLine": "true",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
+        "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
         "mode": "FAILFAST",
     }
     # Unless some other text is named as the null marker, the reader takes ``""`` for null too.

@@ -24,6 +24,11 @@ def run_sql(data_dir: str, sql: str, **results: pa.Table) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def sql_rows(data_dir: str, sql: str, **results: pa.Table) -> list[tuple]:
+    """Like ``run_sql``, as plain tuples."""
+    return list(zip(*(column.to_pylist() for column in run_sql(data_dir, sql, **results).columns)))
+
+
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     """Require the same columns, types and rows, in any row order."""
     assert_same_rows(result.toArrow(), run_sql(data_dir, sql))

@@ -5,7 +5,7 @@ All of it is made up for the tests, and the corrupted numbers, dates and lines a
 
 from datetime import date, datetime, time, timedelta, timezone
 from decimal import Decimal
-from itertools import cycle
+from itertools import cycle, product
 from pathlib import Path
 from random import Random
 
@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from daybook.channels import DROPS
 from daybook.monitoring.attempts import SCHEDULED_TASKS
 from daybook.sources.tables import INPUT_TABLES
 from tests.rows import DROP_HEADER, NOON, attempt, day, drop, order, sale
@@ -31,11 +32,11 @@ DATE_TEXTS = [
     *("2025-03-04", "04/03/2025", "03-04-2025", "04-Mar-2025", "04-mAR-2025", "29/02/2024", "0001-01-01"),
     *("9999-12-31", "1582-10-10", "0000-01-01", "29/02/2025", "13-13-2025", "04-March-2025", "4/3/2025"),
     *(" 2025-03-04", "2025-03-4 ", "2025-03-04 10:00", "2025-03-04\n", "2025/03/04", "04-a,b-2025"),
-    *("٢025-03-04", "03/17/2025", "18-03-2025", "04/02/2025", "02-04-2025", "junk", "", None),
+    *("\u0662025-03-04", "03/17/2025", "18-03-2025", "04/02/2025", "02-04-2025", "junk", "", None),
 ]
 NUMBER_TEXTS = [
     *("1", "2", "3", "-4", "+5", " 6 ", "007", "0" * 40 + "8", "-0", "2147483647", "-2147483648"),
-    *("2147483648", "9223372036854775808", "3.0", "1e2", "\t7", "7\n", "٣", "--1", "+", "two", "\\N"),
+    *("2147483648", "9223372036854775808", "3.0", "1e2", "\t7", "7\n", "\u0663", "--1", "+", "two", "\\N"),
 ]
 PRICE_TEXTS = [
     *("9.99", "9.99", "10", " 12.5 ", "+0.005", "-0.005", "1.004" + "9" * 40, "99999999.994", "99999999.995"),
@@ -77,8 +78,8 @@ DROP_LINES = [
 ]
 HEADERS = [
     DROP_HEADER,
-    "﻿" + DROP_HEADER,
-    "﻿﻿" + DROP_HEADER,
+    "\ufeff" + DROP_HEADER,
+    "\ufeff\ufeff" + DROP_HEADER,
     '"' + DROP_HEADER.replace(",", '","') + '"',
     DROP_HEADER.replace(",", ";"),
     DROP_HEADER.replace("qty,price", "price,qty"),
@@ -87,6 +88,8 @@ HEADERS = [
     "",
     DROP_LINES[0],
 ]
+AMENDMENTS = [{}, {}, {"quantity": None}, {"region": "Moved"}, {"txn_date": None}]
+STATES = ["success", "failed", "up_for_retry", "running", "FAILED", None]
 # The run dates of the two channels. Each has one that the other lacks, and one lies in neither.
 ORDER_DAYS = [day(0), day(1), day(2), day(5), day(6)]
 DROP_DAYS = [day(0), day(1), day(3), day(5), day(6)]
@@ -170,7 +173,7 @@ def _drops(random: Random) -> list[dict]:
         ids += [f"CSV-{day(0)}-{100 + run_date.day}", ids[0].lower(), ids[1] + " ", ids[2] + "\n", "5"]
         fresh = [anything(txn_id, run_date) for txn_id in ids]
         repeats = [fresh[0], fresh[0], anything(ids[1], run_date)]
-        incomplete = [pick(fresh) | {name: pick([None, ""])} for name in ("txn_id", "cust_id", "item", "region")]
+        incomplete = [pick(fresh) | {name: pick([None, ""])} for name in DROPS.required]
         rows += fresh + repeats + incomplete + [drop("twice", qty="-2", price="10", run_date=run_date)]
     return rows
 
@@ -227,26 +230,22 @@ def _history(random: Random) -> list[dict]:
                 source_channel=pick(channels),
             )
             if earlier and random.random() < 0.2:
-                row = pick(earlier) | pick([{}, {}, {"quantity": None}, {"region": "Moved"}, {"txn_date": None}])
+                row = pick(earlier) | pick(AMENDMENTS)
             rows[row["txn_id"], row["source_channel"], run_date] = row | {"run_date": run_date}
-    unpriced = sale("x", product_name="Sample", region="Nowhere", quantity=None, unit_price=None, run_date=day(-1))
-    return [*rows.values(), unpriced]
+    valueless = sale("x", product_name="Sample", region="Nowhere", quantity=None, unit_price=None)
+    return [*rows.values(), valueless | {"run_date": day(-1)}]
 
 
 def _attempts(random: Random) -> list[dict]:
     pick = random.choice
     rows = []
-    for dag_id in ("chain", "Chain", "100% %s"):
-        for run in range(12):
-            for task in (*SCHEDULED_TASKS, "cleanup"):
-                states = [pick(["success", "failed", "up_for_retry", "running", "FAILED", None]) for _ in range(3)]
-                tries = ["success"] if run % 3 == 0 or random.random() < 0.5 else states[: random.randrange(4)]
-                for number, state in enumerate(tries, 1):
-                    start = NOON + timedelta(minutes=number + run)
-                    times = {
-                        "start_date": pick([start, start, start, None]),
-                        "end_date": pick([None, *(start + timedelta(seconds=s) for s in (-1, 0.25, 90, 700))]),
-                    }
-                    run_keys = {"dag_id": dag_id, "run_id": f"run {run}", "run_date": day(run // 2)}
-                    rows.append(attempt(task, state, try_number=number, **run_keys, **times))
+    for dag_id, run, task in product(["chain", "Chain", "100% %s"], range(12), [*SCHEDULED_TASKS, "cleanup"]):
+        keys = {"dag_id": dag_id, "run_id": f"run {run}", "run_date": day(run // 2)}
+        is_smooth = run % 3 == 0 or random.random() < 0.5
+        tries = ["success"] if is_smooth else random.choices(STATES, k=random.randrange(4))
+        for number, state in enumerate(tries, 1):
+            start = NOON + timedelta(minutes=number + run)
+            end = start + timedelta(seconds=pick([-1, 0.25, 90, 700]))
+            times = {"start_date": pick([start, start, start, None]), "end_date": pick([end, end, end, None])}
+            rows.append(attempt(task, state, try_number=number, **keys, **times))
     return rows + [attempt("cleanup", "success", run_id="other tasks only")]
