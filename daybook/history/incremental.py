@@ -57,7 +57,7 @@ class IncrementalImport:
             {name: F.timestamp_micros(name) for name in ("mark", "new_mark")}
         )
         is_new = F.isnull("mark") | (F.col("created_at") > F.col("mark"))
-        self.landing.replace(source.join(F.broadcast(marks), "run_date").where(is_new), dates)
+        self.landing.replace(source.join(F.broadcast(marks), "run_date").where(is_new), dates, cluster=False)
         self.marks.upsert(marks.coalesce(1))
 
 

@@ -1,4 +1,4 @@
-"""Telling rows whose key is surely unique from the few whose key may repeat."""
+"""Separating the few rows whose key repeats from all others, without shuffling the others."""
 
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -7,30 +7,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.hashes import bit_at
+from daybook.operators.skew import salted_join
+from daybook.runtime import fits_broadcast, materialize
 
 # Bounds the broadcast: this many rows of two numbers, which hold 268 million bits.
 BITMAP_WORDS = 2**22
 
 
-class MarkedRepeats(NamedTuple):
-    """All ``rows`` with the flag ``may_repeat``. Persist ``bitmap`` to use them in several actions."""
+class Repeats(NamedTuple):
+    """The repeated ``keys`` with their ``copies``, the rows that have one, and the rows that do not."""
 
-    rows: DataFrame
-    bitmap: DataFrame
+    keys: DataFrame
+    repeated: DataFrame
+    unique: DataFrame
 
 
-def mark_repeats(rows: DataFrame, key: Sequence[str], words: int = BITMAP_WORDS) -> MarkedRepeats:
-    """Flag the rows that need a closer look, so that all others are spared a shuffle.
+def find_repeats(rows: DataFrame, key: Sequence[str], words: int = BITMAP_WORDS) -> Repeats:
+    """Split ``rows`` by whether their ``key``, which must not be null, occurs more than once.
 
-    Only hashes of the keys are shuffled and counted, and those seen twice set a bit in a bitmap of
-    fixed size. All rows of a repeated key are flagged. So are others that share their bit, which
-    costs time but never a wrong answer: with a hundred million repeated keys, a third of the rest.
+    Only the keys are shuffled and counted, right away, and the repeated ones are stored. If they
+    are too many to broadcast, a bitmap of fixed size picks the rows that have to be joined.
     """
-    hashed = rows.withColumn("_hash", F.xxhash64(*key))
-    word = F.pmod(F.shiftright("_hash", 6), F.lit(words)).alias("_word")
-    bit = bit_at(F.col("_hash"))
-    repeated = hashed.groupBy("_hash").count().where(F.col("count") > 1)
-    bitmap = repeated.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
+    key = list(key)
+    counts = rows.groupBy(*key).agg(F.count("*").alias("copies"))
+    keys = materialize(counts.where(F.col("copies") > 1), "repeated_keys")
+    if fits_broadcast(keys):
+        return Repeats(keys, rows.join(keys, key, "left_semi"), rows.join(keys, key, "left_anti"))
+    suspects, cleared = _sift(rows, keys, key, words)
+    unique = cleared.unionByName(salted_join(suspects, keys, key, "left_anti"))
+    return Repeats(keys, salted_join(suspects, keys, key, "left_semi"), unique)
+
+
+def _sift(rows: DataFrame, keys: DataFrame, key: list[str], words: int) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have one of ``keys``, and those that surely do not.
+
+    Each key sets the bit that its hash names. Other rows that share a bit cost time but never a
+    wrong answer: with a hundred million keys, they are a third of the rest.
+    """
+    digest = F.xxhash64(*key)
+    word, bit = F.pmod(F.shiftright(digest, 6), F.lit(words)).alias("_word"), bit_at(digest)
+    bitmap = keys.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
+    probed = rows.select("*", word).join(F.broadcast(bitmap), "_word", "left")
     is_set = F.isnotnull("_bits") & (F.col("_bits").bitwiseAND(bit) != 0)
-    probed = hashed.select("*", word).join(F.broadcast(bitmap), "_word", "left")
-    return MarkedRepeats(probed.select(*rows.columns, is_set.alias("may_repeat")), bitmap)
+    return probed.where(is_set).select(*rows.columns), probed.where(~is_set).select(*rows.columns)

@@ -1,7 +1,8 @@
 """The row rules of validation: required fields first, then ids that repeat within a run date."""
 
+from collections.abc import Mapping
 from enum import Enum
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 
 from daybook.channels import Channel
 from daybook.functions.text import is_null_marker
-from daybook.operators.repeats import mark_repeats
+from daybook.operators.repeats import find_repeats
 from daybook.operators.skew import subtract_rows
+from daybook.runtime import concurrently
 from daybook.schemas import TEXT
 
 INCOMPLETE = "null_required_field"
@@ -62,10 +64,8 @@ def id_if_complete(channel: Channel) -> Column:
 class Screening:
     """One channel's landed rows, split into valid and rejected ones.
 
-    Most rows are complete and cleared by their id's hash, and are never shuffled. The rest go through
-    one aggregation that finds each id's first row and its number of ``copies``, so an id that is
-    repeated a billion times shrinks to one row per task first. Persist the ``shared`` frames to
-    use both sides without sifting the landed rows again.
+    Creating it runs the one job that finds the duplicated ids. Their rows alone go through an
+    aggregation, in which an id that is repeated a billion times shrinks to one row per task first.
     """
 
     def __init__(
@@ -76,35 +76,43 @@ class Screening:
     ):
         self._channel = channel
         self._policy = policy
-        marked, bitmap = mark_repeats(rows.select(*channel.schema.names), ["run_date", channel.key])
-        incomplete = is_incomplete(channel)
-        in_doubt = F.col("may_repeat") | incomplete
-        doubtful = marked.where(in_doubt).drop("may_repeat")
-        self._clean = marked.where(~in_doubt).drop("may_repeat")
-        self._incomplete = doubtful.where(incomplete)
-        self._suspects = doubtful.where(~incomplete)
-        self._first_copies = _first_copies(self._suspects, channel)
-        self.shared = (bitmap, doubtful)
+        self._rows = rows.select(*channel.schema.names)
+        self._is_incomplete = is_incomplete(channel)
+        self.ids = find_repeats(self._rows.where(~self._is_incomplete), ["run_date", channel.key])
 
     def valid(self) -> DataFrame:
         """The rows that go on, one per run date and id, with the id's number of ``copies``."""
-        return _singly(self._clean).unionByName(self._cleared())
+        valid = _singly(self.ids.unique)
+        if self._policy is DuplicatePolicy.KEEP_FIRST:
+            return valid.unionByName(_first_copies(self.ids.repeated, self._channel))
+        return valid
 
     def rejected(self) -> DataFrame:
         """The rows to quarantine, with ``reject_reason`` and the ``copies`` each stands for."""
-        if self._policy is DuplicatePolicy.ONE_PER_KEY:
-            duplicates = self._first_copies.where(F.col("copies") > 1)
-        else:
-            duplicates = _singly(subtract_rows(self._suspects, self._cleared().drop("copies")))
-        incomplete = _singly(self._incomplete).withColumn("reject_reason", F.lit(INCOMPLETE))
-        reason = F.lit(f"duplicate_{self._channel.key}")
-        return incomplete.unionByName(duplicates.withColumn("reject_reason", reason))
-
-    def _cleared(self) -> DataFrame:
-        """The suspects that turn out valid."""
+        incomplete = _singly(self._rows.where(self._is_incomplete))
+        duplicates = self._duplicates().withColumn("reject_reason", F.lit(f"duplicate_{self._channel.key}"))
+        return incomplete.withColumn("reject_reason", F.lit(INCOMPLETE)).unionByName(duplicates)
+
+    def tallies(self) -> DataFrame:
+        """Counts that add up to each run date's ``total`` and ``rejected``, without reading whole rows."""
+        rows = self._rows.select("run_date", F.lit(1), self._is_incomplete.cast("int"))
+        duplicates = self.ids.keys.select("run_date", F.lit(0), self._policy.rejected_count(F.col("copies")))
+        return rows.union(duplicates).toDF("run_date", "total", "rejected")
+
+    def _duplicates(self) -> DataFrame:
+        copies = self.ids.repeated
+        if self._policy is DuplicatePolicy.ALL_COPIES:
+            return _singly(copies)
+        first = _first_copies(copies, self._channel)
         if self._policy is DuplicatePolicy.KEEP_FIRST:
-            return self._first_copies
-        return self._first_copies.where(F.col("copies") == 1)
+            return _singly(subtract_rows(copies, first.drop("copies")))
+        return first
+
+
+def screen_channels(landed: Mapping[Channel, DataFrame], policy: DuplicatePolicy) -> dict[Channel, Screening]:
+    """Screen all channels side by side."""
+    screenings = concurrently(partial(Screening, rows, channel, policy) for channel, rows in landed.items())
+    return dict(zip(landed, screenings, strict=True))
 
 
 def _first_copies(complete: DataFrame, channel: Channel) -> DataFrame:

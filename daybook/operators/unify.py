@@ -10,9 +10,9 @@ from daybook.days import dates_in, on_dates
 from daybook.functions.dates import read_date, read_order_date
 from daybook.functions.money import units_sold
 from daybook.functions.numbers import read_price, read_whole_number
-from daybook.operators.gate import Gate, reject_counts
-from daybook.operators.repeats import mark_repeats
-from daybook.operators.screening import Screening
+from daybook.operators.gate import Gate
+from daybook.operators.repeats import find_repeats
+from daybook.operators.screening import screen_channels
 from daybook.operators.versions import SALE_KEY
 from daybook.runtime import union_all
 from daybook.schemas import FACT, INT, LONG
@@ -59,20 +59,18 @@ def unify(rows_by_channel: Mapping[Channel, DataFrame]) -> DataFrame:
 
 def one_row_per_sale(fact: DataFrame) -> DataFrame:
     """Keep one whole row per sale and run date, the same one on every run."""
-    marked = mark_repeats(fact, FACT_KEY).rows
+    repeats = find_repeats(fact, FACT_KEY)
+    if repeats.keys.isEmpty():
+        return fact
     values = F.struct(*(name for name in fact.columns if name not in FACT_KEY))
-    picked = marked.where("may_repeat").groupBy(*FACT_KEY).agg(F.max(values).alias("kept"))
-    unique = marked.where(~F.col("may_repeat")).drop("may_repeat")
-    return unique.unionByName(picked.select(*FACT_KEY, "kept.*"))
+    picked = repeats.repeated.groupBy(*FACT_KEY).agg(F.max(values).alias("kept"))
+    return repeats.unique.unionByName(picked.select(*FACT_KEY, "kept.*")).select(*fact.columns)
 
 
 def admitted_fact(landed: Mapping[Channel, DataFrame], gate: Gate = Gate()) -> DataFrame:
     """The fact that the daily job would make of ``landed``, without writing any stage's output."""
-    passed = gate.passes(F.col(gate.duplicates.value), F.col("total_rows"))
-    admitted = on_dates(dates_in(reject_counts(landed).where(passed)))
-    return unify(
-        {
-            channel: Screening(rows.where(admitted), channel, gate.duplicates).valid()
-            for channel, rows in landed.items()
-        }
-    )
+    screenings = screen_channels(landed, gate.duplicates)
+    by_date = union_all(screening.tallies() for screening in screenings.values()).groupBy("run_date")
+    verdicts = by_date.agg(*gate.verdict(F.sum("rejected"), F.sum("total")))
+    admitted = on_dates(dates_in(verdicts.where("passed")))
+    return unify({channel: screening.valid().where(admitted) for channel, screening in screenings.items()})

@@ -16,9 +16,9 @@ from daybook.functions.money import as_double
 from daybook.operators.ranking import number_rows
 from daybook.operators.rollups import as_report, revenue_order, summed
 from daybook.plans.daily import DailyJob
-from daybook.plans.journal import stages_before
+from daybook.plans.journal import COMPLETE, Entry, stages_before
 from daybook.plans.reconcile import reconcile
-from daybook.plans.stages import aggregate, gate_verdicts, load
+from daybook.plans.stages import Summaries, aggregate, gate_verdicts, load
 from daybook.runtime import checkpoint, concurrently, scratch_folder, union_all
 from daybook.schemas import BY_REGION_PRODUCT
 from daybook.sources.feeds import LineFeed, RowFeed
@@ -118,10 +118,15 @@ def transform_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.lake.fact.read()
 
 
+def _log_summaries(stage: str, summaries: Summaries) -> None:
+    for day, summary in summaries.items():
+        log.info("%s", Entry(day, stage, COMPLETE, summary.figures, try_number=1))
+
+
 def aggregate_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll up every run of the fact history, and return the three rollups stacked."""
     lake, history = Lake.scratch(spark), read_history(spark, data_dir)
-    aggregate(lake, dates_in(history), history)
+    _log_summaries("aggregate", aggregate(lake, dates_in(history), history))
     stored = (lake.by_region_product, lake.by_region, lake.top_products)
     by_region_product, by_region, products = concurrently(folder.read for folder in stored)
     rollups = {
@@ -137,8 +142,8 @@ def aggregate_stage(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the stored rollups of the fact history, and return what each date holds afterwards."""
     lake, warehouse = Lake.scratch(spark), Warehouse.scratch(spark)
-    fill_from_fact(read_history(spark, data_dir), lake.by_region, lake.by_region_product)
-    load(lake, sorted(lake.by_region.dates()), warehouse)
+    dates = fill_from_fact(read_history(spark, data_dir), lake.by_region, lake.by_region_product)
+    _log_summaries("load", load(lake, dates, warehouse))
     return warehouse_contents(warehouse)
 
 

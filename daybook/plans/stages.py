@@ -17,7 +17,7 @@ from daybook.days import on_dates
 from daybook.functions.money import sum_or_zero
 from daybook.operators.gate import Gate
 from daybook.operators.rollups import coarsen, daily_totals, revenue_order, summed
-from daybook.operators.screening import Screening
+from daybook.operators.screening import screen_channels
 from daybook.operators.unify import one_row_per_sale, unify
 from daybook.runtime import concurrently, persisted, small_frame, union_all
 from daybook.schemas import DATE, declare
@@ -96,18 +96,18 @@ def validate(lake: Lake, dates: Sequence[date], gate: Gate) -> Summaries:
     A failing date also loses the validated rows of its earlier runs, so no later stage can take
     them for the current ones.
     """
-    screenings = {c: Screening(lake.landing[c].read(dates), c, gate.duplicates) for c in CHANNELS}
-    with persisted(*(frame for screening in screenings.values() for frame in screening.shared)):
-        concurrently(
-            partial(lake.quarantine[channel].replace, screening.rejected(), dates)
-            for channel, screening in screenings.items()
-        )
-        verdicts = gate_verdicts(lake, dates, gate).collect()
-        passing = [verdict.run_date for verdict in verdicts if verdict.passed]
-        concurrently(
-            partial(lake.validated[channel].replace, screening.valid(), passing, cluster=False)
-            for channel, screening in screenings.items()
-        )
+    landed = {channel: lake.landing[channel].read(dates) for channel in CHANNELS}
+    screenings = screen_channels(landed, gate.duplicates)
+    concurrently(
+        partial(lake.quarantine[channel].replace, screening.rejected(), dates)
+        for channel, screening in screenings.items()
+    )
+    verdicts = gate_verdicts(lake, dates, gate).collect()
+    passing = [verdict.run_date for verdict in verdicts if verdict.passed]
+    concurrently(
+        partial(lake.validated[channel].replace, screening.valid(), passing, cluster=False)
+        for channel, screening in screenings.items()
+    )
     for channel in CHANNELS:
         lake.validated[channel].clear(set(dates).difference(passing))
 

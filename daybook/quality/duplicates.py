@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from daybook.channels import CHANNELS, Channel
 from daybook.functions.money import sale_value
-from daybook.operators.repeats import mark_repeats
-from daybook.operators.screening import is_incomplete
+from daybook.operators.screening import Screening
 from daybook.operators.unify import admitted_fact
 from daybook.operators.versions import SALE_KEY
 from daybook.runtime import union_all
@@ -17,14 +16,12 @@ _PURCHASE = ["customer_id", "product_name", "region", "quantity", "unit_price",
 
 def duplicated_ids(rows: DataFrame, channel: Channel) -> DataFrame:
     """The ids on several complete rows of a date, with their ``copies`` and distinct ``versions``."""
-    marked = mark_repeats(rows, ["run_date", channel.key]).rows
+    copies = Screening(rows, channel).ids.repeated
     return (
-        marked.where(F.col("may_repeat") & ~is_incomplete(channel))
-        .groupBy(*channel.schema.names)
+        copies.groupBy(*channel.schema.names)
         .count()
         .groupBy("run_date", channel.key)
         .agg(F.sum("count").alias("copies"), F.count("*").alias("versions"))
-        .where(F.col("copies") > 1)
         .select(
             "run_date",
             F.lit(channel.name).alias("source_channel"),

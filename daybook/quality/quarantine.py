@@ -7,7 +7,6 @@ from daybook.channels import DROPS, ORDERS, Channel
 from daybook.days import dates_in, latest_run_date
 from daybook.operators.sampling import sample_per_stratum
 from daybook.operators.screening import DuplicatePolicy, Screening, first_missing_field, is_incomplete
-from daybook.runtime import persisted, store
 from daybook.schemas import ORDER
 from daybook.sources.tables import read_table
 from daybook.storage.lake import Lake
@@ -15,9 +14,8 @@ from daybook.storage.lake import Lake
 
 def write_quarantine(lake: Lake, rows: DataFrame, channel: Channel) -> DataFrame:
     """Replace the channel's quarantine for the run dates of ``rows``, and return it as written."""
-    screening, dates = Screening(rows, channel), dates_in(rows)
-    with persisted(*screening.shared):
-        lake.quarantine[channel].replace(screening.rejected(), dates)
+    dates = dates_in(rows)
+    lake.quarantine[channel].replace(Screening(rows, channel).rejected(), dates)
     return lake.quarantine[channel].read(dates).select("run_date", *channel.source_columns, "reject_reason")
 
 
@@ -69,12 +67,11 @@ def validate_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Every other row is quarantined, so kept and quarantined rows add up to the input.
     """
-    lake, orders = Lake.scratch(spark), read_table(spark, data_dir, "raw_sales")
+    orders = read_table(spark, data_dir, "raw_sales")
     screening = Screening(orders, ORDERS, DuplicatePolicy.KEEP_FIRST)
+    Lake.scratch(spark).quarantine[ORDERS].replace(screening.rejected(), dates_in(orders))
     dropped = (F.col("copies") - 1).alias("copies_dropped")
-    with persisted(*screening.shared):
-        lake.quarantine[ORDERS].replace(screening.rejected(), dates_in(orders))
-        return store(screening.valid().select("run_date", *ORDER.names, dropped), f"{lake.root}/kept")
+    return screening.valid().select("run_date", *ORDER.names, dropped)
 
 
 def quarantine_resolution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,7 @@ class LoadedKeyFilter:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path
+        self._blocks_path = f"{path}/blocks"
 
     def build(self, fact: DataFrame) -> None:
         """Replace the filter with one sized for, and holding, the sales in ``fact``."""
@@ -46,11 +46,11 @@ class LoadedKeyFilter:
         blocks = math.ceil(keys / _KEYS_PER_BLOCK) or 1
         words = (F.bit_or(bit).alias(word) for word, bit in _bits().items())
         size = F.lit(blocks).cast("long").alias("blocks")
-        store(fact.groupBy(_block(blocks)).agg(size, *words), self.path)
+        store(fact.groupBy(_block(blocks)).agg(size, *words), self._blocks_path)
 
     def screen(self, keys: DataFrame) -> DataFrame:
         """Each distinct key with ``maybe_loaded``, which is false only for a key never loaded."""
-        summary = self.spark.read.schema(_SCHEMA).parquet(self.path)
+        summary = self.spark.read.schema(_SCHEMA).parquet(self._blocks_path)
         any_block = summary.select("blocks").first()
         probes = keys.select(*SALE_KEY).distinct().select("*", _block(any_block[0] if any_block else 1))
         all_set = reduce(and_, (F.col(word).bitwiseAND(bit) != 0 for word, bit in _bits().items()))

@@ -1,7 +1,8 @@
 """What all streaming jobs share: their folders, triggers and sinks, and replaying stored rows."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from daybook.days import dates_in, on_dates
-from daybook.runtime import scratch_folder
+from daybook.runtime import core_count, is_local, scratch_folder
 
 # No job drops late rows, so state is never evicted and has to live on disk, not on the heap.
 _STATE_DEFAULTS = {
@@ -80,15 +81,25 @@ class StreamJob(ABC):
     def _launch(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = writer.trigger(**trigger).option("checkpointLocation", f"{self.root}/checkpoints/{name}")
-        # A query copies the session's settings as it starts, so the defaults need not stay set.
-        unset = [key for key in _STATE_DEFAULTS if self.spark.conf.get(key, None) is None]
-        for key in unset:
-            self.spark.conf.set(key, _STATE_DEFAULTS[key])
-        try:
+        with _state_defaults(self.spark):
             return writer.start()
-        finally:
-            for key in unset:
-                self.spark.conf.unset(key)
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings that the session leaves open. A query copies them as it starts."""
+    defaults = dict(_STATE_DEFAULTS)
+    if is_local(spark):
+        # Streams never merge partitions, and each partition opens a state store of its own.
+        defaults["spark.sql.shuffle.partitions"] = str(core_count(spark))
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
 
 
 def replay(job: StreamJob, tables: Iterable[DataFrame], batches: int = 3) -> None:

@@ -122,6 +122,8 @@ def test_sample_tables(spark, small_dir, query):
     [
         deliveries.ingest_csv_drop,
         drop_text.read_drop_files,
+        quarantine.quarantine_order_rows,
+        quarantine.validate_keep_first,
         prices.price_outliers,
         prices.fill_missing_prices,
         alerts.failure_alerts,

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from daybook.operators.components import connected_components
 from daybook.operators.cooccurrence import top_partners
 from daybook.operators.ranking import middle_values, running_total
-from daybook.operators.repeats import mark_repeats
+from daybook.operators.repeats import find_repeats
 from daybook.operators.sampling import sample_per_stratum
 from daybook.operators.skew import salted_join, subtract_rows
 from daybook.runtime import small_frame
@@ -83,13 +83,13 @@ def test_subtract_rows_is_a_multiset_difference(skewed):
     assert bag(subtract_rows(rows, removed, rows_per_lane=7)) == bag(rows) - bag(removed)
 
 
-@pytest.mark.parametrize(("words", "most_flagged"), [(1, 1020), (2**22, 40)])
-def test_every_repeated_key_is_flagged_however_full_the_bitmap(spark, words, most_flagged):
-    rows = spark.range(1020).selectExpr("id % 1000 AS key")
-    marked = bag(mark_repeats(rows, ["key"], words).rows)
-    assert marked.total() == 1020
-    assert all(marked[key, True] == 2 for key in range(20))
-    assert sum(count for (_, flagged), count in marked.items() if flagged) <= most_flagged
+@pytest.mark.parametrize(("broadcast_limit", "words"), [("10m", 1), ("-1", 1), ("-1", 2**22)])
+def test_repeats_are_exact_however_full_the_bitmap(spark, set_conf, broadcast_limit, words):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    repeats = find_repeats(spark.range(1050).selectExpr("id % 1000 AS key"), ["key"], words)
+    assert bag(repeats.keys) == {(key, 2): 1 for key in range(50)}
+    assert bag(repeats.repeated) == dict.fromkeys(range(50), 2)
+    assert bag(repeats.unique) == dict.fromkeys(range(50, 1000), 1)
 
 
 def test_components_of_a_long_chain_and_a_star(spark):

@@ -10,7 +10,8 @@ from daybook.operators.gate import Gate
 from daybook.operators.screening import DuplicatePolicy, Screening
 from daybook.operators.unify import one_row_per_sale, unify
 from daybook.schemas import FACT
-from tests.rows import DAY, bag, day, drop, frame, order, sale
+from daybook.sources.tables import read_table
+from tests.rows import DAY, bag, day, drop, frame, order, plan_of, sale
 
 
 def test_null_markers_count_only_in_the_orders_region(spark):
@@ -42,6 +43,11 @@ def test_duplicate_policies(spark, policy, valid, rejected):
     assert bag(screening.rejected(), "quantity", "copies") == rejected
 
 
+def test_valid_rows_are_not_shuffled(spark, odd_dir):
+    valid = Screening(read_table(spark, odd_dir, "raw_sales"), ORDERS).valid()
+    assert "hashpartitioning" not in plan_of(valid)
+
+
 @pytest.mark.parametrize(
     ("limit", "rejected", "total", "verdict"),
     [
