@@ -1,0 +1 @@
+"""Sales across runs: their current state, their versions, and imports that fetch only changes."""

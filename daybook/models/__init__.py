@@ -1,0 +1 @@
+"""Models of demand and customers. Fitted ones are stored, and tested beside a naive baseline."""

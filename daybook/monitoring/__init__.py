@@ -1,0 +1 @@
+"""Watching the daily runs: alerts, unfinished runs, retries, and missing or odd loads."""

@@ -1,0 +1 @@
+"""The daily job: its stages, their order, and the records that make it safe to repeat."""

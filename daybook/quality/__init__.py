@@ -1,0 +1 @@
+"""Checks that explain what validation rejects, and find what it lets through."""

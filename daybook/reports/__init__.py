@@ -1,0 +1 @@
+"""Questions about revenue, customers and products that need the fact and not just its rollups."""

@@ -1,0 +1 @@
+"""Estimates from summaries that are far smaller than the rows."""

@@ -1,0 +1 @@
+"""Reading the two channels from a database, from text files and from stored tables."""

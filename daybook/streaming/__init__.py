@@ -1,0 +1 @@
+"""Structured Streaming jobs for what should not wait for the daily run."""

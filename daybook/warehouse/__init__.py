@@ -1,0 +1 @@
+"""The catalog tables that analysts query, and their upkeep."""
