@@ -2,8 +2,9 @@
 
 Short baskets are counted directly, which yields a bounded number of pairs for each row. In a long
 basket an item meets only the *front*: the most popular items, and the first by name because names
-break ties. That gives an upper bound for every other partner. An item is settled once its best
-partners, counted in full, beat all those bounds; only the others go on to a wider front.
+break ties. The rest of the basket is *hidden*, and gives an upper bound for every other partner. An
+item is settled once its best partners, counted in full, beat all those bounds; only the others go
+on to a wider front.
 """
 
 from collections.abc import Sequence
@@ -13,9 +14,11 @@ from pyspark.sql import functions as F
 
 from daybook.operators.ranking import number_rows, top_rows
 from daybook.operators.skew import ROWS_PER_LANE, salted_join
-from daybook.runtime import core_count, materialize, union_all
+from daybook.runtime import concurrently, core_count, materialize, union_all
 
-LONGEST_SHORT_BASKET = 96
+# Up to this size, counting a basket directly costs less than the passes of a search.
+LONGEST_SHORT_BASKET = 256
+_FIRST_WIDTH = 24
 _WIDENING = 4
 _SHORTLIST_FACTOR = 3
 _PAIR = ["item", "partner"]
@@ -35,14 +38,19 @@ def top_partners(
         return _best(_count_pairs(items, basket), "shared", count)
 
     in_short = salted_join(items, long_baskets, basket, "left_anti")
-    short_pairs = materialize(_count_pairs(in_short, basket), "short_pairs")
-    members = _with_depth(salted_join(items, long_baskets, basket, "left_semi"), items, basket)
+    in_long = salted_join(items, long_baskets, basket, "left_semi")
+    short_pairs, members = concurrently(
+        [
+            lambda: materialize(_count_pairs(in_short, basket), "short_pairs"),
+            lambda: materialize(_with_depth(in_long, items, basket), "members"),
+        ]
+    )
     asking, waiting = members.drop("depth"), members.count()
     answers = [_best(short_pairs, "shared", count).join(_items(asking), "item", "left_anti")]
-    width = max(count + 1, longest_short // _WIDENING)
+    width = max(count + 1, min(longest_short, _FIRST_WIDTH))
     budget = waiting * width
     while waiting:
-        best, unsettled = _search_front(asking, members, short_pairs, basket, count, width)
+        best, unsettled = _FrontSearch(asking, members, basket, width).run(short_pairs, count)
         asking = materialize(salted_join(asking, unsettled, ["item"], "left_semi"), "asking")
         answers.append(best.join(_items(asking), "item", "left_anti"))
         waiting = asking.count()
@@ -51,8 +59,91 @@ def top_partners(
     return union_all(answers)
 
 
-def _items(rows: DataFrame) -> DataFrame:
-    return rows.select("item").distinct()
+class _FrontSearch:
+    """One pass in which the ``asking`` members of long baskets meet a front of ``width``."""
+
+    def __init__(self, asking: DataFrame, members: DataFrame, basket: list[str], width: int):
+        partners = members.withColumnRenamed("item", "partner")
+        self.asking = asking
+        self.basket = basket
+        self.width = width
+        self.front = partners.where(F.col("depth") <= width).drop("depth")
+        self.hidden = partners.where(F.col("depth") > width).drop("depth")
+
+    def run(self, short_pairs: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
+        """Each asking item's best partners so far, and the items that may have better ones."""
+        times_hidden, exposure = concurrently([self._times_hidden, self._exposure])
+        uncounted = F.least(
+            F.col("long_baskets") - F.col("met"), "cut_baskets", F.coalesce("times_hidden", F.lit(0))
+        )
+        bounded = (
+            self._seen_pairs(short_pairs)
+            .join(exposure, "item")
+            .join(times_hidden, "partner", "left")
+            .select(*_PAIR, "shared", (F.col("shared") + uncounted).alias("at_most"))
+        )
+        listed = count * _SHORTLIST_FACTOR
+        shortlist = materialize(_best(bounded, "at_most", listed), "shortlist")
+        best = materialize(_best(self._count_in_full(shortlist), "shared", count), "best")
+
+        # No partner that was seen but not listed can beat the bound of the last one listed.
+        unlisted = shortlist.where(F.col("place") == listed).select("item", "at_most", "partner")
+        rivals = unlisted.unionByName(_best_unseen(exposure, times_hidden))
+        rivals = rivals.select("item", _standing("at_most").alias("rival"))
+        return best, _items(best.join(rivals, "item").where(F.col("rival") < _standing("shared")))
+
+    def _times_hidden(self) -> DataFrame:
+        return materialize(self.hidden.groupBy("partner").agg(F.count("*").alias("times_hidden")), "hidden")
+
+    def _exposure(self) -> DataFrame:
+        """Each item's long baskets, those with a hidden part, and the names at which these parts begin."""
+        cuts = self.hidden.groupBy(*self.basket).agg(F.min("partner").alias("cut"))
+        baskets = salted_join(self.asking, cuts, self.basket, "left").groupBy("item")
+        exposure = baskets.agg(
+            F.count("*").alias("long_baskets"),
+            F.count("cut").alias("cut_baskets"),
+            F.min("cut").alias("first_cut"),
+            F.max("cut").alias("last_cut"),
+        )
+        return materialize(exposure, "exposure")
+
+    def _seen_pairs(self, short_pairs: DataFrame) -> DataFrame:
+        """The baskets that each pair is known to have ``shared``, and the fronts in which it ``met``."""
+        spread = self.asking.repartition(core_count(self.asking.sparkSession), "item")
+        met = (
+            salted_join(spread, self.front, self.basket, rows_per_lane=max(ROWS_PER_LANE // self.width, 1))
+            .where("item != partner")
+            .groupBy(*_PAIR)
+            .agg(F.count("*").alias("shared"), F.count("*").alias("met"))
+        )
+        known = salted_join(short_pairs, _items(self.asking), ["item"], "left_semi")
+        both = met.unionByName(known.withColumn("met", F.lit(0)))
+        return both.groupBy(*_PAIR).agg(F.sum("shared").alias("shared"), F.sum("met").alias("met"))
+
+    def _count_in_full(self, shortlist: DataFrame) -> DataFrame:
+        """Add the baskets in which a listed partner is hidden."""
+        doubtful = shortlist.where("at_most > shared").select(*_PAIR)
+        probes = salted_join(self.asking, doubtful, ["item"])
+        found = probes.join(self.hidden, [*self.basket, "partner"], "left_semi")
+        both = union_all([shortlist, found.withColumn("shared", F.lit(1))])
+        return both.groupBy(*_PAIR).agg(F.sum("shared").alias("shared"))
+
+
+def _best_unseen(exposure: DataFrame, times_hidden: DataFrame) -> DataFrame:
+    """The most baskets and the first name that a partner can have whom an item never met."""
+    cut_baskets, most_hidden = F.col("cut_baskets"), times_hidden.agg(F.max("times_hidden")).scalar()
+    # To be hidden in all of an item's baskets, a partner must come after every one of their cuts.
+    name = F.when(most_hidden >= cut_baskets, F.col("last_cut")).otherwise(F.col("first_cut"))
+    at_most = F.least(cut_baskets, most_hidden).alias("at_most")
+    return exposure.where(cut_baskets > 0).select("item", at_most, name.alias("partner"))
+
+
+def _with_depth(members: DataFrame, items: DataFrame, basket: list[str]) -> DataFrame:
+    """Add the smallest width of front that includes each member of a long basket."""
+    members = salted_join(members, items.groupBy("item").count(), ["item"])
+    members = number_rows(members, basket, [F.desc("count"), "item"], "by_popularity")
+    members = number_rows(members, basket, ["item"], "by_name")
+    return members.select(*basket, "item", F.least("by_popularity", "by_name").alias("depth"))
 
 
 def _count_pairs(items: DataFrame, basket: list[str]) -> DataFrame:
@@ -67,81 +158,14 @@ def _count_pairs(items: DataFrame, basket: list[str]) -> DataFrame:
     )
 
 
+def _items(rows: DataFrame) -> DataFrame:
+    return rows.select("item").distinct()
+
+
 def _best(pairs: DataFrame, by: str, count: int) -> DataFrame:
     return top_rows(pairs, ["item"], [F.desc(by), "partner"], count, "place")
 
 
-def _standing(shared: Column, name: Column) -> Column:
+def _standing(baskets: str) -> Column:
     """A value that is smaller for a better partner."""
-    return F.struct((-shared).alias("fewer"), name.alias("name"))
-
-
-def _with_depth(members: DataFrame, items: DataFrame, basket: list[str]) -> DataFrame:
-    """Add the smallest width of front that includes each member of a long basket."""
-    members = salted_join(members, items.groupBy("item").count(), ["item"])
-    members = number_rows(members, basket, [F.desc("count"), "item"], "by_popularity")
-    members = number_rows(members, basket, ["item"], "by_name")
-    depth = F.least("by_popularity", "by_name").alias("depth")
-    return materialize(members.select(*basket, "item", depth), "members")
-
-
-def _search_front(
-    asking: DataFrame,
-    members: DataFrame,
-    short_pairs: DataFrame,
-    basket: list[str],
-    count: int,
-    width: int,
-) -> tuple[DataFrame, DataFrame]:
-    """The best partners that the ``asking`` members find, and the items that may have better ones."""
-    partners = members.withColumnRenamed("item", "partner")
-    front = partners.where(F.col("depth") <= width).drop("depth")
-    back = partners.where(F.col("depth") > width).drop("depth")
-    hidden = materialize(back.groupBy("partner").agg(F.count("*").alias("times_hidden")), "hidden")
-    first_hidden = back.groupBy(*basket).agg(F.min("partner").alias("first_hidden"))
-    exposure = materialize(
-        salted_join(asking, first_hidden, basket, "left")
-        .groupBy("item")
-        .agg(
-            F.count("*").alias("long_baskets"),
-            F.count("first_hidden").alias("cut_baskets"),
-            F.min("first_hidden").alias("first_hidden"),
-        ),
-        "exposure",
-    )
-
-    spread = asking.repartition(core_count(members.sparkSession), "item")
-    met = (
-        salted_join(spread, front, basket, rows_per_lane=max(ROWS_PER_LANE // width, 1))
-        .where("item != partner")
-        .groupBy(*_PAIR)
-        .agg(F.count("*").alias("shared"), F.count("*").alias("met"))
-    )
-    known = salted_join(short_pairs, _items(asking), ["item"], "left_semi").withColumn("met", F.lit(0))
-    seen = met.unionByName(known).groupBy(*_PAIR).sum("shared", "met").toDF(*_PAIR, "shared", "met")
-    uncounted = F.least(
-        F.col("long_baskets") - F.col("met"), "cut_baskets", F.coalesce("times_hidden", F.lit(0))
-    )
-    bounded = seen.join(exposure, "item").join(hidden, "partner", "left")
-    bounded = bounded.select(*_PAIR, "shared", (F.col("shared") + uncounted).alias("at_most"))
-    listed = count * _SHORTLIST_FACTOR
-    shortlist = materialize(_best(bounded, "at_most", listed), "shortlist")
-
-    doubtful = shortlist.where("at_most > shared").select(*_PAIR)
-    behind_front = salted_join(asking, doubtful, ["item"]).join(back, [*basket, "partner"], "left_semi")
-    exact = union_all([shortlist, behind_front.withColumn("shared", F.lit(1))]).groupBy(*_PAIR)
-    best = materialize(_best(exact.agg(F.sum("shared").alias("shared")), "shared", count), "best")
-
-    # No partner off the shortlist beats its last entry's bound, and none unseen beats the second.
-    most_hidden = hidden.agg(F.max("times_hidden")).scalar()
-    unlisted = shortlist.where(F.col("place") == listed).select("item", "at_most", "partner")
-    unseen = exposure.where("cut_baskets > 0").select(
-        "item", F.least("cut_baskets", most_hidden), "first_hidden"
-    )
-    rivals = unlisted.union(unseen).select(
-        "item", _standing(F.col("at_most"), F.col("partner")).alias("rival")
-    )
-    beatable = best.join(rivals, "item").where(
-        F.col("rival") < _standing(F.col("shared"), F.col("partner"))
-    )
-    return best, _items(beatable)
+    return F.struct((-F.col(baskets)).alias("fewer"), "partner")

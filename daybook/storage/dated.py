@@ -5,6 +5,7 @@ from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from daybook.days import on_dates
@@ -76,6 +77,9 @@ class DatePartitioned(ABC):
         rows = conform(rows.where(on_dates(dates, self.date_column)), self.schema)
         if cluster:
             rows = cluster_by_date(rows, self.date_column, len(dates), order)
+        if len(dates) == 1:
+            # A constant date spares the writer from sorting each task's rows by date.
+            rows = rows.withColumn(self.date_column, F.lit(min(dates)))
         old_files = set(self.read(dates).inputFiles())
         self._overwrite(rows)
         if old_files:

@@ -1,4 +1,4 @@
-"""Read-only questions to whichever Hadoop file system holds a path."""
+"""Folders on whichever Hadoop file system holds a path."""
 
 from pyspark.sql import SparkSession
 
@@ -26,3 +26,16 @@ def qualified(spark: SparkSession, path: str) -> str:
     """``path`` in full. The catalog would resolve a relative one against its own folder."""
     file_system, location = _locate(spark, path)
     return file_system.makeQualified(location).toString()
+
+
+def create(spark: SparkSession, folder: str) -> None:
+    """Make ``folder`` and its parents, unless they exist."""
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give ``source`` the unused name ``target``, on the same file system."""
+    file_system, location = _locate(spark, source)
+    if exists(spark, target) or not file_system.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"cannot move {source} to {target}")

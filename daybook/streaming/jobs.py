@@ -1,16 +1,19 @@
 """What all streaming jobs share: their folders, triggers and sinks, and replaying stored rows."""
 
+import math
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from daybook.days import dates_in, on_dates
-from daybook.runtime import core_count, is_local, scratch_folder
+from daybook.days import dates_in
+from daybook.runtime import concurrently, core_count, empty_frame, is_local, scratch_folder
+from daybook.storage import folders
 
 # No job drops late rows, so state is never evicted and has to live on disk, not on the heap.
 _STATE_DEFAULTS = {
@@ -24,8 +27,9 @@ MAX_BATCH_BYTES = 256 * 1024**3
 
 
 def read_arrivals(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
-    """The stream of Parquet files that appear in ``inbox``. A backlog is taken in bounded batches."""
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", MAX_BATCH_BYTES).parquet(inbox)
+    """The stream of Parquet files that appear under ``inbox``. A backlog is taken in bounded batches."""
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+    return reader.parquet(inbox, recursiveFileLookup=True)
 
 
 def first_sightings(rows: DataFrame) -> DataFrame:
@@ -70,7 +74,10 @@ class StreamJob(ABC):
         return self._launch(output, writer.partitionBy(*partitions) if partitions else writer)
 
     def _appended(self, output: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.root}/{output}").select(*schema.names)
+        path = f"{self.root}/{output}"
+        if not folders.exists(self.spark, path):
+            return empty_frame(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(path).select(*schema.names)
 
     def _on_updates(
         self, name: str, aggregated: DataFrame, apply: Callable[[DataFrame, int], None]
@@ -102,15 +109,25 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
 
 
-def replay(job: StreamJob, tables: Iterable[DataFrame], batches: int = 3) -> None:
+def replay(job: StreamJob, tables: Collection[DataFrame], batches: int = 3) -> None:
     """Feed stored tables to ``job`` in consecutive stretches of run dates, as they once arrived.
 
     The job ends after each stretch and resumes from its checkpoint for the next.
     """
-    inboxes = {scratch_folder(job.spark, "inbox"): table for table in tables}
-    dates = dates_in(*inboxes.values())
-    for batch in range(batches):
-        stretch = dates[len(dates) * batch // batches : len(dates) * (batch + 1) // batches]
-        for inbox, table in inboxes.items():
-            table.where(on_dates(stretch)).write.mode("append").parquet(inbox)
-        job.run(*(read_arrivals(job.spark, inbox, table.schema) for inbox, table in inboxes.items()))
+    spark, dates = job.spark, dates_in(*tables)
+    starts = dates[:: math.ceil(len(dates) / batches) or 1]
+    stretch = sum(((F.col("run_date") >= start).cast("int") for start in starts[1:]), F.lit(0))
+
+    def stage(table: DataFrame) -> str:
+        root = scratch_folder(spark, "replay")
+        table.withColumn("stretch", stretch).write.partitionBy("stretch").parquet(f"{root}/waiting")
+        folders.create(spark, f"{root}/inbox")
+        return root
+
+    roots = concurrently(partial(stage, table) for table in tables)
+    streams = [read_arrivals(spark, f"{root}/inbox", table.schema) for root, table in zip(roots, tables)]
+    for number in range(len(starts)):
+        for root in roots:
+            if folders.exists(spark, due := f"{root}/waiting/stretch={number}"):
+                folders.move(spark, due, f"{root}/inbox/{number}")
+        job.run(*streams)

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.days import latest
@@ -41,6 +41,25 @@ def bucketed_rollup(warehouse: Warehouse, buckets: int = REGION_BUCKETS) -> Date
     return warehouse.dated_table("sales_by_region_product_bucketed", BY_REGION_PRODUCT, layout)
 
 
+def region_totals(rollup: DataFrame) -> DataFrame:
+    """Each region's rows, dates, products, revenue and units in a region and product rollup."""
+
+    def by_region_and(other: str) -> GroupedData:
+        # To group by the bare bucket column, Spark would read each whole bucket in a single task.
+        return rollup.groupBy(F.struct("region", other).alias("key"))
+
+    products = by_region_and("product_name").agg(
+        F.count("*").alias("table_rows"), F.lit(1).alias("products"), *summed("total_revenue", "total_units")
+    )
+    dates = by_region_and("txn_date").agg(F.lit(1).alias("loaded_dates"))
+    return (
+        union_all([products, dates])
+        .groupBy("key.region")
+        .agg(*summed("table_rows", "loaded_dates", "products", "total_revenue", "total_units"))
+        .withColumn("total_revenue", as_double("total_revenue"))
+    )
+
+
 def flat_copy_date_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and the latest date's totals of the partitioned region table and of a flat copy."""
     warehouse = Warehouse.scratch(spark)
@@ -62,10 +81,4 @@ def bucketed_region_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history's rollup in buckets by region, and return each region's totals from it."""
     table = bucketed_rollup(Warehouse.scratch(spark))
     fill_from_fact(read_history(spark, data_dir), table)
-    return table.read().groupBy("region").agg(
-        F.count("*").alias("table_rows"),
-        F.count_distinct("txn_date").alias("loaded_dates"),
-        F.count_distinct("product_name").alias("products"),
-        F.sum("total_revenue").cast("double").alias("total_revenue"),
-        *summed("total_units"),
-    )
+    return region_totals(table.read())

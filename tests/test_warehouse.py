@@ -11,7 +11,7 @@ from daybook.schemas import FACT
 from daybook.warehouse import compaction
 from daybook.warehouse.analyst import best_products_of_season, best_products_to_date, recent_region_revenue
 from daybook.warehouse.compaction import CompactionMismatch, compact, file_inventory
-from daybook.warehouse.layouts import bucketed_rollup, copy_flat, date_totals
+from daybook.warehouse.layouts import bucketed_rollup, copy_flat, date_totals, region_totals
 from daybook.warehouse.tables import Warehouse, fill_from_fact
 from tests.rows import DAY, bag, day, frame, plan_of, sale
 
@@ -66,10 +66,11 @@ def test_partitioned_table_prunes_where_the_flat_copy_filters(loaded):
     assert bag(partitioned) == bag(flat) == {(160, 16, 1): 1}
 
 
-def test_filter_on_a_region_reads_one_bucket(loaded, fact, set_conf):
-    set_conf("spark.sql.sources.bucketing.autoBucketedScan.enabled", "false")
+def test_buckets_prune_for_one_region_and_do_not_limit_a_full_scan(loaded, fact, set_conf):
     table = bucketed_rollup(loaded)
     fill_from_fact(fact, table)
+    assert "Bucketed: true" not in plan_of(region_totals(table.read()))
+    set_conf("spark.sql.sources.bucketing.autoBucketedScan.enabled", "false")
     assert "SelectedBucketsCount: 1 out of 5" in plan_of(table.read().where("region = 'Coast'"))
     assert dates_read(table.read()) == set(UNITS_BY_DATE)
 
