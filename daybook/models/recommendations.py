@@ -51,8 +51,8 @@ class Recommender:
     def fit(self, purchases: DataFrame) -> None:
         """Learn from ``purchases``. A vote weighs less the more products its customer has bought."""
         breadth = purchases.groupBy("customer_id").agg(F.count("*").alias("breadth"))
-        vote = (F.col("share") / F.sqrt("breadth")).cast(_WEIGHT)
-        fans = _favourites(purchases).join(breadth, "customer_id").withColumn("vote", vote)
+        vote = (F.col("share") / F.sqrt("breadth")).cast(_WEIGHT).alias("vote")
+        fans = materialize(_favourites(purchases).join(breadth, "customer_id").select("*", vote), "fans")
         evidence = fans.groupBy("favourite").agg(
             F.sum(F.col("vote") * (F.col("breadth") - 1)).cast("double").alias("evidence")
         )
@@ -93,8 +93,10 @@ class Recommender:
             .select(*_OWNED, (F.col("share") * F.col("affinity")).cast(_WEIGHT).alias("score"))
             .join(purchases, _OWNED, "left_anti")
         )
+        # Every customer has a few dozen rows at most, so one shuffle serves both the sum and the ranking.
         candidates = (
             union_all([personal, fallback])
+            .repartition("customer_id")
             .groupBy(*_OWNED)
             .agg(F.sum("score").alias("score"), F.min("seller_rank").alias("seller_rank"))
         )

@@ -7,7 +7,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.runtime import core_count, fits_broadcast
+from daybook.runtime import core_count, fits_broadcast, materialize
 
 ROWS_PER_LANE = 100_000
 MAX_LANES = 10_000
@@ -24,13 +24,17 @@ def salted_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join of ``rows`` with a ``lookup`` that has few rows per key.
 
-    A lookup small enough for Spark to broadcast needs no help. Beyond that size, adaptive execution
-    cannot be relied on: it does not split a skewed join with the output of an aggregation on the
-    same key. So a count over the key columns finds the hot keys, their rows are dealt into lanes,
-    and their lookup rows go to every lane. Lanes follow the input partition, which spreads even
-    identical rows and is the same on a retry.
+    A lookup small enough for Spark to broadcast needs no help. Estimates run high, so one that
+    seems larger is stored and measured, which often spares the shuffle of ``rows``.
+
+    Beyond that size a count over the key columns finds the hot keys, their rows are dealt into
+    lanes, and their lookup rows go to every lane. Lanes follow the input partition, which spreads
+    even identical rows and is the same on a retry. Adaptive execution alone would not do: it leaves
+    a skewed join as it is when an aggregation on the same key comes next.
     """
     key = list(key)
+    if not fits_broadcast(lookup):
+        lookup = materialize(lookup, "lookup")
     if fits_broadcast(lookup):
         return rows.join(lookup, key, how)
 

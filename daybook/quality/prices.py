@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from daybook.operators.ranking import middle_values
 from daybook.operators.skew import salted_join
-from daybook.runtime import union_all
+from daybook.runtime import materialize
 from daybook.sources.tables import read_history
 
 _SALE = ("txn_id", "source_channel", "run_date", "product_name")
 _PRODUCT_DAY = ["product_name", "run_date"]
+_QUOTE = ["product_name", "price_date"]
 
 
 def outlying_prices(fact: DataFrame, factor: int = 3) -> DataFrame:
@@ -28,23 +29,25 @@ def outlying_prices(fact: DataFrame, factor: int = 3) -> DataFrame:
 def estimate_unpriced(fact: DataFrame) -> DataFrame:
     """Value each sale without a price at its product's median on the latest priced run date so far.
 
-    The latest price is carried forward over a product's dates, not its sales, so a best seller's
-    window is no longer than the calendar.
+    That date is carried forward over a product's dates, not its sales, so a best seller's window is
+    no longer than the calendar. Medians are then computed only for the dates that are needed.
     """
-    unpriced = fact.where(F.isnull("unit_price")).select(*_SALE, "quantity")
-    medians = middle_values(fact.where(F.col("unit_price") > 0), _PRODUCT_DAY, "unit_price")
-    quote = F.struct(F.col("run_date").alias("price_date"), F.col("lower_middle").alias("filled_price"))
-    timeline = union_all(
-        [medians.select(*_PRODUCT_DAY, quote.alias("quote")), unpriced.select(*_PRODUCT_DAY).distinct()]
-    )
+    is_priced, is_unpriced = F.col("unit_price") > 0, F.isnull("unit_price")
     so_far = Window.partitionBy("product_name").orderBy("run_date")
-    latest = (
-        timeline.withColumn("latest", F.max("quote").over(so_far))
-        .where(F.isnull("quote"))
-        .select(*_PRODUCT_DAY, "latest.*")
+    price_dates = materialize(
+        fact.groupBy(*_PRODUCT_DAY)
+        .agg(F.bool_or(is_priced).alias("priced"), F.bool_or(is_unpriced).alias("unpriced"))
+        .withColumn("price_date", F.max(F.when(F.col("priced"), F.col("run_date"))).over(so_far))
+        .where("unpriced")
+        .select(*_PRODUCT_DAY, "price_date"),
+        "price_dates",
     )
+    prices = fact.where(is_priced).withColumnRenamed("run_date", "price_date")
+    needed = salted_join(prices, price_dates.select(*_QUOTE).distinct(), _QUOTE, "left_semi")
+    medians = middle_values(needed, _QUOTE, "unit_price").withColumnRenamed("lower_middle", "filled_price")
+    quotes = price_dates.join(medians, _QUOTE, "left")
     estimate = (F.col("quantity") * F.col("filled_price")).cast("double")
-    return salted_join(unpriced, latest, _PRODUCT_DAY).select(
+    return salted_join(fact.where(is_unpriced), quotes, _PRODUCT_DAY).select(
         *_SALE, "price_date", "filled_price", estimate.alias("estimated_revenue")
     )
 

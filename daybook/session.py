@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.autoBroadcastJoinThreshold": "32m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Spark would otherwise start one listing task for each date folder.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",

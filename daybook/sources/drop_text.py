@@ -38,7 +38,7 @@ def _unquote(field: Column) -> Column:
 
 
 def parse_drop_lines(lines: DataFrame) -> DataFrame:
-    """Each data line with its ``status`` and, if that is ``ok``, its seven fields as text.
+    """Each data line with its ``status``, and its seven fields if that is ``ok``, else its text.
 
     A delivery whose first line is not the declared header is refused whole as ``bad_header``, since
     its columns cannot be trusted. Otherwise a line that breaks the format is ``malformed``.
@@ -54,6 +54,7 @@ def parse_drop_lines(lines: DataFrame) -> DataFrame:
         .withColumn("status", status.otherwise("ok"))
         .withColumn("fields", F.when(F.col("status") == "ok", _split_record(line)))
         .select(*DROP_LINE.names, "status", *fields)
+        .withColumn("line", F.when(F.col("status") != "ok", line))
     )
 
 

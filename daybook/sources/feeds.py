@@ -6,6 +6,7 @@ from datetime import date
 from typing import Protocol
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from daybook.channels import ORDERS, Channel
 from daybook.runtime import persisted
@@ -13,7 +14,7 @@ from daybook.sources.deliveries import land_deliveries
 from daybook.sources.drop_text import parse_drop_lines
 from daybook.sources.import_text import parse_import_lines
 from daybook.sources.jdbc import Database, import_orders
-from daybook.sources.text_files import read_inbox
+from daybook.sources.text_files import delivered_dates, read_inbox
 from daybook.storage.lake import Lake
 
 
@@ -61,25 +62,39 @@ class LineFeed:
     lines: DataFrame
 
     def land(self, lake: Lake, dates: Sequence[date]) -> None:
-        text = lake.text[self.channel]
-        if self.channel is ORDERS:
-            text.replace(self.lines, dates, cluster=False)
-            parsed = parse_import_lines(text.read(dates))
-        else:
-            land_deliveries(lake, self.lines, dates)
-            parsed = parse_drop_lines(text.read(dates))
-        readable, broken = parsed.where("status = 'ok'"), parsed.where("status != 'ok'")
-        with persisted(parsed):
-            lake.landing[self.channel].replace(readable, dates, cluster=False)
-            lake.unreadable[self.channel].replace(broken, dates)
+        _land_text(lake, self.channel, self.lines, dates)
+        _read_landed_text(lake, self.channel, dates)
 
 
 @dataclass(frozen=True)
 class InboxFeed:
-    """Text files in the channel's format, delivered to ``<inbox>/<run date>/``."""
+    """Text files in the channel's format, delivered to ``<inbox>/<run date>/``.
+
+    A date without a folder keeps the text landed before, so clearing the inbox loses nothing.
+    """
 
     channel: Channel
     inbox: str
 
     def land(self, lake: Lake, dates: Sequence[date]) -> None:
-        LineFeed(self.channel, read_inbox(lake.spark, self.inbox, dates)).land(lake, dates)
+        delivered = delivered_dates(lake.spark, self.inbox, dates)
+        if delivered:
+            _land_text(lake, self.channel, read_inbox(lake.spark, self.inbox, delivered), delivered)
+        _read_landed_text(lake, self.channel, dates)
+
+
+def _land_text(lake: Lake, channel: Channel, lines: DataFrame, dates: Sequence[date]) -> None:
+    """An export of the orders replaces its whole date, and an outlet's delivery only its own file."""
+    if channel is ORDERS:
+        lake.text[ORDERS].replace(lines, dates, cluster=False)
+    else:
+        land_deliveries(lake, lines, dates)
+
+
+def _read_landed_text(lake: Lake, channel: Channel, dates: Sequence[date]) -> None:
+    parse = parse_import_lines if channel is ORDERS else parse_drop_lines
+    is_readable = F.col("status") == "ok"
+    parsed = parse(lake.text[channel].read(dates))
+    with persisted(parsed):
+        lake.landing[channel].replace(parsed.where(is_readable), dates, cluster=False)
+        lake.unreadable[channel].replace(parsed.where(~is_readable), dates)

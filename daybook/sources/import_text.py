@@ -27,7 +27,7 @@ def _has_all_fields(line: Column) -> Column:
 
 
 def parse_import_lines(lines: DataFrame) -> DataFrame:
-    """Each non-empty line with its ``status`` and, if that is ``ok``, its typed fields.
+    """Each non-empty line with its ``status``, and its typed fields if that is ``ok``, else its text.
 
     The status is ``field_count`` for a line without exactly eight fields, which a comma in a
     product name causes, and ``bad_value`` if a number or the time is unreadable.
@@ -58,6 +58,7 @@ def parse_import_lines(lines: DataFrame) -> DataFrame:
             "status",
             *(F.when(F.col("status") == "ok", value[name]).alias(name) for name in ORDER.names),
         )
+        .withColumn("line", F.when(F.col("status") != "ok", line))
     )
 
 

@@ -1,42 +1,45 @@
 """Delivered text files as numbered lines, so that a broken line can be traced to its place."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from daybook.runtime import empty_frame
+from daybook.operators.skew import salted_join
+from daybook.runtime import materialize
 from daybook.schemas import DROP_LINE
 from daybook.storage import folders
 
 
+def delivered_dates(spark: SparkSession, inbox: str, dates: Iterable[date]) -> list[date]:
+    """Those of ``dates`` that have a folder in ``inbox``. A mistyped inbox must not pass for a quiet day."""
+    if not folders.exists(spark, inbox):
+        raise FileNotFoundError(f"there is no inbox at {inbox}")
+    return [day for day in dates if folders.exists(spark, f"{inbox}/{day}")]
+
+
 def read_inbox(spark: SparkSession, inbox: str, dates: Collection[date]) -> DataFrame:
     """Every line of the files in ``<inbox>/<date>/``; ``received_at`` is the file's modification time.
 
-    A large file is read in blocks by many tasks. Lines are numbered within their block, and the
-    lines of the file's earlier blocks are added, so no task ever holds a whole file.
+    The files are read once, a large one in blocks by many tasks. Lines are numbered within their
+    block, and the lines of the file's earlier blocks are added, so no line is shuffled or sorted.
     """
-    present = set(folders.child_names(spark, inbox)).intersection(map(date.isoformat, dates))
-    if not present:
-        return empty_frame(spark, DROP_LINE)
-    lines = spark.read.text([f"{inbox}/{day}" for day in sorted(present)]).select(
+    scanned = spark.read.text([f"{inbox}/{day}" for day in dates]).select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.col("_metadata.file_modification_time").alias("received_at"),
         F.monotonically_increasing_id().alias("read_order"),
         F.col("value").alias("line"),
     )
-    up_to_block = Window.partitionBy("path").orderBy("block")
-    lines_before = (F.sum("count").over(up_to_block) - F.col("count")).alias("lines_before")
-    blocks = lines.groupBy("path", "block").count().select("path", "block", lines_before)
-    in_block = Window.partitionBy("path", "block").orderBy("read_order")
+    lines = materialize(scanned, "lines")
+    blocks = lines.groupBy("path", "block").agg(F.count("*").alias("size"), F.max("read_order").alias("last"))
+    last_line_no = F.sum("size").over(Window.partitionBy("path").orderBy("block"))
+    offsets = blocks.select("path", "block", (last_line_no - F.col("last")).alias("offset"))
     # The path is a URI, in which a plus sign stands for itself and not for a space.
     steps = F.split(F.replace("path", F.lit("+"), F.lit("%2B")), "/")
-    return lines.join(blocks, ["path", "block"]).select(
-        F.url_decode(F.element_at(steps, -1)).alias("file_name"),
-        F.element_at(steps, -2).cast("date").alias("run_date"),
-        "received_at",
-        (F.col("lines_before") + F.row_number().over(in_block)).alias("line_no"),
-        "line",
+    places = offsets.withColumns(
+        {"file_name": F.url_decode(F.element_at(steps, -1)), "run_date": F.element_at(steps, -2).cast("date")}
     )
+    numbered = salted_join(lines, places, ["path", "block"])
+    return numbered.withColumn("line_no", F.col("read_order") + F.col("offset")).select(*DROP_LINE.names)

@@ -66,7 +66,7 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path,
     for folder in (day(0), day(1)):
         (tmp_path / str(folder)).mkdir()
         (tmp_path / str(folder) / "a+b 100%.csv").write_bytes("\r\n".join(lines).encode())
-    found = bag(read_inbox(spark, str(tmp_path), [day(0), day(2)]).drop("received_at"))
+    found = bag(read_inbox(spark, str(tmp_path), [day(0)]).drop("received_at"))
     assert found == Counter(("a+b 100%.csv", day(0), *numbered) for numbered in enumerate(lines, 1))
 
 
@@ -85,6 +85,17 @@ def test_unreadable_lines_are_kept_with_their_place_and_text(lake, tmp_path):
     }
 
 
+def test_cleared_or_mistyped_inbox_does_not_empty_a_landed_date(lake, tmp_path):
+    (tmp_path / "full" / str(DAY)).mkdir(parents=True)
+    (tmp_path / "full" / str(DAY) / "part-0").write_text("1,7,Pan,Coast,2,10.00,2025-03-17,")
+    (tmp_path / "cleared").mkdir()
+    for inbox in ("full", "cleared"):
+        InboxFeed(ORDERS, f"{tmp_path}/{inbox}").land(lake, [DAY])
+    with pytest.raises(FileNotFoundError):
+        InboxFeed(ORDERS, f"{tmp_path}/mistyped").land(lake, [DAY])
+    assert bag(lake.landing[ORDERS].read(), "order_id") == {1: 1}
+
+
 def test_latest_delivery_wins_in_any_order_of_landing(spark, lake):
     def delivery(name, hours_late, *lines):
         arrival = NOON + timedelta(hours=hours_late)
