@@ -56,7 +56,8 @@ def top_partners(
         waiting = asking.count()
         # The fewer rows are left, the wider a front they can meet for the cost of the first pass.
         width = max(width * _WIDENING, budget // max(waiting, 1))
-    return union_all(answers)
+    # Spark 4.1 can misplan a join with a union of equally partitioned parts, so the union is stored.
+    return materialize(union_all(answers), "partners")
 
 
 class _FrontSearch:

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from daybook.storage import folders
+
 T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -61,12 +63,15 @@ def store(rows: DataFrame, path: str) -> DataFrame:
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Cut lineage with a scratch table.
+    """Cut lineage with a new scratch table, which lasts as long as the application.
 
-    Unlike a checkpoint, a table tells the optimizer its true size. Loops need that, because size
-    estimates multiply with every join.
+    Unlike a checkpoint, a table tells the optimizer its true size. That decides what is broadcast,
+    and loops need it because size estimates multiply with every join.
     """
-    return store(rows, scratch_folder(rows.sparkSession, label))
+    own_folder = scratch_folder(rows.sparkSession, label)
+    table = store(rows, own_folder)
+    folders.discard_at_exit(rows.sparkSession, own_folder)
+    return table
 
 
 @contextmanager

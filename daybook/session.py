@@ -10,6 +10,8 @@ DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.autoBroadcastJoinThreshold": "32m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # In Spark 4.1 a union can lose the partitioning it promised when a shuffle below it is reused.
+    "spark.sql.unionOutputPartitioning": "false",
     # Spark would otherwise start one listing task for each date folder.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # One daily run generates more classes than the default cache of 100 holds.

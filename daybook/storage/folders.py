@@ -39,3 +39,9 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     file_system, location = _locate(spark, source)
     if exists(spark, target) or not file_system.rename(location, _locate(spark, target)[1]):
         raise OSError(f"cannot move {source} to {target}")
+
+
+def discard_at_exit(spark: SparkSession, own_folder: str) -> None:
+    """Have a scratch folder that this application made removed when the application ends."""
+    file_system, location = _locate(spark, own_folder)
+    file_system.deleteOnExit(location)

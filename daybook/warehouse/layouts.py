@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.days import latest
-from daybook.functions.money import as_double
+from daybook.functions.money import as_double, sum_or_zero
 from daybook.operators.rollups import MEASURES, summed
 from daybook.runtime import union_all
 from daybook.schemas import BY_REGION_PRODUCT
@@ -29,7 +29,9 @@ def copy_flat(warehouse: Warehouse) -> DataFrame:
 
 def date_totals(by_region: DataFrame, day: date) -> DataFrame:
     """One date's revenue, units and transactions. A partitioned table reads one folder for it."""
-    return by_region.where(F.col("txn_date") == day).agg(*summed(*MEASURES))
+    transactions = sum_or_zero("total_transactions").alias("total_transactions")
+    rows = by_region.where(F.col("txn_date") == day)
+    return rows.agg(*summed("total_revenue", "total_units"), transactions)
 
 
 def bucketed_rollup(warehouse: Warehouse, buckets: int = REGION_BUCKETS) -> DatedTable:
@@ -65,14 +67,15 @@ def flat_copy_date_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     day = latest(fill_from_fact(read_history(spark, data_dir), warehouse.by_region))
     layouts = {"partitioned": warehouse.by_region.read(), "flat": copy_flat(warehouse)}
+    extent = [F.count("*").alias("table_rows"), F.max("txn_date").alias("txn_date")]
     figures = union_all(
         part.withColumn("layout", F.lit(layout))
         for layout, table in layouts.items()
-        for part in (table.agg(F.count("*").alias("table_rows")), date_totals(table, day))
+        for part in (table.agg(*extent), date_totals(table, day))
     )
     return (
         figures.groupBy("layout")
-        .agg(*summed("table_rows"), F.lit(day).alias("txn_date"), *summed(*MEASURES))
+        .agg(*summed("table_rows"), F.max("txn_date").alias("txn_date"), *summed(*MEASURES))
         .withColumn("total_revenue", as_double("total_revenue"))
     )
 

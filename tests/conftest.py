@@ -19,14 +19,12 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(folder / "shared"),
         "spark.sql.warehouse.dir": str(folder / "catalog"),
         "spark.sql.shuffle.partitions": "3",
+        # The library must also be right in a session with Spark's own default.
+        "spark.sql.unionOutputPartitioning": "true",
         "spark.driver.memory": "4g",
-        # Every sort and aggregation clears a whole page of memory, however few its rows are.
-        "spark.buffer.pageSize": "1m",
-        "spark.sql.ui.explainMode": "simple",
         # Tests are too short for the JVM's optimising compiler to pay off.
         "spark.driver.extraJavaOptions": (
-            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
-            f"-Dderby.system.home={folder}"
+            f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.system.home={folder}"
         ),
     }
     session = build_session("daybook tests", settings)

@@ -8,6 +8,7 @@ from daybook.models import demand
 from daybook.models import sql as models_sql
 from daybook.monitoring import alerts, attempts, loads
 from daybook.monitoring import sql as monitoring_sql
+from daybook.operators.cooccurrence import LONGEST_SHORT_BASKET
 from daybook.plans import drills, runs
 from daybook.plans import sql as plans_sql
 from daybook.quality import duplicates, gating, prices, profiles, quarantine, sequences, values
@@ -21,7 +22,8 @@ from daybook.streaming import sql as streaming_sql
 from daybook.warehouse import analyst, layouts
 from daybook.warehouse import sql as warehouse_sql
 from tests.compare import assert_matches_sql
-from tests.rows import plan_of
+from tests.odd_tables import write_tables
+from tests.rows import plan_of, sale
 
 # These write whole lakes, warehouses or streams, and take some seconds however small the input is.
 JOBS = {
@@ -128,7 +130,6 @@ def test_sample_tables(spark, small_dir, query):
         prices.fill_missing_prices,
         alerts.failure_alerts,
         attempts.restart_points,
-        baskets.products_bought_together,
     ],
 )
 def test_lookups_too_large_to_broadcast(spark, odd_dir, set_conf, query):
@@ -136,6 +137,15 @@ def test_lookups_too_large_to_broadcast(spark, odd_dir, set_conf, query):
     assert_matches_sql(query(spark, odd_dir), odd_dir, STATEMENTS[query])
 
 
+def test_long_basket_without_broadcasts(spark, tmp_path, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    walk_in = [sale(n, product_name=f"item {n}") for n in range(LONGEST_SHORT_BASKET + 50)]
+    regulars = [sale(-n, product_name=f"item {n * n % 400}", customer_id=-n // 4) for n in range(1, 400)]
+    folder = write_tables(tmp_path, txn_history=walk_in + regulars)
+    found = baskets.products_bought_together(spark, folder)
+    assert_matches_sql(found, folder, reports_sql.BASKET_PARTNERS_SQL)
+
+
 @pytest.mark.parametrize(
     "query",
     [
