@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from daybook.channels import ORDERS
 from daybook.days import latest_run_date
+from daybook.functions.money import ratio
 from daybook.models.evaluation import report
 from daybook.operators.screening import is_missing
 from daybook.operators.skew import salted_join
@@ -32,36 +33,37 @@ class RegionModel:
         """Learn from the ``orders`` that have a region."""
         labelled = orders.where(~is_missing(ORDERS, "region"))
         counts = materialize(labelled.groupBy("customer_id", "region").count(), "region_counts")
-        rows = F.col("count").cast("double")
-        shares = counts.groupBy("region").agg(F.sum(rows).alias("rows"))
-        shares = shares.select("region", (F.col("rows") / counts.agg(F.sum(rows)).scalar()).alias("share"))
+        all_rows = counts.agg(F.sum("count")).scalar()
+        shares = counts.groupBy("region").agg(F.sum("count").alias("rows"))
+        shares = shares.select("region", ratio("rows", all_rows).alias("share"))
         top_region, top_share, by_chance = shares.agg(
             _region_with_most(F.col("share")), F.max("share"), F.sum(F.col("share") ** 2)
         ).first()
+        for_strangers = small_frame(self.spark, [(top_region, top_share, top_region)], _GUESS)
+        store(for_strangers, f"{self.path}/strangers")
 
         known = counts.where(F.isnotnull("customer_id"))
         prior_rows = _prior_weight(known, by_chance or 0.0)
-        evidence = rows + prior_rows * F.col("share")
-        customers = salted_join(known, shares, ["region"]).groupBy("customer_id")
+        evidence = F.col("count") + prior_rows * F.col("share")
+        # The commonest region competes even where the customer has never bought.
         strangers_evidence = F.lit(prior_rows * (top_share or 0.0))
         own_wins = F.max(evidence) >= strangers_evidence
+        confidence = F.greatest(F.max(evidence), strangers_evidence) / (F.sum("count") + prior_rows)
+        customers = salted_join(known, shares, ["region"]).groupBy("customer_id")
         guesses = customers.agg(
-            F.when(own_wins, _region_with_most(evidence)).otherwise(top_region),
-            F.greatest(F.max(evidence), strangers_evidence) / (F.sum(rows) + prior_rows),
-            _region_with_most(rows),
+            F.when(own_wins, _region_with_most(evidence)).otherwise(top_region).alias("predicted_region"),
+            confidence.alias("confidence"),
+            _region_with_most(F.col("count")).alias("usual_region"),
         )
-        store(guesses.toDF("customer_id", *_GUESS.names), f"{self.path}/customers")
-        for_strangers = small_frame(self.spark, [(top_region, top_share, top_region)], _GUESS)
-        store(for_strangers, f"{self.path}/strangers")
+        store(guesses, f"{self.path}/customers")
 
     def predict(self, orders: DataFrame) -> DataFrame:
         """Add ``predicted_region`` and ``confidence``, and as a baseline the ``usual_region``."""
         reader = self.spark.read.schema(declare(_GUESS, customer_id=LONG))
         stranger = reader.parquet(f"{self.path}/strangers").first()
         guessed = salted_join(orders, reader.parquet(f"{self.path}/customers"), ["customer_id"], "left")
-        return guessed.select(
-            *orders.columns, *(F.coalesce(name, F.lit(stranger[name])).alias(name) for name in _GUESS.names)
-        )
+        guess = (F.coalesce(name, F.lit(stranger[name])).alias(name) for name in _GUESS.names)
+        return guessed.select(*orders.columns, *guess)
 
 
 def _region_with_most(amount: Column) -> Column:

@@ -4,11 +4,12 @@ from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.operators.components import connected_components
 from daybook.operators.skew import salted_join
+from daybook.operators.typos import one_edit_links
 from daybook.runtime import materialize
 from daybook.sources.tables import read_history
 
@@ -43,24 +44,6 @@ def canonical_spellings(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def one_edit_links(texts: DataFrame) -> DataFrame:
-    """Edges ``a``, ``b`` that connect every ``node`` to those whose ``text`` is one edit away.
-
-    The texts must be distinct. Each gets a signature for every way of opening a one-character hole
-    in it, over a character or between two. Texts are one edit apart exactly if they share one, so no
-    two texts are ever compared. A signature has at most one text per possible character, and each is
-    linked only to the first, which connects them all.
-    """
-    text, hole = F.col("text"), F.col("hole")
-    before, after = F.shiftright(hole, 1), F.shiftright(hole + 1, 1) + 1
-    around = F.concat_ws(":", before.cast("string"), F.left(text, before), F.substr(text, after))
-    signatures = texts.withColumn("hole", F.explode(F.sequence(F.lit(0), F.length(text) * 2))).select(
-        F.col("node").alias("a"), F.unhex(F.sha2(around, 224)).alias("signature")
-    )
-    first = F.min("a").over(Window.partitionBy("signature"))
-    return signatures.select("a", first.alias("b"))
-
-
 def typo_clusters(fact: DataFrame) -> DataFrame:
     """Group product names through chains of single typos, ignoring the case of ASCII letters."""
     names = materialize(

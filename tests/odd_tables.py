@@ -18,10 +18,12 @@ from daybook.monitoring.attempts import SCHEDULED_TASKS
 from daybook.sources.tables import INPUT_TABLES
 from tests.rows import DROP_HEADER, NOON, attempt, day, drop, order, sale
 
+LONG = "pasted description " * 100
 PRODUCTS = [
     *("Kettle", "kettle", "Ketle", "Kettles", "Mettle", " Kettle ", "Tea  pot", "tea\tpot", "\\N", "A", "B"),
     *("Pan, large", '12" plate', "two\nlines", "cr\r\nlf", "Café", "Café", "Ｋｅttle"),
-    *("\U0001f375 cup", "～ cup", "İrem", "ΟΔΟΣ", "long " * 400),
+    *("\U0001f375 cup", "～ cup", "İrem", "ΟΔΟΣ"),
+    *(LONG, LONG[1:], LONG + "s", LONG[:128] + "x" + LONG[128:], "x" + LONG[1:-1] + "x"),
 ]
 REGIONS = ["Coast", "Coast", "Hills", "Hills", "coast", "Plain ", "  ", "\tNULL", "nullable"]
 MISSING_REGIONS = [None, "", "\\N", "\\n", "NULL", " Null "]
