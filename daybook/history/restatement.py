@@ -29,10 +29,7 @@ class SaleDateRollup:
 
     def rebuild(self, fact: DataFrame) -> None:
         """Compute all dates from the runs in ``fact``."""
-        sales = current_sales(fact.select(*_COLUMNS))
-        with persisted(sales):
-            dates = self.totals.dates().union(dates_in(sales, column="txn_date"))
-            self._replace(sales, dates | {None})
+        self._replace(current_sales(fact.select(*_COLUMNS)), {*self.totals.dates(), None})
 
     def apply_run(self, fact: DataFrame, run_date: date | str) -> list[date]:
         """Rewrite the dates that one run adds sales to or takes sales from, and return them.
@@ -51,15 +48,16 @@ class SaleDateRollup:
         is_touched = on_dates(dates, "txn_date") | (F.isnull("txn_date") & F.lit(None in touched))
         known = fact.where(F.col("run_date") <= day)
         ever_there = known.join(known.where(is_touched), key, "left_semi")
-        sales = current_sales(ever_there.select(*_COLUMNS)).where(is_touched)
-        with persisted(sales):
-            self._replace(sales, touched)
+        self._replace(current_sales(ever_there.select(*_COLUMNS)).where(is_touched), touched)
         return dates
 
-    def _replace(self, sales: DataFrame, dates: set[date | None]) -> None:
-        self.totals.replace(daily_totals(sales, "region", dated_by="txn_date"), dates - {None})
-        if None in dates:
-            store(sales.where(F.isnull("txn_date")).hint("rebalance"), self._undated_path)
+    def _replace(self, sales: DataFrame, outdated: set[date | None]) -> None:
+        """Replace the dates of ``sales`` and the ``outdated`` ones, where None stands for no date."""
+        totals = daily_totals(sales, "region", dated_by="txn_date")
+        with persisted(sales, totals):
+            self.totals.replace(totals, outdated.union(dates_in(totals, column="txn_date")) - {None})
+            if None in outdated:
+                store(sales.where(F.isnull("txn_date")).hint("rebalance"), self._undated_path)
 
 
 def sale_date_restatement(spark: SparkSession, data_dir: str) -> DataFrame:

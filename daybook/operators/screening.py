@@ -12,7 +12,7 @@ from daybook.channels import Channel
 from daybook.functions.text import is_null_marker
 from daybook.operators.repeats import find_repeats
 from daybook.operators.skew import subtract_rows
-from daybook.runtime import concurrently
+from daybook.runtime import concurrently, materialize
 from daybook.schemas import TEXT
 
 INCOMPLETE = "null_required_field"
@@ -64,7 +64,7 @@ def id_if_complete(channel: Channel) -> Column:
 class Screening:
     """One channel's landed rows, split into valid and rejected ones.
 
-    Creating it runs the one job that finds the duplicated ids. Their rows alone go through an
+    Creating it already finds the duplicated ``ids``. Their rows alone go through an
     aggregation, in which an id that is repeated a billion times shrinks to one row per task first.
     """
 
@@ -79,13 +79,14 @@ class Screening:
         self._rows = rows.select(*channel.schema.names)
         self._is_incomplete = is_incomplete(channel)
         self.ids = find_repeats(self._rows.where(~self._is_incomplete), ["run_date", channel.key])
+        self._first = _first_copies(self.ids.repeated, channel)
+        if policy is DuplicatePolicy.KEEP_FIRST:
+            self._first = materialize(self._first, "first_copies")
 
     def valid(self) -> DataFrame:
         """The rows that go on, one per run date and id, with the id's number of ``copies``."""
         valid = _singly(self.ids.unique)
-        if self._policy is DuplicatePolicy.KEEP_FIRST:
-            return valid.unionByName(_first_copies(self.ids.repeated, self._channel))
-        return valid
+        return valid.unionByName(self._first) if self._policy is DuplicatePolicy.KEEP_FIRST else valid
 
     def rejected(self) -> DataFrame:
         """The rows to quarantine, with ``reject_reason`` and the ``copies`` each stands for."""
@@ -100,13 +101,11 @@ class Screening:
         return rows.union(duplicates).toDF("run_date", "total", "rejected")
 
     def _duplicates(self) -> DataFrame:
-        copies = self.ids.repeated
         if self._policy is DuplicatePolicy.ALL_COPIES:
-            return _singly(copies)
-        first = _first_copies(copies, self._channel)
+            return _singly(self.ids.repeated)
         if self._policy is DuplicatePolicy.KEEP_FIRST:
-            return _singly(subtract_rows(copies, first.drop("copies")))
-        return first
+            return _singly(subtract_rows(self.ids.repeated, self._first.drop("copies")))
+        return self._first
 
 
 def screen_channels(landed: Mapping[Channel, DataFrame], policy: DuplicatePolicy) -> dict[Channel, Screening]:

@@ -138,15 +138,15 @@ def aggregate(lake: Lake, dates: Sequence[date], fact: DataFrame | None = None)
     """Write the three rollups from one scan of ``fact``, which is the lake's own by default."""
     fact = lake.fact.read(dates) if fact is None else fact
     totals = daily_totals(fact, "region", "product_name")
-    with persisted(totals):
-        by_date = totals.groupBy(F.col("txn_date").alias("run_date"))
+    regions, products = coarsen(totals, "region"), coarsen(totals, "product_name")
+    with persisted(totals, regions):
+        by_date = regions.groupBy(F.col("txn_date").alias("run_date"))
         summaries = _summaries(dates, by_date.agg(*summed("total_transactions", "total_revenue")))
-        products = coarsen(totals, "product_name")
         concurrently(
             [
-                lambda: lake.top_products.replace(products, dates, order=revenue_order()),
-                lambda: lake.by_region_product.replace(totals, dates),
-                lambda: lake.by_region.replace(coarsen(totals, "region"), dates),
+                partial(lake.top_products.replace, products, dates, order=revenue_order()),
+                partial(lake.by_region_product.replace, totals, dates),
+                partial(lake.by_region.replace, regions, dates),
             ]
         )
     return summaries

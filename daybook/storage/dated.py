@@ -13,7 +13,7 @@ from daybook.runtime import conform, core_count, empty_frame, estimated_bytes
 from daybook.storage import folders
 
 # Up to this size one task can write all rows, so it does not matter how they fall on the dates.
-SMALL_WRITE_BYTES = 256 * 1024**2
+SMALL_WRITE_BYTES = 32 * 1024**2
 
 
 def cluster_by_date(
@@ -85,7 +85,8 @@ class DatePartitioned(ABC):
         if old_files:
             # No write reuses a file name, so a date that still has an old file got no new rows.
             survivors = old_files.intersection(self.read(dates).inputFiles())
-            for day in {_date_of(path.split("/")[-2]) for path in survivors}:
+            stale = {_date_of(path.split("/")[-2]) for path in survivors}
+            for day in stale.intersection(dates):
                 self._empty(day)
 
     def clear(self, dates: Collection[date]) -> None:

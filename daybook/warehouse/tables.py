@@ -78,20 +78,20 @@ def fill_from_fact(
 ) -> list[date]:
     """Roll ``fact`` up to each table's columns in one scan, and replace ``dates`` there.
 
-    Without ``dates`` all run dates of the fact are replaced. Returns the dates that got rows.
+    Of any two tables, one must have all dimensions of the other. Without ``dates`` all run dates of
+    the fact are replaced. Returns the dates that got rows.
     """
 
     def dimensions(table: DatePartitioned) -> list[str]:
-        return sorted(set(table.schema.names).difference(["txn_date", *MEASURES]))
-
-    finest = sorted({name for table in tables for name in dimensions(table)})
-    totals = daily_totals(fact if dates is None else fact.where(on_dates(dates)), *finest)
-
-    def rollup(table: DatePartitioned) -> DataFrame:
-        return totals if dimensions(table) == finest else coarsen(totals, *dimensions(table))
-
-    with persisted(totals):
+        return [name for name in table.schema.names if name not in ("txn_date", *MEASURES)]
+
+    finest, *coarser = sorted(tables, key=lambda table: -len(dimensions(table)))
+    totals = daily_totals(fact if dates is None else fact.where(on_dates(dates)), *dimensions(finest))
+    rollups = {finest: totals}
+    for table in coarser:
+        rollups[table] = totals = coarsen(totals, *dimensions(table))
+    with persisted(*rollups.values()):
         filled = dates_in(totals, column="txn_date")
         replaced = filled if dates is None else dates
-        concurrently(partial(table.replace, rollup(table), replaced) for table in tables)
+        concurrently(partial(table.replace, rollup, replaced) for table, rollup in rollups.items())
     return filled

@@ -41,10 +41,13 @@ def test_backfill_from_files_to_answers(daybook, spark, lake, warehouse_options,
 
     assert daybook("reconcile", *dates, *warehouse_options) == cli.OK
     capsys.readouterr()
-    revenue = "SELECT sum(total_revenue) FROM sales_by_region WHERE txn_date <= :as_of"
+    revenue = "SELECT sum(total_revenue) FROM sales_by_region WHERE txn_date >= :as_of - 7"
     assert daybook("sql", revenue, "--as-of", day(1), *warehouse_options) == cli.OK
     assert "22.50" in capsys.readouterr().out
 
+    table = f"{warehouse_options[1]}.sales_by_region"
+    assert daybook("compact", table, "--date-column", "txn_date", "--to", tmp_path / "compacted") == cli.OK
+
     assert daybook("query", "reports.revenue.channel_mix", lake.root, "--output", tmp_path / "mix") == cli.OK
     assert bag(spark.read.parquet(f"{tmp_path}/mix"), "mysql_revenue", "csv_revenue") == {(20.0, 2.5): 1}
 

@@ -100,6 +100,15 @@ def test_compaction_rewrites_only_crowded_dates_and_changes_no_row(spark, scatte
     assert bag(compact(spark, scattered, str(tmp_path)), "compacted") == {False: 2}
 
 
+def test_compacted_dates_can_still_be_reloaded_and_emptied(spark, warehouse, tmp_path):
+    table, dates = warehouse.dated_table("fact", FACT), [day(0), day(1), day(2)]
+    rows = frame(spark, FACT, [sale(number, run_date=dates[number % 3]) for number in range(30)])
+    table.replace(rows, dates, cluster=False)
+    assert bag(compact(spark, table.name, f"{tmp_path}/compacted"), "compacted") == {True: 3}
+    table.replace(frame(spark, FACT, [sale("new")]), dates[:2])
+    assert bag(table.read(), "run_date") == {day(0): 1, day(2): 10}
+
+
 def test_date_beyond_the_target_size_keeps_several_files(spark, scattered, tmp_path):
     largest = max(bag(file_inventory(spark.table(scattered), "run_date"), "bytes"))
     compact(spark, scattered, str(tmp_path), target_bytes=largest // 2 + 1)
