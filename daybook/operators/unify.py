@@ -58,10 +58,13 @@ def unify(rows_by_channel: Mapping[Channel, DataFrame]) -> DataFrame:
 
 
 def one_row_per_sale(fact: DataFrame) -> DataFrame:
-    """Keep one whole row per sale and run date, the same one on every run."""
-    repeats = find_repeats(fact, FACT_KEY)
-    if repeats.keys.isEmpty():
+    """Keep one whole row per sale and run date, the same one on every run.
+
+    Validated rows normally repeat no sale, and the hashes of their keys are enough to prove that.
+    """
+    if fact.groupBy(F.xxhash64(*FACT_KEY)).count().where(F.col("count") > 1).isEmpty():
         return fact
+    repeats = find_repeats(fact, FACT_KEY)
     values = F.struct(*(name for name in fact.columns if name not in FACT_KEY))
     picked = repeats.repeated.groupBy(*FACT_KEY).agg(F.max(values).alias("kept"))
     return repeats.unique.unionByName(picked.select(*FACT_KEY, "kept.*")).select(*fact.columns)

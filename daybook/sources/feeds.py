@@ -15,6 +15,7 @@ from daybook.sources.drop_text import parse_drop_lines
 from daybook.sources.import_text import parse_import_lines
 from daybook.sources.jdbc import Database, import_orders
 from daybook.sources.text_files import delivered_dates, read_inbox
+from daybook.storage.dated import is_small_write
 from daybook.storage.lake import Lake
 
 
@@ -35,7 +36,7 @@ class RowFeed:
     rows: DataFrame
 
     def land(self, lake: Lake, dates: Sequence[date]) -> None:
-        lake.landing[self.channel].replace(self.rows, dates, cluster=False)
+        lake.landing[self.channel].replace(self.rows, dates, cluster=is_small_write(self.rows))
         lake.unreadable[self.channel].clear(dates)
 
 

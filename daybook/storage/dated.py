@@ -16,16 +16,21 @@ from daybook.storage import folders
 SMALL_WRITE_BYTES = 32 * 1024**2
 
 
+def is_small_write(rows: DataFrame) -> bool:
+    """Whether ``rows`` are so few that creating their files costs more than shuffling them."""
+    return estimated_bytes(rows) <= SMALL_WRITE_BYTES
+
+
 def cluster_by_date(
     rows: DataFrame, date_column: str, date_count: int, order: Sequence[Column] = ()
 ) -> DataFrame:
     """Bring each date's rows together, in ``order``, so that tasks write few files of even size.
 
-    Adaptive execution splits a large date and merges small ones, but goes by bytes. For a small
-    write to many dates, creating the files is the cost, so every core gets some dates.
+    Adaptive execution splits a large date and merges small ones, but goes by bytes. It would leave a
+    small write to many dates to one task, so there every core gets some dates.
     """
     cores = core_count(rows.sparkSession)
-    if date_count > 1 and estimated_bytes(rows) <= SMALL_WRITE_BYTES:
+    if date_count > 1 and is_small_write(rows):
         clustered = rows.repartition(min(cores, date_count), date_column)
     elif order:
         clustered = rows.repartitionByRange(date_column, *order)
