@@ -163,6 +163,7 @@ class DatedTable(DatePartitioned):
         if location is None:
             self.spark.sql(statement)
             return
+        folders.create(self.spark, location)
         self.spark.sql(statement + " LOCATION {path}", path=location)
         if folders.child_names(self.spark, location):
             self.spark.catalog.recoverPartitions(self.name)
