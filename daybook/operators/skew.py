@@ -21,6 +21,7 @@ def salted_join(
     key: Sequence[str],
     how: str = "inner",
     rows_per_lane: int = ROWS_PER_LANE,
+    counted_in: str | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join of ``rows`` with a ``lookup`` that has few rows per key.
 
@@ -31,6 +32,9 @@ def salted_join(
     lanes, and their lookup rows go to every lane. Lanes follow the input partition, which spreads
     even identical rows and is the same on a retry. Adaptive execution alone would not do: it leaves
     a skewed join as it is when an aggregation on the same key comes next.
+
+    If a column of ``lookup`` already holds each key's number of rows, name it in ``counted_in``;
+    ``rows`` are then read only once.
     """
     key = list(key)
     if not fits_broadcast(lookup):
@@ -39,10 +43,9 @@ def salted_join(
         return rows.join(lookup, key, how)
 
     lanes_needed = F.least(F.ceil(F.col("count") / rows_per_lane), F.lit(MAX_LANES)).cast("int")
+    counts = lookup.select(*key, F.col(counted_in).alias("count")) if counted_in else rows.groupBy(*key).count()
     hot = F.broadcast(
-        rows.groupBy(*key)
-        .count()
-        .where(F.col("count") > rows_per_lane)
+        counts.where(F.col("count") > rows_per_lane)
         .orderBy(F.desc("count"), *key)
         .limit(MAX_HOT_KEYS)
         .select(*key, lanes_needed.alias("_lanes"))
