@@ -7,7 +7,7 @@ A document is an id together with a text. Rows that share both are repeats and g
 that share only the id, or have none, are different documents.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 KEY_TYPE = "struct<unnumbered: boolean, id: long, digest: long>"
@@ -42,6 +42,13 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(document_key(), F.struct("*").alias("row"))
 
 
+def without_repeats(keyed: DataFrame) -> DataFrame:
+    """One row for each ``doc``, the same on every run. Each task drops its own repeats before the shuffle."""
+    others = F.to_json(F.col("row").dropFields("text")) if "row" in keyed.columns else F.col("doc")
+    numbered = keyed.withColumn("repeat", F.row_number().over(Window.partitionBy("doc").orderBy(others)))
+    return numbered.where("repeat = 1").drop("repeat")
+
+
 def report_per_row(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """Each row's ``doc_id`` and its document's one row of ``findings``, or nulls. No text is shuffled.
 
