@@ -21,6 +21,8 @@ CLOSES = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"},
     "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"},
 }
+# Adverts are left out even from the middle of a paragraph.
+ADVERT_CLASSES = frozenset(("ad", "advert", "advertisement"))
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -148,7 +150,7 @@ class _Reader(HTMLParser):
     def _path(self, parent: TagPath, tag: str, attributes: dict[str, str | None]) -> TagPath:
         label = " ".join(filter(None, map(attributes.get, ("class", "id", "role")))) if attributes else ""
         # Nothing but their place tells nameless boxes apart.
-        key = (parent, tag, label or (self._elements if tag in ("div", "td") else None))
+        key = (parent, tag, label or (self._elements if tag in ("div", "section", "td") else None))
         if key not in self._paths:
             self._paths[key] = TagPath(parent, tag, frozenset(map(str.lower, NAME_PART.findall(label))))
             self.page.paths.append(self._paths[key])
@@ -160,4 +162,5 @@ def _is_hidden(attributes: dict[str, str | None]) -> bool:
         "hidden" in attributes
         or attributes.get("aria-hidden") == "true"
         or bool(HIDING_STYLE.search(attributes.get("style") or ""))
+        or not ADVERT_CLASSES.isdisjoint((attributes.get("class") or "").split())
     )

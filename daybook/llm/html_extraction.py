@@ -22,6 +22,8 @@ from daybook.llm.words import to_strings
 THRESHOLD = 0.75
 # The share of a box's score that reaches the boxes in it, the other boxes of its article and its title.
 KIN_SHARE = 0.9
+# A box that recurs this often is an entry of a list, such as a reader's comment, and must score by itself.
+MIN_LISTING_ENTRIES = 3
 MAX_LINK_SHARE = 0.5
 TITLED_WEIGHT = 4.0
 MAIN_WEIGHT = 20.0
@@ -118,7 +120,8 @@ def _path_scores(page: Page) -> dict[TagPath, float]:
 
     scores = {}
     for box, paths in boxes.items():
-        kin = max(fused.get(outer(box), 0), of_article[settings[box].article])
+        is_listing = max(len(totals[path].holders) for path in paths) >= MIN_LISTING_ENTRIES and box.tag == "div"
+        kin = 0 if is_listing else max(fused.get(outer(box), 0), of_article[settings[box].article])
         for path in paths:
             scores[path] = max(fused[box], KIN_SHARE * max(kin, of_inner[box] if path.tag in HEADINGS else 0))
     return scores
@@ -164,9 +167,9 @@ def _settings(page: Page, totals: dict[TagPath, _Totals]) -> dict[TagPath, _Sett
         is_frame = path in with_main or path in with_title and (outer.in_main or 2 * chars[path] > chars[root])
         is_furniture = (path.tag in FURNITURE_TAGS or not FURNITURE_NAMES.isdisjoint(path.names)) and not is_frame
         is_paragraph = path.tag in ("div", "td") and not (path.names or path in parents or outer.box is root)
+        is_box = outer.box is root if path.tag == "section" else path.tag in BOX_TAGS and not is_paragraph
         settings[path] = _Setting(
-            box=path if path.tag in BOX_TAGS and not is_paragraph or outer.box is root and path in parents
-            and path.tag == "section" else outer.box,
+            box=path if is_box else outer.box,
             article=path if path.tag == "article" else outer.article,
             in_main=outer.in_main or path.tag in ("main", "article"),
             in_furniture=outer.in_furniture or is_furniture,
