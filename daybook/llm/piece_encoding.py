@@ -32,7 +32,7 @@ class PieceCodec:
 
     The file is read here and broadcast, so executors need no copy. ``chunk_chars`` bounds the text in one
     unit of work. With a BPE model the ids equal those of the SentencePiece library; with a unigram model
-    they may differ where two paths tie.
+    they may differ where the library's single precision cannot tell two paths apart.
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None, chunk_chars: int = CHUNK_CHARS):
@@ -59,8 +59,9 @@ class PieceCodec:
         Null ids give the empty text, control ids nothing, and ids outside the model the unknown piece's
         mark. Decoding undoes encoding unless the model normalises text; "▁" always comes back as a space.
         """
-        rows = encoded.drop("text").withColumn("ids", F.col("ids").cast("array<int>"))
-        return self._map(rows, _decode, f"{rows.schema.toNullable().toDDL()}, text string")
+        rows = encoded.select(F.struct("*").dropFields("text").alias("row"))
+        decoded = self._map(rows, _decode, f"{rows.schema.toNullable().toDDL()}, text string")
+        return decoded.select("row.*", "text")
 
     def round_trips(self, docs: DataFrame) -> DataFrame:
         """Each row's ``doc_id``, ``n_tokens`` and ``ids``, and whether these decode to it (``round_trip``)."""
@@ -138,6 +139,6 @@ def _trace_chunks(model: PieceModel, chunks: pa.RecordBatch) -> Columns:
 
 
 def _decode(model: PieceModel, rows: pa.RecordBatch) -> Columns:
-    ids = rows["ids"].flatten().fill_null(model.unknown).to_numpy()
-    offsets = offsets_of(rows["ids"].value_lengths().fill_null(0).to_numpy())
-    return dict(zip(rows.schema.names, rows.columns), text=model.decode(ids, offsets))
+    lists = rows["row"].field("ids")
+    ids, lengths = lists.flatten().fill_null(model.unknown), lists.value_lengths().fill_null(0)
+    return {"row": rows["row"], "text": model.decode(ids.to_numpy(), offsets_of(lengths.to_numpy()))}
