@@ -56,20 +56,20 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def store(rows: DataFrame, path: str) -> DataFrame:
+def store(rows: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> DataFrame:
     """Write ``rows`` as the Parquet table at ``path`` and return that table."""
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.parquet(path, "overwrite", partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] | None = None) -> DataFrame:
     """Cut lineage with a new scratch table, which lasts as long as the application.
 
     Unlike a checkpoint, a table tells the optimizer its true size. That decides what is broadcast,
     and loops need it because size estimates multiply with every join.
     """
     own_folder = scratch_folder(rows.sparkSession, label)
-    table = store(rows, own_folder)
+    table = store(rows, own_folder, partition_by)
     folders.discard_at_exit(rows.sparkSession, own_folder)
     return table
 

@@ -1,5 +1,8 @@
 """Folders on whichever Hadoop file system holds a path."""
 
+from collections.abc import Iterator
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import SparkSession
 
 
@@ -22,6 +25,27 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [child.getPath().getName() for child in file_system.listStatus(location)]
 
 
+def files_below(spark: SparkSession, folder: str) -> Iterator[tuple[str, int, datetime]]:
+    """The relative path, size and modification time of every file below ``folder``, if it exists."""
+    file_system, location = _locate(spark, folder)
+    waiting = [("", location)] if file_system.exists(location) else []
+    while waiting:
+        prefix, location = waiting.pop()
+        for child in file_system.listStatus(location):
+            name = prefix + child.getPath().getName()
+            if child.isDirectory():
+                waiting.append((f"{name}/", child.getPath()))
+            else:
+                since_epoch = timedelta(milliseconds=child.getModificationTime())
+                yield name, child.getLen(), datetime.fromtimestamp(0, timezone.utc) + since_epoch
+
+
+def depth(spark: SparkSession, path: str) -> int:
+    """The number of steps from the file system's root to ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).depth()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` in full. The catalog would resolve a relative one against its own folder."""
     file_system, location = _locate(spark, path)

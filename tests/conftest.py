@@ -9,6 +9,7 @@ from daybook.session import build_session
 from daybook.storage.lake import Lake
 from daybook.warehouse.tables import Warehouse
 from tests.odd_tables import write_odd_tables
+from tests.rows import plan_of
 
 
 @pytest.fixture(scope="session")
@@ -47,6 +48,21 @@ def set_conf(spark):
         spark.conf.set(key, value)
 
 
+@pytest.fixture
+def plans(spark, set_conf, monkeypatch):
+    """The plans of everything that is written or collected from now on, with broadcasts off."""
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    set_conf("spark.sql.maxMetadataStringLength", "1000")
+    seen, frame_type = [], type(spark.range(0))
+
+    def noting(action):
+        return lambda rows: seen.append(plan_of(rows)) or action(rows)
+
+    monkeypatch.setattr(frame_type, "write", property(noting(frame_type.write.fget)))
+    monkeypatch.setattr(frame_type, "collect", noting(frame_type.collect))
+    return seen
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
