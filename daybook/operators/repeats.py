@@ -1,52 +1,44 @@
-"""Separating the few rows whose key repeats from all others, without shuffling the others."""
+"""Separating the few rows whose key repeats from all others."""
 
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.hashes import bit_at
 from daybook.operators.skew import salted_join
 from daybook.runtime import fits_broadcast, materialize
 
-# Bounds the broadcast: this many rows of two numbers, which hold 268 million bits.
-BITMAP_WORDS = 2**22
-
 
 class Repeats(NamedTuple):
-    """The repeated ``keys`` with their ``copies``, the rows that have one, and the rows that do not."""
+    """The repeated ``keys`` with their ``copies``, and all ``rows`` as well as their three kinds."""
 
     keys: DataFrame
+    rows: DataFrame
+    exempt: DataFrame
     repeated: DataFrame
     unique: DataFrame
 
 
-def find_repeats(rows: DataFrame, key: Sequence[str], words: int = BITMAP_WORDS) -> Repeats:
-    """Split ``rows`` by whether their ``key``, which must not be null, occurs more than once.
+def find_repeats(rows: DataFrame, key: Sequence[str], is_exempt: Column | None = None) -> Repeats:
+    """Split ``rows`` by whether their ``key`` occurs more than once. It may be null only in exempt rows.
 
-    Only the keys are shuffled and counted, right away, and the repeated ones are stored. If they
-    are too many to broadcast, a bitmap of fixed size picks the rows that have to be joined.
+    Only the keys are shuffled and counted, right away, and the repeated ones are stored. If these fit a
+    broadcast, no row is shuffled. Otherwise one join tags every row, and the rows are stored by their tag,
+    so that ``rows`` are read twice and shuffled once however the kinds are used afterwards.
     """
-    key = list(key)
-    counts = rows.groupBy(*key).agg(F.count("*").alias("copies"))
+    key, is_exempt = list(key), F.lit(False) if is_exempt is None else is_exempt
+    compared = rows.where(~is_exempt)
+    counts = compared.groupBy(*key).agg(F.count("*").alias("copies"))
     keys = materialize(counts.where(F.col("copies") > 1), "repeated_keys")
     if fits_broadcast(keys):
-        return Repeats(keys, rows.join(keys, key, "left_semi"), rows.join(keys, key, "left_anti"))
-    suspects, cleared = _sift(rows, keys, key, words)
-    unique = cleared.unionByName(salted_join(suspects, keys, key, "left_anti"))
-    return Repeats(keys, salted_join(suspects, keys, key, "left_semi"), unique)
-
-
-def _sift(rows: DataFrame, keys: DataFrame, key: list[str], words: int) -> tuple[DataFrame, DataFrame]:
-    """The rows that may have one of ``keys``, and those that surely do not.
-
-    Each key sets the bit that its hash names. Other rows that share a bit cost time but never a
-    wrong answer: with a hundred million keys, they are a third of the rest.
-    """
-    digest = F.xxhash64(*key)
-    word, bit = F.pmod(F.shiftright(digest, 6), F.lit(words)).alias("_word"), bit_at(digest)
-    bitmap = keys.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
-    probed = rows.select("*", word).join(F.broadcast(bitmap), "_word", "left")
-    is_set = F.isnotnull("_bits") & (F.col("_bits").bitwiseAND(bit) != 0)
-    return probed.where(is_set).select(*rows.columns), probed.where(~is_set).select(*rows.columns)
+        kinds = (compared.join(keys, key, how) for how in ("left_semi", "left_anti"))
+        return Repeats(keys, rows, rows.where(is_exempt), *kinds)
+
+    probes = rows.withColumn("_key", F.when(~is_exempt, F.struct(*key)))
+    lookup = keys.select(F.struct(*key).alias("_key"), F.col("copies").alias("_copies"))
+    kind = F.when(F.isnull("_key"), "exempt").when(F.isnull("_copies"), "unique").otherwise("repeated")
+    joined = salted_join(probes, lookup, ["_key"], "left", counted_in="_copies")
+    tagged = materialize(joined.select(*rows.columns, kind.alias("kind")), "tagged_rows", partition_by=["kind"])
+    kinds = (tagged.where(F.col("kind") == name).drop("kind") for name in ("exempt", "repeated", "unique"))
+    return Repeats(keys, tagged.drop("kind"), *kinds)

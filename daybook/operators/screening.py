@@ -76,9 +76,8 @@ class Screening:
     ):
         self._channel = channel
         self._policy = policy
-        self._rows = rows.select(*channel.schema.names)
-        self._is_incomplete = is_incomplete(channel)
-        self.ids = find_repeats(self._rows.where(~self._is_incomplete), ["run_date", channel.key])
+        landed = rows.select(*channel.schema.names)
+        self.ids = find_repeats(landed, ["run_date", channel.key], is_exempt=is_incomplete(channel))
         self._first = _first_copies(self.ids.repeated, channel)
         if policy is DuplicatePolicy.KEEP_FIRST:
             self._first = materialize(self._first, "first_copies")
@@ -90,13 +89,13 @@ class Screening:
 
     def rejected(self) -> DataFrame:
         """The rows to quarantine, with ``reject_reason`` and the ``copies`` each stands for."""
-        incomplete = _singly(self._rows.where(self._is_incomplete))
+        incomplete = _singly(self.ids.exempt)
         duplicates = self._duplicates().withColumn("reject_reason", F.lit(f"duplicate_{self._channel.key}"))
         return incomplete.withColumn("reject_reason", F.lit(INCOMPLETE)).unionByName(duplicates)
 
     def tallies(self) -> DataFrame:
         """Counts that add up to each run date's ``total`` and ``rejected``, without reading whole rows."""
-        rows = self._rows.select("run_date", F.lit(1), self._is_incomplete.cast("int"))
+        rows = self.ids.rows.select("run_date", F.lit(1), is_incomplete(self._channel).cast("int"))
         duplicates = self.ids.keys.select("run_date", F.lit(0), self._policy.rejected_count(F.col("copies")))
         return rows.union(duplicates).toDF("run_date", "total", "rejected")
 

@@ -61,6 +61,7 @@ def one_row_per_sale(fact: DataFrame) -> DataFrame:
     """Keep one whole row per sale and run date, the same one on every run.
 
     Validated rows normally repeat no sale, and the hashes of their keys are enough to prove that.
+    ``fact`` itself is then returned.
     """
     if fact.groupBy(F.xxhash64(*FACT_KEY)).count().where(F.col("count") > 1).isEmpty():
         return fact

@@ -4,7 +4,7 @@ Each reads the stored output of the one before and replaces its own. Each takes
 dates and handles them in the same Spark jobs, so a backfill needs no more jobs than a single day.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
@@ -64,17 +64,21 @@ def _summaries(dates: Sequence[date], *parts: DataFrame) -> Summaries:
     return {day: Summary(figures[day]) for day in dates}
 
 
-def gate_verdicts(lake: Lake, dates: Sequence[date], gate: Gate) -> DataFrame:
+def gate_verdicts(
+    lake: Lake, dates: Sequence[date], gate: Gate, landed: Mapping[Channel, DataFrame] | None = None
+) -> DataFrame:
     """Each date's counts per channel and pooled, and its verdict, from what has been written.
 
     An unreadable line counts as a rejected row, so a garbled file cannot slip through the gate.
+    A caller that has a copy of the ``landed`` rows spares the landing zone a scan.
     """
 
     def counts(channel: Channel) -> list[DataFrame]:
         total, valid, rejected = (f"{channel.name}_{metric}" for metric in _CHANNEL_METRICS)
         rows = F.count("*")
+        arrived = landed[channel] if landed else lake.landing[channel].read(dates)
         return [
-            per_date(lake.landing[channel], dates, **{total: rows, valid: rows}),
+            arrived.groupBy("run_date").agg(rows.alias(total), rows.alias(valid)),
             per_date(lake.quarantine[channel], dates, **{valid: -F.sum("copies"), rejected: rows}),
             per_date(lake.unreadable[channel], dates, **{total: rows, rejected: rows}),
         ]
@@ -102,7 +106,8 @@ def validate(lake: Lake, dates: Sequence[date], gate: Gate) -> Summaries:
         partial(lake.quarantine[channel].replace, screening.rejected(), dates)
         for channel, screening in screenings.items()
     )
-    verdicts = gate_verdicts(lake, dates, gate).collect()
+    screened = {channel: screening.ids.rows for channel, screening in screenings.items()}
+    verdicts = gate_verdicts(lake, dates, gate, screened).collect()
     passing = [verdict.run_date for verdict in verdicts if verdict.passed]
     concurrently(
         partial(lake.validated[channel].replace, screening.valid(), passing, cluster=False)
@@ -122,16 +127,20 @@ def validate(lake: Lake, dates: Sequence[date], gate: Gate) -> Summaries:
 def transform(lake: Lake, dates: Sequence[date]) -> Summaries:
     """Unify the validated rows of both channels into the fact, one row per sale and run date."""
     fact = unify({channel: lake.validated[channel].read(dates) for channel in CHANNELS})
-    lake.fact.replace(one_row_per_sale(fact), dates, cluster=False)
+    sales = one_row_per_sale(fact)
+    lake.fact.replace(sales, dates, cluster=False)
+    if sales is fact:
+        return _summaries(dates, per_date(lake.fact, dates, rows_before_dedup=F.count("*"), **_fact_figures()))
     before = fact.groupBy("run_date").agg(F.count("*").alias("rows_before_dedup"))
-    after = per_date(
-        lake.fact,
-        dates,
-        rows_after_dedup=F.count("*"),
-        negatives_fixed=F.count_if("was_negative_qty"),
-        unparsed_dates=F.count_if(F.isnull("txn_date")),
-    )
-    return _summaries(dates, before, after)
+    return _summaries(dates, before, per_date(lake.fact, dates, **_fact_figures()))
+
+
+def _fact_figures() -> dict[str, Column]:
+    return {
+        "rows_after_dedup": F.count("*"),
+        "negatives_fixed": F.count_if("was_negative_qty"),
+        "unparsed_dates": F.count_if(F.isnull("txn_date")),
+    }
 
 
 def aggregate(lake: Lake, dates: Sequence[date], fact: DataFrame | None = None) -> Summaries:
