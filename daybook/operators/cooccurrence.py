@@ -17,7 +17,7 @@ from daybook.operators.skew import ROWS_PER_LANE, salted_join
 from daybook.runtime import concurrently, core_count, materialize, union_all
 
 # Up to this size, counting a basket directly costs less than the passes of a search.
-LONGEST_SHORT_BASKET = 256
+LONGEST_SHORT_BASKET = 64
 _FIRST_WIDTH = 24
 _WIDENING = 4
 _SHORTLIST_FACTOR = 3
@@ -78,9 +78,9 @@ class _FrontSearch:
             F.col("long_baskets") - F.col("met"), "cut_baskets", F.coalesce("times_hidden", F.lit(0))
         )
         bounded = (
-            self._seen_pairs(short_pairs)
-            .join(exposure, "item")
-            .join(times_hidden, "partner", "left")
+            materialize(self._seen_pairs(short_pairs), "seen_pairs")
+            .transform(salted_join, exposure, ["item"])
+            .transform(salted_join, times_hidden, ["partner"], "left")
             .select(*_PAIR, "shared", (F.col("shared") + uncounted).alias("at_most"))
         )
         listed = count * _SHORTLIST_FACTOR
@@ -110,7 +110,7 @@ class _FrontSearch:
 
     def _seen_pairs(self, short_pairs: DataFrame) -> DataFrame:
         """The baskets that each pair is known to have ``shared``, and the fronts in which it ``met``."""
-        spread = self.asking.repartition(core_count(self.asking.sparkSession), "item")
+        spread = self.asking.repartition(core_count(self.asking.sparkSession), "item", *self.basket)
         met = (
             salted_join(spread, self.front, self.basket, rows_per_lane=max(ROWS_PER_LANE // self.width, 1))
             .where("item != partner")

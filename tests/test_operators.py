@@ -1,5 +1,6 @@
 """The skew-safe building blocks against brute force, with limits low enough to reach every path."""
 
+import re
 from collections import Counter
 from itertools import accumulate, permutations
 from random import Random
@@ -48,9 +49,10 @@ def test_salted_join_equals_a_plain_join(spark, skewed, how):
 
 
 @pytest.mark.usefixtures("unmerged_tasks")
-def test_salted_join_spreads_a_hot_key(spark, skewed):
-    lookup = spark.range(101).toDF("key").withColumn("value", F.col("key") + 1)
-    joined = salted_join(skewed, lookup, ["key"], rows_per_lane=50)
+@pytest.mark.parametrize("counted_in", [None, "value"])
+def test_salted_join_spreads_a_hot_key(skewed, counted_in):
+    lookup = skewed.groupBy("key").agg(F.count("*").alias("value"))
+    joined = salted_join(skewed, lookup, ["key"], rows_per_lane=50, counted_in=counted_in)
     assert largest_task_share(joined) < 0.25
 
 
@@ -83,13 +85,16 @@ def test_subtract_rows_is_a_multiset_difference(skewed):
     assert bag(subtract_rows(rows, removed, rows_per_lane=7)) == bag(rows) - bag(removed)
 
 
-@pytest.mark.parametrize(("broadcast_limit", "words"), [("10m", 1), ("-1", 1), ("-1", 2**22)])
-def test_repeats_are_exact_however_full_the_bitmap(spark, set_conf, broadcast_limit, words):
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_repeats_are_exact_with_and_without_a_broadcast(spark, set_conf, broadcast_limit):
     set_conf("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
-    repeats = find_repeats(spark.range(1050).selectExpr("id % 1000 AS key"), ["key"], words)
+    rows = spark.range(1060).selectExpr("id", "id % 1000 AS key")
+    repeats = find_repeats(rows, ["key"], is_exempt=F.col("id") >= 1050)
     assert bag(repeats.keys) == {(key, 2): 1 for key in range(50)}
-    assert bag(repeats.repeated) == dict.fromkeys(range(50), 2)
-    assert bag(repeats.unique) == dict.fromkeys(range(50, 1000), 1)
+    assert bag(repeats.repeated, "key") == dict.fromkeys(range(50), 2)
+    assert bag(repeats.unique, "key") == dict.fromkeys(range(50, 1000), 1)
+    assert bag(repeats.exempt, "key") == dict.fromkeys(range(50, 60), 1)
+    assert bag(repeats.rows) == bag(rows)
 
 
 def test_components_of_a_long_chain_and_a_star(spark):
@@ -120,6 +125,16 @@ def test_top_partners_are_exact_in_long_baskets(spark):
     assert bag(found, "item", "partner", "shared", "place") == expected
 
 
+def test_a_partner_in_every_long_basket_is_joined_in_lanes(spark, plans):
+    records = [(number, item) for number in range(8) for item in ("bag", *(f"{number}-{n}" for n in range(5)))]
+    found = top_partners(small_frame(spark, records, declare(basket=LONG, item=TEXT)), ["basket"], 5, 4)
+    assert found.where("partner = 'bag'").count() == 40
+    (search,) = (plan for plan in plans if "/seen_pairs_" in plan)
+    shuffled_joins = re.findall(r"SortMergeJoin\nLeft keys.*", search)
+    assert any("partner" in keys for keys in shuffled_joins)
+    assert all("_lane" in keys for keys in shuffled_joins)
+
+
 def test_sample_has_an_exact_size_and_ignores_row_order(spark):
     rows = spark.range(500).selectExpr("if(id < 3, 'small', 'large') AS stratum", "id % 400 AS value")
     sample = bag(sample_per_stratum(rows, ["stratum"], 20, seed=1))
