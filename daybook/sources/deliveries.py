@@ -16,27 +16,33 @@ from daybook.storage.lake import Lake
 _FILE = ("file_name", "run_date")
 
 
-def land_deliveries(lake: Lake, lines: DataFrame, dates: Collection[date]) -> None:
+def land_deliveries(
+    lake: Lake, lines: DataFrame, dates: Collection[date], files: DataFrame | None = None
+) -> None:
     """Merge the deliveries for ``dates`` into the landed ones and note their receipt.
 
-    Per file and run date the latest delivery wins whole, be it shorter or only a header. Landed
-    deliveries compete too, so neither repetition nor the order of landing changes the result.
+    Per file and run date the latest delivery wins whole, be it shorter or only a header. ``files`` can
+    name further deliveries, which have no lines and so withdraw their file. Earlier receipts compete
+    too, so neither repetition nor the order of landing changes the result.
     """
     zone = lake.text[DROPS]
     arriving = lines.where(on_dates(dates)).select(*DROP_LINE.names)
     landed = zone.read(dates).withColumn("arriving", F.lit(False))
     pooled = arriving.withColumn("arriving", F.lit(True)).unionByName(landed)
     contender = [*DELIVERY.names, "arriving"]
+    received = lake.receipts.read(dates)
+    if files is not None:
+        received = received.unionByName(files)
     winners = (
         pooled.select(*contender)
+        .unionByName(received.withColumn("arriving", F.lit(False)))
         .distinct()
         .groupBy(*_FILE)
         .agg(F.max(F.struct("received_at", "arriving")).alias("winner"))
         .select(*_FILE, "winner.*")
     )
     zone.replace(salted_join(pooled, winners, contender, "left_semi"), dates)
-    receipts = lake.receipts.read(dates).unionByName(arriving.select(*DELIVERY.names))
-    lake.receipts.replace(receipts.distinct(), dates)
+    lake.receipts.replace(received.unionByName(arriving.select(*DELIVERY.names)).distinct(), dates)
 
 
 def landed_deliveries(lake: Lake) -> DataFrame:

@@ -1,6 +1,7 @@
 """Feeds: the ways in which a channel's rows for some run dates get into the landing zone."""
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 from typing import Protocol
@@ -9,23 +10,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.channels import ORDERS, Channel
-from daybook.runtime import persisted
+from daybook.runtime import persisted, small_frame, union_all
+from daybook.schemas import DELIVERY
 from daybook.sources.deliveries import land_deliveries
 from daybook.sources.drop_text import parse_drop_lines
 from daybook.sources.import_text import parse_import_lines
 from daybook.sources.jdbc import Database, import_orders
-from daybook.sources.text_files import delivered_dates, read_inbox
+from daybook.sources.text_files import list_inbox, read_inbox
 from daybook.storage.dated import is_small_write
 from daybook.storage.lake import Lake
 
+log = logging.getLogger(__name__)
+
+HIDDEN_FILE = "hidden_file"
+
 
 class Feed(Protocol):
     """A source of one channel."""
 
     channel: Channel
 
-    def land(self, lake: Lake, dates: Sequence[date]) -> None:
-        """Replace the channel's landed rows and unreadable lines for ``dates``."""
+    def land(self, lake: Lake, dates: Sequence[date]) -> Collection[date] | None:
+        """Replace the channel's landed rows and unreadable lines for ``dates``.
+
+        A feed that can tell a quiet day from input that never came returns the dates that lack input.
+        """
 
 
 @dataclass(frozen=True)
@@ -71,31 +80,47 @@ class LineFeed:
 class InboxFeed:
     """Text files in the channel's format, delivered to ``<inbox>/<run date>/``.
 
-    A date without a folder keeps the text landed before, so clearing the inbox loses nothing.
+    Every file below that folder is a delivery, and an empty one withdraws its earlier lines. A file whose
+    name hides it from Spark is reported among the unreadable lines. A date without files keeps what was
+    landed before, so clearing the inbox loses nothing; if nothing was, its input is absent.
     """
 
     channel: Channel
     inbox: str
 
-    def land(self, lake: Lake, dates: Sequence[date]) -> None:
-        delivered = delivered_dates(lake.spark, self.inbox, dates)
-        if delivered:
-            _land_text(lake, self.channel, read_inbox(lake.spark, self.inbox, delivered), delivered)
-        _read_landed_text(lake, self.channel, dates)
-
-
-def _land_text(lake: Lake, channel: Channel, lines: DataFrame, dates: Sequence[date]) -> None:
+    def land(self, lake: Lake, dates: Sequence[date]) -> Collection[date]:
+        spark, channel = lake.spark, self.channel
+        files = list_inbox(spark, self.inbox, dates)
+        readable, hidden = ([file for file in files if file.is_hidden == kind] for kind in (False, True))
+        if delivered := sorted({file.run_date for file in readable}):
+            lines = read_inbox(spark, self.inbox, delivered)
+            _land_text(lake, channel, lines, delivered, small_frame(spark, readable, DELIVERY))
+        for file in hidden:
+            log.warning("%s/%s/%s is not read because of its name", self.inbox, file.run_date, file.file_name)
+
+        # A report stands until the inbox shows its date again.
+        unseen = set(dates).difference(file.run_date for file in files)
+        reported = lake.unreadable[channel].read(unseen).where(F.col("status") == HIDDEN_FILE)
+        newly_hidden = small_frame(spark, hidden, DELIVERY).withColumn("status", F.lit(HIDDEN_FILE))
+        with_text = sorted(lake.text[channel].dates().intersection(dates).union(delivered))
+        _read_landed_text(lake, channel, with_text, reported, newly_hidden)
+        return set(dates).difference(with_text, lake.landing[channel].dates())
+
+
+def _land_text(
+    lake: Lake, channel: Channel, lines: DataFrame, dates: Sequence[date], files: DataFrame | None = None
+) -> None:
     """An export of the orders replaces its whole date, and an outlet's delivery only its own file."""
     if channel is ORDERS:
         lake.text[ORDERS].replace(lines, dates, cluster=False)
     else:
-        land_deliveries(lake, lines, dates)
+        land_deliveries(lake, lines, dates, files)
 
 
-def _read_landed_text(lake: Lake, channel: Channel, dates: Sequence[date]) -> None:
+def _read_landed_text(lake: Lake, channel: Channel, dates: Sequence[date], *unread_files: DataFrame) -> None:
     parse = parse_import_lines if channel is ORDERS else parse_drop_lines
     is_readable = F.col("status") == "ok"
     parsed = parse(lake.text[channel].read(dates))
     with persisted(parsed):
         lake.landing[channel].replace(parsed.where(is_readable), dates, cluster=False)
-        lake.unreadable[channel].replace(parsed.where(~is_readable), dates)
+        lake.unreadable[channel].replace(union_all([parsed.where(~is_readable), *unread_files]), dates)

@@ -1,7 +1,8 @@
 """Delivered text files as numbered lines, so that a broken line can be traced to its place."""
 
 from collections.abc import Collection, Iterable
-from datetime import date
+from datetime import date, datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,20 +13,41 @@ from daybook.schemas import DROP_LINE
 from daybook.storage import folders
 
 
-def delivered_dates(spark: SparkSession, inbox: str, dates: Iterable[date]) -> list[date]:
-    """Those of ``dates`` that have a folder in ``inbox``. A mistyped inbox must not pass for a quiet day."""
+class DeliveredFile(NamedTuple):
+    """A file anywhere below an inbox's date folder. ``received_at`` is its modification time."""
+
+    file_name: str
+    run_date: date
+    received_at: datetime
+
+    @property
+    def is_hidden(self) -> bool:
+        """Whether its name is one that Spark cannot read, being the mark of an unfinished upload."""
+        return any(
+            step.startswith(".") or step.startswith("_") and "=" not in step or step.endswith("._COPYING_")
+            for step in self.file_name.split("/")
+        )
+
+
+def list_inbox(spark: SparkSession, inbox: str, dates: Iterable[date]) -> list[DeliveredFile]:
+    """The files of ``dates``, empty ones too, but no checksums and no markers such as ``_SUCCESS``."""
     if not folders.exists(spark, inbox):
         raise FileNotFoundError(f"there is no inbox at {inbox}")
-    return [day for day in dates if folders.exists(spark, f"{inbox}/{day}")]
+    found = (
+        (DeliveredFile(name, day, modified), size)
+        for day in dates
+        for name, size, modified in folders.files_below(spark, f"{inbox}/{day}")
+    )
+    return [file for file, size in found if not (file.is_hidden and (not size or file.file_name.endswith(".crc")))]
 
 
 def read_inbox(spark: SparkSession, inbox: str, dates: Collection[date]) -> DataFrame:
-    """Every line of the files in ``<inbox>/<date>/``; ``received_at`` is the file's modification time.
+    """Every line of the files below ``<inbox>/<date>/`` that are not hidden.
 
     The files are read once, a large one in blocks by many tasks. Lines are numbered within their
     block, and the lines of the file's earlier blocks are added, so no line is shuffled or sorted.
     """
-    scanned = spark.read.text([f"{inbox}/{day}" for day in dates]).select(
+    scanned = spark.read.text([f"{inbox}/{day}" for day in dates], recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.col("_metadata.file_modification_time").alias("received_at"),
@@ -35,11 +57,15 @@ def read_inbox(spark: SparkSession, inbox: str, dates: Collection[date]) -> Data
     lines = materialize(scanned, "lines")
     blocks = lines.groupBy("path", "block").agg(F.count("*").alias("size"), F.max("read_order").alias("last"))
     last_line_no = F.sum("size").over(Window.partitionBy("path").orderBy("block"))
-    offsets = blocks.select("path", "block", (last_line_no - F.col("last")).alias("offset"))
+    offsets = blocks.withColumn("offset", last_line_no - F.col("last"))
     # The path is a URI, in which a plus sign stands for itself and not for a space.
-    steps = F.split(F.replace("path", F.lit("+"), F.lit("%2B")), "/")
+    steps = F.split(F.url_decode(F.replace(F.parse_url("path", F.lit("PATH")), F.lit("+"), F.lit("%2B"))), "/")
+    date_step = folders.depth(spark, inbox) + 1
     places = offsets.withColumns(
-        {"file_name": F.url_decode(F.element_at(steps, -1)), "run_date": F.element_at(steps, -2).cast("date")}
+        {
+            "run_date": steps[date_step].cast("date"),
+            "file_name": F.array_join(F.slice(steps, date_step + 2, F.size(steps)), "/"),
+        }
     )
-    numbered = salted_join(lines, places, ["path", "block"])
+    numbered = salted_join(lines, places, ["path", "block"], counted_in="size")
     return numbered.withColumn("line_no", F.col("read_order") + F.col("offset")).select(*DROP_LINE.names)

@@ -1,7 +1,10 @@
 """Importing from a database, reading delivered files, and landing deliveries."""
 
+import os
 from collections import Counter
+from dataclasses import replace
 from datetime import timedelta
+from decimal import Decimal
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -20,6 +23,8 @@ from tests.rows import DAY, DROP_HEADER, NOON, bag, day, frame, order
 TABLE_ROWS = [
     *(order(2**40 + number) for number in range(60)),
     *(order(0, customer_id=number) for number in range(45)),
+    *(order(0, created_at=NOON + timedelta(minutes=number)) for number in range(90)),
+    *(order(0, created_at=None, unit_price=Decimal(number)) for number in range(-30, 60)),
     *(order(None, customer_id=number) for number in range(25)),
     *(order(-(2**63), product_name=name) for name in (None, "", "\\N", ' "Pan", large ', "\U0001f375")),
 ]
@@ -32,7 +37,7 @@ def database(spark):
     names = sorted(ORDER.names)
     rows = frame(spark, ORDER, TABLE_ROWS).select(*names).toDF(*map(str.upper, names))
     rows.coalesce(1).write.jdbc(url, "raw_sales")
-    return Database(url, rows_per_slice=20, max_connections=3)
+    return Database(url, rows_per_slice=20, max_connections=8)
 
 
 def test_import_takes_every_row_once_by_column_name(spark, lake, database):
@@ -42,12 +47,16 @@ def test_import_takes_every_row_once_by_column_name(spark, lake, database):
     assert bag(lake.landing[ORDERS].read()) == bag(frame(spark, ORDERS.schema, TABLE_ROWS))
 
 
-def test_slices_stay_small_despite_a_hot_id(spark, database):
+def test_slices_stay_even_although_most_rows_share_id_customer_and_quantity(spark, database):
     slices = plan_slices(spark, database, "raw_sales")
-    rows = database.select(spark, "SELECT order_id, customer_id FROM raw_sales", slices)
-    sizes = bag(rows.selectExpr("spark_partition_id()"))
+    sizes = bag(database.select(spark, "SELECT * FROM raw_sales", slices).selectExpr("spark_partition_id()"))
     assert sizes.total() == len(TABLE_ROWS)
-    assert max(sizes.values()) <= database.rows_per_slice
+    assert max(sizes.values()) <= 1.5 * len(TABLE_ROWS) / database.max_connections
+
+
+def test_the_number_of_table_scans_does_not_follow_the_rows(spark, database):
+    for rows_per_slice, scans in ((1000, 1), (20, 8), (1, 8)):
+        assert len(plan_slices(spark, replace(database, rows_per_slice=rows_per_slice), "raw_sales")) == scans
 
 
 def test_live_table_cannot_feed_a_backfill(lake, database):
@@ -96,6 +105,39 @@ def test_cleared_or_mistyped_inbox_does_not_empty_a_landed_date(lake, tmp_path):
     assert bag(lake.landing[ORDERS].read(), "order_id") == {1: 1}
 
 
+def test_an_empty_redelivery_withdraws_the_rows_of_its_file(lake, tmp_path):
+    folder, feed = tmp_path / "inbox" / str(DAY), InboxFeed(DROPS, str(tmp_path / "inbox"))
+    folder.mkdir(parents=True)
+
+    def deliver(name, second, text):
+        (folder / name).write_text(text)
+        os.utime(folder / name, (second, second))
+        feed.land(lake, [DAY])
+        return set(bag(lake.landing[DROPS].read(), "txn_id"))
+
+    north, south = (f"{DROP_HEADER}\n{name},1,Pan,Coast,1,2.50," for name in "ns")
+    assert deliver("north.csv", 100, north) == {"n"}
+    assert deliver("north.csv", 200, "") == set()
+    (folder / "south.csv").write_text(south)
+    assert deliver("north.csv", 100, north) == {"s"}
+
+
+def test_every_delivered_file_is_landed_or_reported(lake, tmp_path):
+    folder = tmp_path / "in box" / str(DAY)
+    names = ["north.csv", "late/north.csv", f"{day(1)}/_shop=1.csv", "_south.csv", ".part/west.csv"]
+    for name in names:
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text(f"{DROP_HEADER}\n{name},1,Pan,Coast,1,2.50,")
+    (folder / "_SUCCESS").touch()
+    # The second inbox has been cleared.
+    for inbox in (folder.parent, folder / "late"):
+        InboxFeed(DROPS, str(inbox)).land(lake, [DAY])
+        assert bag(lake.landing[DROPS].read(), "txn_id") == Counter(names[:3])
+        assert bag(lake.receipts.read(), "file_name") == Counter(names[:3])
+        reported = bag(lake.unreadable[DROPS].read(), "file_name", "status")
+        assert reported == {(name, "hidden_file"): 1 for name in names[3:]}
+
+
 def test_latest_delivery_wins_in_any_order_of_landing(spark, lake):
     def delivery(name, hours_late, *lines):
         arrival = NOON + timedelta(hours=hours_late)
