@@ -14,6 +14,7 @@ from daybook.days import date_range, parse_run_date
 from daybook.monitoring.alerts import alert_message
 from daybook.operators.gate import Gate
 from daybook.plans.journal import (
+    ABSENT,
     BLOCKED,
     COMPLETE,
     FAILED,
@@ -51,6 +52,27 @@ class RunReport:
         refused = (entry for entry in self.entries if entry.state == BLOCKED)
         return {entry.run_date: entry.figures[ALL_CHANNELS, "reject_pct"] for entry in refused}
 
+    @property
+    def absent(self) -> list[Entry]:
+        """The landing stages whose input has not arrived."""
+        return [entry for entry in self.entries if entry.state == ABSENT]
+
+    def or_raise(self) -> "RunReport":
+        """This report, unless it calls for ``InputAbsent`` or ``GateFailed``."""
+        if self.absent:
+            raise InputAbsent(self)
+        if self.blocked:
+            raise GateFailed(self)
+        return self
+
+
+class InputAbsent(RuntimeError):
+    """A channel has delivered nothing for a date. The warehouse keeps what it had for that date."""
+
+    def __init__(self, report: RunReport):
+        super().__init__("no input for " + ", ".join(f"{e.stage} of {e.run_date}" for e in report.absent))
+        self.report = report
+
 
 class GateFailed(RuntimeError):
     """Too many rows were rejected. The quarantine is written, and nothing after it."""
@@ -71,6 +93,9 @@ class DailyJob:
 
     A channel without a feed is taken as it lies in the landing zone. ``name`` identifies the job in
     its alerts. Runs of different dates may overlap in time; runs of one stage and date may not.
+
+    A date stops with an alert if a feed has no input for it, or if there are no feeds and nothing is
+    landed. With ``allow_absent`` it goes on without that input, which can empty it in the warehouse.
     """
 
     lake: Lake
@@ -78,26 +103,28 @@ class DailyJob:
     feeds: Sequence[Feed] = ()
     gate: Gate = Gate()
     name: str = "daily_sales"
+    allow_absent: bool = False
 
     def __post_init__(self) -> None:
         if len({feed.channel for feed in self.feeds}) < len(self.feeds):
             raise ValueError("a channel can have only one feed")
 
     def run(self, run_date: date | str, *, resume: bool = False) -> RunReport:
-        """Run one date, or with ``resume`` only its unfinished stages. May raise ``GateFailed``."""
-        return _unless_blocked(self.run_dates([run_date], resume=resume))
+        """Run one date, or with ``resume`` only its unfinished stages. Raises as ``RunReport.or_raise``."""
+        return self.run_dates([run_date], resume=resume).or_raise()
 
     def run_stage(self, stage: str, run_date: date | str) -> RunReport:
-        """Run one stage of one date. May raise ``StageNotReady`` or ``GateFailed``."""
+        """Run one stage of one date. Raises as ``run`` does, or ``StageNotReady``."""
         day = parse_run_date(run_date)
-        report = _unless_blocked(self.run_dates([day], stages=[stage]))
+        report = self.run_dates([day], stages=[stage])
         if day not in report.completed(stage):
+            report.or_raise()
             missing = [other for other in stages_before(stage) if not report.completed(other)]
             raise StageNotReady(f"{stage} of {day} must wait for {', '.join(missing)}")
         return report
 
     def backfill(self, first: date | str, last: date | str, *, resume: bool = False) -> RunReport:
-        """Run every day of a range. Blocked days hold up no others; the report names them."""
+        """Run every day of a range. Blocked or absent days hold up no others; the report names them."""
         return self.run_dates(date_range(first, last), resume=resume)
 
     def run_dates(
@@ -132,8 +159,9 @@ class DailyJob:
                 log.exception("%s failed", stage)
                 errors.append(error)
                 return [Entry(day, stage, FAILED) for day in days]
+            stopped = ABSENT if stage in STEPS[0] else BLOCKED
             return [
-                Entry(day, stage, COMPLETE if summary.passed else BLOCKED, summary.figures)
+                Entry(day, stage, COMPLETE if summary.passed else stopped, summary.figures)
                 for day, summary in sorted(summaries.items())
             ]
 
@@ -156,10 +184,15 @@ class DailyJob:
                 return aggregate(self.lake, days)
             case "load":
                 return load(self.lake, days, self.warehouse)
-        for feed in self.feeds:
-            if stage == ingest_stage(feed.channel):
-                feed.land(self.lake, days)
-        return dict.fromkeys(days, Summary())
+        absent = self._land(stage, days)
+        return {day: Summary(passed=self.allow_absent or day not in absent) for day in days}
+
+    def _land(self, stage: str, days: list[date]) -> Collection[date]:
+        """Run a channel's feed, and return the days for which its input is absent."""
+        if not self.feeds:
+            return set(days).difference(*(zone.dates() for zone in self.lake.landing.values()))
+        feed = next((feed for feed in self.feeds if stage == ingest_stage(feed.channel)), None)
+        return feed and feed.land(self.lake, days) or ()
 
     def _alert(self, failures: list[Entry]) -> None:
         if not failures:
@@ -181,9 +214,3 @@ class DailyJob:
             for (channel, metric), value in entry.figures.items()
         ]
         self.lake.metrics.replace(small_frame(self.lake.spark, records, METRIC), days)
-
-
-def _unless_blocked(report: RunReport) -> RunReport:
-    if report.blocked:
-        raise GateFailed(report)
-    return report

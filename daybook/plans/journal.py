@@ -26,7 +26,7 @@ STEPS = (tuple(map(ingest_stage, CHANNELS)), ("validate",), ("transform",), ("ag
 STAGES = tuple(stage for step in STEPS for stage in step)
 _STEP_OF = {stage: number for number, step in enumerate(STEPS) for stage in step}
 
-REOPENED, COMPLETE, BLOCKED, FAILED = "reopened", "complete", "blocked", "failed"
+REOPENED, COMPLETE, BLOCKED, ABSENT, FAILED = "reopened", "complete", "blocked", "absent", "failed"
 
 _FIGURE = declare(channel=TEXT, metric=TEXT, value=DOUBLE)
 _ENTRY = declare(
@@ -65,12 +65,14 @@ class Journal:
 
     Entries are only appended. An entry lapses as soon as an earlier stage of its date gets a newer
     one, because the output it vouches for was made from input that has since been replaced.
+    Entries lie on shelves named after their first and last date, and only the shelves in question are read.
     """
 
     def __init__(self, lake: Lake, dates: Sequence[date]):
         schema = declare(_ENTRY, recorded_at=TIME)
         self._folder = AppendOnlyFolder(lake.spark, f"{lake.root}/journal", schema)
-        stored = self._folder.read().where(on_dates(dates)).select(*_ENTRY.names)
+        shelves = [shelf for shelf in self._folder.shelves() if _may_hold(shelf, dates)]
+        stored = self._folder.read(shelves).where(on_dates(dates)).select(*_ENTRY.names)
         self._dates = dates
         self._latest: dict[tuple[date, str], Entry] = {}
         for row in latest_rows(stored, ["run_date", "stage"], "sequence").collect():
@@ -104,7 +106,9 @@ class Journal:
         numbered = [replace(e, try_number=self._try_number(e), sequence=sequence) for e in entries]
         if numbered:
             rows = small_frame(self._folder.spark, list(map(_as_record, numbered)), _ENTRY)
-            self._folder.append(rows.withColumn("recorded_at", F.current_timestamp()).coalesce(1))
+            days = [entry.run_date for entry in numbered]
+            shelf = f"{min(days)}..{max(days)}"
+            self._folder.append(rows.withColumn("recorded_at", F.current_timestamp()).coalesce(1), shelf)
             self._latest.update({(entry.run_date, entry.stage): entry for entry in numbered})
         return numbered
 
@@ -116,6 +120,11 @@ class Journal:
         return previous.try_number if ends_open_try else previous.try_number + 1
 
 
+def _may_hold(shelf: str, dates: Sequence[date]) -> bool:
+    first, is_dated, last = shelf.partition("..")
+    return not is_dated or any(first <= day.isoformat() <= last for day in dates)
+
+
 def _as_record(entry: Entry) -> tuple:
     figures = [(*key, value) for key, value in entry.figures.items()]
     return entry.run_date, entry.stage, entry.state, figures, entry.try_number, entry.sequence

@@ -1,5 +1,6 @@
 """A Parquet folder that only ever grows."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +18,17 @@ class AppendOnlyFolder:
     path: str
     schema: StructType
 
-    def read(self) -> DataFrame:
-        """All records so far."""
-        if not folders.exists(self.spark, self.path):
+    def shelves(self) -> list[str]:
+        """The subfolders that hold records."""
+        return folders.child_names(self.spark, self.path)
+
+    def read(self, shelves: Sequence[str] | None = None) -> DataFrame:
+        """The records on ``shelves``, or all so far."""
+        paths = [f"{self.path}/{shelf}" for shelf in (self.shelves() if shelves is None else shelves)]
+        if not paths:
             return empty_frame(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
+        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, shelf: str = "all") -> None:
         """Add ``rows``, in a folder of their own so that simultaneous writers cannot collide."""
-        rows.select(*self.schema.names).write.parquet(f"{self.path}/{unique_name('records')}")
+        rows.select(*self.schema.names).write.parquet(f"{self.path}/{shelf}/{unique_name('records')}")

@@ -1,5 +1,6 @@
 """How the daily job behaves when the gate fails, a stage crashes, or a date is run again."""
 
+import re
 from dataclasses import replace
 from decimal import Decimal
 
@@ -8,12 +9,14 @@ import pytest
 from daybook.channels import DROPS, ORDERS
 from daybook.operators.gate import Gate
 from daybook.operators.screening import DuplicatePolicy
-from daybook.plans.daily import DailyJob, GateFailed, StageNotReady
-from daybook.plans.drills import stop_in_transform
+from daybook.plans.daily import DailyJob, GateFailed, InputAbsent, StageNotReady
 from daybook.plans.journal import STAGES, Journal, stages_before
 from daybook.plans.reconcile import reconcile
-from daybook.sources.feeds import RowFeed
-from tests.rows import DAY, bag, drop, frame, order
+from daybook.plans.stages import validate
+from daybook.schemas import FACT
+from daybook.sources.feeds import InboxFeed, RowFeed
+from daybook.warehouse.tables import fill_from_fact
+from tests.rows import DAY, bag, day, drop, frame, order, sale
 
 GOOD_ORDERS = [order(1, quantity=-3), order(2, product_name="Pan", region="Hills")]
 LOADED = {("Coast", Decimal("35.00"), 4, 2, DAY): 1, ("Hills", Decimal("20.00"), 2, 1, DAY): 1}
@@ -64,8 +67,14 @@ def test_rerun_without_rows_empties_every_output(job, job_for, lake, warehouse):
     assert set(bag(lake.metrics.read(), "value")) == {0.0}
 
 
-def test_restart_redoes_only_the_stopped_stage_and_later_ones(job, lake, warehouse):
-    stop_in_transform(job, DAY)
+def test_restart_redoes_only_the_stopped_stage_and_later_ones(job, lake, warehouse, monkeypatch):
+    def killed_half_way(rows, dates, write=lake.fact.replace, **options):
+        write(rows.where("source_channel = 'mysql'"), dates, **options)
+        raise SystemExit
+
+    with monkeypatch.context() as patch, pytest.raises(SystemExit):
+        patch.setattr(lake.fact, "replace", killed_half_way)
+        job.run(DAY)
     assert bag(lake.fact.read(), "source_channel") == {"mysql": 2}
     with pytest.raises(StageNotReady, match="transform"):
         job.run_stage("aggregate", DAY)
@@ -91,6 +100,51 @@ def test_crashed_stage_raises_one_alert_for_each_try(job, lake):
     assert states == [("ingest_mysql", "complete", 1), ("ingest_csv", "failed", 2)]
 
 
+def test_half_a_day_is_not_loaded_unless_that_is_allowed(job, lake, warehouse, tmp_path):
+    waiting = replace(job, feeds=[InboxFeed(ORDERS, str(tmp_path)), job.feeds[1]])
+    with pytest.raises(InputAbsent, match="ingest_mysql of 2025-03-17"):
+        waiting.run(DAY)
+    assert warehouse.by_region.read().isEmpty()
+    assert bag(lake.alerts.read(), "task_id", "blocked_tasks") == {("ingest_mysql", 4): 1}
+
+    replace(waiting, allow_absent=True).run(DAY, resume=True)
+    assert bag(warehouse.by_region.read(), "total_revenue") == {5: 1}
+
+
+@pytest.mark.parametrize("channels", [(ORDERS, DROPS), ()])
+def test_backfill_without_input_leaves_a_history_date_alone(spark, lake, warehouse, tmp_path, channels):
+    fill_from_fact(frame(spark, FACT, [sale(1)]), *warehouse.tables)
+    report = DailyJob(lake, warehouse, [InboxFeed(c, str(tmp_path)) for c in channels]).backfill(DAY, DAY)
+    assert [entry.stage for entry in report.absent] == ["ingest_mysql", "ingest_csv"]
+    assert lake.alerts.read().count() == 2
+    assert bag(warehouse.by_region.read(), "total_revenue") == {10: 1}
+
+
+def test_an_absent_day_holds_up_no_other(lake, warehouse, tmp_path):
+    (tmp_path / str(day(1))).mkdir()
+    (tmp_path / str(day(1)) / "part-0").write_text("1,7,Pan,Coast,2,10.00,2025-03-17,")
+    report = DailyJob(lake, warehouse, [InboxFeed(ORDERS, str(tmp_path))]).backfill(day(0), day(1))
+    assert ([entry.run_date for entry in report.absent], report.completed("load")) == ([day(0)], [day(1)])
+
+
+def test_large_validation_scans_twice_and_shuffles_whole_rows_once(spark, lake, plans):
+    rows = [order(1), order(1), order(None), *map(order, range(2, 50))]
+    lake.landing[ORDERS].replace(frame(spark, ORDERS.schema, rows), [DAY])
+    validate(lake, [DAY], Gate())
+    scans = [plan for plan in plans for _ in re.findall("Location: .*/landing/mysql", plan)]
+    assert len(scans) == 2
+    assert sum(len(re.findall(r"\) Exchange\nInput .*unit_price", plan)) for plan in scans) == 1
+    assert not any("Exchange" in plan for plan in plans if "= unique" in plan)
+    assert (lake.validated[ORDERS].read().count(), lake.quarantine[ORDERS].read().count()) == (48, 2)
+
+
+def test_the_journal_reads_only_the_shelves_of_its_dates(job, lake, plans):
+    for days in ([day(0)], [day(1), day(3)]):
+        job.run_dates(days, stages=["ingest_csv"])
+    assert [entry.run_date for entry in Journal(lake, [day(3)]).entries()] == [day(3)]
+    assert f"journal/{day(1)}..{day(3)}]" in plans[-1] and f"{day(0)}.." not in plans[-1]
+
+
 def test_gate_settings_decide_what_passes(job_for, lake):
     job = replace(job_for([order(1), order(1)], []), gate=Gate(50, DuplicatePolicy.KEEP_FIRST))
     report = job.run_dates([DAY], stages=stages_before("transform"))
