@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from daybook.operators.unify import admitted_fact
 from daybook.operators.versions import SALE_KEY, current_sales
-from daybook.runtime import scratch_folder
+from daybook.runtime import materialize, scratch_folder
 from daybook.schemas import FACT, TEXT, declare
 from daybook.sources.tables import read_channels, read_history
 from daybook.storage.keyed import KeyedFolder
@@ -15,7 +15,7 @@ class CurrentSales:
     """A stored table of current sales. ``outcome`` says how a row differs from the first load."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedFolder(spark, path, declare(FACT, outcome=TEXT), SALE_KEY)
+        self._table = KeyedFolder(spark, path, declare(FACT, outcome=TEXT), SALE_KEY, bucketed=True)
 
     def read(self) -> DataFrame:
         """One row per sale."""
@@ -28,13 +28,14 @@ class CurrentSales:
     def merge(self, fact: DataFrame) -> None:
         """Insert new sales and replace stored ones whole, unless the stored run is the later one.
 
-        Only the winning rows are written. Runs may be merged twice, and in any order.
+        Only the arriving rows are shuffled, and only the winning ones written. Runs may be merged twice,
+        and in any order.
         """
-        stored = self.read().select(*SALE_KEY, F.col("run_date").alias("stored_run"), "outcome")
+        arrived = materialize(current_sales(fact), "arrived")
+        stored = self._table.lookup(arrived).select(*SALE_KEY, F.col("run_date").alias("stored_run"), "outcome")
         was_in_first_load = F.col("outcome") != "inserted"
         winners = (
-            current_sales(fact)
-            .join(stored, list(SALE_KEY), "left")
+            arrived.join(stored, list(SALE_KEY), "left")
             .where(F.isnull("stored_run") | (F.col("run_date") >= F.col("stored_run")))
             .withColumn("outcome", F.when(was_in_first_load, "updated").otherwise("inserted"))
         )

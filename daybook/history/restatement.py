@@ -1,63 +1,88 @@
 """A region rollup by the date of the sale, which late and amended sales keep changing."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.days import dates_in, latest_run_date, on_dates, parse_run_date
-from daybook.operators.rollups import as_report, daily_totals
+from daybook.days import latest_run_date
+from daybook.operators.rollups import as_report, coarsen, daily_totals
 from daybook.operators.versions import SALE_KEY, current_sales
-from daybook.runtime import persisted, scratch_folder, store
-from daybook.schemas import BY_REGION
+from daybook.runtime import conform, core_count, empty_frame, materialize, scratch_folder, union_all
+from daybook.schemas import BY_REGION, DATE, LONG, PRICE, TEXT, declare
 from daybook.sources.tables import read_history
-from daybook.storage.dated import DatedFolder
+from daybook.storage import folders
+from daybook.storage.dated import cluster_by_date
+from daybook.storage.keyed import KeyedFolder
+
+# Sale dates are not validated. Up to this many touched ones are broadcast to spare aggregating the others.
+MAX_BROADCAST_DATES = 1_000_000
 
-_COLUMNS = (*SALE_KEY, "run_date", "txn_date", "region", "quantity", "unit_price")
+_SALE = declare(
+    txn_id=TEXT, source_channel=TEXT, run_date=DATE, txn_date=DATE, region=TEXT, quantity=LONG, unit_price=PRICE
+)
 
 
 class SaleDateRollup:
-    """The totals of current sales per sale date and region, and the current sales without a date."""
+    """The totals of current sales per sale date and region, and the current sales without a date.
+
+    The current sales are kept beside the totals in buckets by sale, so a run finds the rows that it replaces
+    without shuffling the others. A sale's date can be anything, so dates never leave their DataFrames.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.totals = DatedFolder(spark, f"{path}/by_sale_date", BY_REGION, "txn_date")
-        self._undated_path = f"{path}/undated"
+        self._spark = spark
+        self._totals_path = f"{path}/by_sale_date"
+        self._sales = KeyedFolder(spark, f"{path}/sales", _SALE, SALE_KEY, bucketed=True)
+        self._ever_undated = KeyedFolder(spark, f"{path}/undated", _SALE, SALE_KEY)
+        self._pending = KeyedFolder(spark, f"{path}/pending", declare(txn_date=DATE), ("txn_date",))
+
+    def totals(self) -> DataFrame:
+        """One row for each sale date and region that has current sales."""
+        if not folders.exists(self._spark, self._totals_path):
+            return empty_frame(self._spark, BY_REGION)
+        return self._spark.read.schema(BY_REGION).parquet(self._totals_path).where("total_transactions > 0")
 
     def undated(self) -> DataFrame:
         """The current sales that no date's totals include."""
-        return self.totals.spark.read.parquet(self._undated_path)
+        return self._ever_undated.read().where(F.isnull("txn_date"))
 
     def rebuild(self, fact: DataFrame) -> None:
         """Compute all dates from the runs in ``fact``."""
-        self._replace(current_sales(fact.select(*_COLUMNS)), {*self.totals.dates(), None})
+        self._sales.reset(current_sales(conform(fact, _SALE)))
+        sales = self._sales.read()
+        self._ever_undated.reset(sales.where(F.isnull("txn_date")))
+        self._replace(daily_totals(sales, "region", dated_by="txn_date"), self.totals().select("txn_date"))
 
-    def apply_run(self, fact: DataFrame, run_date: date | str) -> list[date]:
-        """Rewrite the dates that one run adds sales to or takes sales from, and return them.
+    def apply_run(self, run: DataFrame) -> DataFrame:
+        """Rewrite the dates that the fact rows of ``run`` add sales to or take sales from, and return them.
 
-        ``fact`` holds that run and all earlier ones. The dates are recomputed from it and not
-        adjusted, so applying a run again, as after a stop, does no harm. Apply runs in order.
+        Runs may be applied twice and in any order. The touched dates are noted before any sale changes, and
+        are summed afresh and not adjusted, so the next call repairs whatever a stopped one left.
         """
-        day, key = parse_run_date(run_date), list(SALE_KEY)
-        run = fact.where(F.col("run_date") == day)
-        earlier = fact.where(F.col("run_date") < day)
-        replaced = current_sales(earlier.join(run, key, "left_semi"))
-        moves = run.select("txn_date").union(replaced.select("txn_date"))
-        touched = {row.txn_date for row in moves.distinct().collect()}
-
-        dates = sorted(touched - {None})
-        is_touched = on_dates(dates, "txn_date") | (F.isnull("txn_date") & F.lit(None in touched))
-        known = fact.where(F.col("run_date") <= day)
-        ever_there = known.join(known.where(is_touched), key, "left_semi")
-        self._replace(current_sales(ever_there.select(*_COLUMNS)).where(is_touched), touched)
-        return dates
-
-    def _replace(self, sales: DataFrame, outdated: set[date | None]) -> None:
-        """Replace the dates of ``sales`` and the ``outdated`` ones, where None stands for no date."""
-        totals = daily_totals(sales, "region", dated_by="txn_date")
-        with persisted(sales, totals):
-            self.totals.replace(totals, outdated.union(dates_in(totals, column="txn_date")) - {None})
-            if None in outdated:
-                store(sales.where(F.isnull("txn_date")).hint("rebalance"), self._undated_path)
+        key, arrived = list(SALE_KEY), materialize(current_sales(conform(run, _SALE)), "arrived")
+        stored = self._sales.lookup(arrived).select(*key, F.struct("run_date", "txn_date").alias("stored"))
+        wins = F.isnull("stored") | (F.col("run_date") >= F.col("stored.run_date"))
+        changes = materialize(arrived.join(stored, key, "left").where(wins), "changes")
+
+        moves = changes.select(F.explode(F.array("txn_date", "stored.txn_date")).alias("txn_date"))
+        self._pending.reset(moves.unionByName(self._pending.read()).dropna().distinct())
+        touched = self._pending.read()
+        was_undated = F.isnotnull("stored") & F.isnull("stored.txn_date")
+        self._ever_undated.upsert(changes.where(F.isnull("txn_date") | was_undated))
+        self._sales.upsert(changes)
+
+        sales = self._sales.read()
+        if touched.count() <= MAX_BROADCAST_DATES:
+            sales = sales.join(F.broadcast(touched), "txn_date", "left_semi")
+        self._replace(daily_totals(sales, "region", dated_by="txn_date").join(touched, "txn_date"), touched)
+        self._pending.reset(touched.limit(0))
+        return touched
+
+    def _replace(self, totals: DataFrame, outdated: DataFrame) -> None:
+        """Replace the dates of ``totals``. An ``outdated`` date gets a blank row, so it is replaced too."""
+        rows = coarsen(union_all([totals, outdated]).where(F.isnotnull("txn_date")), "region")
+        stored = materialize(conform(rows, BY_REGION), "totals")
+        writer = cluster_by_date(stored, "txn_date", core_count(self._spark)).write
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self._totals_path, "overwrite", "txn_date")
 
 
 def sale_date_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,5 +91,5 @@ def sale_date_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = latest_run_date(history)
     rollup = SaleDateRollup(spark, scratch_folder(spark, "restated"))
     rollup.rebuild(history.where(F.col("run_date") < latest))
-    rollup.apply_run(history, latest)
-    return as_report(rollup.totals.read())
+    rollup.apply_run(history.where(F.col("run_date") == latest))
+    return as_report(rollup.totals())

@@ -1,17 +1,22 @@
-"""Upserts on plain Parquet, at the cost of the changed rows rather than of the table."""
+"""Upserts on plain Parquet, which write only the changed rows."""
 
+import math
 import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from daybook.operators.versions import latest_rows
-from daybook.runtime import conform, empty_frame
+from daybook.runtime import conform, core_count, empty_frame, estimated_bytes
 from daybook.schemas import LONG, declare
 from daybook.storage import folders
+from daybook.storage.buckets import read_bucketed, write_bucketed
 
-_WRITE_SUCCESS_MARK = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+BUCKET_BYTES = 256 * 1024**2
+MAX_BUCKETS = 100_000
+_SUCCESS_MARK = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 @dataclass(frozen=True)
@@ -22,6 +27,9 @@ class KeyedFolder:
     ``_SUCCESS``. A stopped write is therefore invisible and can be repeated. After ``max_changes``
     upserts they are folded into a new snapshot; older folders are left to the storage's retention
     rules. There must be one writer at a time, and no key may be null.
+
+    A large table should be ``bucketed``. Each snapshot then gets as many buckets as its size needs and
+    its changes get the same, so that neither a read nor a lookup shuffles what is stored.
     """
 
     spark: SparkSession
@@ -29,6 +37,7 @@ class KeyedFolder:
     schema: StructType
     key: tuple[str, ...]
     max_changes: int = 64
+    bucketed: bool = False
 
     def read(self) -> DataFrame:
         """The current row of every key."""
@@ -37,47 +46,78 @@ class KeyedFolder:
         if not changes:
             return rows
         changed = self._scan("changes", changes)
-        unchanged = rows.join(changed, list(self.key), "left_anti")
+        unchanged = self._matching(rows, changed, "left_anti")
         if len(changes) > 1:
             changed = latest_rows(changed, self.key, "version")
         return unchanged.unionByName(changed.drop("version")).select(*self.schema.names)
 
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The current rows of ``keys``, which are read twice."""
+        scans = map(self._scan, ("snapshots", "changes"), self._live_versions())
+        old, changed = (self._matching(rows, keys, "left_semi") for rows in scans)
+        return latest_rows(old.unionByName(changed), self.key, "version").select(*self.schema.names)
+
     def reset(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._write("snapshots", rows)
+        version, buckets = self._next_version(), None
+        if self.bucketed:
+            needed = math.ceil(estimated_bytes(rows) / BUCKET_BYTES)
+            buckets = min(max(needed, core_count(self.spark)), MAX_BUCKETS)
+            folders.create(self.spark, f"{self._folder('layouts', version)}/buckets={buckets}")
+        self._write(self._folder("snapshots", version), rows, buckets)
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Insert or replace ``rows``, which hold each key once, and return them as written."""
-        self._write("changes", rows)
-        _, changes = self._live_versions()
-        if len(changes) >= self.max_changes:
+        folder = self._folder("changes", self._next_version())
+        self._write(folder, rows, self._buckets())
+        if len(self._live_versions()[1]) >= self.max_changes:
             self.reset(self.read())
-        return self._scan("changes", changes[-1:]).drop("version")
+        return self.spark.read.schema(self.schema).parquet(folder)
+
+    def _matching(self, stored: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        """A semi or anti join. A hash table of one bucket's ``keys`` spares the stored rows a sort."""
+        keys = keys.select(*self.key)
+        return stored.join(keys.hint("shuffle_hash") if self._buckets() else keys, list(self.key), how)
 
-    def _write(self, kind: str, rows: DataFrame) -> None:
-        version = max(self._begun("snapshots") + self._begun("changes"), default=0) + 1
-        writer = conform(rows, self.schema).write.option(_WRITE_SUCCESS_MARK, "true")
-        writer.parquet(self._folder(kind, version))
+    def _write(self, folder: str, rows: DataFrame, buckets: int | None) -> None:
+        rows = conform(rows, self.schema)
+        if buckets:
+            write_bucketed(rows, folders.qualified(self.spark, folder), self.key, buckets, **_SUCCESS_MARK)
+        else:
+            rows.write.options(**_SUCCESS_MARK).parquet(folder)
 
     def _scan(self, kind: str, versions: list[int]) -> DataFrame:
-        schema = declare(self.schema, version=LONG)
+        schema, root = declare(self.schema, version=LONG), folders.qualified(self.spark, f"{self.path}/{kind}")
         if not versions:
             return empty_frame(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/{kind}")
+        if buckets := self._buckets():
+            version = F.regexp_extract("_metadata.file_path", r"version=(\d+)/[^/]*$", 1).cast("long")
+            rows = read_bucketed(self.spark, root, self.schema, self.key, buckets)
+            return rows.where(version.isin(versions)).withColumn("version", version)
+        reader = self.spark.read.schema(schema).option("basePath", root)
         return reader.parquet(*(self._folder(kind, version) for version in versions))
 
+    def _buckets(self) -> int | None:
+        """The number of buckets of the live snapshot, if it has any."""
+        snapshot = self._finished("snapshots", after=0)[-1:] if self.bucketed else []
+        return next((n for v in snapshot for n in self._numbers(self._folder("layouts", v), "buckets")), None)
+
     def _live_versions(self) -> tuple[list[int], list[int]]:
         """The newest finished snapshot, if any, and the finished changes after it."""
         snapshot = self._finished("snapshots", after=0)[-1:]
         return snapshot, self._finished("changes", after=max(snapshot, default=0))
 
     def _finished(self, kind: str, after: int) -> list[int]:
-        later = sorted(version for version in self._begun(kind) if version > after)
+        later = sorted(version for version in self._numbers(f"{self.path}/{kind}") if version > after)
         return [v for v in later if folders.exists(self.spark, f"{self._folder(kind, v)}/_SUCCESS")]
 
-    def _begun(self, kind: str) -> list[int]:
-        names = folders.child_names(self.spark, f"{self.path}/{kind}")
-        return [int(found[1]) for name in names if (found := re.fullmatch(r"version=(\d+)", name))]
+    def _next_version(self) -> int:
+        begun = (self._numbers(f"{self.path}/{kind}") for kind in ("layouts", "snapshots", "changes"))
+        return max(max(numbers, default=0) for numbers in begun) + 1
+
+    def _numbers(self, folder: str, label: str = "version") -> list[int]:
+        names = folders.child_names(self.spark, folder)
+        return [int(found[1]) for name in names if (found := re.fullmatch(rf"{label}=(\d+)", name))]
 
     def _folder(self, kind: str, version: int) -> str:
         return f"{self.path}/{kind}/version={version}"

@@ -1,9 +1,11 @@
 """The jobs that keep state across runs: merging, restating, importing incrementally, and alerting."""
 
+import re
 from datetime import timedelta
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from daybook.history.current import CurrentSales
 from daybook.history.incremental import IncrementalImport
@@ -32,18 +34,70 @@ def test_runs_may_be_merged_twice_and_in_any_order(spark, tmp_path, merge_order)
     }
 
 
-def test_restatement_rewrites_only_the_dates_that_a_run_touches(spark, tmp_path):
-    earlier = [sale("quiet", txn_date=day(-9)), sale("moved", txn_date=day(-5)), sale("dated", txn_date=None)]
-    latest = [sale("moved", txn_date=day(-4)), sale("dated", txn_date=day(-4)), sale("new", txn_date=None)]
-    fact = frame(spark, FACT, earlier + [row | {"run_date": day(1)} for row in latest])
-    rollup = SaleDateRollup(spark, str(tmp_path))
-    rollup.rebuild(frame(spark, FACT, earlier))
-    quiet_files = rollup.totals.read([day(-9)]).inputFiles()
+EARLIER = [sale("quiet", txn_date=day(-9)), sale("moved", txn_date=day(-5)), sale("dated", txn_date=None)]
+AMENDED = [sale("moved", txn_date=day(-4)), sale("dated", txn_date=day(-4)), sale("new", txn_date=None)]
+RESTATED = {(day(-9), 1): 1, (day(-4), 2): 1}
+
+
+@pytest.fixture
+def rollup(spark, tmp_path):
+    built = SaleDateRollup(spark, str(tmp_path))
+    built.rebuild(frame(spark, FACT, EARLIER))
+    return built
+
+
+@pytest.fixture
+def next_run(spark):
+    return frame(spark, FACT, [row | {"run_date": day(1)} for row in AMENDED])
+
+
+def assert_no_stored_row_is_shuffled(plans, folder):
+    """Below ``folder``, scans that feed a join must be bucketed, and none may feed a shuffle directly."""
+    scans = [
+        (plan, *found)
+        for plan in plans
+        for found in re.findall(rf"\((\d+)\) Scan parquet.*\n(?:.+\n)*?(Bucketed: \w+.*\n)?Location: .*{folder}", plan)
+    ]
+    assert any("true" in bucketed for *_, bucketed in scans)
+    for plan, number, bucketed in scans:
+        passing = r"(?:.*- (?:Project|Filter|Sort|WindowGroupLimit) .*\n)*"
+        assert bucketed and not re.search(rf"Exchange .*\n{passing}.*Scan parquet.* \({number}\)\n", plan)
+
+
+def test_a_merge_does_not_shuffle_the_stored_sales(spark, tmp_path, next_run, plans):
+    sales = CurrentSales(spark, str(tmp_path / "current"))
+    sales.start_from(frame(spark, FACT, EARLIER))
     for _ in range(2):
-        assert rollup.apply_run(fact, day(1)) == [day(-5), day(-4)]
-        assert bag(rollup.totals.read(), "txn_date", "total_units") == {(day(-9), 1): 1, (day(-4), 2): 1}
+        sales.merge(next_run)
+    assert bag(sales.read(), "outcome") == {"kept": 1, "updated": 2, "inserted": 1}
+    assert_no_stored_row_is_shuffled(plans, "/current/")
+    assert not [table for table in spark.catalog.listTables() if "buckets" in table.name]
+
+
+def test_restatement_rewrites_only_the_dates_that_a_run_touches(spark, tmp_path, rollup, next_run, plans):
+    quiet_files = list(tmp_path.glob(f"by_sale_date/txn_date={day(-9)}/*"))
+    assert set(bag(rollup.apply_run(next_run))) == {day(-5), day(-4)}
+    assert bag(rollup.totals(), "txn_date", "total_units") == RESTATED
+    assert quiet_files and all(path.exists() for path in quiet_files)
+
+    for again in (next_run, frame(spark, FACT, EARLIER)):
+        rollup.apply_run(again)
+    assert bag(rollup.totals(), "txn_date", "total_units") == RESTATED
     assert bag(rollup.undated(), "txn_id") == {"new": 1}
-    assert rollup.totals.read([day(-9)]).inputFiles() == quiet_files
+    assert_no_stored_row_is_shuffled(plans, "/sales/")
+
+
+def test_a_stopped_restatement_is_repaired_by_the_next(rollup, next_run, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(rollup, "_replace", Mock(side_effect=OSError("the storage is down")))
+        rollup.apply_run(next_run)
+    rollup.apply_run(next_run)
+    assert bag(rollup.totals(), "txn_date", "total_units") == RESTATED
+
+
+def test_a_sale_dated_in_a_mistyped_year_gets_its_row(rollup, next_run):
+    rollup.apply_run(next_run.where("txn_id = 'new'").withColumn("txn_date", F.expr("make_date(20250, 3, 17)")))
+    assert bag(rollup.totals(), F.year("txn_date")) == {2025: 2, 20250: 1}
 
 
 def test_mark_moves_only_after_the_rows_are_landed(spark, tmp_path, monkeypatch):
