@@ -1,5 +1,6 @@
 """Tables with one partition per date, in which a run replaces its dates and no others."""
 
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Mapping, Sequence
 from datetime import date
@@ -8,9 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from daybook.days import on_dates
-from daybook.runtime import conform, core_count, empty_frame, estimated_bytes
+from daybook.days import dates_in, on_dates
+from daybook.runtime import conform, core_count, empty_frame, estimated_bytes, materialize
 from daybook.storage import folders
+from daybook.storage.swaps import UNFINISHED, unfinished_swaps
 
 # Up to this size one task can write all rows, so it does not matter how they fall on the dates.
 SMALL_WRITE_BYTES = 32 * 1024**2
@@ -113,10 +115,14 @@ class DatedFolder(DatePartitioned):
 
     def folder_of(self, day: date) -> str:
         """The folder that holds one date."""
-        return f"{self.path}/{self.date_column}={day.isoformat()}"
+        return f"{self.path}/{self.partition_of(day)}"
+
+    def partition_of(self, day: date) -> str:
+        """The name of that folder."""
+        return f"{self.date_column}={day.isoformat()}"
 
     def dates(self) -> set[date]:
-        names = folders.child_names(self.spark, self.path)
+        names = _settled_children(self.spark, self.path)
         return {_date_of(name) for name in names if name.startswith(f"{self.date_column}=")}
 
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
@@ -139,33 +145,26 @@ class DatedFolder(DatePartitioned):
 class DatedTable(DatePartitioned):
     """A Parquet catalog table partitioned by the last column of its schema."""
 
-    _DYNAMIC = "'partitionOverwriteMode' = 'dynamic'"
-
     def __init__(self, spark: SparkSession, name: str, schema: StructType):
         super().__init__(spark, schema, date_column=schema.names[-1])
         self.name = name
 
     def create(self, location: str | None = None, layout: str = "") -> None:
-        """Create the table if it is absent, adopting any partitions that lie at ``location``.
+        """Create the table, adopting any partitions that lie at ``location``.
 
         The overwrite mode is an option of the table, so no session setting can turn the load of one
-        date into the loss of all others. A table that lacks the option is refused for that reason.
+        date into the loss of all others.
         """
-        if self.spark.catalog.tableExists(self.name):
-            definition = self.spark.sql(f"SHOW CREATE TABLE {self.name}").first()[0]
-            if self._DYNAMIC.lower() not in definition.lower():
-                raise ValueError(f"{self.name} exists without the option {self._DYNAMIC}")
-            return
         statement = (
             f"CREATE TABLE IF NOT EXISTS {self.name} ({self.schema.toDDL()}) USING parquet "
-            f"OPTIONS ({self._DYNAMIC}) PARTITIONED BY ({self.date_column}) {layout}"
+            f"OPTIONS ('partitionOverwriteMode' = 'dynamic') PARTITIONED BY ({self.date_column}) {layout}"
         )
         if location is None:
             self.spark.sql(statement)
             return
         folders.create(self.spark, location)
         self.spark.sql(statement + " LOCATION {path}", path=location)
-        if folders.child_names(self.spark, location):
+        if _settled_children(self.spark, location):
             self.spark.catalog.recoverPartitions(self.name)
 
     def dates(self) -> set[date]:
@@ -180,11 +179,68 @@ class DatedTable(DatePartitioned):
         rows.write.insertInto(self.name, overwrite=True)
 
     def _empty(self, day: date) -> None:
-        nulls = ", ".join("NULL" for _ in self.schema.names[:-1])
-        self.spark.sql(
-            f"INSERT OVERWRITE {self.name} PARTITION ({self.date_column} = DATE'{day}') "
-            f"SELECT {nulls} LIMIT 0"
-        )
+        self._put(day, empty_frame(self.spark, self.schema))
+
+    def _put(self, day: date, rows: DataFrame) -> None:
+        """Replace one partition with ``rows``, whatever the overwrite mode."""
+        columns = ", ".join(self.schema.names[:-1])
+        target = f"{self.name} PARTITION ({self.date_column} = '{day}') ({columns})"
+        self.spark.sql(f"INSERT OVERWRITE {target} SELECT {columns} FROM {{rows}}", rows=rows)
+
+
+class AdoptedTable(DatedTable):
+    """A table made elsewhere, with the same column names but perhaps other types and text for a date.
+
+    It lacks the overwrite option, so each date is replaced by a statement that names its partition.
+    """
+
+    def dates(self) -> set[date]:
+        partitions = self.spark.sql(f"SHOW PARTITIONS {self.name}")
+        days = partitions.select(F.substring_index("partition", "=", -1).try_cast("date")).dropna()
+        return {row[0] for row in days.collect()}
+
+    def read(self, dates: Collection[date] | None = None) -> DataFrame:
+        typed = self.spark.table(self.name).withColumn(self.date_column, F.col(self.date_column).try_cast("date"))
+        rows = conform(typed, self.schema)
+        return rows if dates is None else rows.where(on_dates(dates, self.date_column))
+
+    def _overwrite(self, rows: DataFrame) -> None:
+        staged = materialize(rows, "staged_load", partition_by=[self.date_column])
+        for day in dates_in(staged, column=self.date_column):
+            self._put(day, staged.where(F.col(self.date_column) == day))
+
+
+def open_table(
+    spark: SparkSession, name: str, schema: StructType, location: str | None = None, layout: str = ""
+) -> DatedTable:
+    """The catalog's table of this name, whoever made it; it is created at ``location`` if absent."""
+    if not spark.catalog.tableExists(name):
+        table = DatedTable(spark, name, schema)
+        table.create(location, layout)
+        return table
+    facts = table_facts(spark, name)
+    if [column.lower() for column in facts.get("partition_columns", ())] != schema.names[-1:]:
+        raise ValueError(f"{name} is not partitioned by {schema.names[-1]} alone")
+    for swap in unfinished_swaps(spark, facts["location"]):
+        swap.finish()
+    options = {key.lower(): value.lower() for key, value in facts.get("storage_properties", {}).items()}
+    kind = DatedTable if options.get("partitionoverwritemode") == "dynamic" else AdoptedTable
+    return kind(spark, name, schema)
+
+
+def table_facts(spark: SparkSession, name: str) -> dict:
+    """What the catalog knows of a table, such as its ``location`` and ``partition_columns``."""
+    return json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0])
+
+
+def _settled_children(spark: SparkSession, path: str) -> list[str]:
+    """The names in a table's folder, once no exchange of partitions is half done."""
+    names = folders.child_names(spark, path)
+    if UNFINISHED in names and (swaps := unfinished_swaps(spark, path)):
+        for swap in swaps:
+            swap.finish()
+        return folders.child_names(spark, path)
+    return names
 
 
 def _date_of(partition: str) -> date:

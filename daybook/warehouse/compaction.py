@@ -1,4 +1,4 @@
-"""Rewriting the many small files of a date-partitioned catalog table as few large ones."""
+"""Rewriting the many small files of a dated folder or table as few large ones."""
 
 import math
 from datetime import date
@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from daybook.days import on_dates
 from daybook.functions.hashes import row_hash
-from daybook.runtime import concurrently, core_count, small_frame, unique_name
-from daybook.schemas import DATE, INT, declare
-from daybook.storage import folders
-from daybook.storage.dated import DatedFolder
+from daybook.runtime import concurrently, core_count, small_frame
+from daybook.schemas import DATE, INT, LONG, declare
+from daybook.storage.dated import DatedFolder, table_facts
+from daybook.storage.swaps import Swap, unfinished_swaps
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
@@ -27,35 +27,44 @@ def file_inventory(rows: DataFrame, date_column: str) -> DataFrame:
     return files.groupBy(date_column).agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
 
 
-def compact(
-    spark: SparkSession,
-    table: str,
-    folder: str,
-    date_column: str = "run_date",
-    target_bytes: int = TARGET_FILE_BYTES,
-) -> DataFrame:
+def compact(folder: DatedFolder, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Compact the dates that have more files than their size needs.
 
-    The new files go to a new place inside ``folder``. Once a date's rows there prove equal to the
-    table's, one catalog update points its partition at them. So wherever the job stops, a reader
-    sees each date's old files or its new ones, and the next run does the rest. The retired files
-    stay for running readers, until retention rules remove them. Do not load the table meanwhile.
+    The new files are staged inside the folder. Once a date's rows there prove equal to the live ones, the
+    two folders change places, so the result needs no catalog to last. If the job stops in between, the next
+    reader finishes that date and the next run does the rest. The old files stay under ``_retired``, for
+    retention rules to remove. Do not load the folder meanwhile.
 
     Returns each date's former ``files`` and ``bytes``, and whether it was ``compacted``.
     """
-    rows = spark.table(table)
-    inventory = file_inventory(rows, date_column)
-    found = inventory.collect()
+    spark, column = folder.spark, folder.date_column
+    for stopped in unfinished_swaps(spark, folder.path):
+        stopped.retire()
+    rows = folder.read()
+    found = file_inventory(rows, column).collect() if folder.dates() else []
     needed = {day: math.ceil(size / target_bytes) for day, _, size in found}
     crowded = {day: needed[day] for day, files, _ in found if files > needed[day]}
     if crowded:
-        old = rows.where(on_dates(crowded, date_column))
-        path = folders.qualified(spark, f"{folder}/{unique_name('compacted')}")
-        new = DatedFolder(spark, path, rows.schema, date_column)
-        new.replace(_deal_into_files(old, date_column, crowded), crowded, cluster=False)
-        _switch_verified(table, old, new)
-    report = small_frame(spark, found, inventory.schema)
-    return report.withColumn("compacted", on_dates(crowded, date_column))
+        old, swap = rows.where(on_dates(crowded, column)), Swap(spark, folder.path)
+        new = DatedFolder(spark, swap.staging, folder.schema, column)
+        new.replace(_deal_into_files(old, column, crowded), crowded, cluster=False)
+        _exchange_verified(swap, old, new)
+    report = small_frame(spark, found, declare(**{column: DATE}, files=LONG, bytes=LONG))
+    return report.withColumn("compacted", on_dates(crowded, column))
+
+
+def compact_table(spark: SparkSession, table: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Compact the folder of a Parquet catalog table that is partitioned by one date and has no buckets."""
+    facts = table_facts(spark, table)
+    is_parquet = "parquet" in f"{facts.get('provider')} {facts.get('serde_library')}".lower()
+    if not is_parquet or facts.get("num_buckets") or len(facts.get("partition_columns", ())) != 1:
+        raise ValueError(f"{table} is not a Parquet table without buckets that is partitioned by date alone")
+    (column,) = facts["partition_columns"]
+    schema = declare(spark.table(table).drop(column).schema, **{column: DATE})
+    try:
+        return compact(DatedFolder(spark, facts["location"], schema, column), target_bytes)
+    finally:
+        spark.catalog.refreshTable(table)
 
 
 def _deal_into_files(rows: DataFrame, date_column: str, files: dict[date, int]) -> DataFrame:
@@ -72,19 +81,15 @@ def _deal_into_files(rows: DataFrame, date_column: str, files: dict[date, int])
     )
 
 
-def _switch_verified(table: str, old: DataFrame, new: DatedFolder) -> None:
-    """Point each partition of ``table`` at its new files, if these hold exactly the old rows."""
+def _exchange_verified(swap: Swap, old: DataFrame, new: DatedFolder) -> None:
+    """Exchange each date's folder for its new one, if that holds exactly the old rows."""
     column = new.date_column
     expected, found = concurrently(partial(_fingerprints, rows, column) for rows in (old, new.read()))
     differing = sorted(day for day in expected if expected[day] != found.get(day))
-
-    def switch(day: date) -> None:
-        partition = f"PARTITION ({column} = '{day.isoformat()}')"
-        new.spark.sql(f"ALTER TABLE {table} {partition} SET LOCATION {{to}}", to=new.folder_of(day))
-
-    concurrently(partial(switch, day) for day in expected if day not in differing)
+    concurrently(partial(swap.exchange, new.partition_of(day)) for day in expected if day not in differing)
+    swap.retire()
     if differing:
-        raise CompactionMismatch(f"{table} keeps its files for {', '.join(map(str, differing))}")
+        raise CompactionMismatch(f"the old files stay in use for {', '.join(map(str, differing))}")
 
 
 def _fingerprints(rows: DataFrame, date_column: str) -> dict[date, tuple]:

@@ -17,14 +17,19 @@ from daybook.days import dates_in, on_dates
 from daybook.operators.rollups import MEASURES, coarsen, daily_totals
 from daybook.runtime import concurrently, persisted, scratch_folder, unique_name
 from daybook.storage import folders
-from daybook.storage.dated import DatedTable, DatePartitioned
+from daybook.storage.dated import DatedTable, DatePartitioned, open_table
+
+# Quoted text and hints are matched only so that nothing inside them is taken for a comment.
+_COMMENT = re.compile(r"""('(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`|/\*\+.*?\*/)|--[^\n]*|/\*.*?\*/""", re.S)
+_EXPLAIN = re.compile(r"(?:EXPLAIN\s+(?:(?:EXTENDED|CODEGEN|COST|FORMATTED)\s+)?)?", re.I)
+_INSPECTION = re.compile(r"(?:DESC|DESCRIBE|SHOW)\s", re.I)
 
 
 class Warehouse:
     """A database with ``sales_by_region`` and ``sales_by_region_product``, created if absent.
 
     With a ``location`` the tables are external, and are found again there by a session that has no
-    lasting catalog. Without one the catalog manages them.
+    lasting catalog. Without one the catalog manages them. Tables that exist already are used as they are.
     """
 
     def __init__(self, spark: SparkSession, database: str, location: str | None = None):
@@ -57,20 +62,25 @@ class Warehouse:
 
     def dated_table(self, name: str, schema: StructType, layout: str = "") -> DatedTable:
         """A date-partitioned table in this warehouse, created if absent."""
-        table = DatedTable(self.spark, self.name_of(name), schema)
-        table.create(self.location_of(name), layout)
-        return table
+        return open_table(self.spark, self.name_of(name), schema, self.location_of(name), layout)
 
     def sql(self, query: str, **parameters: object) -> DataFrame:
         """Answer an analyst's query, in which ``:name`` stands for a parameter.
 
         The two tables go by their bare names. The text becomes a subquery, so a statement that
         would change data does not parse, and the session's current database stays as it is.
+        ``EXPLAIN``, ``DESCRIBE`` and ``SHOW`` change nothing and are passed on.
         """
-        names = (table.name for table in self.tables)
-        bindings = ", ".join(f"{name.rpartition('.')[2]} AS (TABLE {name})" for name in names)
-        body = query.strip().removesuffix(";")
-        return self.spark.sql(f"WITH {bindings} SELECT * FROM (\n{body}\n)", args=parameters or None)
+        names = {table.name.rpartition(".")[2]: table.name for table in self.tables}
+        text = _COMMENT.sub(lambda found: found[1] or " ", query).strip().rstrip("; \t\r\n")
+        if _INSPECTION.match(text):
+            bare_name = rf"(?i)(?<=\s)({'|'.join(names)})\b"
+            qualified = re.sub(bare_name, lambda found: names[found[1].lower()], text)
+            return self.spark.sql(re.sub(r"(?i)^SHOW\s+TABLES$", f"SHOW TABLES IN `{self.database}`", qualified))
+        explain = _EXPLAIN.match(text)[0]
+        bindings = ", ".join(f"{bare} AS (TABLE {name})" for bare, name in names.items())
+        statement = f"{explain}WITH {bindings} SELECT * FROM (\n{text.removeprefix(explain)}\n)"
+        return self.spark.sql(statement, args=parameters or None)
 
 
 def fill_from_fact(

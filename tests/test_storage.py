@@ -21,11 +21,15 @@ NOTES = declare(note=TEXT, run_date=DATE)
 BALANCES = declare(account=LONG, balance=LONG)
 
 
-@pytest.fixture(params=["folder", "csv", "table"])
+@pytest.fixture(params=["folder", "csv", "table", "table made elsewhere"])
 def notes(request, spark, tmp_path):
     """A dated store of each kind, with the note ``old`` on three days."""
-    if request.param == "table":
-        store = request.getfixturevalue("warehouse").dated_table("notes", NOTES)
+    if request.param.startswith("table"):
+        warehouse = request.getfixturevalue("warehouse")
+        if request.param != "table":
+            columns = "(note STRING, run_date STRING)"
+            spark.sql(f"CREATE TABLE {warehouse.name_of('notes')} {columns} USING parquet PARTITIONED BY (run_date)")
+        store = warehouse.dated_table("notes", NOTES)
     else:
         kind = CsvFolder if request.param == "csv" else DatedFolder
         store = kind(spark, str(tmp_path / "my notes"), NOTES)
@@ -68,8 +72,8 @@ def test_large_date_is_written_by_several_tasks(spark, tmp_path, set_conf, monke
 
 def test_table_that_would_lose_other_dates_is_refused(spark, warehouse):
     name = warehouse.name_of("notes")
-    spark.sql(f"CREATE TABLE {name} (note STRING, run_date DATE) USING parquet PARTITIONED BY (run_date)")
-    with pytest.raises(ValueError, match="partitionOverwriteMode"):
+    spark.sql(f"CREATE TABLE {name} (note STRING, run_date DATE) USING parquet")
+    with pytest.raises(ValueError, match="not partitioned by run_date"):
         warehouse.dated_table("notes", NOTES)
 
 
@@ -83,8 +87,9 @@ def test_csv_export_reads_back_exactly(spark, lake, odd_dir, tmp_path):
     assert first_file.read_text(encoding="utf-8").startswith(",".join(ORDERS.source_columns) + "\n")
 
 
-def test_upserts_replace_by_key_across_a_new_snapshot(spark, tmp_path):
-    table = KeyedFolder(spark, str(tmp_path), BALANCES, ("account",), max_changes=3)
+@pytest.mark.parametrize("bucketed", [False, True])
+def test_upserts_replace_by_key_across_a_new_snapshot(spark, tmp_path, bucketed):
+    table = KeyedFolder(spark, str(tmp_path), BALANCES, ("account",), max_changes=3, bucketed=bucketed)
     expected = {1: 0, 2: 0}
     table.reset(small_frame(spark, list(expected.items()), BALANCES))
     for changes in ({2: 5, 3: 5}, {2: None}, {4: 7}, {1: 8}):
@@ -92,10 +97,12 @@ def test_upserts_replace_by_key_across_a_new_snapshot(spark, tmp_path):
         expected |= changes
         assert bag(table.read()) == dict.fromkeys(expected.items(), 1)
     assert len(list((tmp_path / "snapshots").iterdir())) == 2
+    assert bag(table.lookup(spark.range(3).toDF("account"))) == {(1, 8): 1, (2, None): 1}
 
 
-def test_unfinished_upsert_is_invisible_and_can_be_repeated(spark, tmp_path):
-    table = KeyedFolder(spark, str(tmp_path), BALANCES, ("account",))
+@pytest.mark.parametrize("bucketed", [False, True])
+def test_unfinished_upsert_is_invisible_and_can_be_repeated(spark, tmp_path, bucketed):
+    table = KeyedFolder(spark, str(tmp_path), BALANCES, ("account",), bucketed=bucketed)
     table.reset(small_frame(spark, [(1, 0)], BALANCES))
     change = small_frame(spark, [(1, 5)], BALANCES)
     table.upsert(change)

@@ -8,9 +8,10 @@ from pyspark.errors import ParseException
 
 from daybook.runtime import unique_name
 from daybook.schemas import FACT
+from daybook.storage import folders
 from daybook.warehouse import compaction
 from daybook.warehouse.analyst import best_products_of_season, best_products_to_date, recent_region_revenue
-from daybook.warehouse.compaction import CompactionMismatch, compact, file_inventory
+from daybook.warehouse.compaction import CompactionMismatch, compact, compact_table, file_inventory
 from daybook.warehouse.layouts import bucketed_rollup, copy_flat, date_totals, region_totals
 from daybook.warehouse.tables import Warehouse, fill_from_fact
 from tests.rows import DAY, bag, day, frame, plan_of, sale
@@ -80,7 +81,41 @@ def test_analyst_sql_binds_parameters_and_keeps_its_order(loaded):
     assert [row.total_units for row in loaded.sql(query, as_of=DAY).collect()] == [8, 4, 2, 1]
 
 
-@pytest.mark.parametrize("statement", ["DROP TABLE sales_by_region", "INSERT INTO sales_by_region SELECT 1"])
+def test_analysts_can_explain_and_inspect(loaded):
+    plan = loaded.sql("explain formatted SELECT * FROM sales_by_region WHERE txn_date = :as_of", as_of=DAY)
+    assert "PartitionFilters: [isnotnull(txn_date" in plan.first()[0]
+    assert loaded.sql("SHOW PARTITIONS sales_by_region_product;").count() == len(UNITS_BY_DATE)
+    assert ("total_units", "bigint") in bag(loaded.sql("DESCRIBE sales_by_region"), "col_name", "data_type")
+    assert "sales_by_region" in bag(loaded.sql("SHOW TABLES"), "tableName")
+    assert bag(loaded.sql("/* it's */ SELECT '; -- kept'; -- dropped")) == {"; -- kept": 1}
+
+
+def test_tables_made_elsewhere_are_read_and_loaded_by_name(spark, fact, tmp_path):
+    database = unique_name("test")
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{tmp_path}'")
+    spark.sql(
+        f"CREATE TABLE {database}.sales_by_region (total_units INT, region STRING, total_revenue DOUBLE, "
+        "total_transactions INT, txn_date STRING) USING parquet PARTITIONED BY (txn_date)"
+    )
+    old_rows = ", ".join(f"(1, 'Hills', 2.5, 1, '{when}')" for when in (day(-1), DAY, "unknown"))
+    spark.sql(f"INSERT INTO {database}.sales_by_region VALUES {old_rows}")
+    warehouse = Warehouse(spark, database)
+    fill_from_fact(fact, *warehouse.tables, dates=[day(-7), DAY])
+    assert bag(recent_region_revenue(warehouse, DAY)) == {("Coast", 240.0, 1): 1, ("Hills", 2.5, 2): 1}
+    assert warehouse.by_region.dates() == {day(-7), day(-1), DAY}
+    assert dates_read(warehouse.by_region.read([DAY])) == {DAY}
+    assert type(Warehouse(spark, database).by_region_product) is type(warehouse.by_region_product)
+
+
+@pytest.mark.parametrize(
+    "statement",
+    [
+        "DROP TABLE sales_by_region",
+        "INSERT INTO sales_by_region SELECT 1",
+        "EXPLAIN DROP TABLE sales_by_region",
+        "SHOW TABLES; DROP TABLE sales_by_region",
+    ],
+)
 def test_analyst_sql_cannot_change_data(loaded, statement):
     with pytest.raises(ParseException):
         loaded.sql(statement)
@@ -91,34 +126,51 @@ def test_a_new_catalog_finds_the_loaded_dates_again(spark, location):
     assert Warehouse(spark, unique_name("test"), location).by_region.dates() == set(UNITS_BY_DATE)
 
 
-def test_compaction_rewrites_only_crowded_dates_and_changes_no_row(spark, scattered, tmp_path):
+def test_compaction_rewrites_only_crowded_dates_and_changes_no_row(spark, scattered):
     rows_before = bag(spark.table(scattered))
-    report = compact(spark, scattered, str(tmp_path))
+    report = compact_table(spark, scattered)
     assert bag(report, "run_date", "files", "compacted") == {(day(0), 4, True): 1, (day(1), 1, False): 1}
     assert bag(file_inventory(spark.table(scattered), "run_date"), "files") == {1: 2}
     assert bag(spark.table(scattered)) == rows_before
-    assert bag(compact(spark, scattered, str(tmp_path)), "compacted") == {False: 2}
+    assert bag(compact_table(spark, scattered), "compacted") == {False: 2}
 
 
 def test_compacted_dates_can_still_be_reloaded_and_emptied(spark, warehouse, tmp_path):
     table, dates = warehouse.dated_table("fact", FACT), [day(0), day(1), day(2)]
     rows = frame(spark, FACT, [sale(number, run_date=dates[number % 3]) for number in range(30)])
     table.replace(rows, dates, cluster=False)
-    assert bag(compact(spark, table.name, f"{tmp_path}/compacted"), "compacted") == {True: 3}
+    assert bag(compact_table(spark, table.name), "compacted") == {True: 3}
     table.replace(frame(spark, FACT, [sale("new")]), dates[:2])
     assert bag(table.read(), "run_date") == {day(0): 1, day(2): 10}
+    in_new_catalog = Warehouse(spark, unique_name("test"), f"{tmp_path}/warehouse").dated_table("fact", FACT)
+    assert bag(in_new_catalog.read()) == bag(table.read())
+    assert len(in_new_catalog.read([day(2)]).inputFiles()) == 1
 
 
-def test_date_beyond_the_target_size_keeps_several_files(spark, scattered, tmp_path):
+@pytest.mark.parametrize("renames", [0, 1, 2])
+def test_compaction_that_stops_after_any_rename_loses_and_doubles_nothing(spark, lake, monkeypatch, renames):
+    lake.fact.replace(frame(spark, FACT, list(map(sale, range(9)))).repartition(3), [DAY], cluster=False)
+    before, allowed = bag(lake.fact.read()), iter([folders.move] * renames)
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr(folders, "move", lambda *arguments: next(allowed)(*arguments))
+        compact(lake.fact)
+    assert bag(lake.fact.read()) == before
+
+    lake.fact.replace(frame(spark, FACT, [sale("reloaded")]), [DAY])
+    compact(lake.fact)
+    assert bag(lake.fact.read(), "txn_id") == {"reloaded": 1}
+
+
+def test_date_beyond_the_target_size_keeps_several_files(spark, scattered):
     largest = max(bag(file_inventory(spark.table(scattered), "run_date"), "bytes"))
-    compact(spark, scattered, str(tmp_path), target_bytes=largest // 2 + 1)
+    compact_table(spark, scattered, target_bytes=largest // 2 + 1)
     files = bag(file_inventory(spark.table(scattered), "run_date"), "run_date", "files")
     assert files == {(day(0), 2): 1, (day(1), 1): 1}
 
 
-def test_old_files_stay_in_use_if_the_new_ones_differ(spark, scattered, tmp_path, monkeypatch):
+def test_old_files_stay_in_use_if_the_new_ones_differ(spark, scattered, monkeypatch):
     monkeypatch.setattr(compaction, "_deal_into_files", lambda rows, *_: rows.distinct())
     files_before = sorted(spark.table(scattered).inputFiles())
     with pytest.raises(CompactionMismatch):
-        compact(spark, scattered, str(tmp_path))
+        compact_table(spark, scattered)
     assert sorted(spark.table(scattered).inputFiles()) == files_before
