@@ -14,7 +14,7 @@ from daybook.channels import DROPS, ORDERS
 from daybook.days import date_range, dates_in, parse_run_date
 from daybook.operators.gate import MAX_REJECT_PCT, Gate
 from daybook.operators.screening import DuplicatePolicy
-from daybook.plans.daily import DailyJob, GateFailed, StageNotReady
+from daybook.plans.daily import DailyJob, GateFailed, InputAbsent, StageNotReady
 from daybook.plans.journal import STAGES, Journal
 from daybook.plans.reconcile import reconcile
 from daybook.runtime import persisted
@@ -23,18 +23,23 @@ from daybook.sources.feeds import DatabaseFeed, Feed, InboxFeed
 from daybook.sources.jdbc import Database
 from daybook.storage.exports import export_csv
 from daybook.storage.lake import Lake
-from daybook.warehouse.compaction import compact
+from daybook.warehouse.compaction import compact, compact_table
 from daybook.warehouse.tables import Warehouse
 
 # Exit codes. 1 is a crash, which is worth a retry, and 2 a wrong call.
-OK, WRONG_CALL, GATE_FAILED, NOT_READY, STAGES_DISAGREE = 0, 2, 3, 4, 5
+OK, WRONG_CALL, GATE_FAILED, NOT_READY, STAGES_DISAGREE, INPUT_ABSENT = 0, 2, 3, 4, 5, 6
 
 Command = Callable[[SparkSession, Namespace], int]
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code. A wrong call is refused before Spark starts."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    try:
+        _check_together(options)
+    except ValueError as error:
+        parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("daybook").setLevel(logging.INFO)
     try:
@@ -43,6 +48,19 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return _fail(GATE_FAILED, failure)
     except StageNotReady as failure:
         return _fail(NOT_READY, failure)
+    except InputAbsent as failure:
+        return _fail(INPUT_ABSENT, failure)
+
+
+def _check_together(options: Namespace) -> None:
+    """Raise ``ValueError`` for options that are each well formed but make no sense."""
+    days = _dates(options) if "first" in options else []
+    if "max_reject_pct" in options:
+        Gate(options.max_reject_pct)
+        if options.jdbc_url and len(days) > 1:
+            raise ValueError("a database has no past states, so --jdbc-url goes with one date only")
+    if options.command is _compact and bool(options.zone) != bool(options.lake):
+        raise ValueError("--zone and --lake go together")
 
 
 def _run(spark: SparkSession, options: Namespace) -> int:
@@ -57,7 +75,8 @@ def _stage(spark: SparkSession, options: Namespace) -> int:
 
 def _backfill(spark: SparkSession, options: Namespace) -> int:
     report = _job(spark, options).run_dates(_dates(options), resume=options.resume)
-    return _fail(GATE_FAILED, GateFailed(report)) if report.blocked else OK
+    outcome = _fail(INPUT_ABSENT, InputAbsent(report)) if report.absent else OK
+    return _fail(GATE_FAILED, GateFailed(report)) if report.blocked else outcome
 
 
 def _status(spark: SparkSession, options: Namespace) -> int:
@@ -89,7 +108,12 @@ def _sql(spark: SparkSession, options: Namespace) -> int:
 
 
 def _compact(spark: SparkSession, options: Namespace) -> int:
-    return _deliver(compact(spark, options.table, options.to, options.date_column), options)
+    if options.table:
+        return _deliver(compact_table(spark, _warehouse(spark, options).name_of(options.table)), options)
+    zones = Lake(spark, options.lake).zones
+    if options.zone not in zones:
+        return _fail(WRONG_CALL, f"the zone must be one of {', '.join(zones)}")
+    return _deliver(compact(zones[options.zone]), options)
 
 
 def _query(spark: SparkSession, options: Namespace) -> int:
@@ -102,7 +126,8 @@ def _job(spark: SparkSession, options: Namespace) -> DailyJob:
     if options.jdbc_url:
         feeds.append(DatabaseFeed(Database(options.jdbc_url, options.jdbc_properties), options.jdbc_table))
     gate = Gate(options.max_reject_pct, DuplicatePolicy(options.duplicates))
-    return DailyJob(Lake(spark, options.lake), _warehouse(spark, options), feeds, gate)
+    lake, warehouse = Lake(spark, options.lake), _warehouse(spark, options)
+    return DailyJob(lake, warehouse, feeds, gate, allow_absent=options.allow_absent)
 
 
 def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
@@ -183,10 +208,11 @@ def _parser() -> ArgumentParser:
     sql.add_argument("query")
     sql.add_argument("--as-of", type=_date, default=date.today(), help="the value of :as_of")
 
-    compaction = add("compact", _compact, "merge the small files of a catalog table", _result_options)
-    compaction.add_argument("table")
-    compaction.add_argument("--to", required=True, metavar="FOLDER", help="where the new files go")
-    compaction.add_argument("--date-column", default="run_date")
+    compaction = add("compact", _compact, "merge small files", _warehouse_options, _result_options)
+    target = compaction.add_mutually_exclusive_group(required=True)
+    target.add_argument("--table", help="a table of the warehouse, such as sales_by_region")
+    target.add_argument("--zone", help="a zone of the lake, such as fact")
+    compaction.add_argument("--lake", metavar="FOLDER", help="the lake of that zone")
 
     query = add("query", _query, "run a report, check or model", _result_options)
     query.add_argument("function", type=_function, help="such as reports.revenue.sales_cube")
@@ -222,6 +248,7 @@ def _job_options(parser: ArgumentParser) -> None:
     parser.add_argument("--jdbc-table", default="raw_sales")
     parser.add_argument("--jdbc-properties", type=_properties, default={}, metavar="FILE")
     parser.add_argument("--drop-inbox", metavar="FOLDER", help="delivered CSV files, in FOLDER/<date>/")
+    parser.add_argument("--allow-absent", action="store_true", help="take absent input for a day without sales")
     parser.add_argument("--max-reject-pct", type=float, default=MAX_REJECT_PCT)
     policies = [policy.value for policy in DuplicatePolicy]
     parser.add_argument("--duplicates", choices=policies, default=DuplicatePolicy.ONE_PER_KEY.value)

@@ -3,9 +3,11 @@
 import pytest
 
 from daybook import cli
+from daybook.operators.rollups import daily_totals
 from daybook.runtime import unique_name
-from daybook.schemas import ORDER
-from tests.rows import DROP_HEADER, bag, day, frame, order
+from daybook.schemas import FACT, ORDER
+from daybook.storage.dated import DatedFolder
+from tests.rows import DROP_HEADER, bag, day, frame, order, sale
 
 
 @pytest.fixture
@@ -25,6 +27,7 @@ def test_backfill_from_files_to_answers(daybook, spark, lake, warehouse_options,
         f"orders/{day(0)}/part-0": "1,7,Pan,Coast,-2,10.00,17/03/2025,\\N",
         f"drops/{day(0)}/north.csv": f"{DROP_HEADER}\na,7,Pan,Coast,1,2.50,2025-03-17",
         f"orders/{day(1)}/part-0": "2,7,Pan,\\N,1,10.00,18/03/2025,\\N",
+        f"drops/{day(1)}/north.csv": DROP_HEADER,
     }
     for name, text in files.items():
         (tmp_path / name).parent.mkdir(parents=True)
@@ -45,8 +48,8 @@ def test_backfill_from_files_to_answers(daybook, spark, lake, warehouse_options,
     assert daybook("sql", revenue, "--as-of", day(1), *warehouse_options) == cli.OK
     assert "22.50" in capsys.readouterr().out
 
-    table = f"{warehouse_options[1]}.sales_by_region"
-    assert daybook("compact", table, "--date-column", "txn_date", "--to", tmp_path / "compacted") == cli.OK
+    no_files = ["stage", "ingest_csv", day(2), "--lake", lake.root, *warehouse_options, f"@{tmp_path}/feeds"]
+    assert (daybook(*no_files), daybook(*no_files, "--allow-absent")) == (cli.INPUT_ABSENT, cli.OK)
 
     assert daybook("query", "reports.revenue.channel_mix", lake.root, "--output", tmp_path / "mix") == cli.OK
     assert bag(spark.read.parquet(f"{tmp_path}/mix"), "mysql_revenue", "csv_revenue") == {(20.0, 2.5): 1}
@@ -56,6 +59,21 @@ def test_backfill_from_files_to_answers(daybook, spark, lake, warehouse_options,
     assert "null_required_field" in exported.read_text()
 
 
+def test_compaction_leaves_one_file_in_the_lake_and_in_the_warehouse(daybook, spark, lake, tmp_path):
+    sales = frame(spark, FACT, [sale(number, region=f"region {number}") for number in range(12)])
+    table = DatedFolder(spark, f"{tmp_path}/warehouse/sales_by_region", lake.by_region.schema, "txn_date")
+    targets = {
+        lake.fact: (sales, ["--zone", "fact", "--lake", lake.root]),
+        table: (daily_totals(sales, "region"), ["--table", "sales_by_region", "--warehouse", tmp_path / "warehouse"]),
+    }
+    for folder, (rows, options) in targets.items():
+        folder.replace(rows.repartition(3), [day(0)], cluster=False)
+        before = bag(folder.read())
+        assert len(folder.read().inputFiles()) == 3
+        assert daybook("compact", *options, "--database", unique_name("test")) == cli.OK
+        assert (len(folder.read().inputFiles()), bag(folder.read())) == (1, before)
+
+
 def test_stages_run_one_by_one_from_a_database(daybook, spark, lake, warehouse_options, tmp_path):
     url = f"jdbc:derby:memory:{unique_name('orders')};create=true"
     # The login is made up for the test. Each user sees only their own tables.
@@ -72,7 +90,16 @@ def test_stages_run_one_by_one_from_a_database(daybook, spark, lake, warehouse_o
 
 @pytest.mark.parametrize(
     "arguments",
-    ["run --lake lake", "run 2025-13-01 --lake lake", "stage print 2025-03-17 --lake lake", "query no data"],
+    [
+        "run --lake lake",
+        "run 2025-13-01 --lake lake",
+        "run 2025-03-17 --lake lake --max-reject-pct 200",
+        "stage print 2025-03-17 --lake lake",
+        "status 2025-03-18 2025-03-17 --lake lake",
+        "backfill 2025-03-17 2025-03-18 --lake lake --jdbc-url jdbc:derby:memory:none",
+        "compact --zone fact",
+        "query no data",
+    ],
 )
 def test_wrong_call_ends_before_spark_starts(arguments):
     with pytest.raises(SystemExit) as stop:
