@@ -113,6 +113,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal out ``rows`` that are few enough for a single task to read, before costly work on each."""
+    is_one_split = estimated_bytes(rows) <= rows.sparkSession._jconf.filesMaxPartitionBytes()
+    return rows.repartition(core_count(rows.sparkSession)) if is_one_split else rows
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack ``parts`` by column name; a column that a part lacks is null there."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), parts)
