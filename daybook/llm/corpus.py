@@ -10,12 +10,15 @@ that share only the id, or have none, are different documents.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from daybook.runtime import on_all_cores
+
 KEY_TYPE = "struct<unnumbered: boolean, id: long, digest: long>"
 
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
     """One of a data folder's tables ``documents``, ``pages``, ``benchmark`` and ``labels``."""
-    return spark.read.parquet(f"{data_dir}/{table}.parquet")
+    rows = spark.read.parquet(f"{data_dir}/{table}.parquet")
+    return on_all_cores(rows) if table in ("documents", "pages") else rows
 
 
 def text_or_empty(column: str = "text") -> Column:

@@ -62,7 +62,8 @@ def test_no_documents_give_no_rows(spark):
     assert clean_documents(corpus(spark, [])).collect() == []
 
 
-def test_verdicts_follow_the_labels_in_one_scan_without_python(spark, medium_dir):
+def test_verdicts_follow_the_labels_in_one_scan_without_python(spark, medium_dir, set_conf):
+    set_conf("spark.sql.files.maxPartitionBytes", "1m")
     verdicts = quality_verdicts(spark, medium_dir)
     assert not re.search("Python|Arrow|Exchange", verdicts._jdf.queryExecution().executedPlan().toString())
     rows = verdicts.join(read_corpus(spark, medium_dir, "labels"), "doc_id").toPandas()
