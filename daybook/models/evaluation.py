@@ -12,6 +12,10 @@ log = logging.getLogger(__name__)
 _RESULT = declare(measure=TEXT, model=DOUBLE, baseline=DOUBLE)
 
 
+class NotConverged(ArithmeticError):
+    """A fit was still improving when it ran out of steps, so there is no model to trust."""
+
+
 def report(spark: SparkSession, model_path: str, **measures: tuple[float | None, float | None]) -> None:
     """Log each measure's pair of model and baseline figure, and write it to ``<model>/evaluation``."""
     records = [

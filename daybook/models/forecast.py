@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.days import dates_in, on_dates
@@ -13,18 +13,18 @@ from daybook.schemas import DATE, DOUBLE, INT, TEXT, declare
 from daybook.sources.tables import read_history
 
 TEST_DAYS = 28
-LEVEL_DAYS = 56
-PATTERN_DAYS = 364
+HALF_LIFE_DAYS = 21
+BASELINE_DAYS = 56
 
-_PARAMETERS = declare(region=TEXT, weekday=INT, level=DOUBLE, factor=DOUBLE, weekday_mean=DOUBLE)
+_PARAMETERS = declare(region=TEXT, weekday=INT, forecast=DOUBLE, baseline=DOUBLE)
 
 
 class RevenueForecast:
     """A stored model that averages two estimates, which err in different ways.
 
-    One is the region's mean on that weekday in the last eight weeks: unbiased, but thrown by one
-    doubled load or slipped price. The other is the region's median level in those weeks times a
-    weekday factor learnt from a year of all regions: steady, but blind to a region's own rhythm.
+    One is the region's mean on that weekday: unbiased, but thrown by one doubled load or slipped price.
+    The other is the region's median level times a weekday factor learnt from all regions: steady, but
+    blind to a region's own rhythm. Mean and level use every earlier day, weighted by how recent it is.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -36,43 +36,62 @@ class RevenueForecast:
         fact = fact.where(F.col("run_date") < start)
         daily = materialize(_daily_revenue(fact), "daily_revenue")
         factors = (
-            daily.where(F.col("run_date") >= start - timedelta(PATTERN_DAYS))
-            .groupBy("run_date")
+            daily.groupBy("run_date")
             .agg(F.sum("revenue").cast("double").alias("revenue"))
             .groupBy(F.weekday("run_date").alias("weekday"))
             .agg(F.median("revenue").alias("factor"))
         )
-        recent = dates_in(daily.where(F.col("run_date") >= start - timedelta(LEVEL_DAYS)))
-        revenue = F.coalesce("revenue", F.lit(0))
+        regions, dates = daily.select("region").distinct(), dates_in(daily)
+        revenue = F.coalesce("revenue", F.lit(0)).cast("double")
+        weight = F.pow(0.5, F.datediff(F.lit(max(dates, default=start)), "run_date") / HALF_LIFE_DAYS)
+        # One row per region and run date, so no window below outgrows the calendar.
         series = (
-            daily.select("region")
-            .distinct()
-            .withColumn("run_date", F.explode(F.lit(recent).cast("array<date>")))
+            regions.withColumn("run_date", F.explode(F.lit(dates).cast("array<date>")))
             .join(daily, ["region", "run_date"], "left")
-            .withColumn("weekday", F.weekday("run_date"))
+            .withColumns({"weekday": F.weekday("run_date"), "revenue": revenue, "weight": weight})
             .join(F.broadcast(factors), "weekday")
         )
-        level = F.median(F.try_divide(revenue.cast("double"), "factor")).alias("level")
-        weekdays = series.groupBy("region", "weekday", "factor").agg(
-            F.avg(revenue).cast("double").alias("weekday_mean")
-        )
         parameters = (
-            daily.select("region")
-            .distinct()
-            .withColumn("weekday", F.explode(F.sequence(F.lit(0), F.lit(6))))
-            .join(series.groupBy("region").agg(level), "region", "left")
-            .join(weekdays, ["region", "weekday"], "left")
+            regions.withColumn("weekday", F.explode(F.sequence(F.lit(0), F.lit(6))))
+            .join(_median_levels(series), "region", "left")
+            .join(_weekday_means(series, start), ["region", "weekday"], "left")
+            .fillna(0.0)
+            .withColumn("forecast", (F.col("level") * F.col("factor") + F.col("mean")) / 2)
         )
-        store(parameters.fillna(0.0), f"{self.path}/parameters")
+        store(parameters, f"{self.path}/parameters")
 
     def predict(self, dates: list[date]) -> DataFrame:
-        """Each known region's ``forecast`` for each date, with the plain ``weekday_mean`` beside it."""
+        """Each known region's ``forecast`` for each date, with the plain ``baseline`` mean beside it."""
         days = small_frame(self.spark, [(d, d.weekday()) for d in dates], declare(run_date=DATE, weekday=INT))
         parameters = self.spark.read.schema(_PARAMETERS).parquet(f"{self.path}/parameters")
-        forecast = (F.col("level") * F.col("factor") + F.col("weekday_mean")) / 2
-        return parameters.join(F.broadcast(days), "weekday").select(
-            "region", "run_date", forecast.alias("forecast"), "weekday_mean"
-        )
+        return parameters.join(F.broadcast(days), "weekday").drop("weekday")
+
+
+def _median_levels(series: DataFrame) -> DataFrame:
+    """Each region's weighted median of its revenue without the weekday's factor."""
+    rising = Window.partitionBy("region").orderBy("level", "run_date")
+    all_days = rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        series.withColumn("level", F.try_divide("revenue", "factor"))
+        .dropna(subset="level")
+        .withColumn("is_upper_half", 2 * F.sum("weight").over(rising) >= F.sum("weight").over(all_days))
+        .where("is_upper_half")
+        .groupBy("region")
+        .agg(F.min("level").alias("level"))
+    )
+
+
+def _weekday_means(series: DataFrame, start: date) -> DataFrame:
+    """The weighted ``mean`` and the ``baseline`` mean, summed in date order to be the same on every run."""
+    in_order = Window.partitionBy("region", "weekday").orderBy("run_date")
+    all_days = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    weighted = F.sum(F.col("weight") * F.col("revenue")).over(all_days)
+    recent = F.when(F.col("run_date") >= start - timedelta(BASELINE_DAYS), F.col("revenue"))
+    return series.select(
+        *("region", "weekday", "factor"),
+        F.try_divide(weighted, F.sum("weight").over(all_days)).alias("mean"),
+        F.avg(recent).over(all_days).alias("baseline"),
+    ).distinct()
 
 
 def _daily_revenue(fact: DataFrame) -> DataFrame:
@@ -92,6 +111,6 @@ def region_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     compared = model.predict(test_dates).join(outcomes, ["region", "run_date"], "left")
     actual = F.coalesce("revenue", F.lit(0)).cast("double")
     compared = store(compared.withColumn("actual", actual), f"{model.path}/test_forecasts")
-    errors = (F.sum(F.abs(F.col(name) - F.col("actual"))) for name in ("forecast", "weekday_mean"))
+    errors = (F.sum(F.abs(F.col(name) - F.col("actual"))) for name in ("forecast", "baseline"))
     report(spark, model.path, absolute_error=compared.agg(*errors).first())
     return compared.select("region", "run_date", "actual", "forecast")

@@ -1,24 +1,25 @@
-"""New products for each customer, from what others with the same favourites buy."""
+"""New products for each customer, from what customers of the same taste buy."""
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.days import latest_run_date
-from daybook.models.evaluation import report
+from daybook.models.evaluation import NotConverged, report
 from daybook.operators.ranking import number_rows, top_rows
 from daybook.operators.skew import salted_join
-from daybook.runtime import concurrently, materialize, scratch_folder, store, union_all
+from daybook.runtime import concurrently, materialize, scratch_folder, store
 from daybook.sources.tables import read_history
 
 TEST_DAYS = 28
-FAVOURITES = 3
-SUGGESTIONS = 20
-# As if every favourite had this much more evidence, so that one with few fans has little say.
-_SHRINKAGE = 20
-# Decimal sums are exact, so the order of the rows cannot change a pick.
-_WEIGHT = "decimal(8,7)"
+MAX_STEPS = 100
+# Fitting ends when a step adds less than this to the mean log-likelihood of a purchase.
+TOLERANCE = 0.002
+# The share of any group's purchases that is put down to what everybody buys.
+_COMMON_SHARE = 0.3
+# Weights and logarithms are whole multiples of one over this, so the order of rows cannot change a sum.
+_UNIT = 1000
 _OWNED = ["customer_id", "product_name"]
 
 
@@ -27,82 +28,104 @@ def purchases_of(fact: DataFrame) -> DataFrame:
     return fact.where(F.isnotnull("customer_id")).groupBy(*_OWNED).count()
 
 
-def _favourites(purchases: DataFrame) -> DataFrame:
-    """What describes a customer: their most bought products, each with its ``share`` among them."""
-    customer = ["customer_id"]
-    by_count = [F.desc("count"), F.xxhash64(*_OWNED)]
-    share = F.col("count") / F.sum("count").over(Window.partitionBy(*customer))
-    return top_rows(purchases, customer, by_count, FAVOURITES, "place").select(
-        *customer, F.col("product_name").alias("favourite"), share.alias("share")
-    )
-
-
 class Recommender:
-    """A stored model: the products that each favourite's fans buy most, and all best sellers.
+    """A stored mixture of ``groups`` tastes, each of which ranks the whole range.
 
-    Every purchase votes once for each of its customer's few favourites, so fitting is linear in the
-    purchases, and customers are never paired with the whole range.
+    Fitting alternates between learning each group's taste from all purchases of its customers, and moving
+    each customer to the group that best explains all of theirs. A step is linear in the purchases; neither
+    products nor customers are ever paired.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, groups: int = 16):
         self.spark = spark
         self.path = path
+        self._groups = range(groups)
 
     def fit(self, purchases: DataFrame) -> None:
-        """Learn from ``purchases``. A vote weighs less the more products its customer has bought."""
-        breadth = purchases.groupBy("customer_id").agg(F.count("*").alias("breadth"))
-        vote = (F.col("share") / F.sqrt("breadth")).cast(_WEIGHT).alias("vote")
-        fans = materialize(_favourites(purchases).join(breadth, "customer_id").select("*", vote), "fans")
-        evidence = fans.groupBy("favourite").agg(
-            F.sum(F.col("vote") * (F.col("breadth") - 1)).cast("double").alias("evidence")
+        """Learn from ``purchases``. Raises ``NotConverged`` if the groups do not settle."""
+        weighted = materialize(_weighted(purchases), "weighted_purchases")
+        buyers = purchases.groupBy("product_name").agg(F.count("*").alias("buyers"))
+        ranked = number_rows(buyers, [], [F.desc("buyers"), "product_name"], "place")
+        sellers = store(ranked, f"{self.path}/best_sellers")
+        # The best sellers seed the groups in turn, each with the customers who buy it most.
+        favourite = F.min(F.struct(-F.col("count"), "place"))["place"]
+        seeded = salted_join(weighted, sellers, ["product_name"], counted_in="buyers").groupBy("customer_id")
+        members = seeded.agg((favourite % len(self._groups)).alias("group"), F.count("*").alias("owned"))
+
+        tastes = store(self._settle(weighted, members), f"{self.path}/tastes")
+        votes = tastes.select("product_name", "buyers", F.posexplode("votes").alias("group", "vote"))
+        rankings = number_rows(votes, ["group"], [F.desc("vote"), F.desc("buyers"), "product_name"], "place")
+        store(rankings.select("group", "place", "product_name"), f"{self.path}/rankings")
+
+    def recommend(self, purchases: DataFrame, count: int) -> DataFrame:
+        """The ``count`` best products of each customer's group that the customer lacks."""
+        members = self._assign(_weighted(purchases), self._stored("tastes"))
+        return _first_lacking(members, self._stored("rankings"), purchases, count)
+
+    def best_sellers(self, purchases: DataFrame, count: int) -> DataFrame:
+        """The ``count`` products with the most buyers that each customer lacks."""
+        everybody = F.lit(0).alias("group")
+        members = purchases.groupBy("customer_id").agg(everybody, F.count("*").alias("owned"))
+        return _first_lacking(members, self._stored("best_sellers").select("*", everybody), purchases, count)
+
+    def _settle(self, weighted: DataFrame, members: DataFrame) -> DataFrame:
+        fit = float("-inf")
+        for _ in range(MAX_STEPS):
+            tastes = self._tastes(weighted, members)
+            members = materialize(self._assign(weighted, tastes), "members")
+            likelihood = F.sum(F.col("likelihood").cast("decimal(20,0)")) / F.sum("weight") / _UNIT
+            earlier, fit = fit, float(members.agg(likelihood).first()[0] or 0)
+            if fit - earlier < TOLERANCE:
+                return tastes
+        raise NotConverged(f"the customer groups still change after {MAX_STEPS} steps")
+
+    def _tastes(self, weighted: DataFrame, members: DataFrame) -> DataFrame:
+        """Each product's ``votes`` in every group, and the logarithms of its ``lifts`` over all groups."""
+        in_groups = (F.sum(F.when(F.col("group") == n, F.col("weight")).otherwise(0)) for n in self._groups)
+        votes = materialize(
+            salted_join(weighted, members.select("customer_id", "group", "owned"), ["customer_id"], counted_in="owned")
+            .groupBy("product_name")
+            .agg(F.array(*in_groups).alias("votes"), F.sum("weight").alias("weight"), F.count("*").alias("buyers")),
+            "votes",
         )
-        votes = (
-            salted_join(purchases, fans, ["customer_id"])
-            .where("favourite != product_name")
-            .groupBy("favourite", "product_name")
-            .agg(F.sum("vote").alias("votes"))
+        sizes = [size or 1 for size in votes.agg(*(F.sum(F.col("votes")[n]) for n in self._groups)).first()]
+
+        def log_lift(vote, size):
+            lift = vote / F.col("weight") * sum(sizes) / size
+            return F.round(_UNIT * F.log(_COMMON_SHARE + (1 - _COMMON_SHARE) * lift)).cast("long")
+
+        return votes.withColumn("lifts", F.zip_with("votes", F.lit(sizes), log_lift))
+
+    def _assign(self, weighted: DataFrame, tastes: DataFrame) -> DataFrame:
+        """Each customer's likeliest ``group``; the first one if none of their products is known."""
+        lifts = tastes.select("product_name", "lifts", "buyers")
+        scores = F.array(*(F.sum(F.col("weight") * F.col("lifts")[n]) for n in self._groups))
+        return (
+            salted_join(weighted, lifts, ["product_name"], "left", counted_in="buyers")
+            .groupBy("customer_id")
+            .agg(scores.alias("scores"), F.sum("weight").alias("weight"), F.count("*").alias("owned"))
+            .withColumn("likelihood", F.array_max("scores"))
+            .withColumn("group", F.coalesce(F.array_position("scores", F.col("likelihood")) - 1, F.lit(0)))
+            .drop("scores")
         )
-        strongest = top_rows(votes, ["favourite"], [F.desc("votes"), "product_name"], SUGGESTIONS, "place")
-        affinity = (F.col("votes") / (F.col("evidence") + _SHRINKAGE)).alias("affinity")
-        suggestions = strongest.join(evidence, "favourite").select("favourite", "product_name", affinity)
 
-        def store_best_sellers() -> None:
-            buyers = purchases.groupBy("product_name").count()
-            ranked = number_rows(buyers, [], [F.desc("count"), "product_name"], "seller_rank")
-            store(ranked.drop("count"), f"{self.path}/best_sellers")
+    def _stored(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.path}/{name}")
 
-        concurrently([lambda: store(suggestions, f"{self.path}/suggestions"), store_best_sellers])
 
-    def best_sellers(self, purchases: DataFrame, count: int) -> DataFrame:
-        """The ``count`` best sellers that each customer lacks, with their ``seller_rank``.
-
-        Someone who owns n products finds them within the first n + ``count`` ranks.
-        """
-        sellers = self.spark.read.parquet(f"{self.path}/best_sellers")
-        ranks = F.sequence(F.lit(1), F.col("count") + count)
-        probes = purchases.groupBy("customer_id").count()
-        probes = probes.select("customer_id", F.explode(ranks).alias("seller_rank"))
-        lacking = salted_join(probes, sellers, ["seller_rank"]).join(purchases, _OWNED, "left_anti")
-        return top_rows(lacking, ["customer_id"], ["seller_rank"], count, "pick_rank")
-
-    def recommend(self, purchases: DataFrame, fallback: DataFrame, count: int) -> DataFrame:
-        """Each customer's ``count`` best new products; the ``best_sellers`` in ``fallback`` fill up."""
-        suggestions = self.spark.read.parquet(f"{self.path}/suggestions")
-        personal = (
-            salted_join(_favourites(purchases), suggestions, ["favourite"])
-            .select(*_OWNED, (F.col("share") * F.col("affinity")).cast(_WEIGHT).alias("score"))
-            .join(purchases, _OWNED, "left_anti")
-        )
-        # Every customer has a few dozen rows at most, so one shuffle serves both the sum and the ranking.
-        candidates = (
-            union_all([personal, fallback])
-            .repartition("customer_id")
-            .groupBy(*_OWNED)
-            .agg(F.sum("score").alias("score"), F.min("seller_rank").alias("seller_rank"))
-        )
-        order = [F.desc_nulls_last("score"), F.asc_nulls_last("seller_rank"), "product_name"]
-        picks = top_rows(candidates, ["customer_id"], order, count, "pick_rank")
-        return picks.select("customer_id", "pick_rank", "product_name")
+def _weighted(purchases: DataFrame) -> DataFrame:
+    """A purchase weighs less the more its customer buys, so that a shared account founds no taste."""
+    totals = purchases.groupBy("customer_id").agg(F.sum("count").alias("bought"), F.count("*").alias("rows"))
+    weight = F.ceil(_UNIT * F.col("count") / F.sqrt("bought")).alias("weight")
+    return salted_join(purchases, totals, ["customer_id"], counted_in="rows").select(*_OWNED, "count", weight)
+
+
+def _first_lacking(members: DataFrame, rankings: DataFrame, purchases: DataFrame, count: int) -> DataFrame:
+    """Someone who owns n products finds ``count`` others within the first n + ``count`` places."""
+    places = F.explode(F.sequence(F.lit(1), F.col("owned") + count)).alias("place")
+    probed = salted_join(members.select("customer_id", "group", places), rankings, ["group", "place"])
+    picks = top_rows(probed.join(purchases, _OWNED, "left_anti"), ["customer_id"], ["place"], count, "pick_rank")
+    return picks.select("customer_id", "pick_rank", "product_name")
 
 
 def product_recommendations(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
@@ -118,7 +141,11 @@ def product_recommendations(spark: SparkSession, data_dir: str, count: int = 5)
         bought = F.isnotnull("count").alias("bought")
         return store(picks.join(later, _OWNED, "left").select(*picks.columns, bought), f"{model.path}/{name}")
 
-    baseline = judged(model.best_sellers(earlier, count), "baseline_picks")
-    picks = judged(model.recommend(earlier, baseline, count), "test_picks")
+    picks, baseline = concurrently(
+        [
+            lambda: judged(model.recommend(earlier, count), "test_picks"),
+            lambda: judged(model.best_sellers(earlier, count), "baseline_picks"),
+        ]
+    )
     report(spark, model.path, hits=(picks.where("bought").count(), baseline.where("bought").count()))
     return picks

@@ -10,14 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.days import latest_run_date
-from daybook.models.evaluation import report
+from daybook.models.evaluation import NotConverged, report
 from daybook.runtime import concurrently, materialize, scratch_folder, small_frame, store
 from daybook.schemas import DOUBLE, TEXT, declare
 from daybook.sources.tables import read_history
 
 HORIZON_DAYS = 30
-# The model learns from how customers behaved in this many horizons before the cutoff.
-TRAINING_HORIZONS = 2
+MAX_STEPS = 500
 _RECENT_DAYS = (30, 90, 180)
 _INTERCEPT = "intercept"
 _WEIGHTS = declare(feature=TEXT, weight=DOUBLE)
@@ -67,7 +66,9 @@ class RepeatPurchaseModel:
         examples = VectorAssembler(inputCols=list(features), outputCol="features").transform(
             snapshots.withColumns({**features, "label": F.col("came_back").cast("double")})
         )
-        fitted = LogisticRegression(regParam=0.002, maxIter=15).fit(examples)
+        fitted = LogisticRegression(regParam=0.002, maxIter=MAX_STEPS, tol=1e-7).fit(examples)
+        if fitted.summary.totalIterations >= MAX_STEPS:
+            raise NotConverged(f"the weights still change after {MAX_STEPS} steps")
         weights = zip([_INTERCEPT, *features], [fitted.intercept, *fitted.coefficients], strict=True)
         # The last digits depend on the order in which tasks finish.
         return cls({name: round(float(weight), 4) for name, weight in weights})
@@ -107,11 +108,15 @@ def _evaluate(scored: DataFrame, path: str) -> None:
     report(scored.sparkSession, path, area_under_roc=areas, mean_squared_error=errors)
 
 
-def repeat_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit on what was known 30 days before the latest run, and set each chance beside the outcome."""
+def repeat_purchase_model(spark: SparkSession, data_dir: str, training_horizons: int = 2) -> DataFrame:
+    """Fit on what was known 30 days before the latest run, and set each chance beside the outcome.
+
+    The labelled examples are all customers as they stood before each of the last ``training_horizons``
+    stretches of 30 days. Their features cover the whole history up to then.
+    """
     history = read_history(spark, data_dir)
     cutoff = latest_run_date(history) - timedelta(HORIZON_DAYS)
-    dates = [cutoff - timedelta(HORIZON_DAYS * back) for back in range(TRAINING_HORIZONS + 1)]
+    dates = [cutoff - timedelta(HORIZON_DAYS * back) for back in range(training_horizons + 1)]
     snapshots = materialize(customer_snapshots(history, dates), "snapshots")
     model = RepeatPurchaseModel.fit(snapshots.where(F.col("as_of") < cutoff))
     path = scratch_folder(spark, "repeat_purchase")

@@ -5,6 +5,7 @@ groups nor give the same segments for the same rows in other partitions. Startin
 by revenue also guarantees a result at least as tight as that usual rule of thumb.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -14,6 +15,7 @@ from pyspark.sql.types import ArrayType
 
 from daybook.days import latest_run_date
 from daybook.functions.money import sale_value, sum_or_zero
+from daybook.models.evaluation import NotConverged
 from daybook.operators.ranking import number_rows
 from daybook.runtime import materialize, scratch_folder, small_frame, store
 from daybook.schemas import DOUBLE, declare
@@ -21,9 +23,9 @@ from daybook.sources.tables import read_history
 
 FEATURES = ("recency_days", "frequency", "revenue")
 _AXES = tuple(f"scaled_{name}" for name in FEATURES)
-MAX_STEPS = 200
-# Fitting ends when no more than this share of customers is nearer to another segment's mean.
-MISPLACED_SHARE = 0.02
+MAX_STEPS = 1000
+# Fitting ends when no centre moves by more than this many standard deviations.
+TOLERANCE = 1e-5
 # Means are cut to these decimals, so that the order of summation cannot change a segment.
 _DECIMALS = 10
 
@@ -55,7 +57,7 @@ class SegmentModel:
 
     @classmethod
     def fit(cls, profiles: DataFrame, segments: int = 5) -> "SegmentModel":
-        """Learn the scaling and the centres from customer ``profiles``."""
+        """Learn the scaling and the centres from customer ``profiles``. May raise ``NotConverged``."""
         customers, means, deviations = profiles.agg(
             F.count("*"), _each(F.avg, _logarithms()), _each(F.stddev_pop, _logarithms())
         ).first()
@@ -67,7 +69,7 @@ class SegmentModel:
         by_revenue = number_rows(points, [], ["revenue", "customer_id"], "place")
         groups = by_revenue.groupBy(F.expr(f"(place - 1) * {segments} DIV {customers}"))
         starts = [centre for _, centre in sorted(groups.agg(_each(F.avg, _AXES)).collect())]
-        return replace(model, centres=_settle(points, starts, segments, MISPLACED_SHARE * customers))
+        return replace(model, centres=_settle(points, starts, segments))
 
     def assign(self, profiles: DataFrame) -> DataFrame:
         """Add the number of the nearest centre as ``segment``."""
@@ -87,23 +89,20 @@ class SegmentModel:
         return profiles.withColumns({axis: (value - mean) * scale for axis, value, mean, scale in scaling})
 
 
-def _settle(points: DataFrame, centres: list[Point], segments: int, tolerated: float) -> list[Point]:
-    """Move the centres to their segments' means until few enough points change segment.
+def _settle(points: DataFrame, centres: list[Point], segments: int) -> list[Point]:
+    """Move the centres to their segments' means until they stand still.
 
     A segment that falls empty starts again at the point that fits worst.
     """
-    previous = None
     for _ in range(MAX_STEPS):
-        moved = F.count_if(F.col("segment") != _nearest(previous or centres)).alias("moved")
-        assigned = points.withColumn("segment", _nearest(centres)).groupBy("segment")
-        used = sorted(assigned.agg(_each(F.avg, _AXES).alias("mean"), moved).collect())
-        if previous and sum(segment.moved for segment in used) <= tolerated:
-            return previous
-        means = [segment.mean for segment in used]
-        refill = _worst_fit(points, means) if len(means) < segments else []
-        previous = centres if len(means) == len(centres) and not refill else None
-        centres = means + refill
-    return centres
+        assigned = points.groupBy(_nearest(centres))
+        means = [mean for _, mean in sorted(assigned.agg(_each(F.avg, _AXES)).collect())]
+        if len(means) < segments:
+            means += _worst_fit(points, means)
+        if len(means) == len(centres) and max(map(math.dist, means, centres)) <= TOLERANCE:
+            return means
+        centres = means
+    raise NotConverged(f"the centres still move after {MAX_STEPS} steps")
 
 
 def _worst_fit(points: DataFrame, centres: list[Point]) -> list[Point]:

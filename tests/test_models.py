@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from daybook.days import latest_run_date
 from daybook.functions.sql import REGION_MISSING, SALE_VALUE
+from daybook.models import recommendations, repeat_purchase, segments
 from daybook.models.anomalies import AnomalyModel, sale_anomaly_scores
-from daybook.models.forecast import region_revenue_forecast
-from daybook.models.recommendations import product_recommendations
+from daybook.models.evaluation import NotConverged
+from daybook.models.forecast import RevenueForecast, region_revenue_forecast
+from daybook.models.recommendations import Recommender, product_recommendations
 from daybook.models.regions import RegionModel, missing_region_prediction
 from daybook.models.repeat_purchase import RepeatPurchaseModel, repeat_purchase_model
 from daybook.models.segments import FEATURES, SegmentModel, customer_profiles, customer_segments
@@ -61,7 +63,7 @@ def test_segments_are_settled_and_tighter_than_revenue_fifths(spark, data_dir):
 
     assert set(customers.segment) == set(range(5))
     own, nearest = squared_distances(customers.segment.to_numpy())
-    assert (own <= nearest + 1e-9).mean() >= 0.97
+    assert (own <= nearest + 1e-4).all()
     assert own.sum() <= squared_distances(np.arange(len(points)) * 5 // len(points))[0].sum()
 
 
@@ -95,6 +97,48 @@ def test_every_customer_gets_five_new_products_or_all_that_are_left(spark, odd_d
         assert all(pick.bought == (pick.product_name in later.get(customer, ())) for pick in own)
 
 
+def test_a_customers_least_bought_product_changes_the_picks(spark, tmp_path):
+    staples = [(name, 5) for name in ("Bread", "Milk", "Salt")]
+    tastes = [[("Tea", 9), ("Kettle", 1)]] * 12 + [[("Nails", 9), ("Hammer", 1)]] * 10 + [[("Nails", 9)]] * 3
+    fourth_products = [[("Tea", 1)], [("Nails", 1)]]
+
+    def purchases(customers):
+        rows = [(number, *bought) for number, own in enumerate(customers) for bought in staples + own]
+        return spark.createDataFrame(rows, "customer_id long, product_name string, count long")
+
+    model = Recommender(spark, str(tmp_path))
+    model.fit(purchases(tastes))
+    picks = model.recommend(purchases(fourth_products), 1)
+    assert bag(picks, "customer_id", "product_name") == {(0, "Kettle"): 1, (1, "Hammer"): 1}
+
+
+def test_revenue_of_long_ago_still_counts_but_less(spark, tmp_path):
+    peaks = {"None": 0, "Old": 60, "Recent": 1}
+    rows = [
+        sale(1, region=region, run_date=day(-7 * weeks), quantity=100 if weeks == peak else 1)
+        for region, peak in peaks.items()
+        for weeks in range(1, 61)
+    ]
+    model = RevenueForecast(spark, str(tmp_path))
+    model.fit(frame(spark, FACT, rows), day(0))
+    forecast = dict(model.predict([day(0)]).select("region", "forecast").collect())
+    assert pytest.approx(10) == forecast["None"] < forecast["Old"] < forecast["Recent"]
+
+
+@pytest.mark.parametrize(
+    ("module", "query"),
+    [
+        (segments, customer_segments),
+        (repeat_purchase, repeat_purchase_model),
+        (recommendations, product_recommendations),
+    ],
+)
+def test_a_fit_that_runs_out_of_steps_raises(spark, small_dir, monkeypatch, module, query):
+    monkeypatch.setattr(module, "MAX_STEPS", 1)
+    with pytest.raises(NotConverged):
+        query(spark, small_dir)
+
+
 def test_recommendations_beat_the_best_sellers(spark, large_dir):
     owned, later = purchases_by_customer(large_dir, "<="), purchases_by_customer(large_dir, ">")
     buyers = Counter(product for products in owned.values() for product in products)
