@@ -1,6 +1,5 @@
 """What all streaming jobs share: their folders, triggers and sinks, and replaying stored rows."""
 
-import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
@@ -11,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from daybook.days import dates_in
 from daybook.runtime import concurrently, core_count, empty_frame, is_local, scratch_folder
 from daybook.storage import folders
 
@@ -110,24 +108,22 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
 
 
 def replay(job: StreamJob, tables: Collection[DataFrame], batches: int = 3) -> None:
-    """Feed stored tables to ``job`` in consecutive stretches of run dates, as they once arrived.
+    """Feed stored tables to ``job`` in ``batches``. It ends after each and resumes from its checkpoint.
 
-    The job ends after each stretch and resumes from its checkpoint for the next.
+    Rows are dealt in turn, so every date and the copies of a row are spread over the batches.
     """
-    spark, dates = job.spark, dates_in(*tables)
-    starts = dates[:: math.ceil(len(dates) / batches) or 1]
-    stretch = sum(((F.col("run_date") >= start).cast("int") for start in starts[1:]), F.lit(0))
+    spark, turn = job.spark, F.monotonically_increasing_id() % batches
 
     def stage(table: DataFrame) -> str:
         root = scratch_folder(spark, "replay")
-        table.withColumn("stretch", stretch).write.partitionBy("stretch").parquet(f"{root}/waiting")
+        table.withColumn("turn", turn).write.partitionBy("turn").parquet(f"{root}/waiting")
         folders.create(spark, f"{root}/inbox")
         return root
 
     roots = concurrently(partial(stage, table) for table in tables)
     streams = [read_arrivals(spark, f"{root}/inbox", table.schema) for root, table in zip(roots, tables)]
-    for number in range(len(starts)):
+    for number in range(batches):
         for root in roots:
-            if folders.exists(spark, due := f"{root}/waiting/stretch={number}"):
+            if folders.exists(spark, due := f"{root}/waiting/turn={number}"):
                 folders.move(spark, due, f"{root}/inbox/{number}")
         job.run(*streams)

@@ -11,7 +11,7 @@ from daybook.functions.money import as_double, sum_or_zero, units_sold
 from daybook.operators.gate import Gate
 from daybook.operators.rollups import as_report, daily_totals, summed
 from daybook.operators.screening import is_incomplete, is_missing
-from daybook.runtime import scratch_folder, union_all
+from daybook.runtime import persisted, scratch_folder, union_all
 from daybook.schemas import (
     BY_REGION,
     DATE,
@@ -140,9 +140,10 @@ class HourlyRevenue(StreamJob):
             F.sum(units_sold("quantity") * F.col("unit_price")).alias("revenue"),
         )
         is_due = F.bool_or(F.isnull("batch")) & F.coalesce(F.max("batch") < batch, F.lit(True))
-        totals = union_all([table.read(), added]).groupBy(*table.key)
-        due = totals.agg(*summed("order_rows", "revenue"), is_due.alias("is_due")).where("is_due")
-        table.upsert(due.withColumn("batch", F.lit(batch)))
+        with persisted(added):
+            totals = union_all([table.lookup(added), added]).groupBy(*table.key)
+            due = totals.agg(*summed("order_rows", "revenue"), is_due.alias("is_due")).where("is_due")
+            table.upsert(due.withColumn("batch", F.lit(batch)))
 
     def _table(self) -> KeyedFolder:
         return KeyedFolder(self.spark, f"{self.root}/hours", _HOURLY, ("hour_start", "region"))

@@ -6,7 +6,7 @@ import pytest
 
 from daybook.schemas import FACT, LANDED_DROP, LANDED_ORDER
 from daybook.streaming.intake import DropIngest, OrderDedup, OrderUpsert
-from daybook.streaming.jobs import read_arrivals
+from daybook.streaming.jobs import read_arrivals, replay
 from daybook.streaming.totals import GateMonitor, HourlyRevenue, RegionRollup
 from tests.rows import DAY, NOON, bag, day, drop, frame, order, sale
 
@@ -79,6 +79,26 @@ def test_hourly_revenue_counts_repeats_once_and_sets_rows_aside(spark, root, run
     assert bag(job.set_aside(), "reason") == {"late": 1, "no_created_at": 1, "no_region": 1}
 
 
+@pytest.mark.parametrize(
+    ("kind", "schemas", "result", "expected"),
+    [
+        (DropIngest, [LANDED_DROP], lambda job: job.accepted().select("txn_id"), {"a": 6}),
+        (OrderDedup, [LANDED_ORDER], lambda job: job.orders().select("order_id"), {1: 1}),
+        (OrderUpsert, [LANDED_ORDER], lambda job: job.orders().select("rows_seen"), {6: 1}),
+        (HourlyRevenue, [LANDED_ORDER], lambda job: job.hours().select("order_rows"), {1: 1}),
+        (RegionRollup, [FACT], lambda job: job.warehouse.by_region.read().select("total_units"), {6: 1}),
+        (GateMonitor, [LANDED_ORDER, LANDED_DROP], lambda job: job.status.read().select("duplicated_ids"), {2: 1}),
+    ],
+)
+def test_one_day_is_replayed_in_several_batches(spark, warehouse, root, tmp_path, kind, schemas, result, expected):
+    rows = {LANDED_DROP: drop("a"), LANDED_ORDER: order(1), FACT: sale(1)}
+    job = kind(warehouse if kind is RegionRollup else spark, root)
+    replay(job, [frame(spark, schema, [rows[schema]] * 6).coalesce(1) for schema in schemas])
+    commits = [len(list(log.glob("[0-9]*"))) for log in tmp_path.glob("job/checkpoints/*/commits")]
+    assert commits and set(commits) == {3}
+    assert bag(result(job)) == expected
+
+
 def test_job_with_an_interval_keeps_running_and_leaves_the_session_as_it_was(spark, root, tmp_path):
     inbox, settings = str(tmp_path / "inbox"), spark.conf.getAll
     frame(spark, LANDED_ORDER, [order(1)]).write.parquet(inbox)
