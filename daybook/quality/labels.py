@@ -1,5 +1,6 @@
 """Spellings of one region or product, which split its line in the rollups."""
 
+import unicodedata
 from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
 
@@ -19,7 +20,7 @@ def normal_form(text: Column) -> Column:
 
     @F.pandas_udf("string")
     def fold(texts: pd.Series) -> pd.Series:
-        return texts.str.normalize("NFKC").str.lower()
+        return texts.astype(object).map(lambda one: unicodedata.normalize("NFKC", one).lower(), "ignore")
 
     return F.trim(F.regexp_replace(fold(text), "[ \t\n\r]+", " "))
 

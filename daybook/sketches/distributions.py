@@ -1,6 +1,6 @@
 """Quantiles and frequent values in bounded memory, without sorting or shuffling the rows."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.dates import month_start
@@ -35,18 +35,14 @@ def frequent_values(rows: DataFrame, column: str, min_share: float) -> DataFrame
     """
     values = rows.select(F.col(column).alias("value")).dropna()
     summary = values.stat.freqItems(["value"], min_share / 2)
-    candidates = summary.select(F.explode("value_freqItems").alias("value"))
+    candidates = summary.select(F.explode("value_freqItems").alias("candidate"))
+    # All other values fall into one group, so the same pass gives the total.
     return (
-        values.join(F.broadcast(candidates), "value")
-        .groupBy(F.lit(column).alias("column_name"), F.col("value").alias("key_value"))
+        values.join(F.broadcast(candidates), F.col("value") == F.col("candidate"), "left")
+        .groupBy(F.lit(column).alias("column_name"), F.col("candidate").cast("string").alias("key_value"))
         .agg(F.count("*").alias("estimated_rows"))
-        .withColumns(
-            {
-                "key_value": F.col("key_value").cast("string"),
-                "counted_rows": values.agg(F.count("*")).scalar(),
-            }
-        )
-        .where(F.col("estimated_rows") / F.col("counted_rows") >= min_share)
+        .withColumn("counted_rows", F.sum("estimated_rows").over(Window.partitionBy("column_name")))
+        .where(F.isnotnull("key_value") & (F.col("estimated_rows") / F.col("counted_rows") >= min_share))
     )
 
 
