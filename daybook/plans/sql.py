@@ -143,14 +143,6 @@ held AS (
 SELECT unnest([1, 2]) AS attempt, * FROM contents
 """
 
-TOTALS_AFTER_RESTART_SQL = f"""
-WITH {DAILY_STAGES}
-SELECT run_date AS txn_date, total AS raw_rows, {_TOTALS}, count(*) AS total_transactions,
-       run_date < (SELECT max(run_date) FROM verdicts WHERE passed) AS loaded_before_restart
-FROM fact JOIN verdicts USING (run_date)
-GROUP BY run_date, total
-"""
-
 BACKFILL_OUTCOMES_SQL = f"""
 WITH {DAILY_STAGES}, {_LOADED},
 days AS (

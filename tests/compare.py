@@ -30,8 +30,10 @@ def sql_rows(data_dir: str, sql: str, **results: pa.Table) -> list[tuple]:
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
-    """Require the same columns, types and rows, in any row order."""
-    assert_same_rows(result.toArrow(), run_sql(data_dir, sql))
+    """Require the same columns, types and rows, in any row order. Two empty results prove nothing."""
+    expected = run_sql(data_dir, sql)
+    assert expected.num_rows, "the tables give this statement no rows"
+    assert_same_rows(result.toArrow(), expected)
 
 
 def assert_same_rows(found: pa.Table, expected: pa.Table) -> None:

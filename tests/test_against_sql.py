@@ -9,7 +9,7 @@ from daybook.models import sql as models_sql
 from daybook.monitoring import alerts, attempts, loads
 from daybook.monitoring import sql as monitoring_sql
 from daybook.operators.cooccurrence import LONGEST_SHORT_BASKET
-from daybook.plans import drills, runs
+from daybook.plans import runs
 from daybook.plans import sql as plans_sql
 from daybook.quality import duplicates, gating, prices, profiles, quarantine, sequences, values
 from daybook.quality import sql as quality_sql
@@ -40,8 +40,7 @@ JOBS = {
     runs.gated_backfill: plans_sql.BACKFILL_OUTCOMES_SQL,
     runs.run_metrics: plans_sql.STAGE_METRICS_SQL,
     runs.reconcile_runs: plans_sql.ROW_ACCOUNTS_SQL,
-    drills.rerun_loaded_dates: plans_sql.CONTENTS_AFTER_RERUNS_SQL,
-    drills.restart_after_stop: plans_sql.TOTALS_AFTER_RESTART_SQL,
+    runs.rerun_loaded_dates: plans_sql.CONTENTS_AFTER_RERUNS_SQL,
     analyst.region_revenue_last_7_days: warehouse_sql.RECENT_REGION_REVENUE_SQL,
     analyst.top_products_this_month: warehouse_sql.BEST_PRODUCTS_TO_DATE_SQL,
     analyst.top_products_month_of_year: warehouse_sql.BEST_PRODUCTS_OF_SEASON_SQL,
