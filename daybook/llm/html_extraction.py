@@ -39,6 +39,8 @@ FURNITURE_NAMES = frozenset(
     "recommended related replies reply share sharing side sidebar signup social sponsor sponsored subscribe "
     "toolbar topbar widget".split()
 )
+# Beside one of these, such a word describes the page's layout and not the element itself.
+LAYOUT_NAMES = frozenset(("has", "no", "with", "without"))
 
 
 @dataclass(slots=True)
@@ -163,9 +165,10 @@ def _settings(page: Page, totals: dict[TagPath, _Totals]) -> dict[TagPath, _Sett
     settings = {root: _Setting(root)}
     for path in paths:
         outer = settings[path.parent]
-        # A form or a "with-sidebar" around the whole article is no furniture, nor is an article's own header.
+        # A form around the whole article is no furniture, nor is an article's own header.
         is_frame = path in with_main or path in with_title and (outer.in_main or 2 * chars[path] > chars[root])
-        is_furniture = (path.tag in FURNITURE_TAGS or not FURNITURE_NAMES.isdisjoint(path.names)) and not is_frame
+        is_named = not FURNITURE_NAMES.isdisjoint(path.names) and LAYOUT_NAMES.isdisjoint(path.names)
+        is_furniture = (path.tag in FURNITURE_TAGS or is_named) and not is_frame
         is_paragraph = path.tag in ("div", "td") and not (path.names or path in parents or outer.box is root)
         is_box = outer.box is root if path.tag == "section" else path.tag in BOX_TAGS and not is_paragraph
         settings[path] = _Setting(

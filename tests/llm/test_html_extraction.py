@@ -38,6 +38,8 @@ LAYOUTS = {
     "table": f"<table><tr><td colspan=2>{BLURB}<tr><td>{MENU}<td>{H1}{BODY}<td><p>{BLURB}</table>",
     "one form": f"<form><div class='menu'>{MENU}</div><div>{H1}{BODY}</div></form>",
     "remarks in the article": f"<article>{H1}{BODY}<div class='k1'>{remarks('k2')}</div></article>",
+    "long sidebar": f"<div class='has-sidebar'><div>{H1}{BODY}</div><div class='sidebar'>{LONG}</div></div>"
+    f"<footer>{LONG} {LONG}</footer>",
     "bare": f"{H1}{BODY}",
 }
 
