@@ -15,7 +15,6 @@ from daybook.storage import folders
 from daybook.storage.buckets import read_bucketed, write_bucketed
 
 BUCKET_BYTES = 256 * 1024**2
-MAX_BUCKETS = 100_000
 _SUCCESS_MARK = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
@@ -61,8 +60,9 @@ class KeyedFolder:
         """Make ``rows`` the whole table."""
         version, buckets = self._next_version(), None
         if self.bucketed:
-            needed = math.ceil(estimated_bytes(rows) / BUCKET_BYTES)
-            buckets = min(max(needed, core_count(self.spark)), MAX_BUCKETS)
+            # An estimate can be far too high, so the session's own width of a shuffle is the limit.
+            widest = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            buckets = min(max(math.ceil(estimated_bytes(rows) / BUCKET_BYTES), core_count(self.spark)), widest)
             folders.create(self.spark, f"{self._folder('layouts', version)}/buckets={buckets}")
         self._write(self._folder("snapshots", version), rows, buckets)
 
