@@ -142,7 +142,7 @@ def _orders(random: Random) -> list[dict]:
     for place, run_date in enumerate(ORDER_DAYS):
         fresh = [anything(2**40 + 150 * place + number, run_date) for number in range(200)]
         unchanged = [row | {"run_date": run_date} for row in rows[10:20] if place % 2 == 0]
-        retries = [fresh[0]] * 40 + [fresh[1] | {"quantity": None}, fresh[1] | {"created_at": None}]
+        retries = [fresh[0]] * 80 + [fresh[1] | {"quantity": None}, fresh[1] | {"created_at": None}]
         placeholders = [anything(0, run_date) for _ in range(25)]
         gaps = [{"order_id": None}, {"customer_id": None}, {"product_name": ""}, {"product_name": None}]
         gaps += [{"region": region} for region in MISSING_REGIONS]
