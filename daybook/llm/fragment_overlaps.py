@@ -58,7 +58,8 @@ def _seats(nodes: DataFrame, min_pct: int, sets_per_block: int) -> DataFrame:
     """Each node's ``block`` and the tiles ``left`` and ``right`` that it takes part in.
 
     Linked sets share an n-gram in their prefixes. Nodes with the same first such neighbour go into the
-    same blocks, so that most candidates meet inside one block.
+    same blocks, so that most candidates meet inside one block. A node joins the tile with another block
+    only if its own prefix meets one there.
     """
     prefix_length = F.size("ranks") - F.ceil(F.col("size") * min_pct / 100) + 1
     prefixes = nodes.select("node", "size", F.explode(F.slice("ranks", 1, prefix_length.cast("int"))).alias("rank"))
@@ -75,11 +76,10 @@ def _seats(nodes: DataFrame, min_pct: int, sets_per_block: int) -> DataFrame:
     blocked = salted_join(anchored, crowds, ["anchor"], counted_in="crowd").withColumn("block", block)
     blocked = materialize(blocked.select("node", "block", "prefix"), "blocked_sets")
 
-    held = blocked.select(F.explode("prefix").alias("rank"), "block").distinct()
-    meetings = held.join(held.withColumnRenamed("block", "other"), "rank").select("block", "other").distinct()
-    return blocked.join(meetings, "block").select(
-        "node", "block", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right")
-    )
+    held = blocked.select("node", "block", F.explode("prefix").alias("rank"))
+    meetings = salted_join(held, held.select("rank", F.col("block").alias("other")).distinct(), ["rank"])
+    tile = (F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"))
+    return meetings.select("node", "block", *tile).distinct()
 
 
 def _pivots(nodes: DataFrame) -> list[int]:
