@@ -4,6 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -83,25 +84,40 @@ def private_counts(texts: DataFrame, n: int, share: float, total_grams: int) ->
         sets = NgramSets(rows["text"], n)
         leading = sets.hashes >> np.uint64(32) < width * range_count
         grams, owners = _merged(sets.hashes[leading], sets.fingerprints()[owners_of(sets.offsets)[leading]])
-        numbers = (grams >> np.uint64(32)).astype(np.int64) // width
-        starts = np.flatnonzero(_run_starts(numbers))
-        offsets = np.append(starts, len(grams))
         # Half a hash will do within a range: a collision can only make an n-gram look shared.
-        halves = to_lists(grams.astype(np.int32), offsets)
-        return {"range": numbers[starts], "grams": halves, "owners": to_lists(owners, offsets)}
-
-    postings = map_slices(texts.select("text"), post, "range long, grams array<int>, owners array<long>")
-    counted = postings.groupBy("range").applyInArrow(_count_private, "high long, private long")
-    return counted.groupBy("high").agg(F.sum("private").alias("private"))
-
-
-def _count_private(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    grams, owners = np.empty(0, np.int32), np.empty(0, np.int64)
-    for batch in batches:
-        more_grams, more_owners = from_lists(batch["grams"])[0], from_lists(batch["owners"])[0]
-        grams, owners = _merged(np.append(grams, more_grams), np.append(owners, more_owners))
-    sole_owners, counts = np.unique(owners[owners != SEVERAL_OWNERS], return_counts=True)
-    yield pa.RecordBatch.from_pydict({"high": sole_owners, "private": counts})
+        return _parcels((grams >> np.uint64(32)) // width, grams=grams.astype(np.int32), owners=owners)
+
+    def count_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grams, owners = np.empty(0, np.int32), np.empty(0, np.int64)
+        for batch in batches:
+            more_grams, more_owners = from_lists(batch["grams"])[0], from_lists(batch["owners"])[0]
+            grams, owners = _merged(np.append(grams, more_grams), np.append(owners, more_owners))
+        owners, counts = np.unique(owners[owners != SEVERAL_OWNERS], return_counts=True)
+        yield pa.record_batch(_parcels(owners % range_count, owners=owners, counts=counts.astype(np.int32)))
+
+    def sum_counts(parcels: pa.Table) -> pa.Table:
+        flat = pa.table({name: pc.list_flatten(parcels[name]) for name in ("owners", "counts")})
+        summed = flat.group_by("owners", use_threads=False).aggregate([("counts", "sum")])
+        return summed.rename_columns({"owners": "high", "counts_sum": "private"})
+
+    return (
+        map_slices(texts.select("text"), post, "address long, grams array<int>, owners array<long>")
+        .groupBy("address")
+        .applyInArrow(count_range, "address long, owners array<long>, counts array<int>")
+        .groupBy("address")
+        .applyInArrow(sum_counts, "high long, private long")
+    )
+
+
+def _parcels(addresses: np.ndarray, **columns: np.ndarray) -> Columns:
+    """One row for each distinct ``address``, with its values of ``columns`` as lists.
+
+    Spark shuffles a few long rows much faster than a row for each value.
+    """
+    order = np.argsort(addresses)
+    starts = np.flatnonzero(_run_starts(addresses[order]))
+    lists = {name: to_lists(values[order], np.append(starts, len(order))) for name, values in columns.items()}
+    return {"address": addresses[order[starts]].astype(np.int64), **lists}
 
 
 def _merged(grams: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
