@@ -25,6 +25,7 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 CHUNK_CHARS = 1 << 15
 # Larger slices repeat more words, each of which is traced once.
 SLICE_BYTES = 6 << 20
+ENCODED = f"doc {KEY_TYPE}, ids array<int>"
 
 
 class PieceCodec:
@@ -48,9 +49,8 @@ class PieceCodec:
         tokens are ordinary text. A character without a piece becomes its bytes, or the unknown id in a
         model without byte pieces.
         """
-        texts, is_giant = keyed_texts(docs), F.length("text") > self._chunk_chars
-        whole = self._map(texts.where(~is_giant), _trace_whole, f"doc {KEY_TYPE}, ids array<int>")
-        encoded = whole.unionByName(self._scan(texts.where(is_giant)))
+        ordinary, giants = self._by_size(docs)
+        encoded = self._map(ordinary, _trace_whole, ENCODED).unionByName(self._scan(giants))
         return encoded.select(F.col("doc.id").alias("doc_id"), "ids", F.col("doc.digest").alias("text_hash"))
 
     def decode(self, encoded: DataFrame) -> DataFrame:
@@ -65,13 +65,20 @@ class PieceCodec:
 
     def round_trips(self, docs: DataFrame) -> DataFrame:
         """Each row's ``doc_id``, ``n_tokens`` and ``ids``, and whether these decode to it (``round_trip``)."""
-        return self.decode(self.encode(docs)).select(
-            "doc_id",
+        ordinary, giants = self._by_size(docs)
+        # Decoding in the same step needs one Python worker for each task and not two.
+        decoded = self._map(ordinary, _trace_and_decode, f"{ENCODED}, text string")
+        return decoded.unionByName(self.decode(self._scan(giants))).select(
+            F.col("doc.id").alias("doc_id"),
             F.size("ids").cast("long").alias("n_tokens"),
             "ids",
-            (F.xxhash64("text") == F.col("text_hash")).alias("round_trip"),
+            (F.xxhash64("text") == F.col("doc.digest")).alias("round_trip"),
         )
 
+    def _by_size(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        texts, is_giant = keyed_texts(docs), F.length("text") > self._chunk_chars
+        return texts.where(~is_giant), texts.where(is_giant)
+
     def _scan(self, giants: DataFrame) -> DataFrame:
         numbered = giants.withColumns({"row": F.monotonically_increasing_id(), "step": F.lit(self._chunk_chars)})
         keys = f"doc {KEY_TYPE}, row long, chunk int"
@@ -138,7 +145,15 @@ def _trace_chunks(model: PieceModel, chunks: pa.RecordBatch) -> Columns:
     return {"doc": chunks["doc"], "row": chunks["row"], "chunk": chunks["chunk"], "ids": ids}
 
 
+def _trace_and_decode(model: PieceModel, rows: pa.RecordBatch) -> Columns:
+    traced = _trace_whole(model, rows)
+    return {**traced, "text": _texts_of(model, traced["ids"])}
+
+
 def _decode(model: PieceModel, rows: pa.RecordBatch) -> Columns:
-    lists = rows["row"].field("ids")
+    return {"row": rows["row"], "text": _texts_of(model, rows["row"].field("ids"))}
+
+
+def _texts_of(model: PieceModel, lists: pa.ListArray) -> list[str]:
     ids, lengths = lists.flatten().fill_null(model.unknown), lists.value_lengths().fill_null(0)
-    return {"row": rows["row"], "text": model.decode(ids.to_numpy(), offsets_of(lengths.to_numpy()))}
+    return model.decode(ids.to_numpy(), offsets_of(lengths.to_numpy()))
