@@ -22,11 +22,11 @@ from daybook.llm.words import to_strings
 THRESHOLD = 0.75
 # The share of a box's score that reaches the boxes in it, the other boxes of its article and its title.
 KIN_SHARE = 0.9
-# A box that recurs this often is an entry of a list, such as a reader's comment, and must score by itself.
+# A box that recurs this often is an entry of a list, such as a reader's comment.
 MIN_LISTING_ENTRIES = 3
 MAX_LINK_SHARE = 0.5
-TITLED_WEIGHT = 4.0
-MAIN_WEIGHT = 20.0
+# A box counts this many times for holding the title, and again for being marked as the main part.
+HINT_WEIGHT = 4.0
 
 PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？।،؟]")
 BOX_TAGS = frozenset(("body", "main", "article", "div", "td", "center"))
@@ -39,7 +39,9 @@ FURNITURE_NAMES = frozenset(
     "recommended related replies reply share sharing side sidebar signup social sponsor sponsored subscribe "
     "toolbar topbar widget".split()
 )
-# Beside one of these, such a word describes the page's layout and not the element itself.
+# Words that mark a part of an article.
+CONTENT_NAMES = frozenset("abstract article body content entry intro lead paragraph story summary text".split())
+# Beside one of these, a word for furniture describes the page's layout and not the element itself.
 LAYOUT_NAMES = frozenset(("has", "no", "with", "without"))
 
 
@@ -54,6 +56,9 @@ class _Totals:
     holders: set[int] = field(default_factory=set)
 
 
+Box = dict[TagPath, _Totals]
+
+
 @dataclass(slots=True)
 class _Setting:
     """Where a tag path lies: in which layout box, article and main part, and whether in furniture."""
@@ -100,35 +105,45 @@ def _path_scores(page: Page) -> dict[TagPath, float]:
     """The score of each path that is neither furniture nor mostly links."""
     totals = _aggregate(page)
     settings = _settings(page, totals)
-    boxes = defaultdict(list)
+    boxes: dict[TagPath, Box] = defaultdict(dict)
     for path, own in totals.items():
         is_prose = own.link_chars <= MAX_LINK_SHARE * own.chars or path.tag == "h1" and settings[path].in_main
         if is_prose and not settings[path].in_furniture:
-            boxes[settings[path].box].append(path)
-
-    def outer(box: TagPath) -> TagPath | None:
-        """The box around ``box``, unless that is the whole page."""
-        around = box.parent and settings[box.parent].box
-        return around if around and around.parent else None
+            boxes[settings[path].box][path] = own
 
+    # The whole page is no box that could make two others kin.
+    outer = {box: settings[box.parent].box for box in boxes if box.parent and settings[box.parent].box.parent}
     titled = {box for box, paths in boxes.items() if any(path.tag == "h1" for path in paths)}
-    fused, of_article, of_inner = {}, defaultdict(float), defaultdict(float)
+    articles = {box: settings[box].article or (outer[box] if outer.get(box) in titled else box) for box in boxes}
+    fused, best_in_article, best_inside = {}, defaultdict(float), defaultdict(float)
     for box, paths in boxes.items():
-        weight = TITLED_WEIGHT if box in titled or outer(box) in titled else 1.0
-        fused[box] = _fuse([totals[path] for path in paths]) * weight * (MAIN_WEIGHT if settings[box].in_main else 1)
-        for best, scope in ((of_article, settings[box].article), (of_inner, outer(box))):
-            if scope:
-                best[scope] = max(best[scope], fused[box])
+        hints = (box in titled or articles[box] in titled) + (settings[box].in_main and _copies(paths) == 1)
+        fused[box] = _fuse(paths) * HINT_WEIGHT**hints
+        for best, scope in ((best_in_article, articles[box]), (best_inside, outer.get(box))):
+            best[scope] = max(best[scope], fused[box])
 
     scores = {}
     for box, paths in boxes.items():
-        is_listing = max(len(totals[path].holders) for path in paths) >= MIN_LISTING_ENTRIES and box.tag == "div"
-        kin = 0 if is_listing else max(fused.get(outer(box), 0), of_article[settings[box].article])
+        kin = 0 if _is_insert(box, paths) else max(fused.get(outer.get(box), 0), best_in_article[articles[box]])
         for path in paths:
-            scores[path] = max(fused[box], KIN_SHARE * max(kin, of_inner[box] if path.tag in HEADINGS else 0))
+            scores[path] = max(fused[box], KIN_SHARE * max(kin, best_inside[box] if path.tag in HEADINGS else 0))
     return scores
 
 
+def _is_insert(box: TagPath, paths: Box) -> bool:
+    """Whether a box must score by itself, being an entry of a list or a lone paragraph in a box of its own."""
+    if box.tag not in ("div", "article") or not any(path.tag in ("p", "div") for path in paths):
+        return False
+    is_lone = sum(own.blocks for own in paths.values()) == 1
+    return _copies(paths) >= MIN_LISTING_ENTRIES or is_lone and bool(box.names) and CONTENT_NAMES.isdisjoint(box.names)
+
+
+def _copies(paths: Box) -> int:
+    """How often a box recurs, going by the blocks that lie directly in it."""
+    direct = (own for path, own in paths.items() if path.parent and path.parent.tag in BOX_TAGS)
+    return max((len(own.holders) for own in direct), default=1)
+
+
 def _aggregate(page: Page) -> dict[TagPath, _Totals]:
     totals = defaultdict(_Totals)
     for block in page.blocks:
@@ -141,13 +156,13 @@ def _aggregate(page: Page) -> dict[TagPath, _Totals]:
     return totals
 
 
-def _fuse(paths: list[_Totals]) -> float:
+def _fuse(paths: Box) -> float:
     """The geometric mean of the text and punctuation ratios of a box's paths.
 
     A ratio is taken over the elements that hold a path's blocks, so twenty comments weigh as much as one.
     """
-    text_ratio = sum((own.chars - own.link_chars) / len(own.holders) for own in paths)
-    mark_ratio = sum(own.marks / len(own.holders) for own in paths)
+    text_ratio = sum((own.chars - own.link_chars) / len(own.holders) for own in paths.values())
+    mark_ratio = sum(own.marks / len(own.holders) for own in paths.values())
     return math.sqrt((text_ratio + 1) * (mark_ratio + 1))
 
 

@@ -40,6 +40,9 @@ LAYOUTS = {
     "remarks in the article": f"<article>{H1}{BODY}<div class='k1'>{remarks('k2')}</div></article>",
     "long sidebar": f"<div class='has-sidebar'><div>{H1}{BODY}</div><div class='sidebar'>{LONG}</div></div>"
     f"<footer>{LONG} {LONG}</footer>",
+    "articles as teasers": f"<div class='k1'>{H1}{BODY}</div><div class='k2'><article><p>{ONE}</p></article></div>",
+    "split around an insert": f"<div class='k1'>{H1}<div class='k2'>{BODY[: BODY.index('<p>Yes')]}</div>"
+    f"<div class='k3'>{BLURB}</div><div class='k4'>{BODY[BODY.index('<p>Yes') :]}</div></div>",
     "bare": f"{H1}{BODY}",
 }
 
@@ -61,10 +64,12 @@ def test_only_the_article_is_left(layout):
         (f"<article><p>{ONE}</p><table><tr><td>1<td>2</table></article>", f"{ONE} 1 2"),
         ("<p>See <a href='/x'>this</a> for all the details.</p>", "See this for all the details."),
         ("<p>Before <span class='ad'>buy</span>after.<svg/> End.</p>", "Before after. End."),
+        (f"<div>{H1}" + f"<div class='k'><p>{ONE}</p></div>" * 3 + f"</div>{BLURB}", f"{TITLE} {ONE} {ONE} {ONE}"),
+        (f"<article><div class='lead'>Lead.</div><p>{ONE}</p></article>", f"Lead. {ONE}"),
         ("no markup at all", "no markup at all"),
         ("<div>" * 20_000 + "deep", "deep"),
     ],
-    ids=range(10),
+    ids=range(12),
 )
 def test_markup_is_read_like_a_browser_would(page, text):
     assert main_text(page) == text
