@@ -6,7 +6,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from daybook.llm.batches import Columns, from_lists, map_slices, offsets_of, owners_of, to_lists
 from daybook.llm.corpus import KEY_TYPE
