@@ -3,12 +3,15 @@
 Short baskets are counted directly, which yields a bounded number of pairs for each row. In a long
 basket an item meets only the *front*: the most popular items, and the first by name because names
 break ties. The rest of the basket is *hidden*, and gives an upper bound for every other partner. An
-item is settled once its best partners, counted in full, beat all those bounds; only the others go
-on to a wider front.
+item is settled once its best partners, counted in full, beat all those bounds. The others are counted
+in tiles of the item-by-partner matrix, where a basket is one row for each tile however long it is.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +21,8 @@ from daybook.runtime import concurrently, core_count, materialize, union_all
 
 # Up to this size, counting a basket directly costs less than the passes of a search.
 LONGEST_SHORT_BASKET = 64
-_FIRST_WIDTH = 24
-_WIDENING = 4
+TILE_ITEMS = 1024
+_FRONT_WIDTH = 24
 _SHORTLIST_FACTOR = 3
 _PAIR = ["item", "partner"]
 
@@ -29,7 +32,7 @@ def top_partners(
 ) -> DataFrame:
     """The ``count`` best of each ``item``'s partners: ``partner``, ``shared`` baskets and ``place``.
 
-    ``items`` holds distinct rows of the ``basket`` columns and ``item``. It is read several times.
+    ``items`` holds distinct rows of the ``basket`` columns and the text ``item``. It is read several times.
     """
     basket = list(basket)
     sizes = items.groupBy(*basket).count()
@@ -45,23 +48,22 @@ def top_partners(
             lambda: materialize(_with_depth(in_long, items, basket), "members"),
         ]
     )
-    asking, waiting = members.drop("depth"), members.count()
-    answers = [_best(short_pairs, "shared", count).join(_items(asking), "item", "left_anti")]
-    width = max(count + 1, min(longest_short, _FIRST_WIDTH))
-    budget = waiting * width
-    while waiting:
-        best, unsettled = _FrontSearch(asking, members, basket, width).run(short_pairs, count)
-        asking = materialize(salted_join(asking, unsettled, ["item"], "left_semi"), "asking")
-        answers.append(best.join(_items(asking), "item", "left_anti"))
-        waiting = asking.count()
-        # The fewer rows are left, the wider a front they can meet for the cost of the first pass.
-        width = max(width * _WIDENING, budget // max(waiting, 1))
+    asking = members.drop("depth")
+    width = max(count + 1, min(longest_short, _FRONT_WIDTH))
+    best, unsettled = _FrontSearch(asking, members, basket, width).run(short_pairs, count)
+    unsettled = materialize(unsettled, "unsettled")
+    answers = [
+        _best(short_pairs, "shared", count).join(_items(asking), "item", "left_anti"),
+        best.join(unsettled, "item", "left_anti"),
+    ]
+    if not unsettled.isEmpty():
+        answers.append(_count_in_tiles(unsettled, asking, short_pairs, basket, count))
     # Spark 4.1 can misplan a join with a union of equally partitioned parts, so the union is stored.
     return materialize(union_all(answers), "partners")
 
 
 class _FrontSearch:
-    """One pass in which the ``asking`` members of long baskets meet a front of ``width``."""
+    """The pass in which the ``asking`` members of long baskets meet a front of ``width``."""
 
     def __init__(self, asking: DataFrame, members: DataFrame, basket: list[str], width: int):
         partners = members.withColumnRenamed("item", "partner")
@@ -130,6 +132,43 @@ class _FrontSearch:
         return both.groupBy(*_PAIR).agg(F.sum("shared").alias("shared"))
 
 
+def _count_in_tiles(
+    wanted: DataFrame, members: DataFrame, short_pairs: DataFrame, basket: list[str], count: int
+) -> DataFrame:
+    """The best partners of the ``wanted`` items. Each tile is summed in one task, and only its best leave."""
+    height, width = (math.ceil(_items(rows).count() / TILE_ITEMS) for rows in (wanted, members))
+    row, column = F.pmod(F.xxhash64("item"), height).alias("row"), F.pmod(F.xxhash64("partner"), width).alias("column")
+    asking, known = (salted_join(rows, wanted, ["item"], "left_semi") for rows in (members, short_pairs))
+    items = asking.groupBy(*basket, row).agg(F.collect_list("item").alias("items"))
+    partners = members.withColumnRenamed("item", "partner").groupBy(*basket, column)
+    met = salted_join(
+        items,
+        partners.agg(F.collect_list("partner").alias("partners"), F.lit(1).alias("shared")),
+        basket,
+        rows_per_lane=max(ROWS_PER_LANE // TILE_ITEMS // width, 1),
+    )
+    counted = known.select(row, column, F.array("item").alias("items"), F.array("partner").alias("partners"), "shared")
+
+    def best_of_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers, shared = {"items": {}, "partners": {}}, np.zeros((0, 0), np.int64)
+        for meeting in (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(len(batch))):
+            cells = [[seen.setdefault(name, len(seen)) for name in meeting[side]] for side, seen in numbers.items()]
+            if (needed := max(map(len, numbers.values()))) > len(shared):
+                shared = np.pad(shared, (0, needed))
+            shared[np.ix_(*cells)] += meeting["shared"]
+        names = sorted(numbers["partners"])
+        by_name, found = shared[:, [numbers["partners"][name] for name in names]], []
+        for item, number in numbers["items"].items():
+            # One more than asked for, since an item meets itself.
+            best = np.argsort(-by_name[number], kind="stable")[: count + 1]
+            found += [{"item": item, "partner": names[at], "shared": by_name[number, at]} for at in best]
+        yield pa.RecordBatch.from_pylist(found)
+
+    tiles = met.select(*counted.columns).unionByName(counted).groupBy("row", "column")
+    pairs = tiles.applyInArrow(best_of_tile, "item string, partner string, shared long")
+    return _best(pairs.where("item != partner AND shared > 0"), "shared", count)
+
+
 def _best_unseen(exposure: DataFrame, times_hidden: DataFrame) -> DataFrame:
     """The most baskets and the first name that a partner can have whom an item never met."""
     cut_baskets, most_hidden = F.col("cut_baskets"), times_hidden.agg(F.max("times_hidden")).scalar()

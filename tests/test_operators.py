@@ -9,6 +9,7 @@ from statistics import median_high, median_low
 import pytest
 from pyspark.sql import functions as F
 
+from daybook.operators import cooccurrence
 from daybook.operators.components import connected_components
 from daybook.operators.cooccurrence import top_partners
 from daybook.operators.ranking import middle_values, running_total
@@ -107,10 +108,12 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert sorted(map(sorted, members.values())) == [list(range(151)), list(range(1000, 1200))]
 
 
-def test_top_partners_are_exact_in_long_baskets(spark):
+@pytest.mark.parametrize("has_favourites", [True, False])
+def test_top_partners_are_exact_in_long_baskets(spark, monkeypatch, has_favourites):
+    monkeypatch.setattr(cooccurrence, "TILE_ITEMS", 7)
     random = Random(0)
     names = [f"item {number:02}" for number in range(40)]
-    weights = [random.paretovariate(1) for _ in names]
+    weights = [random.paretovariate(1) if has_favourites else 1 for _ in names]
     baskets = [set(random.choices(names, weights, k=random.choice([1, 3, 25]))) for _ in range(60)]
     baskets += [{*names, "only here"}]
     shared = Counter(pair for basket in baskets for pair in permutations(basket, 2))
