@@ -11,6 +11,7 @@ from daybook.days import dates_in, on_dates
 from daybook.operators.skew import salted_join
 from daybook.schemas import DELIVERY, DROP_LINE
 from daybook.sources.tables import read_table
+from daybook.storage.dated import is_small_write
 from daybook.storage.lake import Lake
 
 _FILE = ("file_name", "run_date")
@@ -41,7 +42,7 @@ def land_deliveries(
         .agg(F.max(F.struct("received_at", "arriving")).alias("winner"))
         .select(*_FILE, "winner.*")
     )
-    zone.replace(salted_join(pooled, winners, contender, "left_semi"), dates)
+    zone.replace(salted_join(pooled, winners, contender, "left_semi"), dates, cluster=is_small_write(pooled))
     lake.receipts.replace(received.unionByName(arriving.select(*DELIVERY.names)).distinct(), dates)
 
 
