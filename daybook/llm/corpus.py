@@ -28,11 +28,8 @@ def text_or_empty(column: str = "text") -> Column:
 
 def document_key() -> Column:
     """The column ``doc``, which names a document and sorts by id, with documents that lack one last."""
-    return F.struct(
-        F.isnull("doc_id").alias("unnumbered"),
-        F.col("doc_id").cast("long").alias("id"),
-        F.xxhash64(text_or_empty()).alias("digest"),
-    ).alias("doc")
+    # The cast makes the fields nullable like those of a stored key, so that joins can reuse a partitioning.
+    return F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64(text_or_empty())).cast(KEY_TYPE).alias("doc")
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from daybook.llm.jaccard_join import Similarity, drop_near_copies, similar_docum
 from daybook.llm.sql import SIMILARITY_COMPONENTS_SQL
 from tests.compare import assert_same_rows, run_sql
 from tests.llm.texts import ODD_ROWS, corpus, words
+from tests.rows import plan_of
 
 
 def all_pairs(rows, similarity):
@@ -62,12 +63,14 @@ def test_components_and_links_equal_brute_force(spark, set_conf, similarity, bro
     assert Counter(map(tuple, found)) == all_pairs(rows, similarity)
 
 
-def test_the_first_document_of_each_group_stays_once(spark):
+def test_the_first_document_of_each_group_stays_once(spark, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     said = words(1, 100)
     copies = [(5, " ".join(said)), (3, " ".join(said[2:])), (3, " ".join(said[2:])), (None, " ".join(said))]
     docs = corpus(spark, [*ODD_ROWS, *copies])
     kept = drop_near_copies(docs)
     assert kept.columns == docs.columns
+    assert len(re.findall(r"\) Exchange\nInput \[[23]\]: \[doc#\d+, row#", plan_of(kept))) == 1
     assert Counter(row[:2] for row in kept.collect()) == Counter({*ODD_ROWS, copies[1]})
 
 
