@@ -10,9 +10,12 @@ that share only the id, or have none, are different documents.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from daybook.functions.hashes import bit_at
 from daybook.runtime import on_all_cores
 
 KEY_TYPE = "struct<unnumbered: boolean, id: long, digest: long>"
+# Bounds a broadcast: this many rows of two numbers, which hold 134 million bits.
+BITMAP_WORDS = 1 << 21
 
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
@@ -42,6 +45,18 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(document_key(), F.struct("*").alias("row"))
 
 
+def possibly_among(keyed: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``keyed`` whose ``doc`` may be one of ``wanted``, so that a join need not shuffle the rest.
+
+    Each wanted document sets a bit of a bitmap of bounded size. The fuller that is, the more others pass.
+    """
+    digest = F.xxhash64("doc")
+    word = F.pmod(F.shiftright(digest, 6), BITMAP_WORDS).alias("word")
+    bitmap = wanted.groupBy(word).agg(F.bit_or(bit_at(digest)).alias("bits"))
+    probed = keyed.select("*", word).join(F.broadcast(bitmap), "word")
+    return probed.where(F.col("bits").bitwiseAND(bit_at(digest)) != 0).select(*keyed.columns)
+
+
 def without_repeats(keyed: DataFrame) -> DataFrame:
     """One row for each ``doc``, the same on every run. Each task drops its own repeats before the shuffle."""
     others = F.to_json(F.col("row").dropFields("text")) if "row" in keyed.columns else F.col("doc")

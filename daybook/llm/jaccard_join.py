@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from daybook.llm.corpus import keyed_rows, keyed_texts, read_corpus, without_repeats
+from daybook.llm.corpus import keyed_rows, keyed_texts, possibly_among, read_corpus, without_repeats
 from daybook.llm.fragment_overlaps import is_similar, linked_nodes
 from daybook.llm.ngram_sets import private_counts, set_contents, set_summaries
 from daybook.operators.components import connected_components
@@ -87,8 +87,9 @@ def _grouped_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, D
     distinct = members.groupBy(*FINGERPRINT).agg(F.min("doc").alias("doc"), F.count("*").alias("copies"))
     sets = materialize(distinct.withColumn("set", F.monotonically_increasing_id()), "sets")
 
-    hopeful = without_repeats(texts).join(_hopeful_sets(texts, sets, similarity), "doc")
-    trimmed = materialize(_shared_ranks(set_contents(hopeful, similarity.n), similarity), "trimmed_sets")
+    hopeful = materialize(_hopeful_sets(texts, sets, similarity), "hopeful_sets")
+    contents = set_contents(without_repeats(possibly_among(texts, hopeful)).join(hopeful, "doc"), similarity.n)
+    trimmed = materialize(_shared_ranks(contents, similarity), "trimmed_sets")
     kinds = trimmed.select("set", "kind", "mutual")
     twins = materialize(
         kinds.join(sets, "set")
