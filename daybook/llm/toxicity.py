@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.llm.batches import Columns, map_slices
-from daybook.llm.corpus import KEY_TYPE, keyed_rows, keyed_texts, read_corpus
+from daybook.llm.corpus import read_corpus, text_or_empty
 from daybook.llm.expressions import total
 from daybook.llm.log_odds import learn_lexicon
 from daybook.llm.segments import maximal_segments
@@ -67,16 +67,15 @@ def fit_toxicity(
     """
     chosen = (
         labels.where(F.col("toxic").cast("int").isin(0, 1) & F.col("doc_id").isNotNull())
-        .groupBy(F.col("doc_id").cast("long").alias("labelled_id"))
+        .groupBy("doc_id")
         .agg(F.max(F.col("toxic").cast("int")).alias("label"))
-        .orderBy(F.xxhash64("labelled_id"))
+        .orderBy(F.xxhash64("doc_id"))
         .limit(max_examples)
     )
-    examples = keyed_texts(docs).join(F.broadcast(chosen), F.col("doc.id") == F.col("labelled_id"))
-    examples = examples.select("doc", "text", "label")
+    examples = _texts(docs, "doc_id").join(F.broadcast(chosen), "doc_id").select("text", "label")
     lexicon = docs.sparkSession.sparkContext.broadcast(learn_lexicon(examples, max_features))
 
-    scanned = materialize(_with_passages(examples, lexicon).drop("doc"), "toxicity_examples")
+    scanned = materialize(_with_passages(examples, lexicon), "toxicity_examples")
     chance = _fit_chance_law(scanned.where("label = 0"))
     # Evidence is a logarithm, so rounding it leaves a few thousand values at most.
     levels = scanned.groupBy(F.round(chance.evidence(), 2)).agg(F.sum("label"), F.count("*")).collect()
@@ -90,13 +89,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     text is used, and all of it. A null or empty text has no passages and the score of a text without
     evidence. Repeated rows and null ids each give a row.
     """
-    return _scored(docs, model).select(F.col("doc.id").alias("doc_id"), "score", "passages")
+    return _scored(_texts(docs, "doc_id"), model).select("doc_id", "score", "passages")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows of ``docs`` that score below ``threshold``, unchanged."""
-    toxic = _scored(docs, model).where(F.col("score") >= threshold).select("doc").distinct()
-    return keyed_rows(docs).join(materialize(toxic, "toxic"), "doc", "left_anti").select("row.*")
+    """The rows of ``docs`` that score below ``threshold``, unchanged and without a shuffle."""
+    scored = _scored(_texts(docs, F.struct("*").alias("row")), model)
+    return scored.where(F.col("score") < threshold).select("row.*")
 
 
 def is_held_out() -> Column:
@@ -121,33 +120,36 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _scored(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+def _texts(docs: DataFrame, carried: Column | str) -> DataFrame:
+    return docs.select(carried, text_or_empty().alias("text"))
+
+
+def _scored(texts: DataFrame, model: ToxicityModel) -> DataFrame:
     tested = F.transform("passages", lambda each: each.withField("p_value", model.chance.p_value(each["score"])))
-    return _with_passages(keyed_texts(docs), model.lexicon).select(
-        "doc",
+    return _with_passages(texts, model.lexicon).select(
+        *texts.drop("text").columns,
         (1 / (1 + F.exp(-model.intercept - model.slope * model.chance.evidence()))).alias("score"),
         F.filter(tested, lambda each: each["p_value"] <= SIGNIFICANCE).alias("passages"),
     )
 
 
 def _with_passages(texts: DataFrame, lexicon: Broadcast) -> DataFrame:
-    """Each text's ``n_words`` and all its maximal ``passages``. Texts with a ``label`` are the examples."""
-    are_examples = "label" in texts.columns
+    """Each ``text`` replaced by its ``n_words`` and maximal ``passages``. Texts with a ``label`` are examples."""
+    carried = texts.drop("text").schema.toNullable()
 
     def scan(rows: pa.RecordBatch) -> Columns:
         words = Words(rows["text"], plain_spelling())
-        labels = rows["label"] if are_examples else pa.nulls(len(rows), pa.int32())
-        scores = lexicon.value.word_scores(words, labels.to_numpy() if are_examples else None)
+        scores = lexicon.value.word_scores(words, rows["label"].to_numpy() if "label" in carried.names else None)
         starts = words.starts(np.arange(len(words)))
         ends = starts + words.lengths
         passages = [
             [(starts[at + first], ends[at + last], score) for first, last, score in maximal_segments(scores[at:end])]
             for at, end in zip(words.offsets, words.offsets[1:])
         ]
-        return {"doc": rows["doc"], "label": labels, "n_words": np.diff(words.offsets), "passages": passages}
+        return {name: rows[name] for name in carried.names} | {"n_words": np.diff(words.offsets), "passages": passages}
 
     passage = "struct<start: long, end: long, score: double>"
-    return map_slices(texts, scan, f"doc {KEY_TYPE}, label int, n_words long, passages array<{passage}>")
+    return map_slices(texts, scan, f"{carried.toDDL()}, n_words long, passages array<{passage}>")
 
 
 def _fit_chance_law(clean: DataFrame) -> ChanceLaw:
