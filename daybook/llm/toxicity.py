@@ -3,9 +3,11 @@
 Words score their log-odds, and a linear scan finds every maximal passage. Among n clean words, passages that
 score s or more turn up ``rate * n * exp(-decay * s)`` times on average, so the best follows a Gumbel law.
 That gives each passage a p-value that allows for the length of its text. A document's evidence is the sum
-of their negative logarithms, and a logistic curve turns it into a probability.
+of their negative logarithms, and a logistic curve turns it into a probability. The curve starts from a floor,
+since some documents are labelled toxic for reasons that their words do not show.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,8 +26,11 @@ from daybook.runtime import materialize
 
 THRESHOLD = 0.3
 SIGNIFICANCE = 0.05
+SIGNIFICANT_EVIDENCE = math.log1p(-math.log(SIGNIFICANCE))
 MIN_LOG_EXPECTED = -700.0
 MAX_NEWTON_STEPS = 200
+# The floor starts from one toxic example among this many.
+FLOOR_PRIOR_EXAMPLES = 100
 
 
 @dataclass(frozen=True)
@@ -45,14 +50,38 @@ class ChanceLaw:
         return F.log1p(total(F.transform("passages", lambda each: -F.log(self.p_value(each["score"]))), "double"))
 
 
+@dataclass(frozen=True)
+class Calibration:
+    """A logistic curve that rises from ``floor``, the toxic share of documents without significant evidence."""
+
+    floor: float
+    intercept: float
+    slope: float
+
+    @classmethod
+    def fit(cls, evidence: np.ndarray, toxic: np.ndarray, examples: np.ndarray) -> "Calibration":
+        """Learn from how many ``examples`` have each level of ``evidence``, and how many of them are ``toxic``.
+
+        Toxic examples without significant evidence raise only the floor. In the curve they would flatten it,
+        and lift clean documents with one chance word over the threshold.
+        """
+        is_faint = evidence < SIGNIFICANT_EVIDENCE
+        unexplained = toxic * is_faint
+        floor = (unexplained.sum() + 1) / (examples[is_faint].sum() + FLOOR_PRIOR_EXAMPLES)
+        return cls(float(floor), *_fit_logistic(evidence, toxic - unexplained, examples - unexplained))
+
+    def probability(self, evidence: Column) -> Column:
+        """The chance that a document with ``evidence`` is toxic."""
+        return self.floor + (1 - self.floor) / (1 + F.exp(-self.intercept - self.slope * evidence))
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A broadcast lexicon, the law of chance passages, and the logistic curve over the evidence."""
+    """A broadcast lexicon, the law of chance passages, and the calibration of their evidence."""
 
     lexicon: Broadcast
     chance: ChanceLaw
-    intercept: float
-    slope: float
+    calibration: Calibration
 
 
 def fit_toxicity(
@@ -79,7 +108,7 @@ def fit_toxicity(
     chance = _fit_chance_law(scanned.where("label = 0"))
     # Evidence is a logarithm, so rounding it leaves a few thousand values at most.
     levels = scanned.groupBy(F.round(chance.evidence(), 2)).agg(F.sum("label"), F.count("*")).collect()
-    return ToxicityModel(lexicon, chance, *_fit_logistic(*np.array(sorted(levels), float).reshape(-1, 3).T))
+    return ToxicityModel(lexicon, chance, Calibration.fit(*np.array(sorted(levels), float).reshape(-1, 3).T))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -128,7 +157,7 @@ def _scored(texts: DataFrame, model: ToxicityModel) -> DataFrame:
     tested = F.transform("passages", lambda each: each.withField("p_value", model.chance.p_value(each["score"])))
     return _with_passages(texts, model.lexicon).select(
         *texts.drop("text").columns,
-        (1 / (1 + F.exp(-model.intercept - model.slope * model.chance.evidence()))).alias("score"),
+        model.calibration.probability(model.chance.evidence()).alias("score"),
         F.filter(tested, lambda each: each["p_value"] <= SIGNIFICANCE).alias("passages"),
     )
 

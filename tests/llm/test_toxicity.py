@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from daybook.llm.corpus import read_corpus
 from daybook.llm.segments import maximal_segments
-from daybook.llm.toxicity import drop_toxic, fit_toxicity, is_held_out, score_toxicity, toxicity_scores
+from daybook.llm.toxicity import Calibration, drop_toxic, fit_toxicity, is_held_out, score_toxicity, toxicity_scores
 from tests.llm.texts import ODD_ROWS, by_id, corpus, id_counts, words
 
 EVERYDAY = words("everyday", 300)
@@ -72,6 +72,14 @@ def test_odd_rows_are_scored_and_kept(spark, model):
     assert Counter(drop_toxic(docs, model).collect()) == Counter(row for row in docs.collect() if row.text != rude)
 
 
+def test_labels_that_no_words_explain_raise_the_floor_and_leave_the_curve():
+    evidence, clean = np.array([0.0, 1.0, 1.6, 2.2, 3.0]), np.array([900, 60, 30, 1, 0])
+    sound, noisy = (np.array([unexplained, 0, 1, 30, 70]) for unexplained in (0, 40))
+    before, after = (Calibration.fit(evidence, toxic, toxic + clean) for toxic in (sound, noisy))
+    assert (after.intercept, after.slope) == (before.intercept, before.slope)
+    assert before.floor < 0.001 and after.floor == pytest.approx(0.04, abs=0.005)
+
+
 def test_without_examples_nothing_is_toxic(spark):
     unfitted = fit_toxicity(corpus(spark, []), labels_of(spark, []))
     assert score_toxicity(corpus(spark, [chatter(8, 10, insults=5)]), unfitted).first().score < 0.1
