@@ -91,17 +91,11 @@ def fit_toxicity(
 
     Beyond ``max_examples`` labelled ids, that many are chosen by a hash; ``max_features`` is the size of the
     lexicon. These two bound what is broadcast. Null labels and ids are ignored, and an id with both labels
-    counts as toxic. Calibration leaves each example's own counts out. Without toxic examples, every
+    counts as toxic. Copies of a text under several ids are one example, or a large group would make its every
+    word look telling. Calibration leaves each example's own counts out. Without toxic examples, every
     document gets the same low score.
     """
-    chosen = (
-        labels.where(F.col("toxic").cast("int").isin(0, 1) & F.col("doc_id").isNotNull())
-        .groupBy("doc_id")
-        .agg(F.max(F.col("toxic").cast("int")).alias("label"))
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_examples)
-    )
-    examples = _texts(docs, "doc_id").join(F.broadcast(chosen), "doc_id").select("text", "label")
+    examples = _examples(docs, labels, max_examples)
     lexicon = docs.sparkSession.sparkContext.broadcast(learn_lexicon(examples, max_features))
 
     scanned = materialize(_with_passages(examples, lexicon), "toxicity_examples")
@@ -153,6 +147,26 @@ def _texts(docs: DataFrame, carried: Column | str) -> DataFrame:
     return docs.select(carried, text_or_empty().alias("text"))
 
 
+def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+    """The ``text`` and ``label`` of each example. Copies are found by their hashes, so no text is shuffled."""
+    texts, label = _texts(docs, "doc_id"), F.max("label").alias("label")
+    chosen = (
+        labels.where(F.col("toxic").cast("int").isin(0, 1) & F.col("doc_id").isNotNull())
+        .groupBy("doc_id")
+        .agg(F.max(F.col("toxic").cast("int")).alias("label"))
+        .orderBy(F.xxhash64("doc_id"))
+        .limit(max_examples)
+    )
+    firsts = (
+        texts.join(F.broadcast(chosen), "doc_id")
+        .groupBy(F.xxhash64("text"))
+        .agg(F.min("doc_id").alias("doc_id"), label)
+        .groupBy("doc_id")
+        .agg(label)
+    )
+    return texts.join(F.broadcast(materialize(firsts, "example_ids")), "doc_id").select("text", "label")
+
+
 def _scored(texts: DataFrame, model: ToxicityModel) -> DataFrame:
     tested = F.transform("passages", lambda each: each.withField("p_value", model.chance.p_value(each["score"])))
     return _with_passages(texts, model.lexicon).select(

@@ -80,6 +80,16 @@ def test_labels_that_no_words_explain_raise_the_floor_and_leave_the_curve():
     assert before.floor < 0.001 and after.floor == pytest.approx(0.04, abs=0.005)
 
 
+def test_many_copies_of_a_toxic_text_do_not_taint_its_other_words(spark):
+    harmless = " ".join(words("harmless", 12))
+    rows = [(n, chatter(n, 120, 4 * (n < 40))) for n in range(300)]
+    copies = [(n, f"{chatter('copied', 60, insults=4)} {harmless}") for n in range(300, 450)]
+    labels = labels_of(spark, ((n, int(not 40 <= n < 300)) for n in range(450)))
+    fitted = fit_toxicity(corpus(spark, rows + copies), labels)
+    found = by_id(score_toxicity(corpus(spark, [f"{chatter(9, 60)} {harmless}", copies[0][1]]), fitted))
+    assert found[0].score < 0.05 and found[1].score > 0.7
+
+
 def test_without_examples_nothing_is_toxic(spark):
     unfitted = fit_toxicity(corpus(spark, []), labels_of(spark, []))
     assert score_toxicity(corpus(spark, [chatter(8, 10, insults=5)]), unfitted).first().score < 0.1
