@@ -3,9 +3,8 @@
 The global order of n-grams is cut into fragments, and with it every set into segments. Each fragment's
 share of an overlap is counted apart from the others, and the shares are summed for each pair.
 
-Sets are also dealt horizontally into blocks of bounded size. A tile is two blocks that the prefix filter
-cannot keep apart, and the unit of work is one fragment of one tile. A large group of near copies thus
-becomes many small units. Pairs never become rows: a tile gives one row for each of its linked sets.
+Sets are also dealt horizontally into tiles of two bounded blocks, and the unit of work is one fragment of one
+tile. Pairs never become rows: a tile gives one row for each of its linked sets.
 """
 
 from collections.abc import Iterator
@@ -16,26 +15,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.llm.batches import Columns, from_lists, map_slices, owners_of
-from daybook.operators.skew import salted_join
-from daybook.runtime import materialize
 
 FRAGMENTS = 8
-GRAMS_PER_BLOCK = 1 << 19
 MATRIX_COLUMNS = 4096
 PARTIAL_FIELDS = {
     "nodes": "long", "sizes": "long", "weights": "long", "ones": "short", "others": "short", "overlaps": "int",
 }
 
 
-def linked_nodes(nodes: DataFrame, min_pct: int, sets_per_block: int) -> DataFrame:
+def tile_links(nodes: DataFrame, seats: DataFrame, min_pct: int) -> DataFrame:
     """The links with a Jaccard similarity of at least ``min_pct`` percent among stored ``nodes``.
 
     Each ``node`` has a set's ``size``, a ``weight``, and the sorted ``ranks`` in the global order of those
-    n-grams that it may share. For each tile in which a node has links the result has a row with the total
-    weight of its partners there, ``links``, and a ``root`` that it has in common with all nodes that it
-    reaches there. Every link is counted in exactly one tile.
+    n-grams that it may share. ``seats`` has a node's ``block`` for each tile, from block ``left`` to block
+    ``right``, that it takes part in.
+
+    For each tile in which a node has links the result has a row with the total weight of its partners there,
+    ``links``, and a ``root`` that it has in common with all nodes that it reaches there. A link is counted
+    only in the tile of its two blocks.
     """
-    segments = _segments(nodes.join(_seats(nodes, min_pct, sets_per_block), "node"), _pivots(nodes))
+    segments = _segments(nodes.join(seats, "node"), _pivots(nodes))
     partial = map_slices(
         segments.groupBy("left", "right", "fragment").agg(F.collect_list("segment").alias("segments")),
         lambda cells: _partial_overlaps(cells, min_pct),
@@ -54,34 +53,6 @@ def is_similar(overlap, one_size, other_size, min_pct: int):
     return 100 * overlap >= min_pct * (one_size + other_size - overlap)
 
 
-def _seats(nodes: DataFrame, min_pct: int, sets_per_block: int) -> DataFrame:
-    """Each node's ``block`` and the tiles ``left`` and ``right`` that it takes part in.
-
-    Linked sets share an n-gram in their prefixes. Nodes with the same first such neighbour go into the
-    same blocks, so that most candidates meet inside one block. A node joins the tile with another block
-    only if its own prefix meets one there.
-    """
-    prefix_length = F.size("ranks") - F.ceil(F.col("size") * min_pct / 100) + 1
-    prefixes = nodes.select("node", "size", F.explode(F.slice("ranks", 1, prefix_length.cast("int"))).alias("rank"))
-    holders = prefixes.groupBy("rank").agg(F.count("*").alias("holders"), F.min("node").alias("first"))
-    anchored = materialize(
-        salted_join(prefixes, holders.where("holders > 1"), ["rank"], counted_in="holders")
-        .groupBy("node", "size")
-        .agg(F.min("first").alias("anchor"), F.collect_list("rank").alias("prefix")),
-        "anchored_sets",
-    )
-    needed = F.ceil(F.greatest(F.count("*") / sets_per_block, F.sum("size") / GRAMS_PER_BLOCK))
-    crowds = anchored.groupBy("anchor").agg(F.count("*").alias("crowd"), needed.alias("blocks"))
-    block = F.xxhash64("anchor", F.pmod(F.xxhash64("node"), "blocks"))
-    blocked = salted_join(anchored, crowds, ["anchor"], counted_in="crowd").withColumn("block", block)
-    blocked = materialize(blocked.select("node", "block", "prefix"), "blocked_sets")
-
-    held = blocked.select("node", "block", F.explode("prefix").alias("rank"))
-    meetings = salted_join(held, held.select("rank", F.col("block").alias("other")).distinct(), ["rank"])
-    tile = (F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"))
-    return meetings.select("node", "block", *tile).distinct()
-
-
 def _pivots(nodes: DataFrame) -> list[int]:
     """The borders of fragments that hold about equally many n-grams of all sets."""
     shares = [number / FRAGMENTS for number in range(1, FRAGMENTS)]

@@ -7,19 +7,21 @@ The overlaps come from ``fragment_overlaps``. Three steps first shrink its input
 3. Private n-grams are dropped. Sets of one size that are then equal, such as one page with different
    timestamps, are twins: they overlap every other set alike, and become one node.
 
-What remains of a group of near copies is compared tile by tile. That work is quadratic in the group's
-distinct nodes, as exact numbers of links demand, and is spread over all tasks.
+What remains of a group of near copies is compared tile by tile, over all tasks. Exact numbers of links take
+work that is quadratic in the group's distinct nodes. Removing copies needs only components, and skips the
+pairs that are already connected.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.llm.corpus import keyed_rows, keyed_texts, possibly_among, read_corpus, without_repeats
-from daybook.llm.fragment_overlaps import is_similar, linked_nodes
+from daybook.llm.fragment_overlaps import is_similar
 from daybook.llm.ngram_sets import private_counts, set_contents, set_summaries
-from daybook.operators.components import connected_components
+from daybook.llm.tiling import connected_nodes, linked_nodes
 from daybook.operators.skew import salted_join
 from daybook.runtime import materialize
 
@@ -54,7 +56,9 @@ def similar_documents(docs: DataFrame, similarity: Similarity = Similarity()) ->
     with each other. Rows without an id take part, and a component of only such rows has a null id.
     Shingles are compared by hashes of 57 bits, and texts of any length are used whole.
     """
-    members, sets = _grouped_sets(docs, similarity)
+    members, sets = _grouped_sets(docs, similarity, linked_nodes)
+    nearest = F.when(F.col("mutual"), F.col("weight")).otherwise(F.col("copies"))
+    sets = sets.withColumn("n_links", nearest - 1 + F.coalesce("links", F.lit(0)))
     groups = sets.groupBy("group").agg(F.min("doc.id").alias("least_id"), F.count("*").alias("sets"))
     named = salted_join(sets, groups, ["group"], counted_in="sets")
     outcomes = named.select(*FINGERPRINT, "copies", "least_id", "n_links")
@@ -69,7 +73,7 @@ def similar_documents(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """``docs`` with only the first document of each component, and that once. Blank texts are no copies."""
-    members, sets = _grouped_sets(docs, similarity)
+    members, sets = _grouped_sets(docs, similarity, connected_nodes)
     firsts = sets.groupBy("group").agg(F.min("doc").alias("doc")).select("doc")
     kept = firsts.unionByName(members.where("size = 0").select("doc"))
     return without_repeats(keyed_rows(docs)).join(kept, "doc", "left_semi").select("row.*")
@@ -80,8 +84,10 @@ def similarity_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_documents(read_corpus(spark, data_dir), Similarity(n=3, min_pct=90))
 
 
-def _grouped_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
-    """Each row's fingerprint, and each distinct set's first ``doc``, ``group`` and ``n_links``."""
+def _grouped_sets(
+    docs: DataFrame, similarity: Similarity, join: Callable[[DataFrame, int, int], DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    """Each row's fingerprint, and each distinct set's first ``doc``, its ``group``, and what ``join`` says of it."""
     texts = keyed_texts(docs)
     members = materialize(set_summaries(texts, similarity.n), "set_members")
     distinct = members.groupBy(*FINGERPRINT).agg(F.min("doc").alias("doc"), F.count("*").alias("copies"))
@@ -100,17 +106,10 @@ def _grouped_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, D
     nodes = trimmed.withColumnRenamed("set", "node").join(twins.select("node", "weight"), "node")
     nodes = materialize(nodes.select("node", "size", "weight", "ranks"), "nodes")
 
-    found = materialize(linked_nodes(nodes, similarity.min_pct, similarity.sets_per_block), "links")
-    components = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
-    outside = found.groupBy("node").agg(F.sum("links").alias("links")).join(components, "node")
+    outside = join(nodes, similarity.min_pct, similarity.sets_per_block)
     linked = salted_join(kinds, twins.join(outside, "node", "left"), ["kind"], counted_in="twins")
-    nearest = F.when(F.col("mutual"), F.col("weight")).otherwise(F.col("copies"))
-    grouped = sets.join(linked, "set", "left").select(
-        *(*FINGERPRINT, "doc", "copies"),
-        F.coalesce("component", F.when(F.col("mutual"), F.col("node")), "set").alias("group"),
-        (nearest - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
-    )
-    return members, grouped
+    group = F.coalesce("component", F.when(F.col("mutual"), F.col("node")), "set")
+    return members, sets.join(linked, "set", "left").withColumn("group", group)
 
 
 def _hopeful_sets(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:

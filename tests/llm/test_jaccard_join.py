@@ -7,7 +7,9 @@ from itertools import combinations
 
 import pytest
 
+from daybook.llm import tiling
 from daybook.llm.corpus import read_corpus
+from daybook.llm.fragment_overlaps import tile_links
 from daybook.llm.jaccard_join import Similarity, drop_near_copies, similar_documents, similarity_components
 from daybook.llm.sql import SIMILARITY_COMPONENTS_SQL
 from tests.compare import assert_same_rows, run_sql
@@ -74,6 +76,30 @@ def test_the_first_document_of_each_group_stays_once(spark, set_conf):
     assert Counter(row[:2] for row in kept.collect()) == Counter({*ODD_ROWS, copies[1]})
 
 
+def edition(places):
+    return " ".join(f"changed{at}" if at in places else word for at, word in enumerate(words("edition", 300)))
+
+
+def test_a_large_group_is_removed_without_comparing_all_its_pairs(spark, monkeypatch):
+    group = [edition(places) for places in combinations(range(5, 185, 6), 2)]
+    # Changes that link with one member only, with that outsider only, and with nothing.
+    outsiders = [edition({5, 11, *range(200, end, 6)}) for end in (230, 260)] + [edition({17, *range(190, 290, 6)})]
+    outsiders += [edition({23, 29, *range(202, 244, 6)})]
+    rows = list(enumerate([*group, *outsiders, *(text for _, text in varied_texts()[:100])]))
+    similarity, seats_taken = Similarity(5, 80, sets_per_block=12), []
+
+    def counting(nodes, seats, min_pct):
+        seats_taken.append(seats.count())
+        return tile_links(nodes, seats, min_pct)
+
+    monkeypatch.setattr(tiling, "tile_links", counting)
+    kept = sorted(row.doc_id for row in drop_near_copies(corpus(spark, rows), similarity).collect())
+    assert kept == sorted({component for _, _, component, _ in all_pairs(rows, similarity)})
+    assert kept[:3] == [0, len(group) + 2, len(group) + 3]
+    # Comparing all pairs would seat each member once for each of the group's 37 blocks.
+    assert len(seats_taken) == 2 and sum(seats_taken) < 6 * len(rows)
+
+
 def test_no_documents_give_no_rows(spark):
     assert similar_documents(corpus(spark, [])).collect() == []
 
