@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.llm.batches import Columns, map_slices
-from daybook.llm.corpus import read_corpus, text_or_empty
+from daybook.llm.corpus import read_corpus
 from daybook.llm.expressions import total
 from daybook.llm.log_odds import learn_lexicon
 from daybook.llm.segments import maximal_segments
@@ -98,7 +98,7 @@ def fit_toxicity(
     examples = _examples(docs, labels, max_examples)
     lexicon = docs.sparkSession.sparkContext.broadcast(learn_lexicon(examples, max_features))
 
-    scanned = materialize(_with_passages(examples, lexicon), "toxicity_examples")
+    scanned = materialize(_with_passages(examples, lexicon, "label"), "toxicity_examples")
     chance = _fit_chance_law(scanned.where("label = 0"))
     # Evidence is a logarithm, so rounding it leaves a few thousand values at most.
     levels = scanned.groupBy(F.round(chance.evidence(), 2)).agg(F.sum("label"), F.count("*")).collect()
@@ -112,13 +112,15 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     text is used, and all of it. A null or empty text has no passages and the score of a text without
     evidence. Repeated rows and null ids each give a row.
     """
-    return _scored(_texts(docs, "doc_id"), model).select("doc_id", "score", "passages")
+    return _scored(_texts(docs, "doc_id"), model, "doc_id")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of ``docs`` that score below ``threshold``, unchanged and without a shuffle."""
-    scored = _scored(_texts(docs, F.struct("*").alias("row")), model)
-    return scored.where(F.col("score") < threshold).select("row.*")
+    # The text leaves its row for the scan and returns afterwards, so that no Arrow batch holds it twice.
+    scored = _scored(_texts(docs, F.struct("*").withField("text", F.lit("")).alias("row")), model, "row", "text")
+    kept = scored.where(F.col("score") < threshold)
+    return kept.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
 def is_held_out() -> Column:
@@ -144,7 +146,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _texts(docs: DataFrame, carried: Column | str) -> DataFrame:
-    return docs.select(carried, text_or_empty().alias("text"))
+    return docs.select(carried, F.col("text").cast("string"))
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
@@ -167,32 +169,32 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     return texts.join(F.broadcast(materialize(firsts, "example_ids")), "doc_id").select("text", "label")
 
 
-def _scored(texts: DataFrame, model: ToxicityModel) -> DataFrame:
+def _scored(texts: DataFrame, model: ToxicityModel, *carried: str) -> DataFrame:
     tested = F.transform("passages", lambda each: each.withField("p_value", model.chance.p_value(each["score"])))
-    return _with_passages(texts, model.lexicon).select(
-        *texts.drop("text").columns,
+    return _with_passages(texts, model.lexicon, *carried).select(
+        *carried,
         model.calibration.probability(model.chance.evidence()).alias("score"),
         F.filter(tested, lambda each: each["p_value"] <= SIGNIFICANCE).alias("passages"),
     )
 
 
-def _with_passages(texts: DataFrame, lexicon: Broadcast) -> DataFrame:
-    """Each ``text`` replaced by its ``n_words`` and maximal ``passages``. Texts with a ``label`` are examples."""
-    carried = texts.drop("text").schema.toNullable()
+def _with_passages(texts: DataFrame, lexicon: Broadcast, *carried: str) -> DataFrame:
+    """The ``carried`` columns, and each text's ``n_words`` and maximal ``passages``. A ``label`` marks examples."""
 
     def scan(rows: pa.RecordBatch) -> Columns:
         words = Words(rows["text"], plain_spelling())
-        scores = lexicon.value.word_scores(words, rows["label"].to_numpy() if "label" in carried.names else None)
+        scores = lexicon.value.word_scores(words, rows["label"].to_numpy() if "label" in carried else None)
         starts = words.starts(np.arange(len(words)))
         ends = starts + words.lengths
         passages = [
             [(starts[at + first], ends[at + last], score) for first, last, score in maximal_segments(scores[at:end])]
             for at, end in zip(words.offsets, words.offsets[1:])
         ]
-        return {name: rows[name] for name in carried.names} | {"n_words": np.diff(words.offsets), "passages": passages}
+        return {name: rows[name] for name in carried} | {"n_words": np.diff(words.offsets), "passages": passages}
 
     passage = "struct<start: long, end: long, score: double>"
-    return map_slices(texts, scan, f"{carried.toDDL()}, n_words long, passages array<{passage}>")
+    carried_types = texts.select(*carried).schema.toNullable().toDDL()
+    return map_slices(texts, scan, f"{carried_types}, n_words long, passages array<{passage}>")
 
 
 def _fit_chance_law(clean: DataFrame) -> ChanceLaw:

@@ -47,8 +47,8 @@ def code_points(texts: Sequence[str]) -> np.ndarray:
 
 
 def to_strings(texts: pa.Array) -> list[str]:
-    """Non-null Arrow ``texts`` as Python strings. Spark allows invalid UTF-8, which becomes U+FFFD."""
-    return [text.decode(errors="replace") for text in texts.cast(pa.large_binary()).to_pylist()]
+    """Arrow ``texts`` as Python strings, null as the empty one. Spark allows invalid UTF-8, which becomes U+FFFD."""
+    return [(text or b"").decode(errors="replace") for text in texts.cast(pa.large_binary()).to_pylist()]
 
 
 def scramble(numbers: np.ndarray) -> np.ndarray:
