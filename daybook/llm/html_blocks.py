@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from string import digits
 
 # Element names by their part in the HTML standard's parsing and rendering rules.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -21,8 +22,14 @@ CLOSES = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"},
     "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"},
 }
-# Adverts are left out even from the middle of a paragraph.
-ADVERT_CLASSES = frozenset(("ad", "advert", "advertisement"))
+PLAIN_BOXES = frozenset(("div", "section", "td"))
+# ARIA roles, and the elements that a plain box with that role stands for.
+ROLE_TAGS = {"article": "article", "main": "main", "search": "search"}
+# Adverts are left out even from the middle of a paragraph, and buttons where they stand by themselves.
+ADVERT_CLASSES = frozenset(("ad", "adsbygoogle", "advert", "advertisement"))
+BUTTON_NAMES = frozenset(("share", "sharing", "social"))
+# Classes that give an article's topics or the order of a page's columns, and not an element's purpose.
+DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:category-|tag-|topic-|content-sidebar)\S*")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -100,6 +107,7 @@ class _Reader(HTMLParser):
         unseen = tag in UNSEEN or bool(attrs) and _is_hidden(attributes)
         outer = self._open[-1]
         if tag in INLINE or tag in UNSEEN:
+            unseen = unseen or "class" in attributes and self._is_inline_insert(_names(attributes["class"] or ""))
             element = _Element(tag, outer.path, outer.number, outer.holder)
         else:
             self._close_implied_by(tag)
@@ -109,7 +117,7 @@ class _Reader(HTMLParser):
             self._elements += 1
             element = _Element(tag, self._path(outer.path, tag, attributes), self._elements, outer.number)
         element.unseen = unseen or outer.unseen
-        element.linked = outer.linked or tag == "a" and "href" in attributes
+        element.linked = outer.linked or tag == "a" and _leads_away(attributes, outer.path)
         self._open.append(element)
         self._open_tags[tag] += 1
 
@@ -148,14 +156,40 @@ class _Reader(HTMLParser):
         return self._open.pop().tag
 
     def _path(self, parent: TagPath, tag: str, attributes: dict[str, str | None]) -> TagPath:
-        label = " ".join(filter(None, map(attributes.get, ("class", "id", "role")))) if attributes else ""
+        label = _label(tag, attributes) if attributes else ""
         # Nothing but their place tells nameless boxes apart.
-        key = (parent, tag, label or (self._elements if tag in ("div", "section", "td") else None))
+        key = (parent, tag, label or (self._elements if tag in PLAIN_BOXES else None))
         if key not in self._paths:
-            self._paths[key] = TagPath(parent, tag, frozenset(map(str.lower, NAME_PART.findall(label))))
+            meant = ROLE_TAGS.get(attributes.get("role"), tag) if tag in ("div", "section") else tag
+            self._paths[key] = TagPath(parent, meant, _names(label))
             self.page.paths.append(self._paths[key])
         return self._paths[key]
 
+    def _is_inline_insert(self, names: frozenset[str]) -> bool:
+        if not ADVERT_CLASSES.isdisjoint(names):
+            return True
+        is_button = not BUTTON_NAMES.isdisjoint(names) and self._open[-1].path.tag not in ("p", "td")
+        return is_button and not any(map(str.strip, self._pieces))
+
+
+def _label(tag: str, attributes: dict[str, str | None]) -> str:
+    """An element's class, id and role, without what only tells it from others of its kind."""
+    classes, own_id, role = (attributes.get(name) or "" for name in ("class", "id", "role"))
+    if tag in HEADINGS:
+        own_id = ""
+    elif classes or tag not in PLAIN_BOXES:
+        own_id = own_id.rstrip(digits)
+    return " ".join(filter(None, (classes, own_id, role)))
+
+
+def _names(label: str) -> frozenset[str]:
+    return frozenset(map(str.lower, NAME_PART.findall(DESCRIPTIVE_CLASS.sub("", label))))
+
+
+def _leads_away(attributes: dict[str, str | None], path: TagPath) -> bool:
+    """Whether an anchor is a link, other than one by which a heading points to itself."""
+    return "href" in attributes and not (path.tag in HEADINGS and (attributes["href"] or "").startswith("#"))
+
 
 def _is_hidden(attributes: dict[str, str | None]) -> bool:
     return (

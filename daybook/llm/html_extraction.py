@@ -30,10 +30,10 @@ HINT_WEIGHT = 4.0
 
 PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？।،؟]")
 BOX_TAGS = frozenset(("body", "main", "article", "div", "td", "center"))
-FURNITURE_TAGS = frozenset(("nav", "menu", "header", "footer", "aside", "form", "dialog"))
+FURNITURE_TAGS = frozenset(("nav", "menu", "header", "footer", "aside", "form", "dialog", "search"))
 # Words of a class, id or role that mark the surroundings of an article.
 FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
+    "ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment commentlist comments "
     "complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion foot footer gdpr "
     "header legal masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
     "recommended related replies reply share sharing side sidebar signup social sponsor sponsored subscribe "
@@ -166,24 +166,31 @@ def _fuse(paths: Box) -> float:
     return math.sqrt((text_ratio + 1) * (mark_ratio + 1))
 
 
+def _looks_like_furniture(path: TagPath) -> bool:
+    is_named = not FURNITURE_NAMES.isdisjoint(path.names) and LAYOUT_NAMES.isdisjoint(path.names)
+    return is_named or path.tag in FURNITURE_TAGS
+
+
 def _settings(page: Page, totals: dict[TagPath, _Totals]) -> dict[TagPath, _Setting]:
     root, *paths = page.paths
     chars = defaultdict(int, {path: own.chars for path, own in totals.items()})
-    parents, with_title, with_main = set(), set(), set()
+    parents, with_title, with_main, around_furniture = set(), set(), set(), set()
     for path in reversed(paths):
         parents.add(path.parent)
         chars[path.parent] += chars[path]
         for holders, tag in ((with_title, "h1"), (with_main, "main")):
             if path.tag == tag or path in holders:
                 holders.update((path, path.parent))
+        if path in around_furniture or _looks_like_furniture(path):
+            around_furniture.add(path.parent)
 
     settings = {root: _Setting(root)}
     for path in paths:
         outer = settings[path.parent]
         # A form around the whole article is no furniture, nor is an article's own header.
         is_frame = path in with_main or path in with_title and (outer.in_main or 2 * chars[path] > chars[root])
-        is_named = not FURNITURE_NAMES.isdisjoint(path.names) and LAYOUT_NAMES.isdisjoint(path.names)
-        is_furniture = (path.tag in FURNITURE_TAGS or is_named) and not is_frame
+        is_whole_page = path.tag == "form" and path in around_furniture and chars[path] == chars[root]
+        is_furniture = _looks_like_furniture(path) and not (is_frame or is_whole_page)
         is_paragraph = path.tag in ("div", "td") and not (path.names or path in parents or outer.box is root)
         is_box = outer.box is root if path.tag == "section" else path.tag in BOX_TAGS and not is_paragraph
         settings[path] = _Setting(

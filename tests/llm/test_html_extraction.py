@@ -17,7 +17,7 @@ BODY = f"<p>{ONE}</p><h2>Part</h2><ul><li>first<li>second</ul><p>Yes.</p><blockq
 ARTICLE = f"{TITLE} {ONE} Part first second Yes. {TWO}"
 MENU = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a></li>' for n in range(30)) + "</ul>"
 BLURB, LONG = prose(3, 20), prose(4, 400)
-H1 = f"<h1>{TITLE}</h1>"
+H1, H2 = f"<h1>{TITLE}</h1>", f"<h2>{TITLE}</h2>"
 
 
 def remarks(name):
@@ -44,6 +44,18 @@ LAYOUTS = {
     "split around an insert": f"<div class='k1'>{H1}<div class='k2'>{BODY[: BODY.index('<p>Yes')]}</div>"
     f"<div class='k3'>{BLURB}</div><div class='k4'>{BODY[BODY.index('<p>Yes') :]}</div></div>",
     "bare": f"{H1}{BODY}",
+    "anchored heading": f"<article>{H1}{BODY.replace('Part', '<a href=#part>Part</a>')}</article>",
+    "heading with a telling id": f"<article>{H1}{BODY.replace('<h2>', '<h2 id=legal-history>')}</article>",
+    "topics as classes": f"<article class='post category-social tag-legal'>{H2}{BODY}</article><div>{BLURB}</div>",
+    "columns as a class": f"<div class='content-sidebar-wrap'><article>{H2}{BODY}</article><aside>{LONG}</aside></div>",
+    "one form without a top heading": f"<form><div class='menu'>{MENU}</div><div>{H2}{BODY}</div></form>",
+    "numbered remarks": f"<article>{H1}{BODY}<div class='k1'>"
+    + "".join(f"<div class='k2' id='k-{n}'><b>reader</b><p>{prose(n, 200)}</p></div>" for n in range(8))
+    + "</div></article>",
+    "listed remarks": f"<div>{H1}{BODY}<ol class='commentlist'><li><p>{BLURB}</p></li></ol></div>",
+    "inline inserts": f"<article>{H1}<ins class='ad-slot'>Buy</ins>{BODY}<span class='share-bar'>Post</span></article>",
+    "roles": f"<div role='main'>{H2}{BODY}<section role='search'><p>Find.</p></section></div>"
+    f"<div class='k'><p>{prose(9, 200)}</p></div>",
 }
 
 
@@ -66,10 +78,14 @@ def test_only_the_article_is_left(layout):
         ("<p>Before <span class='ad'>buy</span>after.<svg/> End.</p>", "Before after. End."),
         (f"<div>{H1}" + f"<div class='k'><p>{ONE}</p></div>" * 3 + f"</div>{BLURB}", f"{TITLE} {ONE} {ONE} {ONE}"),
         (f"<article><div class='lead'>Lead.</div><p>{ONE}</p></article>", f"Lead. {ONE}"),
+        (f"<p id='p1'>{ONE}</p><p id='p2'><a href='/x'>Source</a></p>", f"{ONE} Source"),
+        (f"<div id='col1'><p>{BLURB}</p></div><div id='col2'><p>{ONE}</p></div>", ONE),
+        ("<div>It closed at <span class='share-price'>12</span>.</div>", "It closed at 12."),
+        (f"<form><h2>Sign in</h2><p>{BLURB}</p></form>", ""),
         ("no markup at all", "no markup at all"),
         ("<div>" * 20_000 + "deep", "deep"),
     ],
-    ids=range(12),
+    ids=range(16),
 )
 def test_markup_is_read_like_a_browser_would(page, text):
     assert main_text(page) == text
