@@ -4,15 +4,25 @@ Sentence patterns are written for normalised text: lower case, single spaces, no
 a version number, "license" for "licence", and no word "version" before a number.
 """
 
-_UNDER = (
-    r"\b(?:(?:licensed|released|distributed|published|provided|available|shared|modify it) (?:to you )?under"
-    r"|governed by|covered by|subject to|^license) (?:the terms (?:and conditions )?of )?(?:the |an? )?"
+GRANTED_UNDER = (
+    r"(?:(?:licensed|licenses this file|released|distributed|published|provided|available|shared|modify it)"
+    r" (?:to you )?under|governed by)"
 )
-_GNU_VERSION = (
-    r"(?: [al]?gpl)?(?: license)?(?: as published by the free software foundation)?(?: either)? "
-    r"(\d(?:\.[1-9])?)(?:\.0)?\b"
+# The "or" or "and" that adds a second licence to a grant, which may already have become an identifier.
+_ALSO_UNDER = r"(?:or|and)(?<=(?:>|\bunder .{1,60}) (?:or|and))"
+_UNDER = (
+    rf"\b(?:{GRANTED_UNDER}|{_ALSO_UNDER}|covered by|subject to|^license) "
+    r"(?:the terms (?:and conditions )?of )?(?:either (?:of )?|both )?(?:the |an? )?"
 )
+_GNU_NAMES = {
+    "AGPL": "(?:gnu )?(?:affero general public license|agpl)",
+    "LGPL": "(?:gnu )?(?:(?:lesser|library) general public license|lgpl)",
+    "GPL": "(?:gnu )?(?:general public license|gpl)",
+}
+_GNU_NUMBER = r"(\d(?:\.[1-9])?)(?:\.0)?\b"
+_GNU_FILLER = "(?: [al]?gpl)?(?: license)?(?: as published by the free software foundation)?(?: either)?"
 _CREATIVE_COMMONS = r"\b(?:cc by|creative commons attribution)"
+_CC_VERSION = r"(?: license)? (\d\.\d)"
 _NC, _SA, _ND = "(?:nc|non ?commercial)", "(?:sa|share ?alike)", "(?:nd|no ?deriv(?:ative)?s)"
 _CC_TERMS = {
     "BY-NC-SA": f" {_NC} {_SA}", "BY-NC-ND": f" {_NC} {_ND}", "BY-NC": f" {_NC}",
@@ -48,21 +58,27 @@ SENTENCES = (
     ("apache-copy", "you may obtain a copy of the license at"),
     ("apache-as-is", "unless required by applicable law or agreed to in writing"),
     ("apache-see", "see the license for the specific language governing permissions and limitations"),
-    ("AGPL-$1", rf"(?:{_UNDER}|^)(?:gnu )?(?:affero general public license|agpl){_GNU_VERSION}"),
-    ("LGPL-$1", rf"(?:{_UNDER}|^)(?:gnu )?(?:(?:lesser|library) general public license|lgpl){_GNU_VERSION}"),
-    ("GPL-$1", rf"(?:{_UNDER}|^)(?:gnu )?(?:general public license|gpl){_GNU_VERSION}"),
-    ("gpl-name", rf"{_UNDER}(?:gnu )?(?:general public license|gpl)\b"),
+    *((f"{short}-$1", f"(?:{_UNDER}|^){name}{_GNU_FILLER} {_GNU_NUMBER}") for short, name in _GNU_NAMES.items()),
+    *((f"{short}-$1", f"{_UNDER}{_GNU_NUMBER} of the {name}") for short, name in _GNU_NAMES.items()),
+    *((f"{short.lower()}-name", rf"{_UNDER}{name}\b") for short, name in _GNU_NAMES.items()),
     ("or-later", r"\bor (?:at your option )?(?:any )?later\b"),
     ("gnu-as-is", "is distributed in the hope that it will be useful but without any warranty"),
     ("gnu-see", r"see the gnu (?:\w+ )?general public license for more details"),
     ("gnu-copy", r"you should have received a copy of the gnu (?:\w+ )?general public license"),
     ("MPL-$1", rf"(?:{_UNDER}|^)(?:mozilla public license|mpl) (\d\.\d)"),
     ("EPL-$1", rf"(?:{_UNDER}|^)(?:eclipse public license|epl) (\d\.\d)"),
-    ("mit-name", rf"{_UNDER}mit(?: style)?(?: license\b|$)|^(?:the )?mit license(?: mit)?(?=$| copyright)"),
+    ("mit-name", rf"{_UNDER}mit(?: style)?(?: licenses?\b|$|(?= <))|\b(?:is|are) mit licensed\b"),
+    ("mit-name", "^(?:the )?mit license(?: mit)?(?=$| copyright)"),
     ("bsd-$1-name", rf"{_UNDER}(?:bsd (?=\d clause)|(?=\d clause bsd))([234]) clause"),
+    ("bsd-3-name", rf"{_UNDER}(?:new|modified|revised) bsd\b"),
+    ("bsd-2-name", rf"{_UNDER}simplified bsd\b"),
+    ("bsd-name", rf"{_UNDER}bsd(?: style)? licenses?\b"),
     ("isc-name", rf"{_UNDER}isc\b"),
+    ("boost-name", rf"{_UNDER}boost software license\b"),
+    ("zlib-name", rf"{_UNDER}zlib(?: libpng)? license\b"),
+    ("unlicense-name", rf"{_UNDER}unlicense\b"),
     ("cc0-name", rf"{_UNDER}(?:cc0|creative commons (?:cc0|zero))\b|\bcc0 1\.0"),
-    *((f"CC-{terms}-$1", rf"{_CREATIVE_COMMONS}{words} (\d\.\d)") for terms, words in _CC_TERMS.items()),
+    *((f"CC-{terms}-$1", f"{_CREATIVE_COMMONS}{words}{_CC_VERSION}") for terms, words in _CC_TERMS.items()),
     ("public-domain", "(?:released into|dedicated to|placed in(?:to)?|work is in) the public domain"),
     ("rights-reserved", "all rights reserved|alle rechte vorbehalten|tous droits réservés|derechos reservados"),
     ("no-copying", "unauthori[sz]ed (?:copying|reproduction|use) .{0,80}prohibited"),
@@ -76,7 +92,9 @@ RULES = (
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-endorsement")),
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
     ("BSD-$1-Clause", (r"bsd-(\d)-name",)),
+    ("LicenseRef-BSD-Style", ("bsd-name",)),
     ("BSL-1.0", ("boost-grant", "boost-notice")),
+    ("BSL-1.0", ("boost-name",)),
     ("MIT", ("mit-grant", "mit-notice")),
     ("MIT-0", ("mit-grant", "mit-as-is", "mit-liability")),
     ("MIT", ("mit-name",)),
@@ -84,13 +102,17 @@ RULES = (
     ("0BSD", ("isc-grant", "isc-as-is")),
     ("ISC", ("isc-name",)),
     ("Zlib", ("zlib-grant", "zlib-origin", "zlib-altered")),
+    ("Zlib", ("zlib-name",)),
     ("Unlicense", ("unlicense-grant", "unlicense-freedom")),
+    ("Unlicense", ("unlicense-name",)),
     ("Apache-$1.0", (r"apache-(\d)",)),
     ("$1-or-later", (r"([AL]?GPL-\d\.\d)", "or-later")),
     ("$1.0-or-later", (r"([AL]?GPL-\d)", "or-later")),
     ("$1-only", (r"([AL]?GPL-\d\.\d)",)),
     ("$1.0-only", (r"([AL]?GPL-\d)",)),
     ("GPL-1.0-or-later", ("gpl-name",)),
+    ("LGPL-2.0-or-later", ("lgpl-name",)),
+    ("AGPL-3.0-or-later", ("agpl-name",)),
     ("$1", (r"((?:MPL|EPL|CC-BY[A-Z-]*)-\d\.\d)",)),
     ("CC0-1.0", ("cc0-name",)),
     ("LicenseRef-Public-Domain", ("(?:public-domain|unlicense-grant)",)),
@@ -102,7 +124,7 @@ RESERVED_SENTENCE, RESERVED_LICENSE = "rights-reserved", "LicenseRef-All-Rights-
 # What a licence asks of its users, from the least to the most, and the names that fall under each.
 CATEGORIES = {
     "public-domain": "CC0|Unlicense|LicenseRef-Public-Domain",
-    "permissive": r"MIT|0?BSD|BSL|ISC|Zlib|Apache|CC-BY-\d",
+    "permissive": r"MIT|0?BSD|LicenseRef-BSD|BSL|ISC|Zlib|Apache|CC-BY-\d",
     "weak-copyleft": "LGPL|MPL|EPL",
     "copyleft": "A?GPL|CC-BY-SA",
     "unknown": None,

@@ -25,7 +25,7 @@ NORMALISATIONS = (
     (r"(?:\bversion |\bv ?)(?=\d)", ""),
     (r"(?<=gpl)v?(?=\d)", " "),
 )
-LICENSE_TALK = r"\blicensed under\b|\bpermission is (?:hereby )?granted\b"
+LICENSE_TALK = rf"\b(?:licensed under|permission is (?:hereby )?granted|{known.GRANTED_UNDER} .{{0,80}}\blicenses?)\b"
 SPDX_TAG = r"SPDX-License-Identifier:[ \t(]*+([\w.+-]++(?:[ ()]++(?:AND|OR|WITH)[ (]++[\w.+-]++){0,50})"
 UNKNOWN = "unknown"
 # Headings, list numbers and the like may stand between two steps of a rule.

@@ -37,6 +37,22 @@ CASES = [
     ("Creative Commons Attribution-ShareAlike 3.0 Unported", ["CC-BY-SA-3.0"], "copyleft"),
     ("// SPDX-License-Identifier: (MIT OR Apache-2.0 WITH LLVM-exception)", ["Apache-2.0", "MIT"], "permissive"),
     ("© Example. ALL RIGHTS RESERVED.", ["LicenseRef-All-Rights-Reserved"], "proprietary"),
+    ("Example licenses this file to you under the Apache License, Version 2.0.", ["Apache-2.0"], "permissive"),
+    ("Licensed under the MIT license or the Apache License 2.0.", ["Apache-2.0", "MIT"], "permissive"),
+    ("Licensed under either of Apache License, Version 2.0 or MIT license.", ["Apache-2.0", "MIT"], "permissive"),
+    ("Dual licensed under the MIT and GPL licenses.", ["GPL-1.0-or-later", "MIT"], "copyleft"),
+    ("Modify it under the terms of version 2 of the GNU General Public License.", ["GPL-2.0-only"], "copyleft"),
+    ("Licensed under the GNU Lesser General Public License.", ["LGPL-2.0-or-later"], "weak-copyleft"),
+    ("Licensed under the GNU Affero General Public License.", ["AGPL-3.0-or-later"], "copyleft"),
+    ("Available under the Creative Commons Attribution-ShareAlike License 4.0.", ["CC-BY-SA-4.0"], "copyleft"),
+    ("Use of this source code is governed by a BSD-style license.", ["LicenseRef-BSD-Style"], "permissive"),
+    ("Licensed under the New BSD License.", ["BSD-3-Clause"], "permissive"),
+    ("Licensed under the Simplified BSD License.", ["BSD-2-Clause"], "permissive"),
+    ("Distributed under the Boost Software License, Version 1.0.", ["BSL-1.0"], "permissive"),
+    ("Distributed under the zlib license. The tools are MIT licensed.", ["MIT", "Zlib"], "permissive"),
+    ("Released under the Unlicense.", ["Unlicense"], "public-domain"),
+    ("Distributed under the Example Source License.", [], "unknown"),
+    ("Should I choose the MIT license or the Apache License 2.0?", [], "none"),
     ("This code is not released under the MIT License.", [], "unknown"),
     ("Licensed under the Example Community Licence.", [], "unknown"),
     ("She studied at MIT and has a driving license. Copyright 2020 Example.", [], "none"),
