@@ -7,10 +7,14 @@ Rarity is relative, so no line is too frequent to be found. A line that was seen
 earliest holder of the rarest line in three scopes: itself, itself with its neighbours, and its whole run of
 lines seen before. A passage in a million documents thus makes a million pairs, not their square, and a pair
 carries only the places of the lines that it has in common.
+
+Those documents may all hold a short line in another context. So a line is also compared with the earliest
+holder of each shortest block that it lies in: the lines from any line on, forwards or backwards, that just
+reach a block's size. Every block is a union of such ones, so none is missed.
 """
 
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import groupby, product
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,7 +22,7 @@ from pyspark.sql import functions as F
 
 from daybook.llm.batches import Columns, map_slices
 from daybook.llm.corpus import KEY_TYPE, keyed_rows, keyed_texts, read_corpus
-from daybook.llm.expressions import let
+from daybook.llm.expressions import let, total
 from daybook.llm.patience import patience_matches
 from daybook.operators.skew import salted_join
 from daybook.runtime import materialize
@@ -32,12 +36,12 @@ def common_blocks(docs: DataFrame, min_block_chars: int = MIN_BLOCK_CHARS) -> Da
 
     A block runs from ``first_line`` to ``last_line``, counted from 0, and its lines follow each other in
     both documents. Lines are compared without outer white space, and blank ones are passed over. A block
-    has at least ``min_block_chars`` characters, since short lines repeat by chance. Blocks with different
-    sources may overlap.
+    has at least ``min_block_chars`` characters, since short lines repeat by chance. Blocks may overlap, and
+    together they cover every compared line that lies in a block of any earlier document.
     """
     shared = materialize(_shared_lines(materialize(_lines(keyed_texts(docs)), "lines")), "shared_lines")
     later = (
-        _with_partners(shared.where(F.col("first") < F.col("doc")))
+        _with_partners(shared.where(F.col("first") < F.col("doc")), _block_holders(shared, min_block_chars))
         .groupBy("doc", "partner", "line", "chars")
         .agg(F.collect_list(F.array("place", "number")).alias("later"))
     )
@@ -107,15 +111,51 @@ def _shared_lines(lines: DataFrame) -> DataFrame:
     return salted_join(lines, holders.where("occurrences > 1"), ["line"], counted_in="occurrences").distinct()
 
 
-def _with_partners(seen: DataFrame) -> DataFrame:
+def _with_runs(lines: DataFrame) -> DataFrame:
+    """``lines`` with a ``run`` that those at consecutive places of a document share."""
+    return lines.withColumn("run", F.col("place") - F.row_number().over(Window.partitionBy("doc").orderBy("place")))
+
+
+def _block_holders(shared: DataFrame, min_block_chars: int) -> DataFrame:
+    """For a ``doc`` and ``place``, the earliest ``holders`` of the shortest blocks of several lines around it."""
+    run, reach = Window.partitionBy("doc", "run"), max(min_block_chars - 1, 0)
+    lines = F.collect_list(F.struct("place", "line", "chars"))
+    forwards = lines.over(run.orderBy(F.col("end") - F.col("chars")).rangeBetween(0, reach))
+    backwards = lines.over(run.orderBy("end").rangeBetween(-reach, 0))
+    blocks = materialize(
+        _with_runs(shared)
+        .withColumn("end", F.sum("chars").over(Window.partitionBy("doc").orderBy("place")))
+        .withColumn("both_ways", F.array(F.sort_array(forwards), F.sort_array(backwards)))
+        .where(F.col("chars") < min_block_chars)
+        .select("doc", F.explode("both_ways").alias("lines"))
+        .where(total(F.col("lines.chars")) >= min_block_chars)
+        .select(
+            "doc",
+            F.xxhash64("lines.line").alias("block"),
+            F.array_min("lines.place").alias("first_place"),
+            F.array_max("lines.place").alias("last_place"),
+        ),
+        "shortest_blocks",
+    )
+    holders = blocks.groupBy("block").agg(F.count("*").alias("occurrences"), F.min("doc").alias("holder"))
+    return (
+        salted_join(blocks, holders.where("occurrences > 1"), ["block"], counted_in="occurrences")
+        .where(F.col("holder") < F.col("doc"))
+        .select("doc", "holder", F.explode(F.sequence("first_place", "last_place")).alias("place"))
+        .groupBy("doc", "place")
+        .agg(F.collect_set("holder").alias("holders"))
+    )
+
+
+def _with_partners(seen: DataFrame, block_holders: DataFrame) -> DataFrame:
     run = Window.partitionBy("doc", "run")
     rarest = F.min(F.struct("occurrences", "first"))
     partners = F.array(
         "first", rarest.over(run.orderBy("place").rowsBetween(-1, 1))["first"], rarest.over(run)["first"]
     )
     return (
-        seen.withColumn("run", F.col("place") - F.row_number().over(Window.partitionBy("doc").orderBy("place")))
-        .withColumn("partners", F.array_distinct(partners))
+        _with_runs(seen.join(materialize(block_holders, "block_holders"), ["doc", "place"], "left"))
+        .withColumn("partners", F.array_union(partners, F.coalesce("holders", F.array())))
         .withColumn("partner", F.explode("partners"))
     )
 
@@ -126,18 +166,38 @@ def _aligned_blocks(common: list[dict], min_block_chars: int) -> Iterator[tuple[
     later, places = _outline({place: n for n, line in enumerate(common) for place, _ in line["later"]})
     earlier, _ = _outline({place: n for n, line in enumerate(common) for place in line["earlier"]})
     matches = patience_matches(later, earlier)
+    chars = {n: line["chars"] for n, line in enumerate(common)}
 
-    # The diff keeps order. What it leaves over was moved or is repeated, and can still form blocks.
-    first_seen = {line: index for index, line in reversed(list(enumerate(earlier)))}
-    for index, line in enumerate(later):
-        if index not in matches and line in first_seen:
-            follows = index - 1 in matches and earlier[matches[index - 1] + 1] == line
-            matches[index] = matches[index - 1] + 1 if follows else first_seen[line]
-
+    covered = set()
     for shift, run in groupby(range(len(later)), lambda at: matches[at] - at if at in matches else None):
         block = list(run)
-        if shift is not None and sum(common[later[index]]["chars"] for index in block) >= min_block_chars:
+        if shift is not None and sum(chars[later[index]] for index in block) >= min_block_chars:
+            covered.update(block)
             yield numbers[places[block[0]]], numbers[places[block[-1]]]
+    if len(covered) == len(numbers):
+        return
+
+    # The diff keeps order. What it leaves over was moved or is repeated, and can still form blocks.
+    held = {tuple(earlier[start:end]): start for start, end in _shortest_blocks(earlier, chars, min_block_chars)[::-1]}
+    for start, end in _shortest_blocks(later, chars, min_block_chars):
+        if not covered.issuperset(range(start, end)) and (lines := tuple(later[start:end])) in held:
+            shift = held[lines] - start
+            while later[end] == earlier[end + shift]:
+                end += 1
+            covered.update(range(start, end))
+            yield numbers[places[start]], numbers[places[end - 1]]
+
+
+def _shortest_blocks(outline: list, chars: dict[int, int], min_block_chars: int) -> list[tuple[int, int]]:
+    """The start and exclusive end of the shortest blocks that begin or end with each line, in order."""
+    found = set()
+    for origin, step in product(range(len(outline)), (1, -1)):
+        at, size = origin, 0
+        while outline[at] in chars and (size := size + chars[outline[at]]) < min_block_chars:
+            at += step
+        if outline[at] in chars:
+            found.add((min(origin, at), max(origin, at) + 1))
+    return sorted(found)
 
 
 def _outline(lines: dict[int, int]) -> tuple[list, list[int]]:

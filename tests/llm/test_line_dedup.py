@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import combinations
 
 import pytest
 from hypothesis import given, settings
@@ -28,6 +29,17 @@ def assert_only_repeats_are_gone(texts, remainders):
         seen.update(before)
 
 
+def without_blocks(texts, min_block_chars):
+    """Each text's remaining lines but the blank ones, by looking up every run among all runs of earlier texts."""
+    seen = set()
+    for text in texts:
+        lines = text.split()
+        runs = [(range(start, end), tuple(lines[start:end])) for start, end in combinations(range(len(lines) + 1), 2)]
+        gone = {n for span, run in runs if run in seen and sum(map(len, run)) >= min_block_chars for n in span}
+        seen.update(run for _, run in runs)
+        yield [line for number, line in enumerate(lines) if number not in gone]
+
+
 @settings(deadline=None, database=None)
 @given(st.text("abcdefg", max_size=14), st.text("abcdefg", max_size=14))
 def test_matches_pair_equal_elements_in_order(one, other):
@@ -68,6 +80,21 @@ def test_a_passage_in_every_document_makes_one_pair_for_each(spark):
     assert sorted((row.doc.id, *row[1:]) for row in found) == [(number, 0, 1, 3) for number in range(1, 399)]
 
 
+def test_a_block_of_short_lines_that_first_appeared_apart_leaves_its_copies(spark):
+    found = by_id(deduplicate_lines(corpus(spark, map(written, ["a", "b", "c", *["abc"] * 20]))))
+    assert [found[number].text for number in range(23)] == [*map(written, ["a", "b", "c", "abc"]), *[""] * 19]
+
+
+@pytest.mark.parametrize(("min_block_chars", "broadcast_limit"), [(30, "10m"), (45, "-1")])
+def test_remainders_equal_brute_force(spark, set_conf, min_block_chars, broadcast_limit):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    chance = random.Random(8)
+    lines = [letter * size for letter, size in zip("abcdefgh", (0, 1, 5, 9, 10, 15, 29, 30))]
+    texts = ["\n".join(chance.choices([*lines, f"own{n}"], k=chance.randint(1, 25))) for n in range(300)]
+    found = by_id(deduplicate_lines(corpus(spark, texts), min_block_chars))
+    assert [found[n].text.split() for n in range(len(texts))] == list(without_blocks(texts, min_block_chars))
+
+
 def test_random_and_giant_documents_lose_only_repeats(spark):
     chance = random.Random(7)
     texts = [written("".join(chance.choices("ABCDEFGHIJKLabcdef ", k=chance.randint(1, 9)))) for _ in range(150)]
