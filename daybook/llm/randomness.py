@@ -70,24 +70,26 @@ def randomness(token: Column) -> Column:
     return let(encoding, lambda found: F.when(found.isNotNull(), _tested(token, found)))
 
 
-def discoveries(tested: DataFrame, false_discovery_rate: float) -> DataFrame:
+def discoveries(tested: DataFrame, false_discovery_rate: float, token_key: str | None = None) -> DataFrame:
     """The rows of ``tested`` that the Benjamini-Hochberg procedure declares random.
 
     ``tested`` has the columns ``encoding``, ``length`` and ``p_value``. The procedure runs apart for each
-    encoding and band of lengths, so a crowd of long words does not raise the bar for real keys. It counts
-    every row. P-values are rounded up to a grid, which keeps the guarantee and replaces a global sort by a
-    histogram of bounded size.
+    encoding and band of lengths, so a crowd of long words does not raise the bar for real keys. Rows that
+    agree in the column ``token_key`` are one test and share its verdict; without it, each row is a test.
+    P-values are rounded up to a grid, which keeps the guarantee and replaces a global sort by a histogram of
+    bounded size.
     """
     decades = F.log10(F.greatest("p_value", F.lit(SMALLEST_P_VALUE)))
     graded = tested.withColumns(
         {"band": F.floor(2 * F.log2("length")), "step": F.ceil(decades * P_VALUE_STEPS_PER_DECADE)}
     )
+    tests = graded.select("encoding", "band", "step", token_key).distinct() if token_key else graded
     stratum = Window.partitionBy("encoding", "band")
     share_so_far = F.sum("count").over(stratum.orderBy("step")) / F.sum("count").over(stratum)
     p_value = F.pow(10.0, F.col("step") / P_VALUE_STEPS_PER_DECADE)
     # At most one row for each encoding and each of 62 bands.
     cutoffs = (
-        graded.groupBy("encoding", "band", "step")
+        tests.groupBy("encoding", "band", "step")
         .count()
         .withColumn("passes", p_value <= false_discovery_rate * share_so_far)
         .where("passes")

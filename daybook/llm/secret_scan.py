@@ -1,6 +1,6 @@
 """Finding credentials by their form and by their randomness, without Python on the executors.
 
-Only positions and test results leave the scan, so no secret reaches a shuffle or a scratch table.
+Only positions, digests and test results leave the scan, so no secret reaches a shuffle or a scratch table.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -28,14 +28,14 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
     A span has a ``start`` and an exclusive ``end`` in code points, and a ``kind``. The kinds of ``FORMS``
     are the leftmost matches that do not overlap one of their own kind. A span of kind ``random`` is a token
     outside those that the test battery declares random, at the given rate of false discoveries over the
-    whole corpus; it also has an ``encoding`` and a ``p_value``.
+    distinct tokens of the whole corpus; it also has an ``encoding`` and a ``p_value``.
 
-    A null or empty text has no spans. Repeated rows each get their spans but count once in the statistics.
-    Ids may be null. Texts of any length are scanned whole.
+    A null or empty text has no spans. Repeated rows and tokens each get their spans but count once in the
+    statistics. Ids may be null. Texts of any length are scanned whole.
     """
     matches = materialize(_located(_matches(keyed_texts(docs))), "secret_matches")
     tested = matches.where(F.col("p_value").isNotNull())
-    found = matches.where("has_form").unionByName(discoveries(tested, false_discovery_rate))
+    found = matches.where("has_form").unionByName(discoveries(tested, false_discovery_rate, "token_digest"))
 
     reach_of_forms = F.max(F.when(F.col("has_form"), F.col("end")).otherwise(0))
     so_far = Window.partitionBy("doc").orderBy("start", "rank")
@@ -82,6 +82,7 @@ def _matches(texts: DataFrame) -> DataFrame:
             *("doc", "kind", "rank", "number", "hit.gap"),
             F.length(match).alias("length"),
             F.when(kind == "assign", long_enough).otherwise(kind != RANDOM).alias("has_form"),
+            F.when(kind == RANDOM, F.unhex(F.substring(F.sha2(match, 256), 1, 32))).alias("token_digest"),
             F.inline_outer(F.when(kind == RANDOM, F.array(randomness(match)))),
         )
         .distinct()

@@ -66,6 +66,19 @@ def test_random_tokens_are_found_among_words_and_identifiers(spark):
     assert (span.kind, span.start, span.end) == ("random", 2, 42)
 
 
+def test_a_repeated_identifier_does_not_hide_the_keys_of_other_documents(spark):
+    chance = random.Random(6)
+    keys = ["".join(chance.choices(string.ascii_letters + string.digits, k=32)) for _ in range(5)]
+
+    def hits(copies):
+        texts = [*keys, *keys, *["getRequestHandlerSessionElements2"] * copies]
+        return {row.doc_id for row in find_secrets(corpus(spark, texts)).collect() if row.spans}
+
+    beside_one = hits(1)
+    assert len(beside_one) >= 8 and beside_one <= set(range(10))
+    assert hits(5000) == beside_one
+
+
 def test_a_random_value_inside_a_known_form_is_reported_once(spark):
     key = base64.b64encode(random.Random(4).randbytes(48)).decode()
     found = by_id(find_secrets(corpus(spark, [f"token={key}", f"nonce={key}"])))
