@@ -20,6 +20,12 @@ FORMS = {
 MIN_ASSIGNED_CHARS = 6
 RANDOM = "random"
 PATTERNS = {**FORMS, RANDOM: r"[A-Za-z0-9+/_-]{20,}"}
+# A candidate with separators of both pairs fits no encoding. A key in it may have either pair, or neither, as
+# characters of its own, so all three kinds of parts are tested. Plain words at a part's ends are left off.
+SEPARATOR_PAIRS = ("+/", "_-")
+PART_START = r"(?<![A-Za-z0-9])(?![a-z]{3,30}[+/_-])"
+PART_END = r"(?![A-Za-z0-9])(?<![+/_-][a-z]{3,30})"
+PART_PATTERNS = (r"[A-Za-z0-9]{20,}", *(f"{PART_START}[A-Za-z0-9{pair}]{{20,}}{PART_END}" for pair in SEPARATOR_PAIRS))
 
 
 def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFrame:
@@ -28,7 +34,8 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
     A span has a ``start`` and an exclusive ``end`` in code points, and a ``kind``. The kinds of ``FORMS``
     are the leftmost matches that do not overlap one of their own kind. A span of kind ``random`` is a token
     outside those that the test battery declares random, at the given rate of false discoveries over the
-    distinct tokens of the whole corpus; it also has an ``encoding`` and a ``p_value``.
+    distinct tokens of the whole corpus; it also has an ``encoding`` and a ``p_value``. Of a token that fits
+    no encoding, such as a path, the parts are tested, and random ones that overlap become one span.
 
     A null or empty text has no spans. Repeated rows and tokens each get their spans but count once in the
     statistics. Ids may be null. Texts of any length are scanned whole.
@@ -41,7 +48,8 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
     so_far = Window.partitionBy("doc").orderBy("start", "rank")
     in_order = F.sort_array(F.collect_list(F.struct("start", "rank", "end", "kind", "encoding", "p_value")))
     spans = (
-        found.withColumn("reach", reach_of_forms.over(so_far))
+        _merged(found)
+        .withColumn("reach", reach_of_forms.over(so_far))
         .where(F.col("has_form") | (F.col("end") > F.col("reach")))
         .groupBy("doc")
         .agg(F.transform(in_order, lambda span: span.dropFields("rank")).alias("spans"))
@@ -68,18 +76,30 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _matches(texts: DataFrame) -> DataFrame:
-    """One row for each match of each pattern, with its length and that of the text since the last match."""
+    """One row for each match of each pattern, with its length and that of the text since the last match.
+
+    That row has ``split`` 0. Each further split adds the parts of a candidate, placed in it in the same way.
+    """
+    text, kind, whole, match = F.col("text"), F.col("kind"), F.col("hit.match"), F.col("part.match")
     searches = (
-        F.struct(F.lit(kind).alias("kind"), F.lit(rank).alias("rank"), _with_gaps(pattern).alias("hits"))
+        F.struct(F.lit(kind).alias("kind"), F.lit(rank).alias("rank"), _with_gaps(text, pattern).alias("hits"))
         for rank, (kind, pattern) in enumerate(PATTERNS.items())
     )
-    kind, match = F.col("kind"), F.col("hit.match")
+    has_one_pair, has_other_pair = (whole.rlike(f"[{pair}]") for pair in SEPARATOR_PAIRS)
+    unsplit = F.array(F.struct(whole.alias("match"), F.lit(0).alias("gap")))
+    all_splits = F.array(unsplit, *(_with_gaps(whole, pattern) for pattern in PART_PATTERNS))
+    splits = F.when((kind == RANDOM) & has_one_pair & has_other_pair, all_splits).otherwise(F.array(unsplit))
+    of_hit = ("doc", "kind", "rank", "number", "gap", "whole_length")
     long_enough = F.length(F.regexp_extract(match, FORMS["assign"], 2)) >= MIN_ASSIGNED_CHARS
     return (
         texts.select("doc", F.inline(F.array(*searches)))
         .select("doc", "kind", "rank", F.posexplode("hits").alias("number", "hit"))
+        .withColumns({"gap": F.col("hit.gap"), "whole_length": F.length(whole)})
+        .select(*of_hit, F.posexplode(splits).alias("split", "parts"))
+        .select(*of_hit, "split", F.posexplode("parts").alias("part_number", "part"))
         .select(
-            *("doc", "kind", "rank", "number", "hit.gap"),
+            *(*of_hit, "split", "part_number"),
+            F.col("part.gap").alias("part_gap"),
             F.length(match).alias("length"),
             F.when(kind == "assign", long_enough).otherwise(kind != RANDOM).alias("has_form"),
             F.when(kind == RANDOM, F.unhex(F.substring(F.sha2(match, 256), 1, 32))).alias("token_digest"),
@@ -89,16 +109,36 @@ def _matches(texts: DataFrame) -> DataFrame:
     )
 
 
-def _with_gaps(pattern: str) -> Column:
+def _with_gaps(text: Column, pattern: str) -> Column:
     def paired(matches: Column) -> Column:
-        gaps = F.slice(F.split("text", pattern), 1, F.size(matches))
+        gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
         hits = F.zip_with(matches, gaps, lambda m, gap: F.struct(m.alias("match"), F.length(gap).alias("gap")))
         return F.when(F.size(matches) > 0, hits)
 
-    return let(F.regexp_extract_all("text", F.lit(pattern), 0), paired)
+    return let(F.regexp_extract_all(text, F.lit(pattern), 0), paired)
 
 
 def _located(matches: DataFrame) -> DataFrame:
-    end = F.sum(F.col("gap") + F.col("length")).over(Window.partitionBy("doc", "rank").orderBy("number"))
+    advance = F.when(F.col("split") == 0, F.col("gap") + F.col("whole_length"))
+    whole_start = F.sum(advance).over(Window.partitionBy("doc", "rank").orderBy("number")) - F.col("whole_length")
+    in_split = Window.partitionBy("doc", "rank", "number", "split").orderBy("part_number")
+    end = whole_start + F.sum(F.col("part_gap") + F.col("length")).over(in_split)
     located = matches.withColumn("end", end).withColumn("start", F.col("end") - F.col("length"))
-    return located.drop("number", "gap")
+    return located.drop("number", "gap", "whole_length", "split", "part_number", "part_gap")
+
+
+def _merged(found: DataFrame) -> DataFrame:
+    """Spans of one kind that overlap as a single span, with the test result of the most random one."""
+    so_far = Window.partitionBy("doc").orderBy("rank", "start", "end")
+    reach = F.max(F.array("rank", "end")).over(so_far.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        found.withColumn("opens", F.when(F.array("rank", "start") < reach, 0).otherwise(1))
+        .withColumn("span", F.sum("opens").over(so_far))
+        .groupBy("doc", "span", "rank", "kind", "has_form")
+        .agg(
+            F.min("start").alias("start"),
+            F.max("end").alias("end"),
+            F.min(F.struct("p_value", "encoding")).alias("best"),
+        )
+        .select("*", "best.*")
+    )

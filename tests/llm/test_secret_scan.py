@@ -79,6 +79,27 @@ def test_a_repeated_identifier_does_not_hide_the_keys_of_other_documents(spark):
     assert hits(5000) == beside_one
 
 
+def test_a_key_in_a_path_that_fits_no_encoding_is_found_once_and_whole(spark):
+    chance = random.Random(7)
+    one, other = ("".join(chance.choices(string.ascii_letters + string.digits, k=40)) for _ in range(2))
+    with_slash = f"{other[:25]}/{other[25:]}+{one[:9]}"
+    layouts = {
+        "🙂 https://example.com/my-app/hooks/{} end": [one],
+        "an_ordinary_identifier_first web-hooks/{}/status/our_app/{}-old/x": [one, other],
+        "example.com/hooks/{}/send": [f"{one[:14]}-{one[14:28]}_{one[28:]}"],
+        "signing_{}": [with_slash],
+    }
+    texts = [layout.format(*keys) for layout, keys in layouts.items()]
+    # Short words beside a key cannot be told from its own characters, so the span may include them.
+    unclear = {f"a-b/{one}/status/my_app": one, f"my-key_{with_slash}": with_slash}
+    found = by_id(find_secrets(corpus(spark, [*texts, *unclear, (-1, "example.com/my-app/request_handler/settings")])))
+    assert [[text[s.start : s.end] for s in found[n].spans] for n, text in enumerate(texts)] == list(layouts.values())
+    for number, (text, key) in enumerate(unclear.items(), len(texts)):
+        (span,) = found[number].spans
+        assert key in text[span.start : span.end]
+    assert found[-1].spans == []
+
+
 def test_a_random_value_inside_a_known_form_is_reported_once(spark):
     key = base64.b64encode(random.Random(4).randbytes(48)).decode()
     found = by_id(find_secrets(corpus(spark, [f"token={key}", f"nonce={key}"])))
