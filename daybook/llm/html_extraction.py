@@ -22,7 +22,7 @@ from daybook.llm.words import to_strings
 THRESHOLD = 0.75
 # The share of a box's score that reaches the boxes in it, the other boxes of its article and its title.
 KIN_SHARE = 0.9
-# A box that recurs this often is an entry of a list, such as a reader's comment.
+# A box that recurs this often is an entry of a list, such as a reader's comment, unless named as an article's part.
 MIN_LISTING_ENTRIES = 3
 MAX_LINK_SHARE = 0.5
 # A box counts this many times for holding the title, and again for being marked as the main part.
@@ -124,16 +124,19 @@ def _path_scores(page: Page) -> dict[TagPath, float]:
 
     scores = {}
     for box, paths in boxes.items():
-        kin = 0 if _is_insert(box, paths) else max(fused.get(outer.get(box), 0), best_in_article[articles[box]])
+        is_insert = _is_insert(box, paths, in_article=articles[box] is not box)
+        kin = 0 if is_insert else max(fused.get(outer.get(box), 0), best_in_article[articles[box]])
         for path in paths:
             scores[path] = max(fused[box], KIN_SHARE * max(kin, best_inside[box] if path.tag in HEADINGS else 0))
     return scores
 
 
-def _is_insert(box: TagPath, paths: Box) -> bool:
+def _is_insert(box: TagPath, paths: Box, in_article: bool) -> bool:
     """Whether a box must score by itself, being an entry of a list or a lone paragraph in a box of its own."""
     if box.tag not in ("div", "article") or not any(path.tag in ("p", "div") for path in paths):
         return False
+    if in_article and not CONTENT_NAMES.isdisjoint(box.names):
+        return False
     is_lone = sum(own.blocks for own in paths.values()) == 1
     return _copies(paths) >= MIN_LISTING_ENTRIES or is_lone and bool(box.names) and CONTENT_NAMES.isdisjoint(box.names)
 

@@ -65,6 +65,15 @@ def test_only_the_article_is_left(layout):
     assert main_text(f"<!DOCTYPE html><html>{head}<body>{LAYOUTS[layout]}</body></html>") == ARTICLE
 
 
+@pytest.mark.parametrize("count", [2, 3, 40])
+@pytest.mark.parametrize("frame", ["<article>{}</article>", "<div class='k1'>{}</div>"])
+def test_wrapped_paragraphs_stay_with_their_title_and_lead(frame, count):
+    lead, paragraphs = prose(5, 150), [prose(100 + n, 50) for n in range(count)]
+    wrapped = "".join(f"<div class='text'><p>{paragraph}</p></div>" for paragraph in paragraphs)
+    page = frame.format(f"{H1}<p>{lead}</p>{wrapped}{remarks('k2')}") + f"<div class='k3'>{remarks('text')}</div>"
+    assert main_text(page) == " ".join([TITLE, lead, *paragraphs])
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
