@@ -3,13 +3,14 @@
 An overlap is a stretch of ``WINDOW`` aligned words of which ``MIN_EQUAL`` are equal, so it survives the
 substitution of every fourth word. A seed is the hash of the words under the ones of a mask. Wherever the
 substitutions fall, one of the masks fits between them, so every overlap shares a seed with its item.
+An item shorter than the window needs the same share of its own words, and has masks that suit its length.
 
 The seeds of both sides are joined, and the words around each hit are compared. A sieve of bounded size
 stops most training seeds before they leave their task. Too large a benchmark only makes it let more
 through.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,16 @@ from daybook.runtime import materialize
 
 WINDOW, MIN_EQUAL = 16, 12
 SEED_MASKS = ("111111", "111001101", "1101000111", "10100101011", "110100010011", "1110000000000111")
-MIN_ITEM_WORDS = 6
+# The masks for the items that have at least so many words.
+MASKS_FROM_LENGTH = {
+    15: SEED_MASKS,
+    6: ("11111", "101111", "110111", "111011", "111101", "1100111", "1101011", "1101101", "1110011"),
+    5: ("1111", "10111", "11011", "11101"),
+    4: ("111", "1011", "1101"),
+    3: ("111",),
+    2: ("11",),
+    1: ("1",),
+}
 
 SIEVE_BITS_PER_SEED = 128
 MAX_SIEVE_BITS = 1 << 28
@@ -39,12 +49,12 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     A row has the ``doc`` key, the ``item_id``, the ``start`` and exclusive ``end`` in the document's code
     points, its ``n_words`` and how many of them are equal, ``n_equal``. Case and punctuation do not count.
-    An item of fewer than ``MIN_EQUAL`` words must occur whole. One of fewer than ``MIN_ITEM_WORDS`` is no
-    evidence of a leak and overlaps nothing; nor do null and empty texts. Repeated rows count once.
+    An item of fewer than ``WINDOW`` words needs three quarters of them, rounded up, so one of a few common
+    words also occurs by chance. Null and empty texts overlap nothing. Repeated rows count once.
     """
     items = materialize(_items(benchmark).withColumn("item", F.monotonically_increasing_id()), "items")
     item_seeds = _seed_rows(items, "item", "item_place")
-    regions = _regions(keyed_texts(docs), _sieve(item_seeds))
+    regions = _regions(keyed_texts(docs), _masks_in_use(items), _sieve(item_seeds))
     regions = materialize(regions.withColumn("region", F.monotonically_increasing_id()), "regions")
 
     hits = salted_join(_seed_rows(regions, "region", "place"), item_seeds, ["seed"])
@@ -83,14 +93,30 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return contamination(read_corpus(spark, data_dir), read_corpus(spark, data_dir, "benchmark"))
 
 
-def _seeds(words: Words, hashes: np.ndarray, sieve: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """The seeds of all masks that pass ``sieve``, and the numbers of their first words, in word order."""
+def _seed_masks(item_words: int) -> tuple[str, ...]:
+    """Masks of which one fits between any substitutions that an item of this length tolerates."""
+    return next((masks for least, masks in MASKS_FROM_LENGTH.items() if item_words >= least), ())
+
+
+def _masks_for(lengths: Iterable[int]) -> list[str]:
+    return sorted({mask for length in lengths for mask in _seed_masks(length)} or SEED_MASKS)
+
+
+def _masks_in_use(items: DataFrame) -> list[str]:
+    lengths = items.select(F.least(F.size("words"), F.lit(WINDOW))).distinct().collect()
+    return _masks_for(length for (length,) in lengths)
+
+
+def _seeds(
+    words: Words, hashes: np.ndarray, masks: list[str], wanted: Callable[[str, np.ndarray], np.ndarray]
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each mask's seeds at the indices that are ``wanted``, and the numbers of their first words, in word order."""
 
     def of_masks() -> Iterator[tuple[np.ndarray, np.ndarray]]:
         remaining = words.remaining()
-        for mask in SEED_MASKS:
+        for mask in masks:
             seeds = sequence_hashes(hashes, [step for step, bit in enumerate(mask) if bit == "1"]).view(np.int64)
-            places = np.arange(len(seeds)) if sieve is None else _sifted(seeds, sieve)
+            places = wanted(mask, seeds)
             places = places[remaining[places] >= len(mask)]
             yield seeds[places], places
 
@@ -103,7 +129,12 @@ def _items(benchmark: DataFrame) -> DataFrame:
     def seeded(rows: pa.RecordBatch) -> Columns:
         words = Words(rows["text"], plain_spelling())
         hashes = words.hashes()
-        seeds, places = _seeds(words, hashes)
+        lengths = np.minimum(np.diff(words.offsets), WINDOW).tolist()
+
+        def of_suited_items(mask: str, _: np.ndarray) -> np.ndarray:
+            return np.flatnonzero(np.array([mask in _seed_masks(length) for length in lengths])[words.text_numbers])
+
+        seeds, places = _seeds(words, hashes, _masks_for(lengths), of_suited_items)
         per_item = np.searchsorted(places, words.offsets)
         return {
             "item_id": rows["item_id"],
@@ -116,14 +147,14 @@ def _items(benchmark: DataFrame) -> DataFrame:
     return map_slices(texts, seeded, f"item_id long, {SEEDED_WORDS}")
 
 
-def _regions(texts: DataFrame, sieve: np.ndarray) -> DataFrame:
+def _regions(texts: DataFrame, masks: list[str], sieve: np.ndarray) -> DataFrame:
     """The stretches of each text within a window of a seed that passes the sieve."""
     shared = texts.sparkSession.sparkContext.broadcast(sieve)
 
     def around_hits(rows: pa.RecordBatch) -> Columns:
         words = Words(rows["text"], plain_spelling())
         hashes = words.hashes()
-        seeds, places = _seeds(words, hashes, shared.value)
+        seeds, places = _seeds(words, hashes, masks, lambda _, every: _sifted(every, shared.value))
         owners = words.text_numbers[places]
         firsts = np.flatnonzero((np.diff(owners, prepend=-1) > 0) | (np.diff(places, prepend=0) > 2 * WINDOW))
         per_region = np.append(firsts, len(places))
@@ -184,7 +215,7 @@ def _equal_places() -> Column:
 
 def _verified(equal: Column) -> Column:
     """An array of the overlap from the first to the last window with enough ``equal`` places, or null."""
-    needed = F.least(F.size("item_words"), F.lit(MIN_EQUAL))
+    needed = F.least(F.ceil(F.size("item_words") / WINDOW * MIN_EQUAL), F.lit(MIN_EQUAL)).cast("int")
     openers = F.transform(equal, lambda at, i: F.when(F.get(equal, i + needed - 1) - at < WINDOW, i))
 
     def overlap(found: Column) -> Column:

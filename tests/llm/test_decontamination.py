@@ -1,5 +1,6 @@
 """Spaced seeds against sliding every item over every document."""
 
+import math
 import random
 import re
 from collections import Counter
@@ -23,8 +24,8 @@ from tests.llm.texts import ODD_ROWS, by_id, corpus, id_counts, prose, words
 
 def overlaps(text, item):
     said, asked = (re.findall(r"[^\W_]+", (each or "").lower()) for each in (text, item))
-    needed = min(len(asked), MIN_EQUAL)
-    for shift in range(-len(asked), len(said)) if len(asked) >= 6 else ():
+    needed = min(math.ceil(0.75 * len(asked)), MIN_EQUAL)
+    for shift in range(-len(asked), len(said)) if asked else ():
         equal = [at for at, word in enumerate(asked) if 0 <= at + shift < len(said) and said[at + shift] == word]
         if any(last - first < WINDOW for first, last in zip(equal, equal[needed - 1 :])):
             return True
@@ -41,6 +42,20 @@ def test_some_mask_fits_between_any_allowed_substitutions():
         assert any(placement.isdisjoint(substituted) for placement in placements)
 
 
+def test_short_items_are_found_with_any_quarter_of_their_words_substituted(spark):
+    items = {size: [f"w{size}x{at}" for at in range(size)] for size in range(1, WINDOW)}
+    leaks = [
+        (size, count, " ".join("other" if at in substituted else word for at, word in enumerate(item)))
+        for size, item in items.items()
+        for count in range(size // 4 + 2)
+        for substituted in combinations(range(size), count)
+    ]
+    benchmark = corpus(spark, [(size, " ".join(item)) for size, item in items.items()], "item_id")
+    found = find_overlaps(corpus(spark, [text for _, _, text in leaks]), benchmark).collect()
+    expected = [(n, size, size - count) for n, (size, count, _) in enumerate(leaks) if count <= size // 4]
+    assert sorted((row.doc.id, row.item_id, row.n_equal) for row in found) == expected
+
+
 @pytest.mark.parametrize("is_large", [False, True])
 def test_overlaps_equal_brute_force(spark, set_conf, monkeypatch, is_large):
     if is_large:
