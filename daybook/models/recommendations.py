@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.days import latest_run_date
@@ -11,11 +11,16 @@ from daybook.operators.ranking import number_rows, top_rows
 from daybook.operators.skew import salted_join
 from daybook.runtime import concurrently, materialize, scratch_folder, store
 from daybook.sources.tables import read_history
+from daybook.storage.buckets import bucket_count, materialize_bucketed
 
 TEST_DAYS = 28
 MAX_STEPS = 100
 # Fitting ends when a step adds less than this to the mean log-likelihood of a purchase.
 TOLERANCE = 0.002
+# Figures of up to this many products are broadcast, about 200 bytes each. A larger range is joined by a shuffle.
+MAX_BROADCAST_PRODUCTS = 500_000
+# So many places of each group's ranking are broadcast. Customers who may need more are joined to all of it.
+BROADCAST_PLACES = 1000
 # The share of any group's purchases that is put down to what everybody buys.
 _COMMON_SHARE = 0.3
 # Weights and logarithms are whole multiples of one over this, so the order of rows cannot change a sum.
@@ -28,12 +33,31 @@ def purchases_of(fact: DataFrame) -> DataFrame:
     return fact.where(F.isnotnull("customer_id")).groupBy(*_OWNED).count()
 
 
+def by_customer(purchases: DataFrame) -> DataFrame:
+    """``purchases`` stored in buckets by customer, with their ``weight`` and the number of products ``owned``.
+
+    A purchase weighs less the more its customer buys, so that a shared account founds no taste. Even that
+    account has just one row per product. Purchases that this function returned are not stored again.
+    """
+    if {"weight", "owned"} <= set(purchases.columns):
+        return purchases
+    buckets, customer = bucket_count(purchases), Window.partitionBy("customer_id")
+    weight = F.ceil(_UNIT * F.col("count") / F.sqrt(F.sum("count").over(customer)))
+    weighted = (
+        purchases.where(F.isnotnull("customer_id"))
+        .repartition(buckets, "customer_id")
+        .select(*_OWNED, "count", weight.alias("weight"), F.count("*").over(customer).alias("owned"))
+    )
+    return materialize_bucketed(weighted, "weighted_purchases", ["customer_id"], buckets)
+
+
 class Recommender:
     """A stored mixture of ``groups`` tastes, each of which ranks the whole range.
 
     Fitting alternates between learning each group's taste from all purchases of its customers, and moving
     each customer to the group that best explains all of theirs. A step is linear in the purchases; neither
-    products nor customers are ever paired.
+    products nor customers are ever paired. The purchases stay in their customers' buckets, and the tastes come
+    to them. Pass them through ``by_customer`` first to share those buckets between calls.
     """
 
     def __init__(self, spark: SparkSession, path: str, groups: int = 16):
@@ -43,14 +67,14 @@ class Recommender:
 
     def fit(self, purchases: DataFrame) -> None:
         """Learn from ``purchases``. Raises ``NotConverged`` if the groups do not settle."""
-        weighted = materialize(_weighted(purchases), "weighted_purchases")
+        weighted = by_customer(purchases)
         buyers = purchases.groupBy("product_name").agg(F.count("*").alias("buyers"))
         ranked = number_rows(buyers, [], [F.desc("buyers"), "product_name"], "place")
         sellers = store(ranked, f"{self.path}/best_sellers")
         # The best sellers seed the groups in turn, each with the customers who buy it most.
         favourite = F.min(F.struct(-F.col("count"), "place"))["place"]
-        seeded = salted_join(weighted, sellers, ["product_name"], counted_in="buyers").groupBy("customer_id")
-        members = seeded.agg((favourite % len(self._groups)).alias("group"), F.count("*").alias("owned"))
+        seeded = _with_products(weighted, sellers, "inner").groupBy("customer_id")
+        members = seeded.agg((favourite % len(self._groups)).alias("group"))
 
         tastes = store(self._settle(weighted, members), f"{self.path}/tastes")
         votes = tastes.select("product_name", "buyers", F.posexplode("votes").alias("group", "vote"))
@@ -59,14 +83,15 @@ class Recommender:
 
     def recommend(self, purchases: DataFrame, count: int) -> DataFrame:
         """The ``count`` best products of each customer's group that the customer lacks."""
-        members = self._assign(_weighted(purchases), self._stored("tastes"))
-        return _first_lacking(members, self._stored("rankings"), purchases, count)
+        weighted = by_customer(purchases)
+        members = self._assign(weighted, self._stored("tastes"))
+        return _first_lacking(members, self._stored("rankings"), weighted, count)
 
     def best_sellers(self, purchases: DataFrame, count: int) -> DataFrame:
         """The ``count`` products with the most buyers that each customer lacks."""
-        everybody = F.lit(0).alias("group")
-        members = purchases.groupBy("customer_id").agg(everybody, F.count("*").alias("owned"))
-        return _first_lacking(members, self._stored("best_sellers").select("*", everybody), purchases, count)
+        weighted, everybody = by_customer(purchases), F.lit(0).alias("group")
+        members = weighted.select("customer_id", "owned").distinct().select("*", everybody)
+        return _first_lacking(members, self._stored("best_sellers").select("*", everybody), weighted, count)
 
     def _settle(self, weighted: DataFrame, members: DataFrame) -> DataFrame:
         fit = float("-inf")
@@ -83,7 +108,7 @@ class Recommender:
         """Each product's ``votes`` in every group, and the logarithms of its ``lifts`` over all groups."""
         in_groups = (F.sum(F.when(F.col("group") == n, F.col("weight")).otherwise(0)) for n in self._groups)
         votes = materialize(
-            salted_join(weighted, members.select("customer_id", "group", "owned"), ["customer_id"], counted_in="owned")
+            weighted.join(members.select("customer_id", "group").hint("shuffle_hash"), "customer_id")
             .groupBy("product_name")
             .agg(F.array(*in_groups).alias("votes"), F.sum("weight").alias("weight"), F.count("*").alias("buyers")),
             "votes",
@@ -98,12 +123,12 @@ class Recommender:
 
     def _assign(self, weighted: DataFrame, tastes: DataFrame) -> DataFrame:
         """Each customer's likeliest ``group``; the first one if none of their products is known."""
-        lifts = tastes.select("product_name", "lifts", "buyers")
+        lifts = tastes.select("product_name", F.col("lifts").cast("array<int>"), "buyers")
         scores = F.array(*(F.sum(F.col("weight") * F.col("lifts")[n]) for n in self._groups))
         return (
-            salted_join(weighted, lifts, ["product_name"], "left", counted_in="buyers")
-            .groupBy("customer_id")
-            .agg(scores.alias("scores"), F.sum("weight").alias("weight"), F.count("*").alias("owned"))
+            _with_products(weighted, lifts, "left")
+            .groupBy("customer_id", "owned")
+            .agg(scores.alias("scores"), F.sum("weight").alias("weight"))
             .withColumn("likelihood", F.array_max("scores"))
             .withColumn("group", F.coalesce(F.array_position("scores", F.col("likelihood")) - 1, F.lit(0)))
             .drop("scores")
@@ -113,15 +138,36 @@ class Recommender:
         return self.spark.read.parquet(f"{self.path}/{name}")
 
 
-def _weighted(purchases: DataFrame) -> DataFrame:
-    """A purchase weighs less the more its customer buys, so that a shared account founds no taste."""
-    totals = purchases.groupBy("customer_id").agg(F.sum("count").alias("bought"), F.count("*").alias("rows"))
-    weight = F.ceil(_UNIT * F.col("count") / F.sqrt("bought")).alias("weight")
-    return salted_join(purchases, totals, ["customer_id"], counted_in="rows").select(*_OWNED, "count", weight)
+def _with_products(weighted: DataFrame, products: DataFrame, how: str) -> DataFrame:
+    """Join each purchase to its product's row, which holds the product's number of ``buyers``."""
+    if products.count() <= MAX_BROADCAST_PRODUCTS:
+        return weighted.join(F.broadcast(products), "product_name", how)
+    return salted_join(weighted, products, ["product_name"], how, counted_in="buyers")
 
 
-def _first_lacking(members: DataFrame, rankings: DataFrame, purchases: DataFrame, count: int) -> DataFrame:
+def _first_lacking(members: DataFrame, rankings: DataFrame, weighted: DataFrame, count: int) -> DataFrame:
     """Someone who owns n products finds ``count`` others within the first n + ``count`` places."""
+    is_near = F.col("owned") <= BROADCAST_PLACES - count
+    near = _lacking_near_top(members.where(is_near), rankings, weighted.where(is_near), count)
+    return near.unionByName(_lacking_anywhere(members.where(~is_near), rankings, weighted.where(~is_near), count))
+
+
+def _lacking_near_top(members: DataFrame, rankings: DataFrame, purchases: DataFrame, count: int) -> DataFrame:
+    """Strike each customer's products off the top of their group's ranking, without moving any purchase."""
+    in_order = F.sort_array(F.collect_list(F.struct("place", "product_name")))["product_name"]
+    tops = rankings.where(F.col("place") <= BROADCAST_PLACES).groupBy("group").agg(in_order.alias("top"))
+    products = purchases.groupBy("customer_id").agg(F.collect_list("product_name").alias("products"))
+    lacking = F.array_except(F.slice("top", 1, (F.col("owned") + count).cast("int")), "products")
+    return (
+        members.join(products, "customer_id")
+        .join(F.broadcast(tops), "group")
+        .select("customer_id", F.posexplode(F.slice(lacking, 1, count)).alias("position", "product_name"))
+        .select("customer_id", (F.col("position") + 1).alias("pick_rank"), "product_name")
+    )
+
+
+def _lacking_anywhere(members: DataFrame, rankings: DataFrame, purchases: DataFrame, count: int) -> DataFrame:
+    """Try the places row by row, so that a customer's products need not fit one array."""
     places = F.explode(F.sequence(F.lit(1), F.col("owned") + count)).alias("place")
     probed = salted_join(members.select("customer_id", "group", places), rankings, ["group", "place"])
     picks = top_rows(probed.join(purchases, _OWNED, "left_anti"), ["customer_id"], ["place"], count, "pick_rank")
@@ -132,7 +178,7 @@ def product_recommendations(spark: SparkSession, data_dir: str, count: int = 5)
     """Fit on all but the last four weeks, and return each pick with whether it was ``bought`` then."""
     history = read_history(spark, data_dir)
     is_test = F.col("run_date") > latest_run_date(history) - timedelta(TEST_DAYS)
-    earlier = materialize(purchases_of(history.where(~is_test)), "purchases")
+    earlier = by_customer(materialize(purchases_of(history.where(~is_test)), "purchases"))
     later = purchases_of(history.where(is_test))
     model = Recommender(spark, scratch_folder(spark, "recommender"))
     model.fit(earlier)

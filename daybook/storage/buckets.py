@@ -4,13 +4,25 @@ Spark knows buckets only through its catalog. The entries made here are external
 call, so the files need no metastore and leave nothing in one.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from daybook.runtime import unique_name
+from daybook.runtime import core_count, scratch_folder, unique_name
+from daybook.storage import folders
+
+# One task sorts a whole bucket, which should fit its memory. File sizes would not tell: they are compressed.
+BUCKET_ROWS = 1_000_000
+
+
+def bucket_count(rows: DataFrame) -> int:
+    """How many buckets ``rows`` need, which are counted. Few rows still get enough to keep the cores busy."""
+    spark = rows.sparkSession
+    fewest = min(core_count(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(math.ceil(rows.count() / BUCKET_ROWS), fewest)
 
 
 def write_bucketed(rows: DataFrame, folder: str, key: Sequence[str], buckets: int, **options: str) -> None:
@@ -33,6 +45,15 @@ def read_bucketed(
         return spark.table(name)
 
 
+def materialize_bucketed(rows: DataFrame, label: str, key: Sequence[str], buckets: int) -> DataFrame:
+    """Cut lineage with a new bucketed scratch table, which lasts as long as the application."""
+    spark = rows.sparkSession
+    own_folder = folders.qualified(spark, scratch_folder(spark, label))
+    write_bucketed(rows, own_folder, key, buckets)
+    folders.discard_at_exit(spark, own_folder)
+    return read_bucketed(spark, own_folder, rows.schema.toNullable(), key, buckets)
+
+
 @contextmanager
 def _passing_entry(spark: SparkSession) -> Iterator[str]:
     name = unique_name("daybook_buckets")

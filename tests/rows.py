@@ -1,5 +1,6 @@
 """Builders for small inputs. Each gives an ordinary row, in which a test overrides what it is about."""
 
+import re
 from collections import Counter
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
@@ -84,3 +85,9 @@ def bag(rows, *columns):
 def plan_of(rows):
     """The physical plan as ``explain`` prints it."""
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
+def shuffles_of(plans, *columns):
+    """How many shuffles in ``plans`` carry all of ``columns``."""
+    carried = [found for plan in plans for found in re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)]
+    return sum(set(columns) <= set(re.findall(r"(\w+)#", names)) for names in carried)

@@ -15,14 +15,14 @@ from daybook.models import recommendations, repeat_purchase, segments
 from daybook.models.anomalies import AnomalyModel, sale_anomaly_scores
 from daybook.models.evaluation import NotConverged
 from daybook.models.forecast import RevenueForecast, region_revenue_forecast
-from daybook.models.recommendations import Recommender, product_recommendations
+from daybook.models.recommendations import Recommender, by_customer, product_recommendations
 from daybook.models.regions import RegionModel, missing_region_prediction
 from daybook.models.repeat_purchase import RepeatPurchaseModel, repeat_purchase_model
 from daybook.models.segments import FEATURES, SegmentModel, customer_profiles, customer_segments
 from daybook.schemas import FACT, LANDED_ORDER
 from daybook.sources.tables import read_history
 from tests.compare import sql_rows
-from tests.rows import bag, day, frame, order, sale
+from tests.rows import bag, day, frame, order, sale, shuffles_of
 
 LATEST = "(SELECT max(run_date) FROM txn_history)"
 
@@ -112,6 +112,34 @@ def test_a_customers_least_bought_product_changes_the_picks(spark, tmp_path):
     assert bag(picks, "customer_id", "product_name") == {(0, "Kettle"): 1, (1, "Hammer"): 1}
 
 
+@pytest.fixture
+def varied_purchases(spark):
+    """Thirty customers who own one to ten of eleven products."""
+    rows = [(n, f"Product {(n + 3 * k) % 11}", 1 + (n + k) % 4) for n in range(30) for k in range(1 + n % 10)]
+    return spark.createDataFrame(rows, "customer_id long, product_name string, count long")
+
+
+def test_a_fit_shuffles_the_purchases_once_however_many_steps_it_takes(spark, tmp_path, varied_purchases, plans):
+    Recommender(spark, str(tmp_path), groups=3).fit(varied_purchases)
+    assert shuffles_of(plans, "customer_id", "product_name") == 1
+
+
+def test_picks_are_the_same_beyond_the_broadcast_limits(spark, tmp_path, varied_purchases, set_conf, monkeypatch):
+    purchases = by_customer(varied_purchases)
+
+    def picks(name):
+        model = Recommender(spark, str(tmp_path / name), groups=3)
+        model.fit(purchases)
+        return bag(model.recommend(purchases, 2)), bag(model.best_sellers(purchases, 2))
+
+    within = picks("within")
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(recommendations, "MAX_BROADCAST_PRODUCTS", 4)
+    monkeypatch.setattr(recommendations, "BROADCAST_PLACES", 5)
+    assert picks("beyond") == within
+    assert [len(found) for found in within] == [57, 57]
+
+
 def test_revenue_of_long_ago_still_counts_but_less(spark, tmp_path):
     peaks = {"None": 0, "Old": 60, "Recent": 1}
     rows = [
