@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.operators.unify import admitted_fact
-from daybook.operators.versions import SALE_KEY, current_sales
-from daybook.runtime import materialize, scratch_folder
+from daybook.operators.versions import SALE_KEY
+from daybook.runtime import scratch_folder
 from daybook.schemas import FACT, TEXT, declare
 from daybook.sources.tables import read_channels, read_history
 from daybook.storage.keyed import KeyedFolder
@@ -23,20 +23,18 @@ class CurrentSales:
 
     def start_from(self, history: DataFrame) -> None:
         """Fill the table with the latest row of each sale in ``history``."""
-        self._table.reset(current_sales(history).withColumn("outcome", F.lit("kept")))
+        self._table.reset(history.withColumn("outcome", F.lit("kept")), latest_by="run_date")
 
     def merge(self, fact: DataFrame) -> None:
         """Insert new sales and replace stored ones whole, unless the stored run is the later one.
 
-        Only the arriving rows are shuffled, and only the winning ones written. Runs may be merged twice,
+        Only the arriving rows are shuffled, once, and only the winning ones written. Runs may be merged twice,
         and in any order.
         """
-        arrived = materialize(current_sales(fact), "arrived")
-        stored = self._table.lookup(arrived).select(*SALE_KEY, F.col("run_date").alias("stored_run"), "outcome")
-        was_in_first_load = F.col("outcome") != "inserted"
+        was_in_first_load = F.col("stored.outcome") != "inserted"
         winners = (
-            arrived.join(stored, list(SALE_KEY), "left")
-            .where(F.isnull("stored_run") | (F.col("run_date") >= F.col("stored_run")))
+            self._table.with_stored(fact, ["run_date", "outcome"], latest_by="run_date")
+            .where(F.isnull("stored.run_date") | (F.col("run_date") >= F.col("stored.run_date")))
             .withColumn("outcome", F.when(was_in_first_load, "updated").otherwise("inserted"))
         )
         self._table.upsert(winners)

@@ -47,7 +47,7 @@ class SaleDateRollup:
 
     def rebuild(self, fact: DataFrame) -> None:
         """Compute all dates from the runs in ``fact``."""
-        self._sales.reset(current_sales(conform(fact, _SALE)))
+        self._sales.reset(conform(fact, _SALE), latest_by="run_date")
         sales = self._sales.read()
         self._ever_undated.reset(sales.where(F.isnull("txn_date")))
         self._replace(daily_totals(sales, "region", dated_by="txn_date"), self.totals().select("txn_date"))

@@ -1,13 +1,19 @@
 """Separating the few rows whose key repeats from all others."""
 
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.operators.skew import salted_join
-from daybook.runtime import fits_broadcast, materialize
+from daybook.runtime import allows_broadcasts, fits_broadcast, materialize
+
+# Bounds the broadcast. A filter with more keys in each of its 64-bit words only suspects more rows in vain.
+MAX_FILTER_WORDS = 2**20
+_KEYS_PER_WORD = 4
+_BITS_PER_KEY = 4
 
 
 class Repeats(NamedTuple):
@@ -24,8 +30,9 @@ def find_repeats(rows: DataFrame, key: Sequence[str], is_exempt: Column | None =
     """Split ``rows`` by whether their ``key`` occurs more than once. It may be null only in exempt rows.
 
     Only the keys are shuffled and counted, right away, and the repeated ones are stored. If these fit a
-    broadcast, no row is shuffled. Otherwise one join tags every row, and the rows are stored by their tag,
-    so that ``rows`` are read twice and shuffled once however the kinds are used afterwards.
+    broadcast, no row is shuffled. Otherwise a Bloom filter of them is broadcast, and only the rows that it
+    suspects go through an exact join, which tags them, and are stored by their tag. In a session without
+    broadcasts all rows do, so that they are read twice and shuffled once however the kinds are used afterwards.
     """
     key, is_exempt = list(key), F.lit(False) if is_exempt is None else is_exempt
     compared = rows.where(~is_exempt)
@@ -35,6 +42,27 @@ def find_repeats(rows: DataFrame, key: Sequence[str], is_exempt: Column | None =
         kinds = (compared.join(keys, key, how) for how in ("left_semi", "left_anti"))
         return Repeats(keys, rows, rows.where(is_exempt), *kinds)
 
+    if not allows_broadcasts(rows.sparkSession):
+        return _tagged(rows, keys, key, is_exempt)
+    suspects, cleared = _sifted(compared, keys, key)
+    tagged = _tagged(suspects, keys, key, F.lit(False))
+    return Repeats(keys, rows, rows.where(is_exempt), tagged.repeated, cleared.unionByName(tagged.unique))
+
+
+def _sifted(rows: DataFrame, keys: DataFrame, key: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` that may have one of ``keys``, and those that surely have none."""
+    words = min(keys.count() // _KEYS_PER_WORD + 1, MAX_FILTER_WORDS)
+    hashed = F.xxhash64(*key)
+    word = F.shiftrightunsigned(hashed, 6 * _BITS_PER_KEY) % words
+    places = (F.shiftrightunsigned(hashed, 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_KEY))
+    mask = reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", F.expr("1L"), at) for at in places))
+    bloom = F.broadcast(keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
+    is_suspect = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return rows.join(bloom, is_suspect, "left_semi"), rows.join(bloom, is_suspect, "left_anti")
+
+
+def _tagged(rows: DataFrame, keys: DataFrame, key: list[str], is_exempt: Column) -> Repeats:
+    """Join ``rows`` to the repeated ``keys`` and store them by their kind."""
     probes = rows.withColumn("_key", F.when(~is_exempt, F.struct(*key)))
     lookup = keys.select(F.struct(*key).alias("_key"), F.col("copies").alias("_copies"))
     kind = F.when(F.isnull("_key"), "exempt").when(F.isnull("_copies"), "unique").otherwise("repeated")

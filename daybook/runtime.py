@@ -113,6 +113,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def allows_broadcasts(spark: SparkSession) -> bool:
+    """Whether the session has left broadcast joins on."""
+    return spark._jconf.autoBroadcastJoinThreshold() >= 0
+
+
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Deal out ``rows`` that are few enough for a single task to read, before costly work on each."""
     is_one_split = estimated_bytes(rows) <= rows.sparkSession._jconf.filesMaxPartitionBytes()

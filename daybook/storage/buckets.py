@@ -18,11 +18,11 @@ from daybook.storage import folders
 BUCKET_ROWS = 1_000_000
 
 
-def bucket_count(rows: DataFrame) -> int:
+def bucket_count(rows: DataFrame, rows_per_bucket: int = BUCKET_ROWS) -> int:
     """How many buckets ``rows`` need, which are counted. Few rows still get enough to keep the cores busy."""
     spark = rows.sparkSession
     fewest = min(core_count(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return max(math.ceil(rows.count() / BUCKET_ROWS), fewest)
+    return max(math.ceil(rows.count() / rows_per_bucket), fewest)
 
 
 def write_bucketed(rows: DataFrame, folder: str, key: Sequence[str], buckets: int, **options: str) -> None:

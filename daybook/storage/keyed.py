@@ -1,7 +1,7 @@
 """Upserts on plain Parquet, which write only the changed rows."""
 
-import math
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from daybook.operators.versions import latest_rows
-from daybook.runtime import conform, core_count, empty_frame, estimated_bytes
+from daybook.runtime import conform, empty_frame
 from daybook.schemas import LONG, declare
 from daybook.storage import folders
-from daybook.storage.buckets import read_bucketed, write_bucketed
+from daybook.storage.buckets import bucket_count, read_bucketed, write_bucketed
 
-BUCKET_BYTES = 256 * 1024**2
+# Leaves a task room for the rows that arrive in its bucket, which may outnumber the stored ones.
+SNAPSHOT_BUCKET_ROWS = 400_000
 _SUCCESS_MARK = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
@@ -56,14 +57,28 @@ class KeyedFolder:
         old, changed = (self._matching(rows, keys, "left_semi") for rows in scans)
         return latest_rows(old.unionByName(changed), self.key, "version").select(*self.schema.names)
 
-    def reset(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
+    def with_stored(self, rows: DataFrame, columns: Sequence[str], latest_by: str) -> DataFrame:
+        """Each key's latest of ``rows``, with its current ``columns`` in the struct ``stored``: null if it is new.
+
+        ``rows`` are shuffled once, into the table's buckets. An upsert of the result leaves them there.
+        """
+        key, wanted = list(self.key), F.struct(*columns)
+        old, changed = map(self._scan, ("snapshots", "changes"), self._live_versions())
+        return (
+            self._latest(rows, latest_by, self._buckets())
+            .join(old.select(*key, wanted.alias("_old")), key, "left")
+            .join(latest_rows(changed, key, "version").select(*key, wanted.alias("_changed")), key, "left")
+            .select(*rows.columns, F.coalesce("_changed", "_old").alias("stored"))
+        )
+
+    def reset(self, rows: DataFrame, latest_by: str | None = None) -> None:
+        """Make ``rows`` the whole table. If they repeat keys, name the column whose greatest value wins."""
         version, buckets = self._next_version(), None
         if self.bucketed:
-            # An estimate can be far too high, so the session's own width of a shuffle is the limit.
-            widest = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            buckets = min(max(math.ceil(estimated_bytes(rows) / BUCKET_BYTES), core_count(self.spark)), widest)
+            buckets = bucket_count(rows, SNAPSHOT_BUCKET_ROWS)
             folders.create(self.spark, f"{self._folder('layouts', version)}/buckets={buckets}")
+        if latest_by:
+            rows = self._latest(rows, latest_by, buckets)
         self._write(self._folder("snapshots", version), rows, buckets)
 
     def upsert(self, rows: DataFrame) -> DataFrame:
@@ -74,6 +89,10 @@ class KeyedFolder:
             self.reset(self.read())
         return self.spark.read.schema(self.schema).parquet(folder)
 
+    def _latest(self, rows: DataFrame, by: str, buckets: int | None) -> DataFrame:
+        """Choosing each key's row within its bucket spares joins and the write a shuffle of their own."""
+        return latest_rows(rows.repartition(buckets, *self.key) if buckets else rows, self.key, by)
+
     def _matching(self, stored: DataFrame, keys: DataFrame, how: str) -> DataFrame:
         """A semi or anti join. A hash table of one bucket's ``keys`` spares the stored rows a sort."""
         keys = keys.select(*self.key)

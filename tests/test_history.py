@@ -12,7 +12,7 @@ from daybook.history.incremental import IncrementalImport
 from daybook.history.restatement import SaleDateRollup
 from daybook.monitoring.alerts import append_alerts
 from daybook.schemas import FACT, LANDED_ORDER, TASK_ATTEMPT
-from tests.rows import NOON, attempt, bag, day, frame, order, sale
+from tests.rows import NOON, attempt, bag, day, frame, order, sale, shuffles_of
 
 
 @pytest.mark.parametrize("merge_order", [(1, 2), (2, 1, 2)])
@@ -74,6 +74,16 @@ def test_a_merge_does_not_shuffle_the_stored_sales(spark, tmp_path, next_run, pl
     assert not [table for table in spark.catalog.listTables() if "buckets" in table.name]
 
 
+def test_a_first_load_and_each_merge_shuffle_their_sales_once(spark, tmp_path, next_run, plans, set_conf):
+    set_conf("spark.sql.shuffle.partitions", "7")
+    sales = CurrentSales(spark, str(tmp_path))
+    sales.start_from(frame(spark, FACT, EARLIER))
+    assert shuffles_of(plans, "txn_id") == 1
+    for _ in range(2):
+        sales.merge(next_run)
+    assert shuffles_of(plans, "txn_id") == 3
+
+
 def test_restatement_rewrites_only_the_dates_that_a_run_touches(spark, tmp_path, rollup, next_run, plans):
     quiet_files = list(tmp_path.glob(f"by_sale_date/txn_date={day(-9)}/*"))
     assert set(bag(rollup.apply_run(next_run))) == {day(-5), day(-4)}

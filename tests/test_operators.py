@@ -154,3 +154,17 @@ def test_sample_gives_identical_rows_their_fair_chance(spark):
     rows = spark.range(20_000).selectExpr("id % 200 AS stratum", "if(id < 6000, -1, id) AS value")
     copies_drawn = sample_per_stratum(rows, ["stratum"], 10, seed=0).where("value = -1").count()
     assert copies_drawn == pytest.approx(2000 * 0.3, abs=80)
+
+
+@pytest.mark.parametrize(("words", "most_stored"), [(None, 1000), (1, 20_000)])
+def test_repeats_beyond_a_broadcast_are_exact_and_spare_other_rows(spark, set_conf, monkeypatch, words, most_stored):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "1")
+    if words:
+        monkeypatch.setattr("daybook.operators.repeats.MAX_FILTER_WORDS", words)
+    rows = spark.range(20_000).selectExpr("id", "CASE WHEN id < 400 THEN id % 200 WHEN id < 19995 THEN id END AS key")
+    repeats = find_repeats(rows, ["key"], is_exempt=F.col("id") >= 19_990)
+    assert bag(repeats.repeated, "id") == dict.fromkeys(range(400), 1)
+    assert bag(repeats.unique, "id") == dict.fromkeys(range(400, 19_990), 1)
+    assert bag(repeats.exempt, "id") == dict.fromkeys(range(19_990, 20_000), 1)
+    assert repeats.rows.count() == 20_000
+    assert spark.read.parquet(*repeats.repeated.inputFiles()).count() <= most_stored

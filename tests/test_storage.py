@@ -110,3 +110,11 @@ def test_unfinished_upsert_is_invisible_and_can_be_repeated(spark, tmp_path, buc
     assert bag(table.read()) == {(1, 0): 1}
     table.upsert(change)
     assert bag(table.read()) == {(1, 5): 1}
+
+
+def test_buckets_follow_the_rows_beyond_the_width_of_a_shuffle(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("daybook.storage.keyed.SNAPSHOT_BUCKET_ROWS", 100)
+    table = KeyedFolder(spark, str(tmp_path), BALANCES, ("account",), bucketed=True)
+    table.reset(spark.range(950).selectExpr("id AS account", "0 AS balance"))
+    assert len(table.read().inputFiles()) == 10
+    assert table.read().count() == 950
