@@ -1,46 +1,74 @@
 """Column statistics that explain a failed gate and show a feed drifting."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from daybook.functions.money import sum_or_zero
 from daybook.functions.text import is_null_marker
-from daybook.runtime import union_all
-from daybook.schemas import TEXT, TIME
+from daybook.runtime import materialize, union_all
+from daybook.schemas import TEXT
 from daybook.sources.tables import read_channels
 
+# About the most values that one task holds in memory while it tells them apart.
+VALUES_PER_TASK = 500_000
+# The values of about this many rows are broadcast, and a value that could crowd a task is among them.
+PROBED_ROWS = 50_000
+
+
+def _tallies(field: StructField) -> Column:
+    """The figures of one column that need no memory of earlier values."""
+    is_text = F.lit(field.dataType == TEXT)
+    text = F.col(field.name) if field.dataType == TEXT else F.lit(None).cast(TEXT)
+    return F.struct(
+        F.lit(field.name).alias("column_name"),
+        F.count("*").alias("row_count"),
+        F.count_if(F.isnull(field.name)).alias("null_count"),
+        F.when(is_text, F.count_if(F.trim(text) == "")).alias("blank_count"),
+        F.when(is_text, F.count_if(is_null_marker(text))).alias("marker_count"),
+        F.max(F.length(text)).alias("max_length"),
+    )
+
 
-def _as_text(field: StructField) -> Column:
-    # Printed in a local time zone, two instants can look alike when the clocks go back.
-    value = F.unix_micros(field.name) if field.dataType == TIME else F.col(field.name)
-    return value.cast("string").alias(field.name)
+def _distinct_values(rows: DataFrame, names: list[str]) -> DataFrame:
+    """A row of ``run_date`` and ``column_name`` for each distinct value of the columns ``names``.
+
+    Each column is dealt over as many tasks as the rows need. Spark would go by compressed bytes, which give a
+    task millions of values. The values of some probed rows are counted apart and not dealt, so that a frequent
+    one crowds no task. Every value is counted once whichever rows those are.
+    """
+    total = rows.count()
+    tasks = math.ceil(total / VALUES_PER_TASK)
+    probed = materialize(rows.sample(min(PROBED_ROWS / total, 1.0), seed=0), "probed") if tasks > 1 else None
+
+    def distinct(name: str) -> DataFrame:
+        key = ["run_date", name]
+        values = rows.select(*key).where(F.isnotnull(name))
+        if probed is None:
+            return values.distinct()
+        known = probed.select(*key).where(F.isnotnull("run_date") & F.isnotnull(name)).distinct()
+        others = values.join(F.broadcast(known), key, "left_anti").repartition(tasks, *key).distinct()
+        return known.select("run_date").union(others.select("run_date"))
+
+    return union_all(distinct(name).select("run_date", F.lit(name).alias("column_name")) for name in names)
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Per run date and column: rows, nulls, exact distinct values and, for text, odd values.
 
-    Values are counted first, so that each distinct one is examined only once.
+    A task's memory does not grow with ``rows``. They are read column by column, so store ones that are costly to make.
     """
     fields = [field for field in rows.schema.fields if field.name != "run_date"]
-    value = F.col("value")
-    is_text = F.col("column_name").isin([field.name for field in fields if field.dataType == TEXT])
-
-    def rows_with(condition: Column) -> Column:
-        return sum_or_zero(F.when(condition, F.col("count")))
-
+    tallies = rows.groupBy("run_date").agg(F.array(*map(_tallies, fields)).alias("columns"))
+    values = _distinct_values(rows, [field.name for field in fields]).withColumn("is_value", F.lit(True))
     return (
-        rows.unpivot("run_date", [_as_text(field) for field in fields], "column_name", "value")
-        .groupBy("run_date", "column_name", "value")
-        .count()
+        union_all([tallies.select("run_date", F.inline("columns")), values])
         .groupBy("run_date", "column_name")
         .agg(
-            F.sum("count").alias("row_count"),
-            rows_with(value.isNull()).alias("null_count"),
-            F.count(value).alias("distinct_count"),
-            F.when(is_text, rows_with(F.trim(value) == "")).alias("blank_count"),
-            F.when(is_text, rows_with(is_text & is_null_marker(value))).alias("marker_count"),
-            F.when(is_text, F.max(F.length(value))).alias("max_length"),
+            *(F.max(name).alias(name) for name in ("row_count", "null_count")),
+            F.count("is_value").alias("distinct_count"),
+            *(F.max(name).alias(name) for name in ("blank_count", "marker_count", "max_length")),
         )
     )
 
