sales_cube: merge customers before making subtotals

Symptom: On a large history the monthly cube outgrows a task's memory and spills to disk.
Evidence: Every sale was copied into all eight subsets before the first aggregation. On 2.1 million sales, that stage held 302 MB in one task and shuffled 7.7 million rows.
Fix: Merge customers per cell first, deal them over a number of tasks that follows the input's size, and make the subtotals where they land. Counts stay exact.
Effect: at 1 GB of input CPU 747 -> 474 s, shuffle 2.96 -> 2.33 GB, spill 1.23 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 40 -> 7 s, peak JVM execution memory of a task 705 -> 638 MB; at 6 GB of input CPU 3490 -> 1964 s, shuffle 15.31 -> 13.63 GB, spill 7.37 -> 0.00 GB, read 1.15 -> 1.15 GB, longest task 105 -> 12 s, peak JVM execution memory of a task 1913 -> 705 MB; with hot keys, at 1 GB of input CPU 651 -> 502 s, shuffle 2.40 -> 1.94 GB, spill 1.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 34 -> 9 s, peak JVM execution memory of a task 705 -> 570 MB.

@@ -13,12 +13,19 @@ from daybook.functions.money import as_double, ratio, sale_value, sum_or_zero
 from daybook.operators.ranking import top_rows
 from daybook.operators.rollups import MEASURES, measures, summed
 from daybook.operators.versions import current_sales
-from daybook.runtime import union_all
+from daybook.runtime import core_count, estimated_bytes, union_all
 from daybook.sources.tables import read_history
 
 # Each rolling sum with its first and last day, counted from the day of the row.
 _ROLLING_SPANS = {"revenue": (0, 0), "revenue_7d": (-6, 0), "previous_7d": (-13, -7)}
 
+_DIMENSIONS = ("region", "product_name", "source_channel")
+_CELL = ("month_start", *_DIMENSIONS)
+# A block has at most 1,024 words of customers for each region and channel.
+_BLOCK_BITS = 10
+# Of stored sales, which take about a hundred times as much memory once unpacked and multiplied into subtotals.
+CUBE_BYTES_PER_TASK = 1024**2
+
 
 def rolling_revenue(fact: DataFrame) -> DataFrame:
     """Each region's revenue on every calendar day, over the last seven, and over the seven before."""
@@ -69,29 +76,62 @@ def monthly_growth(fact: DataFrame) -> DataFrame:
 def monthly_cube(fact: DataFrame) -> DataFrame:
     """Monthly totals and exact distinct customers for every subset of region, product and channel.
 
-    A dimension outside the subset is null. The sums are multiplied into subsets only after they are
-    rolled up. Customers are held as bits, 64 neighbouring ids to a word, which shrinks their shuffle
-    and still spreads a month's grand total over all tasks.
+    A dimension outside the subset is null. Sums and customers are multiplied into subsets only after they
+    are rolled up, so a task that reads sales holds at most one entry for each.
     """
-    cell = ["month_start", "region", "product_name", "source_channel"]
-    subsets = [cell[:1]]
-    for dimension in cell[1:]:
-        subsets += [[*subset, dimension] for subset in subsets]
     sales = fact.select("*", month_start())
-    totals = sales.groupBy(*cell).agg(*measures()).groupingSets(subsets, *cell).agg(*summed(*MEASURES))
-    customers = (
-        sales.withColumns({"word": F.shiftright("customer_id", 6), "bit": bit_at(F.col("customer_id"))})
-        .groupingSets([[*subset, "word"] for subset in subsets], *cell, "word")
-        .agg(F.bit_count(F.bit_or("bit")).alias("customers"))
-    )
+    totals = _with_subtotals(sales.groupBy(*_CELL).agg(*measures()), *_DIMENSIONS)
     return (
-        union_all([totals, customers])
-        .groupBy(*cell)
+        union_all([totals, _customer_counts(sales)])
+        .groupBy(*_CELL)
         .agg(*summed(*MEASURES), sum_or_zero("customers").alias("customers"))
         .withColumn("total_revenue", as_double("total_revenue"))
     )
 
 
+def _customer_counts(sales: DataFrame) -> DataFrame:
+    """Counts that add up to the distinct ``customers`` of each cell and subtotal of the cube.
+
+    Customers are held as bits, 64 neighbouring ids to a word. The words are dealt out by month, product and block
+    of ids, and the subtotals over regions and channels are made where they land. Since words are merged before
+    that, a block has a bounded size however many sales one product or customer has.
+    """
+    words = sales.withColumns({"word": F.shiftright("customer_id", 6), "bits": bit_at(F.col("customer_id"))})
+    merged = F.bit_or("bits").alias("bits")
+    by_product = words.groupBy(*_CELL, "word").agg(merged)
+    any_product = by_product.groupBy("month_start", "region", "source_channel", "word").agg(merged)
+    blocks = [
+        by_product.withColumn("block", F.shiftright("word", _BLOCK_BITS)),
+        # These few cells hold all customers of a month, so their words are spread one by one.
+        any_product.withColumns({"any_product_name": F.lit(True), "block": F.col("word")}),
+    ]
+    dealt = union_all(blocks).repartition(_cube_tasks(sales), "month_start", "product_name", "block")
+    subsets = _with_subtotals(dealt, "region", "source_channel")
+    return subsets.groupBy(*subsets.drop("bits").columns).agg(F.bit_count(merged).alias("customers"))
+
+
+def _with_subtotals(rows: DataFrame, *dimensions: str) -> DataFrame:
+    """A copy of ``rows`` for each subset of ``dimensions``. The others are null, and marked in ``any_<name>``.
+
+    Unlike grouping sets, this keeps the rows' partitioning known to Spark.
+    """
+    for name in dimensions:
+        rows = rows.withColumn(f"any_{name}", F.explode(F.lit([False, True])))
+        rows = rows.withColumn(name, F.when(~F.col(f"any_{name}"), F.col(name)))
+    return rows
+
+
+def _cube_tasks(sales: DataFrame) -> int:
+    """How many tasks make the subtotals. Adaptive execution would size them before their rows are multiplied.
+
+    The size of rows that are not stored can be far overestimated, so the session's number of shuffle partitions
+    for each subset is the most.
+    """
+    spark = sales.sparkSession
+    most = int(spark.conf.get("spark.sql.shuffle.partitions")) * 2 ** len(_DIMENSIONS)
+    return max(core_count(spark), min(estimated_bytes(sales) // CUBE_BYTES_PER_TASK + 1, most))
+
+
 def regional_best_products(fact: DataFrame, count: int = 10) -> DataFrame:
     """The ``count`` best products of each month and region, with their share of all its revenue."""
     market = ["month_start", "region"]
