@@ -17,36 +17,60 @@ _BITS_PER_KEY = 4
 
 
 class Repeats(NamedTuple):
-    """The repeated ``keys`` with their ``copies``, and all ``rows`` as well as their three kinds."""
+    """The repeated ``keys`` with their ``copies``, any ``totals``, and all ``rows`` as well as their three kinds."""
 
     keys: DataFrame
+    totals: DataFrame | None
     rows: DataFrame
     exempt: DataFrame
     repeated: DataFrame
     unique: DataFrame
 
 
-def find_repeats(rows: DataFrame, key: Sequence[str], is_exempt: Column | None = None) -> Repeats:
+def find_repeats(
+    rows: DataFrame, key: Sequence[str], is_exempt: Column | None = None, *, with_totals: bool = False
+) -> Repeats:
     """Split ``rows`` by whether their ``key`` occurs more than once. It may be null only in exempt rows.
 
     Only the keys are shuffled and counted, right away, and the repeated ones are stored. If these fit a
     broadcast, no row is shuffled. Otherwise a Bloom filter of them is broadcast, and only the rows that it
     suspects go through an exact join, which tags them, and are stored by their tag. In a session without
     broadcasts all rows do, so that they are read twice and shuffled once however the kinds are used afterwards.
+
+    ``with_totals``, the same count also gives the ``total`` of all rows by the key without its last column.
     """
     key, is_exempt = list(key), F.lit(False) if is_exempt is None else is_exempt
     compared = rows.where(~is_exempt)
-    counts = compared.groupBy(*key).agg(F.count("*").alias("copies"))
-    keys = materialize(counts.where(F.col("copies") > 1), "repeated_keys")
+    keys, totals = _keys_and_totals(rows, key, is_exempt) if with_totals else (_repeated_keys(compared, key), None)
     if fits_broadcast(keys):
         kinds = (compared.join(keys, key, how) for how in ("left_semi", "left_anti"))
-        return Repeats(keys, rows, rows.where(is_exempt), *kinds)
+        return Repeats(keys, totals, rows, rows.where(is_exempt), *kinds)
 
     if not allows_broadcasts(rows.sparkSession):
-        return _tagged(rows, keys, key, is_exempt)
+        return _tagged(rows, keys, key, is_exempt)._replace(totals=totals)
     suspects, cleared = _sifted(compared, keys, key)
     tagged = _tagged(suspects, keys, key, F.lit(False))
-    return Repeats(keys, rows, rows.where(is_exempt), tagged.repeated, cleared.unionByName(tagged.unique))
+    return Repeats(keys, totals, rows, rows.where(is_exempt), tagged.repeated, cleared.unionByName(tagged.unique))
+
+
+def _repeated_keys(rows: DataFrame, key: list[str], or_else: Column | bool = False) -> DataFrame:
+    """Store the ``copies`` of each key that repeats, or for which ``or_else`` holds."""
+    counts = rows.groupBy(*key).agg(F.count("*").alias("copies"))
+    return materialize(counts.where((F.col("copies") > 1) | or_else), "repeated_keys")
+
+
+def _keys_and_totals(rows: DataFrame, key: list[str], is_exempt: Column) -> tuple[DataFrame, DataFrame]:
+    """Count each compared row under its key, and every row once more with null for the key's last column."""
+    *group, last = key
+    for_total = F.col("_for_total")
+    counted = (
+        rows.withColumn("_for_total", F.explode(F.lit([False, True])))
+        .where(for_total | ~is_exempt)
+        .withColumn(last, F.when(~for_total, F.col(last)))
+    )
+    is_total = F.isnull(last)
+    counts = _repeated_keys(counted, key, or_else=is_total)
+    return counts.where(~is_total), counts.where(is_total).select(*group, F.col("copies").alias("total"))
 
 
 def _sifted(rows: DataFrame, keys: DataFrame, key: list[str]) -> tuple[DataFrame, DataFrame]:
@@ -69,4 +93,4 @@ def _tagged(rows: DataFrame, keys: DataFrame, key: list[str], is_exempt: Column)
     joined = salted_join(probes, lookup, ["_key"], "left", counted_in="_copies")
     tagged = materialize(joined.select(*rows.columns, kind.alias("kind")), "tagged_rows", partition_by=["kind"])
     kinds = (tagged.where(F.col("kind") == name).drop("kind") for name in ("exempt", "repeated", "unique"))
-    return Repeats(keys, tagged.drop("kind"), *kinds)
+    return Repeats(keys, None, tagged.drop("kind"), *kinds)

@@ -64,7 +64,7 @@ def id_if_complete(channel: Channel) -> Column:
 class Screening:
     """One channel's landed rows, split into valid and rejected ones.
 
-    Creating it already finds the duplicated ``ids``. Their rows alone go through an
+    Creating it already counts each date's rows and finds the duplicated ``ids``. Their rows alone go through an
     aggregation, in which an id that is repeated a billion times shrinks to one row per task first.
     """
 
@@ -77,7 +77,7 @@ class Screening:
         self._channel = channel
         self._policy = policy
         landed = rows.select(*channel.schema.names)
-        self.ids = find_repeats(landed, ["run_date", channel.key], is_exempt=is_incomplete(channel))
+        self.ids = find_repeats(landed, ["run_date", channel.key], is_exempt=is_incomplete(channel), with_totals=True)
         self._first = _first_copies(self.ids.repeated, channel)
         if policy is DuplicatePolicy.KEEP_FIRST:
             self._first = materialize(self._first, "first_copies")

@@ -52,6 +52,12 @@ class RunReport:
         refused = (entry for entry in self.entries if entry.state == BLOCKED)
         return {entry.run_date: entry.figures[ALL_CHANNELS, "reject_pct"] for entry in refused}
 
+    @property
+    def raw_rows(self) -> dict[date, int]:
+        """The dates that reached the gate, each with its number of landed rows and unreadable lines."""
+        gated = (e for e in self.entries if e.stage == "validate" and e.state in (COMPLETE, BLOCKED))
+        return {entry.run_date: int(entry.figures[ALL_CHANNELS, "total"]) for entry in gated}
+
     @property
     def absent(self) -> list[Entry]:
         """The landing stages whose input has not arrived."""

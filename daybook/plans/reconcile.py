@@ -1,6 +1,6 @@
 """Accounting for every landed row across the written outputs of the daily job."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -9,16 +9,22 @@ from pyspark.sql import functions as F
 from daybook.channels import CHANNELS
 from daybook.functions.money import sale_value
 from daybook.plans.stages import per_date, tabulate
+from daybook.runtime import small_frame
+from daybook.schemas import DATE, LONG, declare
 from daybook.storage.lake import Lake
 from daybook.warehouse.tables import Warehouse
 
 
-def reconcile(lake: Lake, warehouse: Warehouse, dates: Sequence[date]) -> DataFrame:
+def reconcile(
+    lake: Lake, warehouse: Warehouse, dates: Sequence[date], raw_rows: Mapping[date, int] | None = None
+) -> DataFrame:
     """What each stage holds for each date, read from its output, and whether the stages ``agree``.
 
     ``unaccounted_rows`` are the copies of duplicated ids that are neither valid nor quarantined,
     and ``blocked_rows`` the valid rows that the warehouse lacks. A date agrees if it is loaded whole
     or not at all. So one that kept an earlier load after a failed re-run does not.
+
+    Right after a run, the ``raw_rows`` of its report spare the landing zone a scan for the dates that they name.
     """
     rows, revenue = F.count("*"), F.sum("total_revenue")
     parts = [
@@ -32,10 +38,17 @@ def reconcile(lake: Lake, warehouse: Warehouse, dates: Sequence[date]) -> DataFr
         ),
         per_date(warehouse.by_region_product, dates, region_product_rows=rows, product_revenue=revenue),
     ]
+    counted = sorted(set(dates).intersection(raw_rows or ()))
+    uncounted = sorted(set(dates).difference(counted))
+    if counted:
+        known = [(day, raw_rows[day], raw_rows[day]) for day in counted]
+        parts.append(small_frame(lake.spark, known, declare(run_date=DATE, raw_rows=LONG, valid_rows=LONG)))
+        for unreadable in lake.unreadable.values():
+            parts.append(per_date(unreadable, counted, quarantined_rows=rows, valid_rows=-rows))
     for channel in CHANNELS:
         parts += [
-            per_date(lake.landing[channel], dates, raw_rows=rows, valid_rows=rows),
-            per_date(lake.unreadable[channel], dates, raw_rows=rows, quarantined_rows=rows),
+            per_date(lake.landing[channel], uncounted, raw_rows=rows, valid_rows=rows),
+            per_date(lake.unreadable[channel], uncounted, raw_rows=rows, quarantined_rows=rows),
             per_date(lake.quarantine[channel], dates, quarantined_rows=rows, valid_rows=-F.sum("copies")),
             per_date(lake.validated[channel], dates, validated_rows=rows),
         ]

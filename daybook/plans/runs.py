@@ -15,7 +15,7 @@ from daybook.days import date_range, dates_in, on_dates
 from daybook.functions.money import as_double
 from daybook.operators.ranking import number_rows
 from daybook.operators.rollups import as_report, revenue_order, summed
-from daybook.plans.daily import DailyJob
+from daybook.plans.daily import DailyJob, RunReport
 from daybook.plans.journal import COMPLETE, Entry, stages_before
 from daybook.plans.reconcile import reconcile
 from daybook.plans.stages import Summaries, aggregate, gate_verdicts, load
@@ -157,14 +157,14 @@ def export_rollup_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def gated_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill every day from the first run date to the last, and return what each stage wrote."""
     job, days = trial_job(spark, data_dir)
-    blocked = {}
+    report = RunReport([])
     if days:
-        blocked = job.backfill(days[0], days[-1]).blocked
+        report = job.backfill(days[0], days[-1])
         days = date_range(days[0], days[-1])
     raw_rows = F.col("raw_rows")
-    outcome = F.when(raw_rows == 0, "empty").when(on_dates(blocked), "blocked").otherwise("loaded")
+    outcome = F.when(raw_rows == 0, "empty").when(on_dates(report.blocked), "blocked").otherwise("loaded")
     reject_pct, _ = job.gate.verdict(F.col("quarantined_rows"), raw_rows)
-    return reconcile(job.lake, job.warehouse, days).select(
+    return reconcile(job.lake, job.warehouse, days, report.raw_rows).select(
         "run_date",
         outcome.alias("outcome"),
         reject_pct,

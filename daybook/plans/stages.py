@@ -70,15 +70,15 @@ def gate_verdicts(
     """Each date's counts per channel and pooled, and its verdict, from what has been written.
 
     An unreadable line counts as a rejected row, so a garbled file cannot slip through the gate.
-    A caller that has a copy of the ``landed`` rows spares the landing zone a scan.
+    A caller that has the ``total`` of ``landed`` rows for each ``run_date`` spares the landing zone a scan.
     """
 
     def counts(channel: Channel) -> list[DataFrame]:
         total, valid, rejected = (f"{channel.name}_{metric}" for metric in _CHANNEL_METRICS)
         rows = F.count("*")
-        arrived = landed[channel] if landed else lake.landing[channel].read(dates)
+        arrived = landed[channel] if landed else per_date(lake.landing[channel], dates, total=rows)
         return [
-            arrived.groupBy("run_date").agg(rows.alias(total), rows.alias(valid)),
+            arrived.select("run_date", F.col("total").alias(total), F.col("total").alias(valid)),
             per_date(lake.quarantine[channel], dates, **{valid: -F.sum("copies"), rejected: rows}),
             per_date(lake.unreadable[channel], dates, **{total: rows, rejected: rows}),
         ]
@@ -106,8 +106,8 @@ def validate(lake: Lake, dates: Sequence[date], gate: Gate) -> Summaries:
         partial(lake.quarantine[channel].replace, screening.rejected(), dates)
         for channel, screening in screenings.items()
     )
-    screened = {channel: screening.ids.rows for channel, screening in screenings.items()}
-    verdicts = gate_verdicts(lake, dates, gate, screened).collect()
+    totals = {channel: screening.ids.totals for channel, screening in screenings.items()}
+    verdicts = gate_verdicts(lake, dates, gate, totals).collect()
     passing = [verdict.run_date for verdict in verdicts if verdict.passed]
     concurrently(
         partial(lake.validated[channel].replace, screening.valid(), passing, cluster=False)

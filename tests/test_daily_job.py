@@ -12,7 +12,8 @@ from daybook.operators.screening import DuplicatePolicy
 from daybook.plans.daily import DailyJob, GateFailed, InputAbsent, StageNotReady
 from daybook.plans.journal import STAGES, Journal, stages_before
 from daybook.plans.reconcile import reconcile
-from daybook.plans.stages import validate
+from daybook.plans.runs import gated_backfill
+from daybook.plans.stages import gate_verdicts, validate
 from daybook.schemas import FACT
 from daybook.sources.feeds import InboxFeed, RowFeed
 from daybook.warehouse.tables import fill_from_fact
@@ -138,6 +139,43 @@ def test_large_validation_scans_twice_and_shuffles_whole_rows_once(spark, lake,
     assert (lake.validated[ORDERS].read().count(), lake.quarantine[ORDERS].read().count()) == (48, 2)
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "1", "-1"])
+def test_the_gate_takes_its_totals_from_the_count_of_the_ids(spark, lake, plans, set_conf, broadcast_limit):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    days = [day(n) for n in range(4)]
+    rows = [order(1), order(1), order(1, region=None), order(2), order(1, run_date=day(1))]
+    rows += [order(None, run_date=day(2))] * 2
+    lake.landing[ORDERS].replace(frame(spark, ORDERS.schema, rows), days)
+    summaries = validate(lake, days, Gate())
+    (verdict_plan,) = (plan for plan in plans if "reject_pct" in plan)
+    assert not re.search("/landing/|tagged_rows", verdict_plan)
+    counts = [(d, *(summaries[d].figures["mysql", name] for name in ("total", "valid", "rejected"))) for d in days]
+    assert counts == [(day(0), 4, 1, 2), (day(1), 1, 1, 0), (day(2), 2, 0, 2), (day(3), 0, 0, 0)]
+    assert sorted(bag(gate_verdicts(lake, days, Gate()), "run_date", "total", "valid", "rejected")) == counts
+
+
+def test_accounts_are_the_same_with_the_counts_of_the_run(lake, warehouse, tmp_path):
+    # Export lines made up for the test; the last one is garbled on purpose.
+    lines = [f"{order_id},7,Pan,Coast,2,10.00,2025-03-17," for order_id in (1, 2, 2, "")] + ["garbled"]
+    for run_date, delivered in {day(0): lines, day(1): lines[:2], day(2): lines}.items():
+        (tmp_path / str(run_date)).mkdir()
+        (tmp_path / str(run_date) / "part-0").write_text("\n".join(delivered))
+    job = DailyJob(lake, warehouse, [InboxFeed(ORDERS, str(tmp_path))])
+    job.run_stage("ingest_mysql", day(2))
+    report = job.run_dates([day(0), day(1), day(3)])
+    assert report.raw_rows == {day(0): 5, day(1): 2}
+    for days in ([day(n) for n in range(4)], [day(0)]):
+        reused, recounted = reconcile(lake, warehouse, days, report.raw_rows), reconcile(lake, warehouse, days)
+        assert (reused.dtypes, bag(reused)) == (recounted.dtypes, bag(recounted))
+
+
+def test_a_backfill_reads_back_its_outputs_but_not_the_landing_zone(spark, odd_dir):
+    files = " ".join(gated_backfill(spark, odd_dir).inputFiles())
+    outputs = ("quarantine", "validated", "fact", "sales_by_region", "sales_by_region_product")
+    assert all(f"/{output}/" in files for output in outputs)
+    assert "/landing/" not in files
+
+
 def test_the_journal_reads_only_the_shelves_of_its_dates(job, lake, plans):
     for days in ([day(0)], [day(1), day(3)]):
         job.run_dates(days, stages=["ingest_csv"])
