@@ -17,7 +17,10 @@ _BITS_PER_KEY = 4
 
 
 class Repeats(NamedTuple):
-    """The repeated ``keys`` with their ``copies``, any ``totals``, and all ``rows`` as well as their three kinds."""
+    """The repeated ``keys`` with their ``copies``, any ``totals``, and all ``rows`` as well as their three kinds.
+
+    Where no kind is stored, ``exempt_or_repeated`` has these two from a single scan.
+    """
 
     keys: DataFrame
     totals: DataFrame | None
@@ -25,10 +28,16 @@ class Repeats(NamedTuple):
     exempt: DataFrame
     repeated: DataFrame
     unique: DataFrame
+    exempt_or_repeated: DataFrame | None = None
 
 
 def find_repeats(
-    rows: DataFrame, key: Sequence[str], is_exempt: Column | None = None, *, with_totals: bool = False
+    rows: DataFrame,
+    key: Sequence[str],
+    is_exempt: Column | None = None,
+    *,
+    with_totals: bool = False,
+    store_exempt: bool = False,
 ) -> Repeats:
     """Split ``rows`` by whether their ``key`` occurs more than once. It may be null only in exempt rows.
 
@@ -38,19 +47,24 @@ def find_repeats(
     broadcasts all rows do, so that they are read twice and shuffled once however the kinds are used afterwards.
 
     ``with_totals``, the same count also gives the ``total`` of all rows by the key without its last column.
+    With ``store_exempt``, the exempt rows go along with any suspects, so that using them takes no further scan.
     """
     key, is_exempt = list(key), F.lit(False) if is_exempt is None else is_exempt
     compared = rows.where(~is_exempt)
     keys, totals = _keys_and_totals(rows, key, is_exempt) if with_totals else (_repeated_keys(compared, key), None)
     if fits_broadcast(keys):
         kinds = (compared.join(keys, key, how) for how in ("left_semi", "left_anti"))
-        return Repeats(keys, totals, rows, rows.where(is_exempt), *kinds)
+        joined = rows.join(keys.withColumnRenamed("copies", "_copies"), key, "left")
+        exempt_or_repeated = joined.where(is_exempt | F.isnotnull("_copies")).select(*rows.columns)
+        return Repeats(keys, totals, rows, rows.where(is_exempt), *kinds, exempt_or_repeated)
 
     if not allows_broadcasts(rows.sparkSession):
         return _tagged(rows, keys, key, is_exempt)._replace(totals=totals)
-    suspects, cleared = _sifted(compared, keys, key)
-    tagged = _tagged(suspects, keys, key, F.lit(False))
-    return Repeats(keys, totals, rows, rows.where(is_exempt), tagged.repeated, cleared.unionByName(tagged.unique))
+    sifted, goes_along = (rows, is_exempt) if store_exempt else (compared, F.lit(False))
+    suspects, cleared = _sifted(sifted, keys, key, goes_along)
+    tagged = _tagged(suspects, keys, key, goes_along)
+    exempt = tagged.exempt if store_exempt else rows.where(is_exempt)
+    return Repeats(keys, totals, rows, exempt, tagged.repeated, cleared.unionByName(tagged.unique))
 
 
 def _repeated_keys(rows: DataFrame, key: list[str], or_else: Column | bool = False) -> DataFrame:
@@ -73,8 +87,8 @@ def _keys_and_totals(rows: DataFrame, key: list[str], is_exempt: Column) -> tupl
     return counts.where(~is_total), counts.where(is_total).select(*group, F.col("copies").alias("total"))
 
 
-def _sifted(rows: DataFrame, keys: DataFrame, key: list[str]) -> tuple[DataFrame, DataFrame]:
-    """The ``rows`` that may have one of ``keys``, and those that surely have none."""
+def _sifted(rows: DataFrame, keys: DataFrame, key: list[str], is_exempt: Column) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` that are exempt or may have one of ``keys``, and the others, which surely have none."""
     words = min(keys.count() // _KEYS_PER_WORD + 1, MAX_FILTER_WORDS)
     hashed = F.xxhash64(*key)
     word = F.shiftrightunsigned(hashed, 6 * _BITS_PER_KEY) % words
@@ -82,7 +96,8 @@ def _sifted(rows: DataFrame, keys: DataFrame, key: list[str]) -> tuple[DataFrame
     mask = reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", F.expr("1L"), at) for at in places))
     bloom = F.broadcast(keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
     is_suspect = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(mask) == mask)
-    return rows.join(bloom, is_suspect, "left_semi"), rows.join(bloom, is_suspect, "left_anti")
+    suspects = rows.join(bloom, is_suspect, "left").where(is_exempt | F.isnotnull("_word")).select(*rows.columns)
+    return suspects, rows.where(~is_exempt).join(bloom, is_suspect, "left_anti")
 
 
 def _tagged(rows: DataFrame, keys: DataFrame, key: list[str], is_exempt: Column) -> Repeats:

@@ -64,8 +64,11 @@ def id_if_complete(channel: Channel) -> Column:
 class Screening:
     """One channel's landed rows, split into valid and rejected ones.
 
-    Creating it already counts each date's rows and finds the duplicated ``ids``. Their rows alone go through an
-    aggregation, in which an id that is repeated a billion times shrinks to one row per task first.
+    Creating it already counts each date's rows and finds the duplicated ``ids``. Only rejected rows go through
+    an aggregation, in which an id that is repeated a billion times shrinks to one row per task first.
+
+    ``for_quarantine`` says that the rejected rows will be read, so the incomplete ones are worth storing
+    whenever the duplicates are.
     """
 
     def __init__(
@@ -73,11 +76,15 @@ class Screening:
         rows: DataFrame,
         channel: Channel,
         policy: DuplicatePolicy = DuplicatePolicy.ONE_PER_KEY,
+        *,
+        for_quarantine: bool = False,
     ):
         self._channel = channel
         self._policy = policy
         landed = rows.select(*channel.schema.names)
-        self.ids = find_repeats(landed, ["run_date", channel.key], is_exempt=is_incomplete(channel), with_totals=True)
+        self.ids = find_repeats(
+            landed, ["run_date", channel.key], is_incomplete(channel), with_totals=True, store_exempt=for_quarantine
+        )
         self._first = _first_copies(self.ids.repeated, channel)
         if policy is DuplicatePolicy.KEEP_FIRST:
             self._first = materialize(self._first, "first_copies")
@@ -89,9 +96,15 @@ class Screening:
 
     def rejected(self) -> DataFrame:
         """The rows to quarantine, with ``reject_reason`` and the ``copies`` each stands for."""
-        incomplete = _singly(self.ids.exempt)
-        duplicates = self._duplicates().withColumn("reject_reason", F.lit(f"duplicate_{self._channel.key}"))
-        return incomplete.withColumn("reject_reason", F.lit(INCOMPLETE)).unionByName(duplicates)
+        incomplete, both_kinds = is_incomplete(self._channel), self.ids.exempt_or_repeated
+        if self._policy is DuplicatePolicy.ONE_PER_KEY and both_kinds is not None:
+            # Its place in the input makes each incomplete row a group of its own.
+            place = F.when(incomplete, F.monotonically_increasing_id())
+            rows = _first_copies(both_kinds.withColumn("_place", place), self._channel, "_place")
+        else:
+            rows = _singly(self.ids.exempt).unionByName(self._duplicates())
+        reason = F.when(incomplete, INCOMPLETE).otherwise(f"duplicate_{self._channel.key}")
+        return rows.withColumn("reject_reason", reason)
 
     def tallies(self) -> DataFrame:
         """Counts that add up to each run date's ``total`` and ``rejected``, without reading whole rows."""
@@ -107,21 +120,28 @@ class Screening:
         return self._first
 
 
-def screen_channels(landed: Mapping[Channel, DataFrame], policy: DuplicatePolicy) -> dict[Channel, Screening]:
+def screen_channels(
+    landed: Mapping[Channel, DataFrame], policy: DuplicatePolicy, *, for_quarantine: bool = False
+) -> dict[Channel, Screening]:
     """Screen all channels side by side."""
-    screenings = concurrently(partial(Screening, rows, channel, policy) for channel, rows in landed.items())
+    screenings = concurrently(
+        partial(Screening, rows, channel, policy, for_quarantine=for_quarantine) for channel, rows in landed.items()
+    )
     return dict(zip(landed, screenings, strict=True))
 
 
-def _first_copies(complete: DataFrame, channel: Channel) -> DataFrame:
-    """Each id's most senior row of a run date, nulls last, with the id's number of ``copies``."""
+def _first_copies(rows: DataFrame, channel: Channel, *apart_by: str) -> DataFrame:
+    """Each id's most senior row of a run date, nulls last, with the id's number of ``copies``.
+
+    Rows that differ in ``apart_by`` are not copies of each other.
+    """
     seniority = []
     for name in channel.seniority:
         if name not in channel.required:
             seniority.append(F.isnull(name).alias(f"no_{name}"))
         seniority.append(F.col(name))
     return (
-        complete.groupBy("run_date", channel.key)
+        rows.groupBy("run_date", channel.key, *apart_by)
         .agg(F.min(F.struct(*seniority)).alias("first"), F.count("*").alias("copies"))
         .select("run_date", channel.key, "first.*", "copies")
         .select(*channel.schema.names, "copies")

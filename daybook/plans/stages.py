@@ -101,7 +101,7 @@ def validate(lake: Lake, dates: Sequence[date], gate: Gate) -> Summaries:
     them for the current ones.
     """
     landed = {channel: lake.landing[channel].read(dates) for channel in CHANNELS}
-    screenings = screen_channels(landed, gate.duplicates)
+    screenings = screen_channels(landed, gate.duplicates, for_quarantine=True)
     concurrently(
         partial(lake.quarantine[channel].replace, screening.rejected(), dates)
         for channel, screening in screenings.items()

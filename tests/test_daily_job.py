@@ -154,6 +154,23 @@ def test_the_gate_takes_its_totals_from_the_count_of_the_ids(spark, lake, plans,
     assert sorted(bag(gate_verdicts(lake, days, Gate()), "run_date", "total", "valid", "rejected")) == counts
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "1"])
+def test_validation_scans_once_each_for_ids_quarantine_and_valid_rows(spark, lake, plans, set_conf, broadcast_limit):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    blank = dict.fromkeys(ORDERS.source_columns) | {"run_date": DAY}
+    incomplete = [order(None), order(1, region=None), order(2, product_name=""), blank] * 2
+    rows = [order(1, created_at=None), order(1), order(1), order(2), *incomplete]
+    lake.landing[ORDERS].replace(frame(spark, ORDERS.schema, rows), [DAY])
+    validate(lake, [DAY], Gate(100))
+    assert sum(len(re.findall("Location: .*/landing/mysql", plan)) for plan in plans) == 3
+
+    rejected = [row | {"reject_reason": "null_required_field", "copies": 1} for row in incomplete]
+    rejected.append(order(1, reject_reason="duplicate_order_id", copies=3))
+    quarantine = lake.quarantine[ORDERS]
+    assert bag(quarantine.read()) == bag(frame(spark, quarantine.schema, rejected))
+    assert bag(lake.validated[ORDERS].read(), "order_id") == {2: 1}
+
+
 def test_accounts_are_the_same_with_the_counts_of_the_run(lake, warehouse, tmp_path):
     # Export lines made up for the test; the last one is garbled on purpose.
     lines = [f"{order_id},7,Pan,Coast,2,10.00,2025-03-17," for order_id in (1, 2, 2, "")] + ["garbled"]
